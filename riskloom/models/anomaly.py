@@ -90,6 +90,11 @@ class AnomalyModel:
         store.save_parameters(spark, folder, self.scaling, calibration=calibration, digest=_digest(self.forest))
         return stored
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether a model has been saved to the end in a folder."""
+        return store.has_parameters(spark, folder)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, expected_features: Sequence[str]) -> "AnomalyModel":
         """A saved model; an error if it is missing, half-replaced or made for other features."""

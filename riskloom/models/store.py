@@ -28,6 +28,11 @@ def save_parameters(spark: SparkSession, folder: str, scaling: Scaling, **parame
     files.write_table(parameter_table(spark, row, _SCHEMA), f"{folder}/parameters")
 
 
+def has_parameters(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`save_parameters` has finished in a folder."""
+    return files.exists(spark, f"{folder}/parameters/{files.SUCCESS_MARKER}")
+
+
 def load_parameters(
     spark: SparkSession, folder: str, expected_features: Sequence[str]
 ) -> tuple[Scaling, dict[str, Any]]:

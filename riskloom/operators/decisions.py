@@ -6,12 +6,12 @@ A vote is a struct column, so deciding is a projection: it needs no shuffle and
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.catalog import Rule
+from riskloom.functions.dates import from_micros
 from riskloom.functions.flags import flag, is_verified, join_findings
 from riskloom.operators.enrichment import exposure_flags, with_rating
 
@@ -194,14 +194,14 @@ def decide(
     )
 
 
-def with_audit_trail(decided: DataFrame, decided_at: datetime) -> DataFrame:
+def with_audit_trail(decided: DataFrame) -> DataFrame:
     """Add the votes per decision, every agent's ``reasoning`` and the decision time (UTC)."""
     tally = F.map_from_arrays(F.lit(list(TALLY_COLUMNS)), F.array(*TALLY_COLUMNS.values()))
     return decided.withColumns(
         {
             "agent_consensus": F.map_filter(tally, lambda _, count: count > 0),
             "reasoning": F.transform("votes", lambda cast: F.concat_ws(": ", cast["agent"], cast["reasoning"])),
-            "decided_at": F.lit(decided_at.isoformat()).cast("timestamp_ntz"),
+            "decided_at": from_micros(F.unix_micros(F.current_timestamp())),
         }
     )
 

@@ -134,10 +134,15 @@ def with_activity(clients: DataFrame, activity: DataFrame) -> DataFrame:
     return clients.join(activity, "client_id", "left").fillna(0, figures)
 
 
+def client_backgrounds(clients: DataFrame, documents: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The part of a profile that no transaction changes: master data, home rating and document status."""
+    status = latest_documents(documents).select("client_id", "doc_verification_status")
+    return rate_clients(clients, ratings).join(status, "client_id", "left")
+
+
 def enrich_clients(clients: DataFrame, activity: DataFrame, documents: DataFrame, ratings: DataFrame) -> DataFrame:
     """One profile per client: master data, ``activity`` figures, home rating and document status."""
-    status = latest_documents(documents).select("client_id", "doc_verification_status")
-    profiles = with_activity(rate_clients(clients, ratings), activity).join(status, "client_id", "left")
+    profiles = with_activity(client_backgrounds(clients, documents, ratings), activity)
     further = [name for name in profiles.columns if name not in ENRICHED_CLIENT_COLUMNS]
     return profiles.select(*ENRICHED_CLIENT_COLUMNS, *further)
 

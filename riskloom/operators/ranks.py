@@ -51,13 +51,13 @@ def _positions(banded: DataFrame, bands: DataFrame, keys: Sequence[str], value:
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """One row per non-null key and value, with the ``group_size`` and the rows strictly ``below`` it.
+    """One row per non-null key and value: its ``weight``, the ``group_size`` and the rows ``below`` it.
 
     Args:
         weight: A column that says how many rows each row stands for.
     """
     banded = _banded(rows, keys, value, weight)
-    return _positions(banded, _histogram(banded, keys), keys, value).drop("weight")
+    return _positions(banded, _histogram(banded, keys), keys, value)
 
 
 def percentiles(

@@ -24,9 +24,11 @@ def _clients_and_population(spark: SparkSession, input_dir: str) -> tuple[DataFr
 def client_features_standardized(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show each client's five model features with their z-scores, and save the scaling."""
     clients, population = _clients_and_population(spark, input_dir)
-    store.save_parameters(spark, Outputs(spark, output_dir).path("models/client_scaling"), population.scaling)
+    outputs = Outputs(spark, output_dir)
+    store.save_parameters(spark, outputs.path("models/client_scaling"), population.scaling)
     names = ("z_kyc_status", "z_cross_border", "z_high_risk", "z_failed", "z_aml_score")
-    return clients.select("client_id", *feature_values(CLIENT_FEATURES), *population.scaling.z_columns(names))
+    features = clients.select("client_id", *feature_values(CLIENT_FEATURES), *population.scaling.z_columns(names))
+    return outputs.write("client_features_standardized", features)
 
 
 def tx_feature_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -58,12 +60,13 @@ def saved_model_client_scores(
     """
     established = F.coalesce(F.col("registration_date") < settings.training_cutoff, F.lit(False))
     clients = views.client_features(Inputs(spark, input_dir)).withColumn("in_training", established)
+    outputs = Outputs(spark, output_dir)
     if model_dir is None:
-        model_dir = Outputs(spark, output_dir).path("models/established_client_forest")
+        model_dir = outputs.path("models/established_client_forest")
         population = anomaly.client_population(clients.where("in_training"))
         AnomalyModel.fit(population, settings.client_forest, min_rows=2).save(spark, model_dir)
     scored = anomaly.score_clients(clients, AnomalyModel.load(spark, model_dir, CLIENT_FEATURES))
-    return scored.select("client_id", "in_training", *CLIENT_SCORE_COLUMNS)
+    return outputs.write("saved_model_client_scores", scored.select("client_id", "in_training", *CLIENT_SCORE_COLUMNS))
 
 
 def client_score_attribution(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,9 +95,10 @@ def client_one_class_scores(
     """Learn and save a boundary around ordinary clients, and score how far inside it each one lies."""
     clients, population = _clients_and_population(spark, input_dir)
     model = OneClassModel.fit(population, settings.client_forest.seed)
-    model.save(spark, Outputs(spark, output_dir).path("models/client_one_class"))
-    scores = model.score(population.vectors.select(*CLIENT_FEATURES))
-    return population.spread(scores, clients, "client_id").drop(*CLIENT_FEATURES)
+    outputs = Outputs(spark, output_dir)
+    model.save(spark, outputs.path("models/client_one_class"))
+    scores = population.spread(model.score(population.vectors.select(*CLIENT_FEATURES)), clients, "client_id")
+    return outputs.write("client_one_class_scores", scores.drop(*CLIENT_FEATURES))
 
 
 def client_anomaly_ensemble(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import anomaly
@@ -59,11 +59,12 @@ def publish_client_report(outputs: Outputs) -> DataFrame:
 
 def publish_suspicious_list(outputs: Outputs, model_scores: str = "tx_ml_scores") -> DataFrame:
     """Combine the stored transaction scores into the CSV list; an error if either set is missing."""
-    scored = reports.join_transaction_scores(outputs.read(model_scores), outputs.read("tx_rule_summary"))
-    counted = Observation()
-    kept = reports.suspicious_list(scored.observe(counted, *reports.filter_counts()))
-    stored = outputs.write_csv("suspicious_transactions", kept)
-    log.info("Transactions read: %(rows_before)s, kept: %(rows_kept)s, dropped: %(rows_dropped)s", counted.get)
+    labelled = outputs.read(model_scores)
+    scored = reports.join_transaction_scores(labelled, outputs.read("tx_rule_summary"))
+    stored = outputs.write_csv("suspicious_transactions", reports.suspicious_list(scored))
+    if log.isEnabledFor(logging.INFO):
+        read, kept = labelled.count(), stored.count()
+        log.info("Transactions read: %d, kept: %d, dropped: %d", read, kept, read - kept)
     return _with_preview("suspicious_transactions", stored)
 
 

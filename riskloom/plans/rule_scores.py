@@ -35,11 +35,9 @@ def _subjects(spark: SparkSession, scopes: Sequence[str]) -> dict[str, DataFrame
     return subjects
 
 
-def load_rules(
-    spark: SparkSession, input_dir: str, scopes: Sequence[str] = (CLIENT, TRANSACTION)
-) -> tuple[Rule, ...]:
+def load_rules(spark: SparkSession, folder: str, scopes: Sequence[str] = (CLIENT, TRANSACTION)) -> tuple[Rule, ...]:
     """The usable rules of the folder's ``compliance_rules`` table, for ``Settings(rules=...)``."""
-    return rules.usable_rules(Inputs(spark, input_dir).read(COMPLIANCE_RULES), _subjects(spark, scopes))
+    return rules.usable_rules(Inputs(spark, folder).read(COMPLIANCE_RULES), _subjects(spark, scopes))
 
 
 def client_rule_summary(

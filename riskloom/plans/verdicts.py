@@ -1,7 +1,5 @@
 """Jobs in which the panel decides referred cases or all clients, and leaves an audit trail."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import decisions, rules
@@ -13,25 +11,26 @@ from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import COUNTRY_RATINGS, REVIEW_CASES
 
-_TRAIL_COLUMNS = ("agent_consensus", "reasoning", "votes", "decided_at")
+TRAIL_COLUMNS = ("agent_consensus", "reasoning", "votes", "decided_at")
 
 
-def _decide_now(cases: DataFrame, inputs: Inputs) -> DataFrame:
-    return decisions.with_audit_trail(decisions.decide(cases, inputs.read(COUNTRY_RATINGS)), datetime.now(UTC))
+def decide_now(cases: DataFrame, inputs: Inputs) -> DataFrame:
+    """Decide cases under the default policy, with an audit trail that carries the present time."""
+    return decisions.with_audit_trail(decisions.decide(cases, inputs.read(COUNTRY_RATINGS)))
 
 
 def case_decisions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reach a verdict on every referred case, and store it with its votes, reasons and time."""
     inputs = Inputs(spark, input_dir)
-    decided = _decide_now(inputs.read(REVIEW_CASES), inputs)
-    verdicts = decided.select("case_id", "client_id", *VERDICT_COLUMNS, *_TRAIL_COLUMNS)
-    return Outputs(spark, output_dir).write("case_decisions", verdicts).drop(*_TRAIL_COLUMNS)
+    decided = decide_now(inputs.read(REVIEW_CASES), inputs)
+    verdicts = decided.select("case_id", "client_id", *VERDICT_COLUMNS, *TRAIL_COLUMNS)
+    return Outputs(spark, output_dir).write("case_decisions", verdicts).drop(*TRAIL_COLUMNS)
 
 
 def case_vote_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every vote on every case with its reason, and store it with its evidence and time."""
     inputs = Inputs(spark, input_dir)
-    votes = decisions.single_votes(_decide_now(inputs.read(REVIEW_CASES), inputs), "case_id", "decided_at")
+    votes = decisions.single_votes(decide_now(inputs.read(REVIEW_CASES), inputs), "case_id", "decided_at")
     return Outputs(spark, output_dir).write("case_vote_audit", votes).drop("decided_at", "evidence")
 
 
@@ -52,6 +51,6 @@ def client_decisions(
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     profiles = outputs.write("enriched_clients", views.client_profiles(inputs, settings))
     scored = rules.score_clients(fit_and_score_clients(profiles, outputs, settings), settings.client_rules)
-    decided = _decide_now(decisions.cases_from_clients(scored), inputs)
-    verdicts = decided.select("client_id", *decisions.SCORE_FIELDS, *VERDICT_COLUMNS, *_TRAIL_COLUMNS)
-    return outputs.write("client_decisions", verdicts).drop(*_TRAIL_COLUMNS)
+    decided = decide_now(decisions.cases_from_clients(scored), inputs)
+    verdicts = decided.select("client_id", *decisions.SCORE_FIELDS, *VERDICT_COLUMNS, *TRAIL_COLUMNS)
+    return outputs.write("client_decisions", verdicts).drop(*TRAIL_COLUMNS)

@@ -22,6 +22,20 @@ class ForestSettings:
             raise ValueError("a forest needs at least one tree and two rows per tree")
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How a stream takes in its files.
+
+    Attributes:
+        files_per_batch: The most files that one micro-batch reads.
+        interval: How often to look for new files, such as ``"1 minute"``. Without it, the stream
+            works off the files that are there and then stops.
+    """
+
+    files_per_batch: int = 1_000
+    interval: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """Settings shared by the jobs. No score depends on the wall clock, so any run can be repeated.
@@ -32,6 +46,7 @@ class Settings:
         rules: The rule catalog behind every rule score.
         client_forest: The anomaly model for clients.
         transaction_forest: The anomaly model for transactions.
+        stream: The pace of the streaming jobs.
     """
 
     as_of: date = date(2025, 6, 30)
@@ -39,6 +54,7 @@ class Settings:
     rules: tuple[Rule, ...] = STOCK_RULES
     client_forest: ForestSettings = ForestSettings(contamination=0.2)
     transaction_forest: ForestSettings = ForestSettings(contamination=0.3)
+    stream: StreamSettings = StreamSettings()
 
     @property
     def client_rules(self) -> list[Rule]:

@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources import files
+from riskloom.sources.scratch import materialize
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+
+# Bookkeeping columns of a keyed table: when a row was written, and whether it only deletes its key.
 _SEQUENCE = "delivery_sequence"
+_DELETES = "delivery_deletes"
 
 
 class _Delivery(NamedTuple):
@@ -30,6 +34,7 @@ class _DeliveryFolder:
         self.spark = spark
         self.folder = folder
         self._deliveries = [_Delivery(*name.split("-", 2)) for name in files.finished_subfolders(spark, folder)]
+        self._reader = spark.read
 
     @property
     def applied(self) -> list[str]:
@@ -46,11 +51,12 @@ class _DeliveryFolder:
             delivery = _Delivery(f"{len(self._deliveries):09d}", kind, name)
             files.replacing(rows).parquet(self._path(delivery))
             self._deliveries.append(delivery)
+            self._reader = self.spark.read.schema(rows.schema)
 
     def _load(self, deliveries: Sequence[_Delivery]) -> DataFrame:
         if not deliveries:
             raise files.MissingDataError(f"No finished delivery at {self.folder}")
-        return self.spark.read.parquet(*map(self._path, deliveries))
+        return self._reader.parquet(*map(self._path, deliveries))
 
 
 class AppendTable(_DeliveryFolder):
@@ -80,25 +86,29 @@ class KeyedTable(_DeliveryFolder):
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live()
-        snapshot = self._load(live[:1]).drop(_SEQUENCE)
+        snapshot = self._present(self._load(live[:1]))
         return self._overlay(snapshot, self._newest(self._load(live[1:]))) if live[1:] else snapshot
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        return self._newest(self._load(self._live()).join(keys.select(self.key), self.key, "left_semi"))
+        """The current rows of the given distinct keys."""
+        versions = self._load(self._live()).join(keys.select(self.key), self.key, "left_semi")
+        return self._present(self._newest(versions))
 
     def replace(self, delivery: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless this delivery is already applied."""
-        self._store(delivery, _SNAPSHOT, self._numbered(rows))
+        self._store(delivery, _SNAPSHOT, self._stamped(rows))
 
-    def upsert(self, delivery: str, rows: DataFrame) -> None:
-        """Add or overwrite the given rows, one per key, unless this delivery is already applied."""
+    def upsert(self, delivery: str, rows: DataFrame, deleting: DataFrame | None = None) -> None:
+        """Set ``rows``, one per key, and remove the keys in ``deleting``, unless this delivery is applied."""
+        changes = self._stamped(rows)
+        if deleting is not None:
+            changes = changes.unionByName(self._stamped(deleting, deletes=True), allowMissingColumns=True)
         if not self._deliveries:
             self.replace(delivery, rows)
         elif len(self._live()) > self.snapshot_every:
-            self.replace(delivery, self._overlay(self.read(), rows))
+            self.replace(delivery, self._overlay(self.read(), materialize(changes)))
         else:
-            self._store(delivery, _CHANGES, self._numbered(rows))
+            self._store(delivery, _CHANGES, changes)
 
     def merge(self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``rows`` together with the stored rows of their keys; ``combine`` leaves one per key."""
@@ -111,12 +121,15 @@ class KeyedTable(_DeliveryFolder):
         snapshots = [index for index, delivery in enumerate(self._deliveries) if delivery.kind == _SNAPSHOT]
         return self._deliveries[max(snapshots, default=0) :]
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SEQUENCE, F.lit(len(self._deliveries)))
+    def _stamped(self, rows: DataFrame, deletes: bool = False) -> DataFrame:
+        return rows.withColumns({_SEQUENCE: F.lit(len(self._deliveries)), _DELETES: F.lit(deletes)})
+
+    def _present(self, stamped: DataFrame) -> DataFrame:
+        return stamped.where(~F.col(_DELETES)).drop(_SEQUENCE, _DELETES)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        row = F.struct(*(name for name in versions.columns if name != _SEQUENCE))
-        return versions.groupBy(self.key).agg(F.max_by(row, _SEQUENCE).alias("newest")).select("newest.*")
+        newest = F.max_by(F.struct(*versions.columns), _SEQUENCE).alias("newest")
+        return versions.groupBy(self.key).agg(newest).select("newest.*")
 
-    def _overlay(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
-        return later.unionByName(earlier.join(later.select(self.key), self.key, "left_anti"))
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._present(changes).unionByName(rows.join(changes.select(self.key), self.key, "left_anti"))

@@ -5,8 +5,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.sources.files import write_table
@@ -40,10 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """:func:`materialize`, also counting the rows, or those that meet a condition, in the same pass."""
-    seen = Observation()
-    counted = F.count_if(F.lit(True) if condition is None else condition)
-    return materialize(rows.observe(seen, counted.alias("rows"))), seen.get["rows"]
+    """:func:`materialize`, with the number of rows, or of those that meet a condition."""
+    stored = materialize(rows)
+    return stored, (stored if condition is None else stored.where(condition)).count()
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -1 +1,5 @@
-"""Structured Streaming jobs."""
+"""The streaming jobs. Each works off its input, keeps a stored table current and returns that table.
+
+Start a job again with the same ``output_dir`` and it continues where it stopped. No result depends on
+how the input is cut into batches or on the order in which it arrives, and no watermark drops late rows.
+"""
