@@ -21,8 +21,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """A finite decimal number; sign, exponent and surrounding spaces are allowed."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
+    # The remainder by infinity keeps a finite number and turns an overflow such as 1e999 into NaN.
+    return F.when(text.rlike(_DECIMAL), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_id(text: Column) -> Column:

@@ -128,14 +128,19 @@ def score_clients(profiles: DataFrame, model: AnomalyModel) -> DataFrame:
     return scored.withColumn("ml_risk_category", risk_band(F.col("ml_risk_score")))
 
 
-def score_transactions(rated: DataFrame, model: AnomalyModel) -> DataFrame:
-    """Transactions with their anomaly scores, a label and, if suspicious, the features that are set."""
+def label_patterns(rows: DataFrame, model: AnomalyModel) -> DataFrame:
+    """Rows of transaction features with their scores, a label and, if suspicious, the features that are set."""
     is_normal = F.col("ml_anomaly_flag") == ORDINARY
     set_features = F.concat_ws(", ", *(F.when(F.col(name) == 1, name) for name in TRANSACTION_FEATURES))
-    explained = model.score(features.with_transaction_features(rated)).withColumns(
+    return model.score(rows).withColumns(
         {
             "ml_risk_category": F.when(is_normal, NORMAL).when(~is_normal, SUSPICIOUS),
             "reason": F.when(is_normal, NO_REASON).when(~is_normal, set_features),
         }
     )
-    return explained.select(*rated.columns, *TRANSACTION_SCORE_COLUMNS)
+
+
+def score_transactions(rated: DataFrame, model: AnomalyModel) -> DataFrame:
+    """Transactions with a rated destination, with the five columns of :func:`label_patterns` added."""
+    labelled = label_patterns(features.with_transaction_features(rated), model)
+    return labelled.select(*rated.columns, *TRANSACTION_SCORE_COLUMNS)

@@ -28,7 +28,8 @@ def ensemble_ranks(population: Population, settings: ForestSettings) -> DataFram
     members = scored.withColumns({name: F.round(value, 9) for name, value in zip(RANK_COLUMNS, oddness)})
     opinions = materialize(members.unpivot([*features, "weight"], list(RANK_COLUMNS), "member", "oddness"))
 
-    ranked = lookup(opinions, value_ranks(opinions, ["member"], "oddness", "weight"), ["member", "oddness"])
+    ranks = value_ranks(opinions, ["member"], "oddness", "weight").select("member", "oddness", "below")
+    ranked = lookup(opinions, ranks, ["member", "oddness"])
     below = ranked.groupBy(*features, "weight").pivot("member", list(RANK_COLUMNS)).max("below").fillna(0)
     # Ranks stay whole numbers of rows until the end, so that equal means are exactly equal.
     totals = materialize(below.withColumns({"total": sum(map(F.col, RANK_COLUMNS)), "everyone": F.lit(True)}))

@@ -87,7 +87,7 @@ def local_surrogates(
     population: Population,
     model: AnomalyModel,
     seed: int,
-    neighbours: int = 512,
+    neighbours: int = 256,
     kernel_width: float = 0.75,
 ) -> DataFrame:
     """One row per flagged row and feature with a linear model that imitates the forest near that row.

@@ -87,10 +87,11 @@ class Population:
         vectors: A stored table of the features, their ``weight`` and a ``vector_id``.
     """
 
-    def __init__(self, rows: DataFrame, features: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, features: Sequence[str], weight: str | None = None) -> None:
+        """Count ``rows``, each as often as its ``weight`` column says if one is named."""
         self.spark = rows.sparkSession
         self.features = tuple(features)
-        counted = rows.groupBy(*feature_values(features)).agg(F.count("*").alias("weight"))
+        counted = rows.groupBy(*feature_values(features)).agg(F.sum(weight or F.lit(1)).alias("weight"))
         self.vectors = materialize(counted.withColumn("vector_id", F.monotonically_increasing_id()))
         self._shard = F.pmod(F.xxhash64(*features), F.lit(_SHARDS)).alias("shard")
 

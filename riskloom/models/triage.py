@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import by_day, day_of
 from riskloom.functions.flags import flag, is_verified
 from riskloom.models.supervised import fit_classifier
-from riskloom.operators.activity import each_once, is_large, risk_conditions
+from riskloom.operators.activity import is_large, risk_conditions
 from riskloom.operators.enrichment import rate_clients
 from riskloom.operators.history import document_timeline
 from riskloom.operators.joins import as_of_lookup, lookup
@@ -22,12 +22,13 @@ def _signals() -> dict[str, Column]:
     return risk_conditions() | {"large_count": is_large()}
 
 
-def _activity_timeline(rated: DataFrame) -> DataFrame:
-    """Each client's running counts, which hold from the day after a posting on."""
+def _activity_timeline(rated: DataFrame, client_ids: DataFrame) -> DataFrame:
+    """The given clients' running counts, which hold from the day after a posting on."""
     signals = {name: flag(condition) for name, condition in _signals().items()} | {"transactions": F.lit(1)}
     known_from = F.date_add(day_of("posted_at"), 1).alias("known_from")
-    postings = each_once(rated.where(F.col("client_id").isNotNull()).withColumns(signals), "client_id", known_from, *signals)
-    daily = postings.groupBy("client_id", "known_from").agg(*(F.sum(name).alias(name) for name in signals))
+    postings = rated.withColumns(signals).select("transaction_id", "client_id", known_from, *signals)
+    theirs = lookup(postings, client_ids, ["client_id"], "left_semi").distinct()
+    daily = theirs.groupBy("client_id", "known_from").agg(*(F.sum(name).alias(name) for name in signals))
     return daily.withColumns({name: F.sum(name).over(by_day("client_id", "known_from")) for name in signals})
 
 
@@ -55,7 +56,7 @@ def investigation_inputs(
     )
     master = rate_clients(clients, ratings).select("client_id", "kyc_status", "client_country_risk_level")
     known = lookup(investigations, master, ["client_id"])
-    for timeline in (papers, _activity_timeline(rated)):
+    for timeline in (papers, _activity_timeline(rated, investigations.select("client_id").distinct())):
         known = as_of_lookup(reusable(known), timeline, "client_id", "closed_on", since="known_from")
     inputs = F.array(*_inputs()).cast("array<double>").alias("inputs")
     return known.fillna(0, ["transactions", *_signals()]).select(*investigations.columns, inputs)
@@ -63,4 +64,4 @@ def investigation_inputs(
 
 def fit(examples: DataFrame) -> Model:
     """A lightly regularized logistic regression on decided investigations with their ``inputs``."""
-    return fit_classifier(LogisticRegression(regParam=0.01, tol=1e-9), examples, len(_inputs()))
+    return fit_classifier(LogisticRegression(regParam=0.01), examples, len(_inputs()))

@@ -4,6 +4,7 @@ Every figure is a plain aggregate that Spark combines before the shuffle, so a c
 of all rows sends one row per task, like any other.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from riskloom.catalog import LARGE_AMOUNT
 from riskloom.functions.dates import days_before
 from riskloom.functions.flags import sum_or_zero
 from riskloom.functions.money import from_cents, to_cents
+from riskloom.operators.projection import computed_once
 
 RISK_COUNT_COLUMNS = ("cross_border_count", "high_risk_cross_border_count", "failed_transaction_count")
 AGGREGATE_COLUMNS = (
@@ -39,13 +41,13 @@ def each_once(transactions: DataFrame, *columns: str | Column) -> DataFrame:
 
 def dated(transactions: DataFrame) -> DataFrame:
     """The transactions that can be placed on a client's calendar."""
-    return transactions.where(F.col("client_id").isNotNull() & F.col("transaction_date").isNotNull())
+    return computed_once(transactions, "transaction_date").where("client_id IS NOT NULL AND transaction_date IS NOT NULL")
 
 
 def settled(transactions: DataFrame, *columns: str) -> DataFrame:
     """Money that really moved: completed, dated, positive transactions of a client, each once."""
-    moved = dated(transactions.where((F.col("status") == "Completed") & (F.col("transaction_amount") > 0)))
-    return each_once(moved, "client_id", "transaction_date", "transaction_amount", *columns)
+    moved = computed_once(transactions, "transaction_amount").where("status = 'Completed' AND transaction_amount > 0")
+    return each_once(dated(moved), "client_id", "transaction_date", "transaction_amount", *columns)
 
 
 def transfers(transactions: DataFrame) -> DataFrame:
@@ -84,24 +86,24 @@ def counts(conditions: dict[str, Column]) -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
 
-def per_client(transactions: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate the transactions that have a client id."""
-    return transactions.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(*aggregates)
+def per_client(transactions: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate the transactions that have a client id, by that id and any further columns."""
+    return transactions.where(F.col("client_id").isNotNull()).groupBy("client_id", *by).agg(*aggregates)
 
 
-def running_totals(rated: DataFrame, *further: Column) -> DataFrame:
+def running_totals(rated: DataFrame, further: Sequence[Column] = (), by: Sequence[str] = ()) -> DataFrame:
     """Unrounded per-client totals, which can be added to those of other transactions without loss."""
-    cents = to_cents(F.col("transaction_amount"))
     return per_client(
-        rated,
+        rated.withColumn("cents", to_cents(F.col("transaction_amount"))),
         F.count("*").alias("total_transactions"),
         F.count("transaction_amount").alias("amount_count"),
-        sum_or_zero(cents).alias("cents"),
-        F.coalesce(F.var_pop(cents) * F.count("transaction_amount"), F.lit(0.0)).alias("squared_deviations"),
+        sum_or_zero("cents").alias("cents"),
+        F.coalesce(F.var_pop("cents") * F.count("transaction_amount"), F.lit(0.0)).alias("squared_deviations"),
         F.max("transaction_amount").alias("max_amount"),
         F.min("transaction_amount").alias("min_amount"),
         *counts(risk_conditions()),
         *further,
+        by=by,
     )
 
 
@@ -121,7 +123,7 @@ def rounded_figures(totals: DataFrame, *further: str) -> DataFrame:
 def client_aggregates(rated: DataFrame, further_counts: dict[str, Column] | None = None) -> DataFrame:
     """Volume, amount statistics and risk counts per client, and any further counts in the same pass."""
     further_counts = further_counts or {}
-    return rounded_figures(running_totals(rated, *counts(further_counts)), *further_counts)
+    return rounded_figures(running_totals(rated, counts(further_counts)), *further_counts)
 
 
 def client_activity(rated: DataFrame, as_of: date) -> DataFrame:

@@ -1,18 +1,18 @@
 """Case decisions: a panel of four agents votes on each case, and the votes give the verdict.
 
-A vote is a struct column, so deciding is a projection: it needs no shuffle and also runs on streams.
+A vote is a handful of columns, so deciding is a projection: it needs no shuffle and also runs on streams.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.catalog import Rule
 from riskloom.functions.dates import from_micros
-from riskloom.functions.flags import flag, is_verified, join_findings
+from riskloom.functions.flags import is_verified, join_findings
 from riskloom.operators.enrichment import exposure_flags, with_rating
 
 APPROVE, REVIEW, ESCALATE, REJECT = DECISIONS = ("APPROVE", "REVIEW", "ESCALATE", "REJECT")
@@ -48,31 +48,37 @@ class Policy:
 DEFAULT_POLICY = Policy()
 
 
-def vote(agent: str, decision: Column, confidence: Column, reasoning: Column, *evidence: Column | str) -> Column:
-    """One agent's vote. ``evidence`` names the values behind it, which are kept as JSON."""
-    return F.struct(
-        F.lit(agent).alias("agent"),
-        decision.alias("decision"),
-        confidence.alias("confidence"),
-        reasoning.alias("reasoning"),
-        F.to_json(F.struct(*evidence), {"ignoreNullFields": "false"}).alias("evidence"),
-    )
+@dataclass(frozen=True, eq=False)
+class Vote:
+    """How one agent votes on a case.
+
+    Attributes:
+        decision: One of the four decisions, or null where the agent abstains.
+        confidence: From 0 to 1, with at most two decimals.
+        evidence: The values behind the vote, by name, for the audit trail.
+    """
+
+    agent: str
+    decision: Column
+    confidence: Column
+    reasoning: Column
+    evidence: Mapping[str, Column]
 
 
 def _count_present(values: Sequence[Column]) -> Column:
-    return sum(flag(value.isNotNull()) for value in values)
+    return sum(value.isNotNull().cast("int") for value in values)
 
 
-def completeness_vote() -> Column:
+def completeness_vote() -> Vote:
     """The validator asks for a review of incomplete cases and loses confidence with each gap."""
-    findings = [F.when(F.col(name).isNull(), f"Missing or null: {name}") for name in REQUIRED_FIELDS]
+    findings = [F.when(F.isnull(name), f"Missing or null: {name}") for name in REQUIRED_FIELDS]
     gaps = _count_present(findings)
-    return vote(
+    return Vote(
         "validator_1",
         F.when(gaps > 0, REVIEW).otherwise(APPROVE),
         (len(REQUIRED_FIELDS) - gaps) / len(REQUIRED_FIELDS),
         join_findings(findings, "; ", "All required fields present"),
-        F.lit(list(REQUIRED_FIELDS)).alias("fields_checked"),
+        {"fields_checked": F.lit(", ".join(REQUIRED_FIELDS))},
     )
 
 
@@ -85,76 +91,88 @@ def combined_score(policy: Policy) -> Column:
     return F.nanvl((model + rules) / 2, F.lit(None))
 
 
-def risk_vote(policy: Policy) -> Column:
+def risk_vote(policy: Policy) -> Vote:
     """The analyzer judges ``combined_score``: above 70 it escalates, above 50 it asks for a review."""
     score = F.col("combined_score")
     severe = score > 70
     doubtful = F.coalesce(score > 50, F.lit(policy.review_missing_scores))
-    written = F.replace(F.translate(F.format_number(score, 2), ",", ""), F.lit("∞"), F.lit("inf"))
-    return vote(
+    written = F.replace(F.replace(F.format_number(score, 2), F.lit(",")), F.lit("∞"), F.lit("inf"))
+    return Vote(
         "analyzer_1",
         F.when(severe, ESCALATE).when(doubtful, REVIEW).otherwise(APPROVE),
         F.when(severe, 0.95).when(doubtful, 0.8).otherwise(0.85),
         F.concat(F.lit("Combined risk score: "), F.coalesce(written, F.lit("nan"))),
-        F.col("ml_risk_score").alias("ml_score"),
-        F.col("risk_score_from_business_rules").alias("rule_score"),
-        score.alias("combined"),
+        {name: F.col(name) for name in (*SCORE_FIELDS, "combined_score")},
     )
 
 
-def compliance_vote() -> Column:
+def compliance_vote() -> Vote:
     """Compliance rejects clients who are unverified or live in a country rated High."""
-    status = F.coalesce("kyc_status", F.lit("nan"))
-    restricted = F.col("country_risk_level") == "High"
+    restricted, unverified = F.col("country_risk_level") == "High", ~is_verified()
     findings = [
         F.when(restricted, F.concat(F.lit("Client from restricted country: "), "country")),
-        F.when(~is_verified(), F.concat(F.lit("KYC status not verified: "), status)),
+        F.when(unverified, F.concat(F.lit("KYC status not verified: "), F.coalesce("kyc_status", F.lit("nan")))),
     ]
-    return vote(
+    return Vote(
         "compliance_1",
-        F.when(_count_present(findings) > 0, REJECT).otherwise(APPROVE),
+        F.when(restricted | unverified, REJECT).otherwise(APPROVE),
         F.lit(0.9),
         join_findings(findings, "; ", "Compliant"),
-        "country",
-        "country_risk_level",
-        "kyc_status",
+        {name: F.col(name) for name in ("country", "country_risk_level", "kyc_status")},
     )
 
 
-def pattern_vote() -> Column:
+def pattern_vote() -> Vote:
     """The investigator asks for a review on one suspicious pattern and escalates on two."""
     exposed, failed, large = map(F.col, PATTERN_FIELDS)
     findings = [
         F.when(exposed > 0, "Cross-border transactions to high-risk countries detected"),
-        F.when(failed > 3, F.format_string("Multiple failed transactions: %s", failed)),
-        F.when(large > 5, F.format_string("Unusual pattern: %s large transactions in 7 days", large)),
+        F.when(failed > 3, F.concat(F.lit("Multiple failed transactions: "), failed)),
+        F.when(large > 5, F.concat(F.lit("Unusual pattern: "), large, F.lit(" large transactions in 7 days"))),
     ]
     found = _count_present(findings)
-    return vote(
+    return Vote(
         "investigator_1",
         F.when(found >= 2, ESCALATE).when(found == 1, REVIEW).otherwise(APPROVE),
         F.lit(0.75),
         join_findings(findings, "; ", "No suspicious patterns"),
-        *PATTERN_FIELDS,
-        found.alias("anomalies_count"),
+        {name: F.col(name) for name in PATTERN_FIELDS} | {"anomalies_count": found},
     )
 
 
-def standard_panel(policy: Policy = DEFAULT_POLICY) -> list[Column]:
-    """The four votes in order. The investigator's is null if analyzer and compliance both approve."""
-    risk, compliance = risk_vote(policy), compliance_vote()
-    concern = (risk["decision"] != APPROVE) | (compliance["decision"] != APPROVE)
-    return [completeness_vote(), risk, compliance, F.when(concern, pattern_vote())]
+def standard_panel(policy: Policy = DEFAULT_POLICY) -> list[Vote]:
+    """The four votes in order. The investigator abstains if analyzer and compliance both approve."""
+    risk, compliance, patterns = risk_vote(policy), compliance_vote(), pattern_vote()
+    concern = (risk.decision != APPROVE) | (compliance.decision != APPROVE)
+    return [completeness_vote(), risk, compliance, replace(patterns, decision=F.when(concern, patterns.decision))]
 
 
-def _tally(votes: Sequence[Column]) -> dict[str, Column]:
-    # Confidences are added in whole hundredths, so that a mean such as 0.875 is rounded exactly.
-    hundredths = sum(F.coalesce(F.rint(cast["confidence"] * 100), F.lit(0.0)) for cast in votes)
+def _records(votes: Sequence[Vote]) -> dict[str, Column]:
+    """The cast ``votes`` as a list of structs, and their ``evidence`` as a list of maps in the same order."""
+
+    def record(vote: Vote) -> Column:
+        parts = {name: getattr(vote, name) for name in ("decision", "confidence", "reasoning")}
+        return F.struct(F.lit(vote.agent).alias("agent"), *(part.alias(name) for name, part in parts.items()))
+
+    def evidence(vote: Vote) -> Column:
+        values = (value.cast("string") for value in vote.evidence.values())
+        return F.map_from_arrays(F.lit(list(vote.evidence)), F.array(*values))
+
+    return {
+        name: F.array_compact(F.array(*(F.when(vote.decision.isNotNull(), describe(vote)) for vote in votes)))
+        for name, describe in (("votes", record), ("evidence", evidence))
+    }
+
+
+def _tally(votes: Sequence[Vote]) -> dict[str, Column]:
+    decisions = [vote.decision for vote in votes]
     counts = {
-        name: sum(flag(cast["decision"] == decision) for cast in votes)
-        for decision, name in TALLY_COLUMNS.items()
+        name: sum(decision.eqNullSafe(counted).cast("int") for decision in decisions)
+        for counted, name in TALLY_COLUMNS.items()
     }
-    return {**counts, "average_confidence": F.rint(F.try_divide(hundredths, _count_present(votes))) / 100}
+    # Confidences are added in whole hundredths, so that a mean such as 0.875 is rounded exactly.
+    hundredths = sum(F.when(vote.decision.isNotNull(), F.rint(vote.confidence * 100)).otherwise(0) for vote in votes)
+    return counts | {"average_confidence": F.rint(F.try_divide(hundredths, _count_present(decisions))) / 100}
 
 
 def _verdict(policy: Policy) -> Column:
@@ -175,20 +193,20 @@ def _with_absent_fields(cases: DataFrame) -> DataFrame:
 
 
 def decide(
-    cases: DataFrame, ratings: DataFrame, policy: Policy = DEFAULT_POLICY, panel: Sequence[Column] | None = None
+    cases: DataFrame, ratings: DataFrame, policy: Policy = DEFAULT_POLICY, panel: Sequence[Vote] | None = None
 ) -> DataFrame:
-    """Add ``combined_score``, the cast ``votes`` in order, their tally and the ``final_decision``.
+    """Add ``combined_score``, the cast ``votes`` with their ``evidence`` and tally, and the ``final_decision``.
 
     Args:
-        panel: Columns made with :func:`vote`, null where an agent abstains; the standard four by default.
+        panel: The agents' votes; those of :func:`standard_panel` by default.
     """
-    seats = {f"vote_{seat}": cast for seat, cast in enumerate(panel or standard_panel(policy))}
-    votes = [F.col(name) for name in seats]
+    seats = {f"decision_{seat}": vote for seat, vote in enumerate(panel or standard_panel(policy))}
+    votes = [replace(vote, decision=F.col(seat)) for seat, vote in seats.items()]
     return (
         with_rating(_with_absent_fields(cases), ratings, "country", "country")
         .withColumn("combined_score", combined_score(policy))
-        .withColumns(seats)
-        .withColumns({"votes": F.array_compact(F.array(*votes)), **_tally(votes)})
+        .withColumns({seat: vote.decision for seat, vote in seats.items()})
+        .withColumns(_records(votes) | _tally(votes))
         .withColumn("final_decision", _verdict(policy))
         .drop("country_risk_level", "country_aml_score", *seats)
     )
@@ -208,8 +226,9 @@ def with_audit_trail(decided: DataFrame) -> DataFrame:
 
 def single_votes(decided: DataFrame, *columns: str) -> DataFrame:
     """One row per cast vote, numbered from 1, beside the given columns of its case."""
-    votes = decided.select(*columns, F.posexplode("votes").alias("seat", "vote"))
-    return votes.select(*columns, (F.col("seat") + 1).alias("vote_no"), "vote.*")
+    cast = decided.select(*columns, "evidence", F.posexplode_outer("votes").alias("seat", "vote"))
+    seat = F.col("seat")
+    return cast.select(*columns, (seat + 1).alias("vote_no"), "vote.*", F.col("evidence")[seat].alias("evidence"))
 
 
 def cases_from_clients(scored_profiles: DataFrame) -> DataFrame:

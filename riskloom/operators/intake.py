@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import csv_fields, parse_id, unquote
+from riskloom.operators.projection import computed_once
 from riskloom.sources.inputs import typed
 from riskloom.sources.schemas import TRANSACTION_FIELDS, TRANSACTIONS
 
@@ -25,16 +26,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     its transaction id, and its client id if there is one, are digits that fit 64 bits.
     """
     record = F.regexp_replace("line_text", r"\r\z", "")
+    records = lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
+    split = computed_once(records.withColumn("fields", csv_fields(record, len(TRANSACTION_FIELDS))), "fields")
     texts = {name: unquote(F.col("fields")[index]) for index, name in enumerate(TRANSACTION_FIELDS)}
     ids = {name: parse_id(F.col(name)) for name in ("transaction_id", "client_id")}
     bad_id = ids["transaction_id"].isNull() | (F.col("client_id").isNotNull() & ids["client_id"].isNull())
     reason = F.when(F.col("fields").isNull(), "malformed").when(bad_id, "bad_id")
-    judged = (
-        lines.where((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
-        .withColumn("fields", csv_fields(record, len(TRANSACTION_FIELDS)))
-        .withColumns(texts)
-        .withColumns({"reject_reason": reason, **ids})
-    )
+    judged = computed_once(split.withColumns(texts).withColumns({"reject_reason": reason, **ids}), "reject_reason")
     fields = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in TRANSACTION_FIELDS)
     return typed(judged, TRANSACTIONS).select(*lines.columns, *fields, "reject_reason")
 

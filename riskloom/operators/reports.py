@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import by_day, start_of
-from riskloom.functions.flags import is_verified
+from riskloom.functions.flags import is_verified, sum_or_zero
 from riskloom.functions.money import money_sum
 from riskloom.models.anomaly import (
     CLIENT_SCORE_COLUMNS,
@@ -77,17 +77,22 @@ def suspicious_list(scored: DataFrame) -> DataFrame:
     )
 
 
-def filter_counts() -> list[Column]:
-    """Aggregates that account for :func:`suspicious_list` and for how far rules and model agree."""
+def filter_audit(scored: DataFrame) -> DataFrame:
+    """Per transaction type, what :func:`suspicious_list` keeps and drops, and where rules and model agree.
+
+    Each row of ``scored`` carries both scores and stands for ``count`` transactions.
+    """
     by_rule, by_model = F.col("transaction_risk_score") > 0, F.col("ml_risk_category") == SUSPICIOUS
-    return [
-        F.count("*").alias("rows_before"),
-        F.count_if(by_rule).alias("rule_hits"),
-        F.count_if(by_model).alias("model_hits"),
-        F.count_if(by_rule & by_model).alias("both_hits"),
-        F.count_if(needs_attention()).alias("rows_kept"),
-        F.count_if(~needs_attention()).alias("rows_dropped"),
-    ]
+    counted = {
+        "rows_before": F.lit(True),
+        "rule_hits": by_rule,
+        "model_hits": by_model,
+        "both_hits": by_rule & by_model,
+        "rows_kept": needs_attention(),
+        "rows_dropped": ~needs_attention(),
+    }
+    counts = (sum_or_zero(F.when(condition, F.col("count"))).alias(name) for name, condition in counted.items())
+    return scored.groupBy("transaction_type").agg(*counts)
 
 
 def preview(report: DataFrame, rows: int = 10) -> DataFrame:

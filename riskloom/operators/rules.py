@@ -2,16 +2,18 @@
 
 import logging
 import math
+import operator
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NullType
 
 from riskloom.catalog import CLIENT, TRANSACTION, Rule
-from riskloom.functions.flags import flag, join_findings
+from riskloom.functions.flags import join_findings
 from riskloom.session import session_options
 
 log = logging.getLogger(__name__)
@@ -22,8 +24,8 @@ SCORE_COLUMNS = {CLIENT: "total_risk_score", TRANSACTION: "transaction_risk_scor
 # The start of a rule's name in a supplied catalog says what the rule is about.
 SCOPE_PREFIXES = {CLIENT: "CLIENT RULE - ", TRANSACTION: "TRANSACTION RULE - "}
 
-# Rules become part of the query plan, so a catalog has to be of the size of a configuration.
-MAX_RULES = 5_000
+# Rules become part of the query plan. This many take seconds to plan; five times as many take minutes.
+MAX_RULES = 1_000
 
 # The only words besides column names that a condition may hold. Leaving out function names and
 # SELECT keeps a catalog from calling code or reading other data.
@@ -49,7 +51,8 @@ def condition_problem(condition: str | None, rows: DataFrame) -> str | None:
         return f"there is no column {', '.join(foreign)}"
     try:
         with session_options(rows.sparkSession, _NULL_ON_ERROR):
-            result = rows.select(F.expr(f"({condition})")).schema[0].dataType
+            # Bare, it must not close a bracket that it did not open; bracketed, it cannot end in an alias.
+            result = rows.select(F.expr(f"({condition})"), F.expr(condition)).schema[0].dataType
     except AnalysisException as error:
         return f"its condition is not valid SQL ({error.getCondition()})"
     return None if isinstance(result, (BooleanType, NullType)) else "its condition is not true or false"
@@ -99,30 +102,39 @@ def usable_rules(catalog: DataFrame, subjects: Mapping[str, DataFrame]) -> tuple
     return tuple(Rule(rule.scope, rule.label, rule.rule_condition, rule.risk_weight) for rule in in_order)
 
 
-def with_hits(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``hits``, an array with 1 for each rule that fires and 0 for each that does not.
-
-    An unknown condition does not fire. Nor does a rule that names a missing column, with a warning.
-    """
-    hits = []
+def _conditions(rows: DataFrame, rules: Sequence[Rule]) -> list[Column]:
+    """Each rule's condition. One that names a missing column never holds, with a warning."""
+    conditions, columns = [], rows.columns
     for rule in rules:
-        if missing := _foreign_words(rule.condition, rows.columns):
+        if missing := _foreign_words(rule.condition, columns):
             log.warning("Skipping rule %s: there is no column %s", rule.label, ", ".join(missing))
-        hits.append(F.lit(0) if missing else flag(F.expr(rule.condition).cast("boolean")))
+        conditions.append(F.expr("false" if missing else f"({rule.condition}) IS TRUE"))
+    return conditions
+
+
+def with_hits(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``hits``, an array with 1 for each rule that fires and 0 for each that fails or is unknown."""
     with session_options(rows.sparkSession, _NULL_ON_ERROR):
-        return rows.withColumn("hits", F.array(*hits).cast("array<int>"))
+        return rows.withColumn("hits", F.array(*_conditions(rows, rules)).cast("array<int>"))
+
+
+def _added_up(terms: list[Column]) -> Column:
+    """A sum from left to right, taken in runs so that a long one does not nest too deeply."""
+    while len(terms) > 1:
+        terms = [reduce(operator.add, terms[start : start + 32]) for start in range(0, len(terms), 32)]
+    return terms[0] if terms else F.lit(0.0)
 
 
 def score(rows: DataFrame, rules: Sequence[Rule], score_column: str) -> DataFrame:
     """Add the sum of the fired weights as ``score_column``, with ``rule_count`` and ``triggered_rules``."""
-    hits = [F.col("hits")[index] for index in range(len(rules))]
-    explanations = (F.when(hit == 1, rule.explanation) for hit, rule in zip(hits, rules))
+    tests = list(zip(_conditions(rows, rules), rules))
     results = {
-        score_column: sum((hit * float(rule.weight) for hit, rule in zip(hits, rules)), F.lit(0.0)),
-        "rule_count": sum(hits, F.lit(0)),
-        "triggered_rules": join_findings(explanations, ", ", NO_RULE),
+        score_column: _added_up([F.when(fires, float(rule.weight)).otherwise(0.0) for fires, rule in tests]),
+        "rule_count": _added_up([fires.cast("double") for fires, _ in tests]).cast("int"),
+        "triggered_rules": join_findings((F.when(fires, rule.explanation) for fires, rule in tests), ", ", NO_RULE),
     }
-    return with_hits(rows, rules).withColumns(results).drop("hits")
+    with session_options(rows.sparkSession, _NULL_ON_ERROR):
+        return rows.withColumns(results)
 
 
 def score_clients(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import day_of
 from riskloom.functions.names import name_key, words
 from riskloom.operators.joins import lookup
+from riskloom.operators.projection import computed_once
 from riskloom.sources.scratch import materialize, reusable
 
 _LISTING = ("entry_id", "listed_on", "delisted_on")
@@ -54,33 +55,32 @@ def fuzzy_matches(
     and Feng, 2011). A client looks up just the few stretches of its key where such a piece can lie,
     so no match is missed and the edit distance is worked out only for these candidates.
     """
+    length, edits = F.col("length"), range(-max_edits, max_edits + 1)
 
-    def piece(number: int, listed_length: Column, shift: int = 0) -> Column:
-        start, end = (F.floor(listed_length * cut / (max_edits + 1)).cast("int") for cut in (number, number + 1))
-        text = F.col("key").substr(start + shift + 1, end - start)
-        return F.xxhash64(listed_length, F.lit(number), text)
+    def piece(number: int, longer_by: int = 0, shift: int = 0) -> Column:
+        """A hash of one piece of a listed key, cut from a key that is ``longer_by`` letters longer."""
+        start, end = (f"((length - {longer_by}) * {cut} DIV {max_edits + 1})" for cut in (number, number + 1))
+        return F.expr(f"xxhash64(length - {longer_by}, {number}, substr(key, {start} + {shift + 1}, {end} - {start}))")
 
-    length, edits = F.length("key"), range(-max_edits, max_edits + 1)
-    pieces = [piece(number, length) for number in range(max_edits + 1)]
+    def with_signatures(keyed: DataFrame, pieces: list[Column]) -> DataFrame:
+        signatures = F.when(length >= min_length, F.array(*pieces)).otherwise(F.array(F.xxhash64("key")))
+        return keyed.withColumn("length", F.length("key")).withColumn("signature", F.explode(signatures))
+
+    listed = with_signatures(
+        listed_keys(entries.where(in_force_on(F.lit(as_of)))), [piece(number) for number in range(max_edits + 1)]
+    ).select("entry_id", F.col("key").alias("matched_key"), "signature")
     stretches = [
-        piece(number, length - longer_by, shift)
+        piece(number, longer_by, shift)
         for number in range(max_edits + 1)
         for longer_by in edits
         for shift in edits
         if abs(shift) <= number and abs(longer_by - shift) <= max_edits - number
     ]
-
-    def signatures(of_long_keys: list[Column]) -> Column:
-        return F.explode(F.when(length >= min_length, F.array(*of_long_keys)).otherwise(F.array(F.xxhash64("key"))))
-
-    listed = listed_keys(entries.where(in_force_on(F.lit(as_of)))).select(
-        "entry_id", F.col("key").alias("matched_key"), signatures(pieces).alias("signature")
-    )
     keyed = reusable(clients.select("client_id", name_key(F.col("name")).alias("key")))
     both_long = F.least(length, F.length("matched_key")) >= min_length
+    candidates = lookup(with_signatures(keyed, stretches), listed, ["signature"], "inner")
     return (
-        lookup(keyed.withColumn("signature", signatures(stretches)), listed, ["signature"], "inner")
-        .withColumn("distance", F.levenshtein("key", "matched_key", max_edits))
+        computed_once(candidates.withColumn("distance", F.levenshtein("key", "matched_key", max_edits)), "distance")
         .where((F.col("distance") == 0) | (both_long & (F.col("distance") > 0)))
         .groupBy("client_id", "entry_id")
         .agg(F.min(F.struct("distance", "matched_key")).alias("closest"))

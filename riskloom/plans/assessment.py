@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models import anomaly
 from riskloom.models.anomaly import ANOMALOUS, AnomalyModel
+from riskloom.models.features import TRANSACTION_FEATURES, Population, with_transaction_features
 from riskloom.operators import activity, reports, rules
 from riskloom.plans import views
 from riskloom.settings import DEFAULTS, Settings
@@ -115,11 +116,10 @@ def suspicious_transactions(
 
 def suspicious_filter_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per transaction type what the suspicious list keeps and drops, and where rules and model agree."""
-    inputs = Inputs(spark, input_dir)
-    population = anomaly.transaction_population(views.rated_destinations(inputs))
-    model = AnomalyModel.fit(population, settings.transaction_forest)
-    scored = anomaly.score_transactions(views.scored_transactions(inputs, settings), model)
-    return scored.groupBy("transaction_type").agg(*reports.filter_counts())
+    scored = with_transaction_features(views.scored_transactions(Inputs(spark, input_dir), settings))
+    kinds = materialize(scored.groupBy("transaction_type", "transaction_risk_score", *TRANSACTION_FEATURES).count())
+    model = AnomalyModel.fit(Population(kinds, TRANSACTION_FEATURES, "count"), settings.transaction_forest)
+    return reports.filter_audit(anomaly.label_patterns(kinds, model))
 
 
 def _measure(name: str, dataset: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Run them again with the same ``output_dir`` to continue from what is stored there.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,10 @@ def _content_name(id_column: str) -> Column:
     return F.concat_ws("-", F.count("*"), digest).alias("content")
 
 
+def _within(instant: str, first_day: date, next_day: date) -> Column:
+    return (F.col(instant) >= start_of(first_day)) & (F.col(instant) < start_of(next_day))
+
+
 def transaction_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the branches' corrections into the stored ledger, writing only the rows that they touch."""
     inputs, outputs = Inputs(spark, input_dir).require(TRANSACTIONS, FILE_LINES), Outputs(spark, output_dir)
@@ -52,8 +56,8 @@ def client_master_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     updates = inputs.read(CLIENT_UPDATES)
     weeks = updates.groupBy(F.trunc(day_of("changed_at"), "week")).agg(_content_name("update_id"))
     for monday, content in sorted(weeks.collect()):
-        in_week = (F.col("changed_at") >= start_of(monday)) & (F.col("changed_at") < start_of(monday + timedelta(7)))
-        master.merge(f"{monday}-{content}", changes.update_records(updates.where(in_week)), changes.deciding_records)
+        week = updates.where(_within("changed_at", monday, monday + timedelta(weeks=1)))
+        master.merge(f"{monday}-{content}", changes.update_records(week), changes.deciding_records)
     return changes.present_clients(master.read())
 
 
@@ -65,26 +69,22 @@ def client_status_history(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def client_aggregates_incremental(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold each month of postings into the stored client aggregates, once, without rereading earlier ones.
+    """Fold each new month of postings into the stored client aggregates.
 
-    A month is a delivery and has to be complete: offering it again with other rows is an error.
+    A month is one delivery and has to be complete when it first appears. Months that are already
+    folded in are skipped in the scan, and the new ones are summed in one pass however many they are.
     """
-    inputs = Inputs(spark, input_dir)
-    rated = views.rated_destinations(inputs)
     totals = KeyedTable(spark, Outputs(spark, output_dir).path("client_totals"), ["client_id"])
+    pending = views.rated_destinations(Inputs(spark, input_dir))
+    for month in map(date.fromisoformat, totals.applied):
+        pending = pending.where(~_within("posted_at", month, next_month(month)))
     bookkeeping = F.lit(1).cast("bigint").alias("delivery_count"), F.max("posted_at").alias("last_posted_at")
-    months = inputs.read(TRANSACTIONS).groupBy(month_of("posted_at")).agg(_content_name("transaction_id"))
-    for month, content in sorted(months.collect()):
-        delivery = f"{month}-{content}"
-        if delivery in totals.applied:
-            continue
-        if any(name.startswith(str(month)) for name in totals.applied):
-            raise ValueError(f"The postings of {month:%Y-%m} differ from those already folded in")
-        in_month = (F.col("posted_at") >= start_of(month)) & (F.col("posted_at") < start_of(next_month(month)))
-        added = activity.running_totals(rated.where(in_month), *bookkeeping)
-        totals.replace(delivery, changes.add_totals(totals.read(), added) if totals.applied else added)
-    stored = totals.read() if totals.applied else activity.running_totals(rated, *bookkeeping)
-    return activity.rounded_figures(stored, "delivery_count", "last_posted_at")
+    by_month = activity.running_totals(pending.withColumn("month", month_of("posted_at")), bookkeeping, by=["month"])
+    deliveries = materialize(by_month, partition_by=["month"])
+    for (month,) in sorted(deliveries.select("month").distinct().collect()):
+        added = deliveries.where(F.col("month") == month).drop("month")
+        totals.replace(month.isoformat(), changes.add_totals(totals.read(), added) if totals.applied else added)
+    return activity.rounded_figures(totals.read() if totals.applied else deliveries, "delivery_count", "last_posted_at")
 
 
 def client_score_refresh(

@@ -45,7 +45,7 @@ def _converted(name: str, stored: str, declared: str) -> Column:
         return F.to_utc_timestamp(name, F.current_timezone()).cast(declared).alias(name)
     if declared.startswith("array"):
         return F.from_json(name, declared).alias(name)
-    return F.col(name).cast(declared)
+    return F.col(name).try_cast(declared).alias(name)
 
 
 def _conform(rows: DataFrame, table: Table, all_text: bool) -> DataFrame:

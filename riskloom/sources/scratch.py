@@ -28,12 +28,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskloom-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage. The table made for them goes when the application ends."""
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    stored = write_table(rows, folder)
+    stored = write_table(rows, folder, partition_by)
     made_here.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made_here)
     return stored
 

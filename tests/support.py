@@ -9,10 +9,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.sources import schemas
 from riskloom.sources.inputs import typed
 from riskloom.sources.schemas import Table
+from riskloom.sources.scratch import parameter_table
 from riskloom.statements import statement
 
 ALL_TABLES = [table for table in vars(schemas).values() if isinstance(table, Table)]
@@ -83,6 +85,11 @@ def frame(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFra
     return typed(spark.createDataFrame(arrow_table(table, rows), schema), table)
 
 
+def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of at least one tuple."""
+    return parameter_table(spark, dict(zip(StructType.fromDDL(schema).names, zip(*rows))), schema)
+
+
 def write_inputs(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Write every input table to a folder: the given rows, the usual ratings, and the others empty."""
     folder.mkdir(exist_ok=True)
