@@ -49,8 +49,8 @@ MODULES = (
 
 def jobs_in(module: ModuleType) -> list[Job]:
     """A module's public functions that start with the parameters ``spark`` and ``input_dir``."""
-    own = (member for member in vars(module).values() if inspect.isfunction(member) and member.__module__ == module.__name__)
-    public = (function for function in own if not function.__name__.startswith("_"))
+    own = (member for member in vars(module).values() if getattr(member, "__module__", None) == module.__name__)
+    public = (member for member in own if inspect.isfunction(member) and not member.__name__.startswith("_"))
     return [job for job in public if list(inspect.signature(job).parameters)[:2] == ["spark", "input_dir"]]
 
 

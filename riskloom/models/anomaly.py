@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.models import features, store
 from riskloom.models.features import CLIENT_FEATURES, TRANSACTION_FEATURES, Population, Scaling
 from riskloom.models.forest import NODE_SCHEMA, Forest
+from riskloom.session import side_by_side
 from riskloom.settings import ForestSettings
 from riskloom.sources import files
 from riskloom.sources.scratch import parameter_table
@@ -85,15 +86,18 @@ class AnomalyModel:
     def save(self, spark: SparkSession, folder: str) -> DataFrame:
         """Store the node table, scaling and calibration in a folder, and return the stored nodes."""
         nodes = parameter_table(spark, self.forest.nodes, NODE_SCHEMA)
-        stored = files.write_table(nodes.coalesce(1), f"{folder}/nodes")
-        calibration = asdict(self.calibration) if self.calibration else None
-        store.save_parameters(spark, folder, self.scaling, calibration=calibration, digest=_digest(self.forest))
+        calibration, digest = asdict(self.calibration) if self.calibration else None, _digest(self.forest)
+        stored, _ = side_by_side(
+            spark,
+            lambda: files.write_table(nodes.coalesce(1), f"{folder}/nodes"),
+            lambda: store.save_parameters(spark, folder, self.scaling, calibration=calibration, digest=digest),
+        )
         return stored
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether a model has been saved to the end in a folder."""
-        return store.has_parameters(spark, folder)
+        return store.has_parameters(spark, folder) and files.is_finished(spark, f"{folder}/nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, expected_features: Sequence[str]) -> "AnomalyModel":

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
@@ -97,14 +98,13 @@ class Population:
 
     @cached_property
     def _shards(self) -> list:
-        """Rows, vectors, feature sums and feature ranges of each of a fixed number of shards."""
+        """The rows, vectors, feature sums and sums of squares of each of a fixed number of shards."""
         values = [F.col(name).cast("double") for name in self.features]
         summary = self.vectors.groupBy(self._shard).agg(
             F.sum("weight").alias("rows"),
             F.count("*").alias("vectors"),
-            F.array(*(F.sum(value * F.col("weight")) for value in values)).alias("sums"),
-            F.array(*map(F.min, values)).alias("lowest"),
-            F.array(*map(F.max, values)).alias("highest"),
+            F.array(*(F.sum(F.col("weight") * value) for value in values)).alias("sums"),
+            F.array(*(F.sum(F.col("weight") * value * value) for value in values)).alias("squares"),
         )
         return sorted(summary.collect())
 
@@ -120,15 +120,16 @@ class Population:
 
     @cached_property
     def scaling(self) -> Scaling:
-        """The features' means and deviations over all rows."""
-        if not self.size:
-            return Scaling(self.features, (0.0,) * len(self.features), (0.0,) * len(self.features))
-        means = (np.sum([shard.sums for shard in self._shards], axis=0) / self.size).tolist()
-        lowest = np.min([shard.lowest for shard in self._shards], axis=0)
-        varies = lowest < np.max([shard.highest for shard in self._shards], axis=0)
-        squares = (F.sum(F.col("weight") * (F.col(name) - mean) ** 2) for name, mean in zip(self.features, means))
-        sums = self.vectors.agg(*squares).first()
-        deviations = (math.sqrt(total / self.size) if varying else 0.0 for total, varying in zip(sums, varies))
+        """The features' means and deviations over all rows.
+
+        Features are whole numbers, so their sums are exact, and fractions keep the variance exact too.
+        """
+        rows, means, deviations = max(self.size, 1), [], []
+        for index in range(len(self.features)):
+            mean = sum(Fraction(shard.sums[index]) for shard in self._shards) / rows
+            mean_square = sum(Fraction(shard.squares[index]) for shard in self._shards) / rows
+            means.append(float(mean))
+            deviations.append(math.sqrt(max(0, mean_square - mean**2)))
         return Scaling(self.features, tuple(means), tuple(deviations))
 
     def samples(self, count: int, size: int, seed: int) -> DataFrame:

@@ -30,7 +30,7 @@ def save_parameters(spark: SparkSession, folder: str, scaling: Scaling, **parame
 
 def has_parameters(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`save_parameters` has finished in a folder."""
-    return files.exists(spark, f"{folder}/parameters/{files.SUCCESS_MARKER}")
+    return files.is_finished(spark, f"{folder}/parameters")
 
 
 def load_parameters(

@@ -41,7 +41,8 @@ def each_once(transactions: DataFrame, *columns: str | Column) -> DataFrame:
 
 def dated(transactions: DataFrame) -> DataFrame:
     """The transactions that can be placed on a client's calendar."""
-    return computed_once(transactions, "transaction_date").where("client_id IS NOT NULL AND transaction_date IS NOT NULL")
+    typed = computed_once(transactions, "transaction_date")
+    return typed.where("client_id IS NOT NULL AND transaction_date IS NOT NULL")
 
 
 def settled(transactions: DataFrame, *columns: str) -> DataFrame:

@@ -30,9 +30,7 @@ def read_replies(reports: DataFrame) -> DataFrame:
 def report_figures(replies: DataFrame) -> DataFrame:
     """Each report once: the ``figures`` of a usable one, or the ``problem`` and raw ``payload``."""
     accounts, frauds = (F.coalesce(f"reply.{name}", F.array()) for name in ("accounts", "fraud_reports"))
-    balance = F.aggregate(
-        accounts, F.lit(0).cast("bigint"), lambda total, account: F.try_add(total, F.coalesce(account["balance"], F.lit(0)))
-    )
+    balance = F.aggregate(F.array_compact(accounts["balance"]), F.lit(0).cast("bigint"), F.try_add)
     figures = F.struct(
         F.col("reply.score").alias("credit_score"),
         F.size(accounts).alias("account_count"),

@@ -91,10 +91,8 @@ def add_totals(totals: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The clients that are in only one of two rule summaries, or that break other rules in the new one."""
-    old, new = (
-        scores.select("client_id", "total_risk_score", "triggered_rules").toDF("client_id", f"{age}_score", f"{age}_rules")
-        for age, scores in (("old", old), ("new", new))
-    )
+    old = old.selectExpr("client_id", "total_risk_score AS old_score", "triggered_rules AS old_rules")
+    new = new.selectExpr("client_id", "total_risk_score AS new_score", "triggered_rules AS new_rules")
     before, after = F.col("old_rules"), F.col("new_rules")
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("rescored")
     differing = old.join(new, "client_id", "full").where(~before.eqNullSafe(after))

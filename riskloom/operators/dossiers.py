@@ -54,8 +54,8 @@ def build_dossiers(
     ``client_id`` and ``page``; the counts in the dossier always cover all of them.
     """
     profile = F.struct(*(name for name in ENRICHED_CLIENT_COLUMNS if name not in ("client_id", "name")))
-    flagged = scored_clients.where(F.col("total_risk_score") > 0)
-    flagged = reusable(flagged.select("client_id", "name", "total_risk_score", "triggered_rules", profile.alias("profile")))
+    flagged = scored_clients.where(F.col("total_risk_score") > 0).withColumn("profile", profile)
+    flagged = reusable(flagged.select("client_id", "name", "total_risk_score", "triggered_rules", "profile"))
     lists = {
         ("document_count", "documents"): _pages(reusable(documents.distinct()), flagged, "document_id"),
         ("case_count", "referrals"): _pages(cases, flagged, "case_id"),

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
 from riskloom.session import shuffle_partitions
 from riskloom.sources.scratch import is_small
@@ -17,6 +18,9 @@ MAX_HOT_KEYS = 1_000
 _SIGHTINGS = 100
 _SALTS_PER_PARTITION = 4
 
+# Hashing texts or nested columns for the salt would make Spark read them even where no one else does.
+_NARROW_TYPES = (NumericType, DateType, TimestampNTZType)
+
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that are too frequent for one task. They steer a join but never its result."""
@@ -35,7 +39,7 @@ def lookup(
 
     A table within the session's broadcast threshold is broadcast. Beyond it, the rows of each hot
     key are dealt out over many tasks, and only those keys' table rows are copied to each of them.
-    The salt is a hash of the row, so a task that is run again deals its rows out in the same way.
+    The salt is a hash of the row's numbers and times, so a task that is run again deals its rows out in the same way.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -49,7 +53,8 @@ def lookup(
         return rows.join(table, on, how)
     spread = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = F.when(F.xxhash64(*on).isin(*hot), spread).otherwise(1).cast("bigint")
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    narrow = [field.name for field in rows.schema if isinstance(field.dataType, _NARROW_TYPES)]
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*on, *narrow), salts))
     # Equal keys hash alike only if they have the same type on both sides.
     alike = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
     copied = alike.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

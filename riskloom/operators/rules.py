@@ -4,7 +4,9 @@ import logging
 import math
 import operator
 import re
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -32,9 +34,18 @@ MAX_RULES = 1_000
 _KEYWORDS = frozenset("and or not in is null between like distinct from true false date".split())
 _LITERALS = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\b\d+\.?\d*(?:[eE][+-]?\d+)?\b""", re.DOTALL)
 
-# Without ANSI mode, a division by zero or a failed cast makes a condition unknown instead of fatal.
-# Expressions keep the mode under which they were resolved.
-_NULL_ON_ERROR = {"spark.sql.ansi.enabled": "false"}
+_resolving = threading.Lock()
+
+
+@contextmanager
+def _null_on_error(rows: DataFrame) -> Iterator[None]:
+    """Resolve conditions so that a division by zero or a failed cast makes them unknown, not fatal.
+
+    Expressions keep the mode under which they were resolved. The lock makes sure that threads which
+    share the session put its own mode back.
+    """
+    with _resolving, session_options(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        yield
 
 
 def _foreign_words(condition: str, columns: Sequence[str]) -> list[str]:
@@ -50,7 +61,7 @@ def condition_problem(condition: str | None, rows: DataFrame) -> str | None:
     if foreign := _foreign_words(condition, rows.columns):
         return f"there is no column {', '.join(foreign)}"
     try:
-        with session_options(rows.sparkSession, _NULL_ON_ERROR):
+        with _null_on_error(rows):
             # Bare, it must not close a bracket that it did not open; bracketed, it cannot end in an alias.
             result = rows.select(F.expr(f"({condition})"), F.expr(condition)).schema[0].dataType
     except AnalysisException as error:
@@ -114,7 +125,7 @@ def _conditions(rows: DataFrame, rules: Sequence[Rule]) -> list[Column]:
 
 def with_hits(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``hits``, an array with 1 for each rule that fires and 0 for each that fails or is unknown."""
-    with session_options(rows.sparkSession, _NULL_ON_ERROR):
+    with _null_on_error(rows):
         return rows.withColumn("hits", F.array(*_conditions(rows, rules)).cast("array<int>"))
 
 
@@ -133,7 +144,7 @@ def score(rows: DataFrame, rules: Sequence[Rule], score_column: str) -> DataFram
         "rule_count": _added_up([fires.cast("double") for fires, _ in tests]).cast("int"),
         "triggered_rules": join_findings((F.when(fires, rule.explanation) for fires, rule in tests), ", ", NO_RULE),
     }
-    with session_options(rows.sparkSession, _NULL_ON_ERROR):
+    with _null_on_error(rows):
         return rows.withColumns(results)
 
 

@@ -32,8 +32,8 @@ def failure_alerts(failed: DataFrame, limit: int = 3) -> DataFrame:
     also entered as expiring one reach later, so both lie in one hour and no window spans more than that.
     """
     hours_in_reach, client_hour = FAILURE_REACH // _HOUR, ["client_id", "hour"]
-    micros = to_micros(F.col("posted_at"))
-    placed = failed.withColumns({"hour": F.floor(micros / micros_in(_HOUR)), "offset": F.pmod(micros, micros_in(_HOUR))})
+    micros, hour = to_micros(F.col("posted_at")), micros_in(_HOUR)
+    placed = failed.withColumns({"hour": F.floor(micros / hour), "offset": F.pmod(micros, hour)})
 
     by_hour = Window.partitionBy("client_id").orderBy("hour")
     whole_hours = (

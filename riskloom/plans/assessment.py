@@ -3,7 +3,7 @@
 import hashlib
 import logging
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from riskloom.models.anomaly import ANOMALOUS, AnomalyModel
 from riskloom.models.features import TRANSACTION_FEATURES, Population, with_transaction_features
 from riskloom.operators import activity, reports, rules
 from riskloom.plans import views
+from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import files
 from riskloom.sources.inputs import Inputs
@@ -93,8 +94,12 @@ def client_risk_report(
 ) -> DataFrame:
     """Deliver the CSV report that shows every client's rule score beside its anomaly score."""
     outputs = Outputs(spark, output_dir)
-    profiles = client_ml_scores(spark, input_dir, outputs.folder, settings)
-    outputs.write("client_rule_summary", rules.client_summary(profiles, settings.client_rules))
+    profiles = outputs.write("enriched_clients", views.client_profiles(Inputs(spark, input_dir), settings))
+    side_by_side(
+        spark,
+        lambda: outputs.write("client_ml_scores", fit_and_score_clients(profiles, outputs, settings)),
+        lambda: outputs.write("client_rule_summary", rules.client_summary(profiles, settings.client_rules)),
+    )
     return publish_client_report(outputs)
 
 
@@ -107,10 +112,16 @@ def suspicious_transactions(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     rated = views.rated_destinations(inputs)
-    scored = anomaly.score_transactions(rated, fit_transaction_model(rated, outputs, settings))
-    outputs.write("tx_ml_labels", scored.select(*reports.LISTED_MODEL_COLUMNS))
     ready = views.ready_for_rules(inputs.read(TRANSACTIONS), inputs, settings)
-    outputs.write("tx_rule_summary", rules.transaction_summary(ready, settings.transaction_rules))
+
+    def store_model_scores() -> None:
+        scored = anomaly.score_transactions(rated, fit_transaction_model(rated, outputs, settings))
+        outputs.write("tx_ml_labels", scored.select(*reports.LISTED_MODEL_COLUMNS))
+
+    def store_rule_scores() -> None:
+        outputs.write("tx_rule_summary", rules.transaction_summary(ready, settings.transaction_rules))
+
+    side_by_side(spark, store_model_scores, store_rule_scores)
     return publish_suspicious_list(outputs, model_scores="tx_ml_labels")
 
 
@@ -136,6 +147,55 @@ def _measure(name: str, dataset: DataFrame) -> DataFrame:
     )
 
 
+class _Stages:
+    """The datasets of one run. A finished one is stamped, and is not built again under the same stamp."""
+
+    def __init__(self, outputs: Outputs, stamp: str) -> None:
+        self.outputs = outputs
+        self.stamp = stamp
+        self.datasets: dict[str, DataFrame] = {}
+
+    def stage(self, name: str, store: Callable[[Outputs], DataFrame]) -> DataFrame:
+        """The dataset that ``store`` writes under this name."""
+        marker = f"{self.outputs.path(name)}/_RUN_{self.stamp}"
+        if files.exists(self.outputs.spark, marker):
+            log.info("%s is up to date", name)
+            self.datasets[name] = self.outputs.read(name)
+        else:
+            log.info("Building %s", name)
+            self.datasets[name] = store(self.outputs)
+            files.write_text(self.outputs.spark, marker, "")
+        return self.datasets[name]
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of ``build``, stored as a table of this name."""
+        return self.stage(name, lambda outputs: outputs.write(name, build()))
+
+
+def _assess_clients(run: _Stages, enriched: DataFrame, inputs: Inputs, settings: Settings) -> None:
+    figures = cache(lambda: materialize(activity.client_activity(enriched, settings.as_of)))
+    profiles = run.table("enriched_clients", lambda: views.client_profiles(inputs, settings, figures()))
+    builders = {
+        "client_aggregates": lambda: figures().drop(*activity.RECENT_COLUMNS),
+        "client_rule_summary": lambda: rules.client_summary(profiles, settings.client_rules),
+        "client_ml_scores": lambda: fit_and_score_clients(profiles, run.outputs, settings),
+    }
+    side_by_side(inputs.spark, *(partial(run.table, name, build) for name, build in builders.items()))
+    run.stage("client_risk_report", publish_client_report)
+
+
+def _assess_transactions(run: _Stages, enriched: DataFrame, settings: Settings) -> None:
+    def by_model() -> DataFrame:
+        return anomaly.score_transactions(enriched, fit_transaction_model(enriched, run.outputs, settings))
+
+    side_by_side(
+        enriched.sparkSession,
+        partial(run.table, "tx_rule_summary", lambda: rules.transaction_summary(enriched, settings.transaction_rules)),
+        partial(run.table, "tx_ml_scores", by_model),
+    )
+    run.stage("suspicious_transactions", publish_suspicious_list)
+
+
 def risk_scoring_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -145,35 +205,13 @@ def risk_scoring_run(
     the stages that carry the current stamp, so a stopped run resumes, while new inputs or settings
     replace everything.
     """
-    inputs, outputs = Inputs(spark, input_dir).require(*CORE_TABLES), Outputs(spark, output_dir)
+    inputs = Inputs(spark, input_dir).require(*CORE_TABLES)
     stamp = hashlib.sha256(repr((inputs.fingerprint(*CORE_TABLES), settings)).encode()).hexdigest()[:16]
-    datasets = {}
-
-    def stage(name: str, store: Callable[[], DataFrame]) -> DataFrame:
-        marker = f"{outputs.path(name)}/_RUN_{stamp}"
-        if files.exists(spark, marker):
-            log.info("%s is up to date", name)
-            datasets[name] = outputs.read(name)
-        else:
-            log.info("Building %s", name)
-            datasets[name] = store()
-            files.write_text(spark, marker, "")
-        return datasets[name]
-
-    def table(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return stage(name, lambda: outputs.write(name, build()))
-
-    enriched = table("enriched_transactions", lambda: views.enriched_transactions(inputs, settings))
-    figures = cache(lambda: materialize(activity.client_activity(enriched, settings.as_of)))
-    table("client_aggregates", lambda: figures().drop(*activity.RECENT_COLUMNS))
-    profiles = table("enriched_clients", lambda: views.client_profiles(inputs, settings, figures()))
-    table("client_rule_summary", lambda: rules.client_summary(profiles, settings.client_rules))
-    table("tx_rule_summary", lambda: rules.transaction_summary(enriched, settings.transaction_rules))
-    table("client_ml_scores", lambda: fit_and_score_clients(profiles, outputs, settings))
-    table(
-        "tx_ml_scores",
-        lambda: anomaly.score_transactions(enriched, fit_transaction_model(enriched, outputs, settings)),
+    run = _Stages(Outputs(spark, output_dir), stamp)
+    enriched = run.table("enriched_transactions", lambda: views.enriched_transactions(inputs, settings))
+    side_by_side(
+        spark,
+        lambda: _assess_clients(run, enriched, inputs, settings),
+        lambda: _assess_transactions(run, enriched, settings),
     )
-    stage("client_risk_report", lambda: publish_client_report(outputs))
-    stage("suspicious_transactions", lambda: publish_suspicious_list(outputs))
-    return reduce(DataFrame.unionByName, (_measure(name, dataset) for name, dataset in datasets.items()))
+    return reduce(DataFrame.unionByName, (_measure(name, run.datasets[name]) for name in sorted(run.datasets)))

@@ -31,7 +31,7 @@ def ingest_transactions(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def parse_and_quarantine(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """The branches' parsed lines, of which the rejected ones are also stored for the branches to mend."""
-    parsed = materialize(intake.parse_lines(inputs.read(FILE_LINES)))
+    parsed = materialize(intake.parse_lines(inputs.read_spread(FILE_LINES)))
     outputs.write("quarantine/file_lines", intake.rejected_lines(parsed))
     return parsed
 
@@ -56,7 +56,8 @@ def data_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the null, blank and invalid values in every column of clients, documents and transactions."""
     inputs = Inputs(spark, input_dir).require(*CORE_TABLES)
     ratings = inputs.read(COUNTRY_RATINGS)
-    reports = (quality.column_quality(inputs.raw(table), table, ratings) for table in (CLIENTS, DOCUMENTS, TRANSACTIONS))
+    tables = CLIENTS, DOCUMENTS, TRANSACTIONS
+    reports = (quality.column_quality(inputs.raw(table), table, ratings) for table in tables)
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -62,7 +62,8 @@ def transfer_graph_neural_scores(
     ``confirmed`` is the client's known outcome, if any, and ``in_training`` says whether the network saw it.
     """
     inputs, outputs, seed = Inputs(spark, input_dir), Outputs(spark, output_dir), settings.client_forest.seed
-    nodes = graph_network.node_inputs(inputs.read(CLIENTS), views.rated_destinations(inputs), inputs.read(COUNTRY_RATINGS))
+    rated = views.rated_destinations(inputs)
+    nodes = graph_network.node_inputs(inputs.read(CLIENTS), rated, inputs.read(COUNTRY_RATINGS))
     labels = client_labels(inputs.read(INVESTIGATIONS)).withColumnRenamed("positive", "confirmed")
     held_out = F.pmod(F.xxhash64(F.lit(seed), "client_id"), F.lit(_HELD_OUT_ONE_IN)) == 0
     in_training = F.col("confirmed").isNotNull() & ~held_out

@@ -103,7 +103,8 @@ def client_score_refresh(
     served = KeyedTable(spark, outputs.path("served_client_scores"), ["client_id"])
     served.replace(_OPENING, summary(clients, changes.opening_ledger(feed)))
 
-    winners = materialize(changes.winning_corrections(intake.accepted_records(intake.parse_lines(inputs.read(FILE_LINES)))))
+    accepted = intake.accepted_records(intake.parse_lines(inputs.read_spread(FILE_LINES)))
+    winners = materialize(changes.winning_corrections(accepted))
     corrected = winners.select("transaction_id")
     former_owners = lookup(feed.select("transaction_id", "client_id"), corrected, ["transaction_id"], "left_semi")
     concerned = (rows.select("client_id") for rows in (updates, winners, former_owners))

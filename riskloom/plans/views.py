@@ -22,7 +22,7 @@ def client_details(inputs: Inputs) -> DataFrame:
 
 def enriched_transactions(inputs: Inputs, settings: Settings) -> DataFrame:
     """Typed transactions with their client, document, ratings, day counts and flags."""
-    transactions = inputs.require(*CORE_TABLES).read(TRANSACTIONS)
+    transactions = inputs.require(*CORE_TABLES).read_spread(TRANSACTIONS)
     ratings = inputs.read(COUNTRY_RATINGS)
     return enrichment.enrich_transactions(transactions, client_details(inputs), ratings, settings.as_of)
 
@@ -62,6 +62,7 @@ def scored_clients(inputs: Inputs, settings: Settings) -> DataFrame:
 
 def client_exposure(inputs: Inputs) -> DataFrame:
     """Master data with the home country's rating and the three all-time risk counts; needs no documents."""
+    inputs.require(CLIENTS, TRANSACTIONS, COUNTRY_RATINGS)
     counted = activity.per_client(rated_destinations(inputs), *activity.counts(activity.risk_conditions()))
     clients = enrichment.rate_clients(inputs.read(CLIENTS), inputs.read(COUNTRY_RATINGS))
     return enrichment.with_activity(clients, counted)

@@ -1,8 +1,10 @@
-"""Starting a Spark session, and changing its options for a moment."""
+"""Starting a Spark session, changing its options for a moment, and sharing it between threads."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _OPTIONS = {
@@ -14,6 +16,8 @@ _OPTIONS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept for hundreds of groups at once; beyond this number Spark sorts the rows first.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A job has more than the usual hundred generated classes, and loops use the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -43,6 +47,16 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's small stages do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others still finish before the error is raised.
+    """
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

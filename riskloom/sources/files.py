@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # Spark writes this file last, so a folder without it is unfinished and must not be read.
-SUCCESS_MARKER = "_SUCCESS"
+_SUCCESS_MARKER = "_SUCCESS"
 
 # Headered UTF-8 CSV with doubled quotes, in which text keeps its line breaks and outer spaces.
 CSV_OPTIONS = {
@@ -45,9 +45,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(hadoop_path).isFile()
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset has been written to the end."""
+    return exists(spark, f"{path}/{_SUCCESS_MARKER}")
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the completely written datasets directly inside a folder, in ascending order."""
-    file_system, pattern = _on_file_system(spark, f"{folder}/*/{SUCCESS_MARKER}")
+    file_system, pattern = _on_file_system(spark, f"{folder}/*/{_SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 
@@ -78,7 +83,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A table stored by :func:`write_table`; an error if it is missing or half-written."""
-    if not exists(spark, f"{path}/{SUCCESS_MARKER}"):
+    if not is_finished(spark, path):
         raise MissingDataError(f"No finished dataset at {path}")
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 

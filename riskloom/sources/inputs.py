@@ -1,12 +1,16 @@
 """The folder of input tables that a job reads."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import parse_amount, parse_date
+from riskloom.session import side_by_side
 from riskloom.sources import files
 from riskloom.sources.files import MissingDataError
 from riskloom.sources.schemas import Table
+from riskloom.sources.scratch import is_small
 
 # How a table may be stored: the ending of its file or folder name, and the format that it stands for.
 _FORMATS = {".parquet": "parquet", ".csv": "csv", "": "parquet"}
@@ -73,10 +77,11 @@ class Inputs:
         self._opened: dict[str, DataFrame] = {}
 
     def require(self, *tables: Table) -> "Inputs":
-        """Stop with one error that names every one of these tables that is missing."""
+        """Open these tables now, and stop with one error that names all of them that are missing."""
         missing = [table.name for table in tables if self._find(table) is None]
         if missing:
             raise MissingDataError(f"Missing input in {self.folder}: {', '.join(missing)}")
+        side_by_side(self.spark, *(partial(self.raw, table) for table in tables if table.name not in self._opened))
         return self
 
     def raw(self, table: Table) -> DataFrame:
@@ -94,6 +99,15 @@ class Inputs:
         """A table with its dates and amounts typed."""
         return typed(self.raw(table), table)
 
+    def read_spread(self, table: Table) -> DataFrame:
+        """:meth:`read` ahead of heavy work on every row.
+
+        A small table lies in one or two row groups, which as few tasks would work through alone, so it
+        is dealt out by its id first. A large one has row groups enough and is not shuffled.
+        """
+        raw = self.raw(table)
+        return typed(raw.hint("rebalance", raw.columns[0]) if is_small(raw) else raw, table)
+
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """A typed table as a stream that takes up each file once, including files added later."""
         path, file_format = self._locate(table)

@@ -44,8 +44,11 @@ def _keep_alerts_current(
         by_month = batch.withColumn("month", month_of("posted_at"))
         by_month.write.mode("append").partitionBy("month").parquet(history_path)
 
-        spans = batch.groupBy("client_id").agg(F.min("posted_at").alias("first_new"), F.max("posted_at").alias("last_new"))
-        spans = spans.withColumns({"since": F.col("first_new") - reach, "until": F.col("last_new") + reach})
+        spans = batch.groupBy("client_id").agg(
+            F.min("posted_at").alias("first_new"),
+            (F.min("posted_at") - reach).alias("since"),
+            (F.max("posted_at") + reach).alias("until"),
+        )
         first_month, last_month = spans.agg(F.min(month_of("since")), F.max(month_of("until"))).first()
         history = outputs.spark.read.schema(by_month.schema).parquet(history_path)
         nearby = lookup(history.where(F.col("month").between(first_month, last_month)), spans, ["client_id"], "inner")

@@ -1,5 +1,6 @@
 """Running a stream from its checkpoint into a table."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,13 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's options when it starts, so starts from several threads take turns.
+_starting = threading.Lock()
+
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: StreamSettings) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with session_options(spark, _STATE_OPTIONS):
+    with _starting, session_options(spark, _STATE_OPTIONS):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -42,7 +42,8 @@ def stream_transaction_intake(
     arrivals = _first_arrivals(Inputs(spark, input_dir), settings)
     by_month = arrivals.withColumn("posted_month", month_of("posted_at"))
     outputs = Outputs(spark, output_dir)
-    return append_to_table(by_month, outputs, "landed_transactions", settings.stream, ["posted_month"]).drop("posted_month")
+    landed = append_to_table(by_month, outputs, "landed_transactions", settings.stream, ["posted_month"])
+    return landed.drop("posted_month")
 
 
 def stream_tx_rule_alerts(

@@ -25,8 +25,10 @@ ODD_AMOUNTS = ["0", "-250", "", "NaN", "Infinity", "1e999", "1,200.00", "EUR 5",
 ODD_DATES = ["2025-02-30", "2025-6-1", "20250601", "2025-06-01 ", "2025-06-01\n", "1970-01-01", "2099-12-31", "", None]
 NAMES = [
     *("Orla Vex Tandry", "TANDRY, orla-vex", "Orla Vex Tendri", "Örla Véx Tandry", "Orla Tandry", "Bo Ek", "Bo Ak"),
-    *("Бранко Тавель", "бранко тавел", 'Quill "Q" Marsh\\', "Marsh\nQuill Q", " Ivo  Pell ", "Ivo Ivo Pell", "---", "", None),
+    *("Бранко Тавель", "бранко тавел", 'Quill "Q" Marsh\\', "Marsh\nQuill Q", " Ivo  Pell ", "Ivo Ivo Pell"),
+    *("---", "", None),
 ]
+TYPES = ["Deposit", "Withdrawal", "Transfer", "Transfer", "Investment"]
 STATUSES = [*["Verified"] * 4, "Pending", "Under Review", "verified", "", None]
 
 
@@ -77,12 +79,14 @@ class _Bank:
             "client_id": self.client_id(),
             "transaction_amount": self.pick(*AMOUNTS, odd=ODD_AMOUNTS),
             "transaction_date": self.date_text(),
-            "transaction_type": self.pick("Deposit", "Withdrawal", "Transfer", "Transfer", "Investment", odd=["deposit", None]),
+            "transaction_type": self.pick(*TYPES, odd=["deposit", None]),
             "status": self.pick(*["Completed"] * 6, "Failed", odd=["Pending", "Completed ", "", None]),
             "origin_country": origin,
             "destination_country": self.pick(origin, origin, self.pick(*COUNTRIES)),
             "counterparty_id": self.client_id(),
-            "payment_reference": self.pick(None, "", f"rent {self.pick(*NAMES)} and {self.pick(*NAMES)}", self.pick(*NAMES)),
+            "payment_reference": self.pick(
+                None, "", f"rent {self.pick(*NAMES)} and {self.pick(*NAMES)}", self.pick(*NAMES)
+            ),
             "posted_at": self.instant(),
         }
 
@@ -126,10 +130,12 @@ class _Bank:
         whole = ",".join(f'"{text}"' if quoting or "," in text else text for text in texts)
         broken = [whole + ",", whole + '"', '"' + whole, "-" + whole, "9" * 20 + whole, "a,b", "\r", "", None]
         text = self.pick(whole, whole, whole + "\r", self.pick(*broken))
-        return {"line_id": line_id, "file_name": f"branch_{line_id // 50}.csv", "line_no": line_id % 50 + 1, "line_text": text}
+        file_no, place = divmod(line_id, 50)
+        return {"line_id": line_id, "file_name": f"branch_{file_no}.csv", "line_no": place + 1, "line_text": text}
 
     def update(self, update_id: int) -> dict:
-        client_id, operation = self.client_id(nullable=False), self.pick("insert", "update", "update", "delete", odd=["Delete"])
+        client_id = self.client_id(nullable=False)
+        operation = self.pick("insert", "update", "update", "delete", odd=["Delete"])
         steady = {"kyc_status": self.pick("Verified", "Verified", None), "country": "Lowland"}
         changed_at = datetime(2025, 7, self.pick(1, 2, 9), self.pick(0, 1, 23), self.pick(0, 10, 20, 30, 59))
         record = {"client_id": client_id} if operation == "delete" else self.record(client_id) | steady
@@ -153,7 +159,8 @@ class _Bank:
             self.pick("fraud_reports", "other"): self.pick([{"kind": "x", "reported_on": "soon"}], [], None),
         }
         whole = json.dumps(reply)
-        broken = [whole[:-1], whole + "x", whole + whole, f"{whole},{whole}", f"[{whole}]", whole.replace('"', "'"), "", None]
+        broken = [whole[:-1], whole + "x", whole + whole, f"{whole},{whole}", f"[{whole}]"]
+        broken += [whole.replace('"', "'"), "", None]
         return {
             "report_id": report_id,
             "client_id": self.client_id(nullable=False),

@@ -5,14 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.operators import dossiers, graphs, joins, matching, similarity
-from riskloom.session import session_options, start_session
+from riskloom.session import start_session
 from tests.awkward_bank import write_awkward_bank
+from tests.support import lowered_limits
+
+# The tests run thousands of tiny queries, for which the JVM's quick compiler alone is faster.
+_OPTIONS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = start_session("local[*]", _OPTIONS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -33,13 +40,6 @@ def awkward_bank(tmp_path_factory) -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lower every size limit, so that a few rows take the paths that are meant for very many."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(graphs, "TASK_EDGES", 25)
-    monkeypatch.setattr(matching, "TILE_ROWS", 3)
-    monkeypatch.setattr(similarity, "SMALL_GROUP", 2)
-    monkeypatch.setattr(dossiers, "PAGE_SIZE", 5)
-    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
-    with session_options(spark, options):
+def as_if_large(spark):
+    with lowered_limits(spark):
         yield

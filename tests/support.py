@@ -1,16 +1,23 @@
 """Building input tables from a few rows, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom.jobs import JOBS
+from riskloom.operators import dossiers, graphs, joins, matching, similarity
+from riskloom.session import session_options
 from riskloom.sources import schemas
 from riskloom.sources.inputs import typed
 from riskloom.sources.schemas import Table
@@ -53,7 +60,9 @@ def transaction(transaction_id: int, **fields) -> dict:
     return {"transaction_id": transaction_id, **usual, **fields}
 
 
-def transfer(transaction_id: int, sender: int, receiver: int, amount: object = 20_000, day: object = "2025-03-01") -> dict:
+def transfer(
+    transaction_id: int, sender: int, receiver: int, amount: object = 20_000, day: object = "2025-03-01"
+) -> dict:
     """A completed in-house transfer."""
     details = {"transaction_type": "Transfer", "transaction_amount": str(amount), "transaction_date": str(day)}
     return transaction(transaction_id, client_id=sender, counterparty_id=receiver, **details)
@@ -74,9 +83,15 @@ def client(client_id: int, **fields) -> dict:
     return {"client_id": client_id, **usual, **fields}
 
 
+def catalog_row(rule_id: int, condition: str | None, name="CLIENT RULE - Test", weight=0.5, active=True) -> dict:
+    """A rule of a supplied catalog."""
+    return {"rule_id": rule_id, "rule_name": name, "rule_condition": condition, "risk_weight": weight, "active": active}
+
+
 def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
     """Rows in a table's declared schema; fields that they leave out are null."""
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFrame:
@@ -99,6 +114,30 @@ def write_inputs(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def lowered_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that a few rows take the paths that are meant for very many."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with pytest.MonkeyPatch.context() as patch, session_options(spark, options):
+        patch.setattr(joins, "HOT_KEY_ROWS", 20)
+        patch.setattr(graphs, "TASK_EDGES", 25)
+        patch.setattr(matching, "TILE_ROWS", 3)
+        patch.setattr(similarity, "SMALL_GROUP", 2)
+        patch.setattr(dossiers, "PAGE_SIZE", 5)
+        yield
+
+
+def run_selected_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: Path | str) -> dict[str, Future]:
+    """Run the jobs that a fixture's selected tests name, several at a time, into Arrow tables.
+
+    One small job leaves most cores idle. A job's error is raised when its test asks for the result.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    run = inheritable_thread_target(spark)(lambda name: JOBS[name](spark, str(folder)).toArrow())
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each input table in the folder."""
     connection = duckdb.connect()
@@ -138,14 +177,15 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: Path | str) -> int:
     """Require the columns, types and rows of a SQL query on the same inputs. Returns the row count."""
-    actual, expected = result.toArrow(), database(folder).sql(sql).to_arrow_table()
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = database(folder).sql(sql).to_arrow_table()
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
     return expected.num_rows
 
 
-def assert_matches_statement(result: DataFrame, name: str, folder: Path | str) -> int:
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, folder: Path | str) -> int:
     """:func:`assert_matches_sql` for the library's statement of that name."""
     return assert_matches_sql(result, statement(name), folder)

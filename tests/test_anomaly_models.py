@@ -97,7 +97,7 @@ def test_flags_risk_scores_and_bands_follow_from_the_anomaly_score(scored):
     score = scored.ml_anomaly_score
     assert score.quantile(0.2) == pytest.approx(0, abs=1e-12)
     assert (scored.ml_anomaly_flag == np.where(score < 0, -1, 1)).all()
-    assert scored.ml_risk_score.tolist() == pytest.approx((100 * (score.max() - score) / np.ptp(score)).round(2).tolist())
+    assert np.allclose(scored.ml_risk_score, (100 * (score.max() - score) / np.ptp(score)).round(2), rtol=1e-9)
     assert scored.groupby(FEATURES).ml_anomaly_score.nunique().max() == 1
 
 
@@ -176,14 +176,16 @@ def test_attributions_equal_the_mean_gain_over_all_orders_of_features(spark, fol
     baseline = scored[FEATURES].quantile(0.5, interpolation="lower").to_numpy(float)
     (baseline_score,) = model.anomaly_scores(baseline[None])
     assert set(result.baseline_score) == {baseline_score}
-    assert np.allclose(result.groupby("client_id").contribution.sum(), scored.ml_anomaly_score - baseline_score, atol=1e-12)
+    totals = result.groupby("client_id").contribution.sum()
+    assert np.allclose(totals, scored.ml_anomaly_score - baseline_score, rtol=0, atol=1e-12)
     assert not result[result.feature_value == result.baseline_value].contribution.any()
     for client_id in random.Random(0).sample(list(scored.index), 3):
         point, gains = scored.loc[client_id, FEATURES].to_numpy(float), np.zeros(5)
         for order in itertools.permutations(range(5)):
             steps = [np.where(np.isin(range(5), order[:taken]), point, baseline) for taken in range(6)]
             gains[list(order)] += np.diff(model.anomaly_scores(np.array(steps))) / 120
-        assert result.loc[client_id].set_index("feature").contribution[FEATURES].tolist() == pytest.approx(gains, abs=1e-12)
+        contributions = result.loc[client_id].set_index("feature").contribution
+        assert contributions[FEATURES].tolist() == pytest.approx(gains, abs=1e-12)
 
 
 def test_surrogates_cover_the_flagged_clients_and_imitate_the_forest(spark, folder, scored):
@@ -200,7 +202,8 @@ def test_a_surrogate_blames_the_feature_that_was_planted(spark):
     usual = [(n, draw.randrange(5), draw.randrange(5), 1) for n in range(300)]
     rows = table_of(spark, [*usual, (-1, 2, 40, 1), (-2, 40, 2, 1)], "id int, x int, y int, constant int")
     planted = Population(rows, ["x", "y", "constant"])
-    result = explanations.local_surrogates(rows, "id", planted, AnomalyModel.fit(planted, DEFAULTS.client_forest), seed=1)
+    fitted = AnomalyModel.fit(planted, DEFAULTS.client_forest)
+    result = explanations.local_surrogates(rows, "id", planted, fitted, seed=1)
     assert dict(result.where("id < 0").groupBy("id").agg(F.min_by("feature", "effect")).collect()) == {-1: "y", -2: "x"}
     assert result.where("feature = 'constant' AND coefficient <> 0").isEmpty()
 
@@ -266,5 +269,6 @@ def test_each_contamination_flags_the_clients_below_its_percentile(spark, folder
     for row in sweep:
         cutoff = scored.ml_anomaly_score.quantile(row.contamination_pct / 100)
         flagged = scored.ml_anomaly_score < cutoff
-        counts = [int(each.sum()) for each in (flagged, label >= 0, label == 1, flagged & (label == 1), flagged & (label == 0))]
+        groups = flagged, label >= 0, label == 1, flagged & (label == 1), flagged & (label == 0)
+        counts = [int(group.sum()) for group in groups]
         assert row[1:] == (pytest.approx(cutoff, abs=1e-12), *counts, counts[3] / counts[2])

@@ -17,7 +17,16 @@ from riskloom.settings import DEFAULTS
 from riskloom.sources.files import MissingDataError
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import CORE_TABLES
-from tests.support import assert_matches_statement, assert_same_rows, by_key, client, database, table_of, write_inputs
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    by_key,
+    catalog_row,
+    client,
+    database,
+    table_of,
+    write_inputs,
+)
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +47,13 @@ def data_files(path):
 
 def test_the_stage_datasets_match_their_statements(run, folder):
     outputs, _ = run
-    for name in ("enriched_transactions", "client_aggregates", "enriched_clients", "client_rule_summary", "tx_rule_summary"):
+    enriched = "enriched_transactions", "client_aggregates", "enriched_clients"
+    for name in (*enriched, "client_rule_summary", "tx_rule_summary"):
         assert_matches_statement(outputs.read(name), name, folder)
     clients = outputs.read("client_ml_scores").drop("kyc_status_encoded", *CLIENT_SCORE_COLUMNS)
     assert_matches_statement(clients, "enriched_clients", folder)
-    assert_matches_statement(outputs.read("tx_ml_scores").drop(*TRANSACTION_SCORE_COLUMNS), "enriched_transactions", folder)
+    transactions = outputs.read("tx_ml_scores").drop(*TRANSACTION_SCORE_COLUMNS)
+    assert_matches_statement(transactions, "enriched_transactions", folder)
 
 
 def test_the_summary_measures_what_is_stored(run):
@@ -74,7 +85,8 @@ def test_transaction_scores_come_from_the_saved_model(spark, run):
 def test_the_client_report_carries_both_stored_scores(spark, run):
     outputs, _ = run
     AnomalyModel.load(spark, outputs.path(assessment.CLIENT_MODEL), CLIENT_FEATURES)
-    by_model, by_rules = (by_key(outputs.read(name), "client_id") for name in ("client_ml_scores", "client_rule_summary"))
+    by_model = by_key(outputs.read("client_ml_scores"), "client_id")
+    by_rules = by_key(outputs.read("client_rule_summary"), "client_id")
     expected = [
         (*row[:5], *by_model[key][-4:], None if row.triggered_rules == "None" else row.triggered_rules)
         for key, row in by_rules.items()
@@ -93,7 +105,8 @@ def test_the_filter_audit_adds_up_to_the_run(spark, run, folder):
     totals = assessment.suspicious_filter_audit(spark, folder).groupBy().sum().first()
     everything, kept = run[1]["tx_rule_summary"], run[1]["suspicious_transactions"]
     dropped = everything.row_count - kept.row_count
-    assert totals == (everything.row_count, everything.rule_hits, kept.model_hits, kept.model_hits, kept.row_count, dropped)
+    assert totals[:4] == (everything.row_count, everything.rule_hits, kept.model_hits, kept.model_hits)
+    assert totals[4:] == (kept.row_count, dropped)
 
 
 def test_only_normal_transactions_with_a_zero_score_are_dropped(spark):
@@ -119,7 +132,7 @@ def test_a_stopped_run_resumes_and_new_settings_start_afresh(spark, run, folder,
     with caplog.at_level("INFO", "riskloom"):
         assert by_key(assessment.risk_scoring_run(spark, folder, tmp_path), "dataset") == run[1]
     assert finished and finished.items() < data_files(tmp_path).items()
-    assert "Preview of client_risk_report" in caplog.text
+    assert "Preview of suspicious_transactions" in caplog.text
     assert f"kept: {run[1]['suspicious_transactions'].row_count}," in caplog.text
 
     assessment.risk_scoring_run(spark, folder, tmp_path, replace(DEFAULTS, as_of=date(2025, 12, 31)))
@@ -143,7 +156,7 @@ def test_the_command_line_stores_a_jobs_result(spark, tmp_path, capsys):
 
 
 def test_the_command_line_takes_a_catalog_and_reports_missing_inputs(spark, tmp_path, capsys):
-    rule = {"rule_id": 1, "rule_name": "CLIENT RULE - Grown", "rule_condition": "age > 17", "risk_weight": 0.1, "active": True}
+    rule = catalog_row(1, "age > 17", "CLIENT RULE - Grown", 0.1)
     folder, out = write_inputs(tmp_path / "in", kyc_clients=[client(1)], compliance_rules=[rule]), str(tmp_path / "out")
     assert cli.main(["client_rule_summary", "--input", folder, "--output", out, "--rules", folder]) == 0
     assert "Grown(0.1)" in capsys.readouterr().out

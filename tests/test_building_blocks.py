@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, client, frame, table_of, transfer
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
-    rows = table_of(spark, [(key, n % 50) for n, key in enumerate([7] * 300 + [None] * 99 + [*range(40)])], "key bigint, n int")
+    keys = [7] * 300 + [None] * 99 + [*range(40)]
+    rows = table_of(spark, [(key, n % 50) for n, key in enumerate(keys)], "key bigint, n int")
     table = table_of(spark, [(7, "a"), (7, "b"), (8, "c"), (None, "d")], "key int, text string")
     assert len(joins.hot_keys(rows, ["key"])) == 2
     assert_same_rows(joins.lookup(rows, table, ["key"], how).collect(), rows.join(table, "key", how).collect())
@@ -45,7 +46,8 @@ def test_percentiles_and_ranks_are_exact(spark, as_if_large):
         "single": [-2.5],
     }
     counted = Counter((name, value) for name, values in groups.items() for value in [*values, None])
-    rows = table_of(spark, [(*key, copies) for key, copies in counted.items()], "name string, value double, copies bigint")
+    weighted = [(*key, copies) for key, copies in counted.items()]
+    rows = table_of(spark, weighted, "name string, value double, copies bigint")
     shares = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
     for method, interpolate in (("linear", True), ("lower", False)):
         found = ranks.percentiles(rows, ["name"], "value", shares, "copies", interpolate)
@@ -66,7 +68,9 @@ def test_the_range_index_finds_the_least_value_above_a_floor(values, queries):
 @pytest.mark.parametrize("same_time", [True, False])
 def test_the_next_similar_amount_is_found_across_tiles(spark, as_if_large, same_time):
     draw = random.Random(2)
-    moves = [(draw.choice([1, 1, 2]), draw.randrange(-9, 9), 2**62 + n, float(draw.randrange(55, 75))) for n in range(150)]
+    moves = [
+        (draw.choice([1, 1, 2]), draw.randrange(-9, 9), 2**62 + n, float(draw.randrange(55, 75))) for n in range(150)
+    ]
     rows = table_of(spark, moves, "key bigint, time bigint, id bigint, amount double")
     expected = []
     for key, time, own_id, amount in moves:
@@ -82,7 +86,8 @@ def test_similar_sets_are_all_found(spark, as_if_large):
     draw = random.Random(3)
     sets = {owner: {int(draw.paretovariate(0.7)) for _ in range(draw.randrange(1, 14))} for owner in range(150)}
     sets |= {200: set(range(3_000)), 201: set(range(1_000, 4_000)), 202: set(range(1_001, 4_001))}
-    memberships = table_of(spark, [(owner, item) for owner, items in sets.items() for item in items], "owner bigint, item bigint")
+    pairs = [(owner, item) for owner, items in sets.items() for item in items]
+    memberships = table_of(spark, pairs, "owner bigint, item bigint")
     measured = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2))
     expected = [(a, b, both, both / either) for a, b, both, either in measured if both >= 3 and 2 * both >= either]
     assert len(expected) > 100
@@ -119,7 +124,8 @@ def test_components_equal_those_found_by_search(spark, request, is_large):
     edges = awkward_graph()
     table = table_of(spark, edges, "src bigint, dst bigint")
     linked = reachable(edges + [edge[::-1] for edge in edges])
-    assert_same_rows(graphs.connected_components(table).collect(), [(node, min(own), len(own)) for node, own in linked.items()])
+    expected = [(node, min(own), len(own)) for node, own in linked.items()]
+    assert_same_rows(graphs.connected_components(table).collect(), expected)
     reach = reachable(edges)
     rings = {node: {other for other in own if node in reach[other]} for node, own in reach.items()}
     expected = [(node, min(ring), len(ring)) for node, ring in rings.items() if len(ring) > 1]

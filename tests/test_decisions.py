@@ -56,7 +56,8 @@ def test_the_written_score_is_the_exact_mean_rounded_half_to_even(decide):
 
 def test_absent_columns_count_as_gaps_or_as_zero(decide):
     (row,) = decide([case(100, 4, (9, 9, 9))], without=["email", "country", "ml_risk_score"])
-    assert (row.votes[0].reasoning, row.votes[0].confidence) == ("Missing or null: country; Missing or null: email", 0.6)
+    assert row.votes[0].reasoning == "Missing or null: country; Missing or null: email"
+    assert row.votes[0].confidence == 0.6
     assert row.combined_score == 2
 
 
@@ -79,7 +80,8 @@ def test_the_stored_trail_holds_votes_reasons_evidence_and_time(spark, tmp_path)
     verdicts.case_decisions(spark, folder, tmp_path / "out")
     verdicts.case_vote_audit(spark, folder, tmp_path / "out")
     outputs = Outputs(spark, tmp_path / "out")
-    verdict, last_vote = outputs.read("case_decisions").first(), outputs.read("case_vote_audit").where("vote_no = 4").first()
+    verdict = outputs.read("case_decisions").first()
+    last_vote = outputs.read("case_vote_audit").where("vote_no = 4").first()
     assert verdict.agent_consensus == {APPROVE: 2, REVIEW: 1, REJECT: 1}
     assert verdict.reasoning == [
         "validator_1: All required fields present",

@@ -3,7 +3,7 @@
 import pytest
 
 from riskloom.jobs import JOBS
-from tests.support import write_inputs
+from tests.support import run_selected_jobs, write_inputs
 
 # The reports that have their rows even when there is nothing to count.
 FIXED_ROW_COUNTS = {
@@ -19,10 +19,10 @@ FIXED_ROW_COUNTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_bank(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty_bank"))
+def empty_results(request, spark, tmp_path_factory):
+    return run_selected_jobs(request, spark, write_inputs(tmp_path_factory.mktemp("empty_bank")))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_bank, name):
-    assert len(JOBS[name](spark, empty_bank).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_job_on_empty_tables(empty_results, name):
+    assert len(empty_results[name].result()) == FIXED_ROW_COUNTS.get(name, 0)

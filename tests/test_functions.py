@@ -4,6 +4,7 @@ import re
 import unicodedata
 from datetime import date, datetime
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -30,7 +31,8 @@ def test_only_real_days_in_the_exact_form_are_dates(spark):
 
 def test_only_finite_decimal_numbers_are_amounts(spark):
     readable = {"0": 0, "-12.50": -12.5, " +1.5e3 ": 1500, ".5": 0.5, "5.": 5, "1E-2": 0.01, "1e308": 1e308}
-    unreadable = ["NaN", "inf", "-Infinity", "1e999", "1,200.00", "EUR 3", "12d", "0x10", "1 2", "\t1", "e5", ".", "", None]
+    unreadable = ["NaN", "inf", "-Infinity", "1e999", "1,200.00", "EUR 3", "12d", "0x10", "1 2", "\t1"]
+    unreadable += ["e5", ".", "", None]
     assert apply(spark, parsing.parse_amount, readable) == list(readable.values())
     assert apply(spark, parsing.parse_amount, unreadable) == [None] * len(unreadable)
 
@@ -63,7 +65,7 @@ def test_sums_of_money_are_exact(spark):
 
 
 def test_shares_of_amounts_are_decimal(spark):
-    nine_tenths = apply(spark, lambda amount: money.exact_share(amount, Fraction(9, 10)), [1000.1, 0.07, 1e300], "double")
+    nine_tenths = apply(spark, partial(money.exact_share, share=Fraction(9, 10)), [1000.1, 0.07, 1e300], "double")
     assert nine_tenths == [900.09, 0.063, pytest.approx(9e299)]
     assert apply(spark, lambda amount: money.exact_share(amount, Fraction(10, 9)), [9000.09], "double") == [10000.1]
 

@@ -16,7 +16,8 @@ from tests.support import RATINGS, by_key, client, database, frame, table_of, tr
 
 
 def area_under_roc(rows):
-    hits, misses = (np.array([row.probability for row in rows if row.confirmed is outcome]) for outcome in (True, False))
+    hits = np.array([row.probability for row in rows if row.confirmed is True])
+    misses = np.array([row.probability for row in rows if row.confirmed is False])
     return (np.sign(hits[:, None] - misses).mean() + 1) / 2
 
 
@@ -26,7 +27,8 @@ def test_learned_rule_weights_make_the_gradient_vanish(spark, samples):
     examples = f"""
         SELECT list(fires ORDER BY rule_no) || [true], positive
         FROM ({statement("client_rule_hits")})
-        JOIN (SELECT client_id, bool_or(confirmed) AS positive FROM investigation_outcomes GROUP BY ALL) USING (client_id)
+        JOIN (SELECT client_id, bool_or(confirmed) AS positive FROM investigation_outcomes GROUP BY ALL)
+        USING (client_id)
         WHERE positive IS NOT NULL
         GROUP BY client_id, positive"""
     inputs, positive = (np.array(column, dtype=float) for column in zip(*database(folder).sql(examples).fetchall()))
@@ -39,7 +41,8 @@ def test_learned_rule_weights_make_the_gradient_vanish(spark, samples):
 
 def test_no_weights_are_learned_from_one_outcome(spark, tmp_path):
     outcomes = [{"investigation_id": 1, "client_id": 1, "confirmed": True}, {"investigation_id": 2, "client_id": 2}]
-    folder = write_inputs(tmp_path, kyc_clients=[client(1, kyc_status=None), client(2)], investigation_outcomes=outcomes)
+    clients = [client(1, kyc_status=None), client(2)]
+    folder = write_inputs(tmp_path, kyc_clients=clients, investigation_outcomes=outcomes)
     terms = calibration.rule_weight_calibration(spark, folder).collect()
     assert [(term.examples_fired, term.learned_weight) for term in terms] == [(1, None), *[(0, None)] * 5, (1, None)]
 
@@ -104,7 +107,8 @@ def test_the_graph_network_learns_what_only_the_graph_shows(spark, tmp_path):
     draw, clients, feed, outcomes = random.Random(0), [], [], []
     for source in range(0, 900, 3):
         is_offender = draw.random() < 0.4
-        clients += [client(source, kyc_status="Pending" if is_offender else "Verified"), client(source + 1), client(source + 2)]
+        clients.append(client(source, kyc_status="Pending" if is_offender else "Verified"))
+        clients += [client(source + 1), client(source + 2)]
         feed += [transfer(source, source, source + 1), transfer(source + 1, source + 1, source + 2)]
         outcomes.append({"investigation_id": source, "client_id": source + 2, "confirmed": is_offender})
     folder = write_inputs(tmp_path, kyc_clients=clients, kyc_transactions=feed, investigation_outcomes=outcomes)

@@ -12,16 +12,12 @@ from riskloom.operators import rules
 from riskloom.plans import profiles, rule_scores
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.statements import statement
-from tests.support import assert_matches_sql, by_key, client, database, transaction, write_inputs
+from tests.support import assert_matches_sql, by_key, catalog_row, client, database, transaction, write_inputs
 
 PROFILE = """kyc_status string, doc_verification_status string, failed_transaction_count int,
     large_tx_last_7_days int, cross_border_count int, high_risk_cross_border_count int"""
 
 
-def catalog_row(rule_id, condition, name="CLIENT RULE - Test", weight=0.5, active=True):
-    return {"rule_id": rule_id, "rule_name": name, "rule_condition": condition, "risk_weight": weight, "active": active}
-
-
 def test_stock_client_rules_fire_above_their_thresholds(spark):
     expected = {
         ("Verified", None, 3, 5, 5, 2): (0.0, "None"),
@@ -44,7 +40,8 @@ def test_stock_transaction_rules(spark, tmp_path):
         transaction(4, origin_country=None, destination_country="Highland", transaction_amount="2e4"),
         transaction(5, origin_country="Highland", destination_country=None, transaction_amount=None),
     ]
-    scores = by_key(rule_scores.tx_rule_summary_corrected(spark, write_inputs(tmp_path, kyc_transactions=feed)), "transaction_id")
+    folder = write_inputs(tmp_path, kyc_transactions=feed)
+    scores = by_key(rule_scores.tx_rule_summary_corrected(spark, folder), "transaction_id")
     assert [scores[number].default_score for number in range(1, 6)] == pytest.approx([0, 0.8, 0.9, 2.6, 0])
     assert [scores[number].transaction_risk_score for number in range(1, 6)] == pytest.approx([0, 1.7, 1.8, 2.6, 0.9])
 
@@ -54,7 +51,8 @@ def test_profiles_round_halves_to_even_and_count_back_from_the_given_day(spark,
     amounts = {1: ["38042", *["1"] * 7], 2: ["0.01", "0.02"], 3: ["1234.56", "1234.57"], 4: ["7"], 5: ["n/a"]}
     feed = [{"client_id": owner, "transaction_amount": amount} for owner, own in amounts.items() for amount in own]
     feed += [{"client_id": 6, "transaction_date": str(as_of - timedelta(age))} for age in (-1, 7, 8, 30, 31)]
-    papers = [{"document_id": n, "client_id": 1, "verification_status": s} for n, s in enumerate(["Verified", "Failed"])]
+    checks = enumerate(["Verified", "Failed"])
+    papers = [{"document_id": number, "client_id": 1, "verification_status": status} for number, status in checks]
     folder = write_inputs(
         tmp_path,
         kyc_clients=[client(number) for number in range(1, 8)],
@@ -70,9 +68,11 @@ def test_profiles_round_halves_to_even_and_count_back_from_the_given_day(spark,
 def test_catalog_states(spark, tmp_path, caplog):
     bad = [
         *(None, "", "age >", "age > AND", "age + 1", "shoe_size > 3", "transaction_amount > 1", "age > 1) OR (true"),
-        *("max(age) > 1", "rand() < 1", "age IN (SELECT 1)", "reflect('java.lang.System', 'gc') IS NULL", "*", "age > 1, true"),
+        *("max(age) > 1", "rand() < 1", "age IN (SELECT 1)", "reflect('java.lang.System', 'gc') IS NULL"),
+        *("*", "age > 1, true", "age > 1 name"),
     ]
-    good = ["NOT (age BETWEEN 1 AND 2.5e1)", "name = 'it''s -- select'", "`AGE` * 2 >= 3", "date_of_birth < DATE '1990-01-01'"]
+    good = ["NOT (age BETWEEN 1 AND 2.5e1)", "name = 'it''s -- select'", "`AGE` * 2 >= 3"]
+    good += ["date_of_birth < DATE '1990-01-01'"]
     expected = [
         *((catalog_row(0, condition), "bad_condition") for condition in bad),
         *((catalog_row(0, condition, weight=0.0), "usable") for condition in good),
@@ -95,7 +95,9 @@ def test_a_rule_that_cannot_be_worked_out_for_a_row_does_not_fire(spark, tmp_pat
         catalog_row(1, "age * 9223372036854775807 IS NULL OR age > 0", "CLIENT RULE - Overflow", 2.0),
         catalog_row(0, "email IS NOT NULL", "CLIENT RULE - Weightless", 0.0),
     ]
-    folder = write_inputs(tmp_path, compliance_rules=catalog, kyc_clients=[client(1), client(2)], kyc_transactions=[transaction(1)])
+    folder = write_inputs(
+        tmp_path, compliance_rules=catalog, kyc_clients=[client(1), client(2)], kyc_transactions=[transaction(1)]
+    )
     scores = by_key(rule_scores.catalog_client_scores(spark, folder), "client_id")
     assert scores[1][1:] == (2.00001, 3, "Weightless(0.0), Overflow(2.0), Mean(0.00001)")
     assert scores[2][1:] == (2.0, 2, "Weightless(0.0), Overflow(2.0)")
@@ -117,7 +119,8 @@ def test_a_long_catalog_is_scored(spark):
 def test_the_stock_rules_can_be_replaced(spark, tmp_path):
     settings = Settings(rules=(Rule(TRANSACTION, "Unchecked client", "kyc_status = 'Pending'", 0.3),))
     folder = write_inputs(tmp_path, kyc_clients=[client(1, kyc_status="Pending")], kyc_transactions=[transaction(1)])
-    assert rule_scores.tx_rule_summary(spark, folder, settings=settings).first().triggered_rules == "Unchecked client(0.3)"
+    summary = rule_scores.tx_rule_summary(spark, folder, settings=settings)
+    assert summary.first().triggered_rules == "Unchecked client(0.3)"
 
 
 @pytest.mark.parametrize(
@@ -137,9 +140,13 @@ def test_the_sample_catalog_scores_as_duckdb_reads_it(spark, samples, job, prefi
     folder = samples / "sf0.01"
     connection = database(folder)
     rows = connection.sql(statement(subject))
-    in_force = f"starts_with(rule_name, '{prefix}') AND active AND risk_weight IS NOT NULL AND rule_condition IS NOT NULL"
+    in_force = f"""
+        SELECT rule_name, rule_condition, risk_weight
+        FROM compliance_rules
+        WHERE starts_with(rule_name, '{prefix}') AND active AND risk_weight IS NOT NULL AND rule_condition IS NOT NULL
+        ORDER BY rule_id"""
     weights, texts = [], []
-    for _, name, _, condition, weight, _ in connection.sql(f"FROM compliance_rules WHERE {in_force} ORDER BY 1").fetchall():
+    for name, condition, weight in connection.sql(in_force).fetchall():
         with suppress(duckdb.Error):
             rows.filter(condition).limit(1).fetchall()
             weights.append(f"CASE WHEN {condition} THEN {weight}::DOUBLE END")

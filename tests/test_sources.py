@@ -25,7 +25,7 @@ from tests.support import arrow_table, assert_matches_sql, assert_same_rows, by_
 # Made up to break a careless CSV writer or reader.
 AWKWARD_TEXTS = [
     *("a,b", 'say "hi"', '"', '""', "back\\", '\\"', "two\nlines", "cr\rlf\r\nend\r", "\n", " padded ", " ", "\t"),
-    *("#hash", "none", "null", "NaN", "name", "﻿mark", "nul\0", "Zoë Жук 🙂", "x" * 70_000),
+    *("#hash", "none", "null", "NaN", "name", "\N{ZERO WIDTH NO-BREAK SPACE}mark", "nul\0", "Zoë Жук 🙂", "x" * 70_000),
 ]
 
 
@@ -79,7 +79,8 @@ def test_awkward_text_survives_the_csv_round_trip(spark, tmp_path):
 
 def test_the_sample_master_survives_the_csv_round_trip(spark, samples):
     folder = samples / "sf0.1"
-    texts = ", ".join(f"nullif({name}, '') AS {name}" for name in ("name", "country", "email", "kyc_status", "customer_type"))
+    columns = "name", "country", "email", "kyc_status", "customer_type"
+    texts = ", ".join(f"nullif({name}, '') AS {name}" for name in columns)
     sql = f"SELECT * REPLACE ({texts}) FROM ({statement('typed_clients')})"
     assert_matches_sql(ingestion.client_csv_roundtrip(spark, folder), sql, folder)
 
@@ -119,7 +120,8 @@ def test_rejected_lines_are_quarantined_with_their_origin(spark, tmp_path):
     # The damaged lines are made up for this test.
     texts = ["a,header", "1,2,3.5,2025-07-01,Deposit,Completed,A,B\r", '1,"open', "x,2,3,4,5,6,7,8", ""]
     lines = [{"line_id": n, "file_name": "b.csv", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
-    ingestion.ingest_transaction_files(spark, write_inputs(tmp_path / "in", transaction_file_lines=lines), tmp_path / "out")
+    folder = write_inputs(tmp_path / "in", transaction_file_lines=lines)
+    ingestion.ingest_transaction_files(spark, folder, tmp_path / "out")
     outputs = Outputs(spark, tmp_path / "out")
     accepted = [(2, "b.csv", 1, 2, 3.5, date(2025, 7, 1), "Deposit", "Completed", "A", "B")]
     assert_same_rows(outputs.read("branch_transactions").collect(), accepted)
@@ -142,7 +144,8 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_p
     expected = {}
     for step in range(6):
         table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2)
-        table.upsert(f"step-{step}", spark.range(step, step + 3).withColumn("step", F.lit(step)), spark.range(step - 2, step - 1))
+        rows = spark.range(step, step + 3).withColumn("step", F.lit(step))
+        table.upsert(f"step-{step}", rows, deleting=spark.range(step - 2, step - 1))
         expected |= dict.fromkeys(range(step, step + 3), step)
         expected.pop(step - 2, None)
         assert dict(table.read().collect()) == expected

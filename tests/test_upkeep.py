@@ -22,7 +22,8 @@ def earlier(awkward_bank, tmp_path):
     def copy(**conditions):
         folder = shutil.copytree(awkward_bank, tmp_path / "earlier")
         for name, condition in conditions.items():
-            pq.write_table(pq.read_table(awkward_bank / f"{name}.parquet").filter(condition), folder / f"{name}.parquet")
+            file = folder / f"{name}.parquet"
+            pq.write_table(pq.read_table(file).filter(condition), file)
         return folder
 
     return copy
@@ -58,7 +59,8 @@ def test_refreshed_scores_equal_those_of_the_updated_tables(spark, awkward_bank,
         upkeep.client_score_refresh(spark, folder, tmp_path / "out")
     updated = shutil.copytree(awkward_bank, tmp_path / "updated")
     pq.write_table(upkeep.client_master_upsert(spark, awkward_bank).toArrow(), updated / "kyc_clients.parquet")
-    pq.write_table(upkeep.transaction_ledger_upsert(spark, awkward_bank).toArrow(), updated / "kyc_transactions.parquet")
+    ledger = upkeep.transaction_ledger_upsert(spark, awkward_bank)
+    pq.write_table(ledger.toArrow(), updated / "kyc_transactions.parquet")
     served = KeyedTable(spark, f"{tmp_path}/out/served_client_scores", ["client_id"]).read()
     assert_same_rows(served.collect(), rule_scores.client_rule_summary(spark, updated).collect())
 
