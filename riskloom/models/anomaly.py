@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.flags import sum_or_zero
 from riskloom.models import features, store
 from riskloom.models.features import CLIENT_FEATURES, TRANSACTION_FEATURES, Population, Scaling
 from riskloom.models.forest import NODE_SCHEMA, Forest
@@ -121,6 +122,21 @@ def transaction_population(rated: DataFrame) -> Population:
     return Population(features.with_transaction_features(rated), TRANSACTION_FEATURES)
 
 
+def score_range(name: str, population: Population, settings: ForestSettings) -> DataFrame:
+    """One row on a forest fitted to the population: its rows, extreme scores and flagged share."""
+    scored = AnomalyModel.fit(population, settings).score(population.vectors)
+    flagged = sum_or_zero(F.when(F.col("ml_anomaly_flag") == ANOMALOUS, F.col("weight")))
+    return scored.agg(
+        F.lit(name).alias("model"),
+        sum_or_zero("weight").alias("row_count"),
+        F.count("*").alias("distinct_vectors"),
+        F.min("ml_anomaly_score").alias("lowest_score"),
+        F.max("ml_anomaly_score").alias("highest_score"),
+        F.lit(settings.contamination).alias("assumed_share"),
+        F.try_divide(flagged, F.sum("weight")).alias("flagged_share"),
+    )
+
+
 def risk_band(risk_score: Column) -> Column:
     """The band of a 0-100 risk score, null for null."""
     return F.coalesce(*(F.when(risk_score <= top, band) for band, top in RISK_BANDS.items()))

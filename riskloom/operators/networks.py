@@ -11,7 +11,7 @@ from riskloom.operators.activity import is_large, transfers
 from riskloom.operators.graphs import both_ways, connected_components, strong_components, with_ends
 from riskloom.operators.joins import hot_keys, lookup
 from riskloom.operators.outcomes import confirmed_clients
-from riskloom.sources.scratch import materialize, materialize_counting, reusable
+from riskloom.sources.scratch import materialize, reusable
 
 _STEPS_BETWEEN_WRITES = 5
 
@@ -90,7 +90,7 @@ def trace_funds(transactions: DataFrame, investigations: DataFrame) -> DataFrame
     Only ids whose day has just improved can improve others, so only they take the next hop.
     """
     large = transfers(transactions).where(is_large())
-    edges = materialize(large.select("client_id", "counterparty_id", "transaction_date"))
+    edges = materialize(large.select("client_id", "counterparty_id", "transaction_date").distinct())
     hubs = hot_keys(edges, ["client_id"])
     # Sources have no hops and no day: they can send at any time, and no trail improves on them.
     start = {"first_reached_on": F.lit(None).cast("date"), "hops": F.lit(0), "improved": F.lit(True)}
@@ -112,8 +112,8 @@ def trace_funds(transactions: DataFrame, investigations: DataFrame) -> DataFrame
                 F.coalesce(arrival < known, hops.isNull()).alias("improved"),
             )
         )
-        reached, improved = materialize_counting(updated, F.col("improved"))
-        if not improved:
+        reached = materialize(updated)
+        if reached.where("improved").isEmpty():
             return reached.where(F.col("hops") > 0).drop("improved")
 
 

@@ -178,16 +178,17 @@ def amount_quantiles(transactions: DataFrame, accuracy: int = 2_500) -> DataFram
 def active_clients(transactions: DataFrame, ratings: DataFrame, days: int = 90, precision: int = 13) -> DataFrame:
     """Estimated distinct clients that paid into each rated country in the ``days`` up to each day.
 
-    Each day gets one HyperLogLog sketch of ``2 ** precision`` registers, and the sketches are merged
-    over the period, so no transaction is read or shuffled more than once.
+    Each day gets one theta sketch of the ``2 ** precision`` smallest hashes, and the sketches are merged
+    over the period, so no transaction is shuffled. Unlike that of a HyperLogLog sketch, the estimate
+    depends only on the set of clients and not on their order or repeats.
     """
     rated = ratings.select(F.col("country").alias("destination_country"))
     payments = dated(transactions).select("destination_country", "transaction_date", "client_id")
     daily = (
         lookup(payments, rated, ["destination_country"], "left_semi")
         .groupBy("destination_country", "transaction_date")
-        .agg(F.count("*").alias("day_rows"), F.hll_sketch_agg("client_id", precision).alias("sketch"))
+        .agg(F.count("*").alias("day_rows"), F.theta_sketch_agg("client_id", precision).alias("sketch"))
         .repartition(shuffle_partitions(transactions.sparkSession), "destination_country")
     )
-    merged = F.hll_union_agg("sketch").over(by_day("destination_country").rangeBetween(-days, 0))
-    return daily.withColumn("clients_90_days", F.hll_sketch_estimate(merged)).drop("sketch")
+    merged = F.theta_union_agg("sketch").over(by_day("destination_country").rangeBetween(-days, 0))
+    return daily.withColumn("clients_90_days", F.theta_sketch_estimate(merged)).drop("sketch")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NullType
 
-from riskloom.catalog import CLIENT, TRANSACTION, Rule
+from riskloom.catalog import CLIENT, SCOPE_PREFIXES, TRANSACTION, Rule
 from riskloom.functions.flags import join_findings
 from riskloom.session import session_options
 
@@ -23,9 +23,6 @@ log = logging.getLogger(__name__)
 NO_RULE = "None"
 SCORE_COLUMNS = {CLIENT: "total_risk_score", TRANSACTION: "transaction_risk_score"}
 
-# The start of a rule's name in a supplied catalog says what the rule is about.
-SCOPE_PREFIXES = {CLIENT: "CLIENT RULE - ", TRANSACTION: "TRANSACTION RULE - "}
-
 # Rules become part of the query plan. This many take seconds to plan; five times as many take minutes.
 MAX_RULES = 1_000
 

@@ -3,14 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.catalog import CLIENT, TRANSACTION
 from riskloom.models import anomaly, explanations, store
 from riskloom.models.anomaly import CLIENT_SCORE_COLUMNS, AnomalyModel
 from riskloom.models.ensemble import ensemble_ranks
-from riskloom.models.features import CLIENT_FEATURES, TRANSACTION_FEATURES, Population, feature_values
+from riskloom.models.features import (
+    CLIENT_FEATURES,
+    TRANSACTION_FEATURES,
+    Population,
+    feature_values,
+    with_transaction_features,
+)
 from riskloom.models.neighbours import local_outlier_factors
 from riskloom.models.one_class import OneClassModel
+from riskloom.operators.activity import each_once
 from riskloom.plans import views
-from riskloom.plans.assessment import CLIENT_MODEL
+from riskloom.plans.assessment import CLIENT_MODEL, TRANSACTION_MODEL
+from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
@@ -47,6 +56,27 @@ def client_forest_nodes(
     return model.save(spark, Outputs(spark, output_dir).path(CLIENT_MODEL))
 
 
+def tx_forest_nodes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit and save the transaction forest, and list its nodes for inspection."""
+    population = anomaly.transaction_population(views.rated_destinations(Inputs(spark, input_dir)))
+    model = AnomalyModel.fit(population, settings.transaction_forest)
+    return model.save(spark, Outputs(spark, output_dir).path(TRANSACTION_MODEL))
+
+
+def anomaly_score_ranges(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show each forest's range of scores, and how far ties keep its flagged share below the assumed one."""
+    inputs = Inputs(spark, input_dir)
+    clients, rated = views.client_exposure(inputs), views.rated_destinations(inputs)
+    of_clients, of_transactions = side_by_side(
+        spark,
+        lambda: anomaly.score_range(CLIENT, anomaly.client_population(clients), settings.client_forest),
+        lambda: anomaly.score_range(TRANSACTION, anomaly.transaction_population(rated), settings.transaction_forest),
+    )
+    return of_clients.unionByName(of_transactions)
+
+
 def saved_model_client_scores(
     spark: SparkSession,
     input_dir: str,
@@ -76,6 +106,15 @@ def client_score_attribution(spark: SparkSession, input_dir: str, settings: Sett
     return explanations.shapley_values(clients, "client_id", population, model)
 
 
+def tx_score_attribution(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split each suspicious transaction's anomaly score into exact Shapley values of its four flags."""
+    rated = views.rated_destinations(Inputs(spark, input_dir))
+    population = anomaly.transaction_population(rated)
+    model = AnomalyModel.fit(population, settings.transaction_forest)
+    flagged = model.score(with_transaction_features(rated)).where(F.col("ml_anomaly_score") < 0)
+    return explanations.shapley_values(each_once(flagged, *TRANSACTION_FEATURES), "transaction_id", population, model)
+
+
 def client_local_surrogates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each flagged client with a linear model that imitates the forest around that client."""
     clients, population = _clients_and_population(spark, input_dir)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.catalog import CLIENT, TRANSACTION
 from riskloom.models.anomaly import AnomalyModel, client_population
 from riskloom.models.rule_weights import learn_rule_weights
-from riskloom.operators import tuning
+from riskloom.operators import decisions, tuning
 from riskloom.plans import views
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.schemas import CLIENTS, COUNTRY_RATINGS, INVESTIGATIONS, TRANSACTIONS
+from riskloom.sources.schemas import CLIENTS, COUNTRY_RATINGS, INVESTIGATIONS, REVIEW_CASES, TRANSACTIONS
 
 
 def rule_overlap(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,6 +27,13 @@ def rule_backtest(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return tuning.rule_backtest(profiles, settings.client_rules, inputs.read(INVESTIGATIONS))
 
 
+def verdict_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how often each of the panel's verdicts was followed by confirmed misconduct."""
+    inputs = Inputs(spark, input_dir)
+    decided = decisions.decide(inputs.read(REVIEW_CASES), inputs.read(COUNTRY_RATINGS))
+    return tuning.verdict_backtest(decided, inputs.read(INVESTIGATIONS))
+
+
 def rule_weight_calibration(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn a weight for each client rule from past investigations, beside the hand-set one."""
     inputs = Inputs(spark, input_dir)

@@ -23,6 +23,8 @@ def client_score_backfill(
     """Store each client's rule score at the last twelve month ends, from what was known at each.
 
     With ``days``, only those snapshots are built or replaced. The result covers all stored ones.
+    Rules see the master record, the home rating and the stock rules' counts and document status; a
+    rule that names another figure is skipped with a warning.
     """
     inputs = Inputs(spark, input_dir).require(*CORE_TABLES)
     profiles = history.past_profiles(

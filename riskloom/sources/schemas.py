@@ -21,6 +21,11 @@ class Table:
     amount_texts: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
 
+    @property
+    def ddl(self) -> str:
+        """The columns as a Spark schema text."""
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+
 
 # The fields of a transaction that the feed, the branches' files and the ledger have in common.
 TRANSACTION_FIELDS = {

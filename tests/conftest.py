@@ -9,12 +9,7 @@ from riskloom.session import start_session
 from tests.awkward_bank import write_awkward_bank
 from tests.support import lowered_limits
 
-# The tests run thousands of tiny queries, for which the JVM's quick compiler alone is faster.
-_OPTIONS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-}
+_OPTIONS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
 
 
 @pytest.fixture(scope="session")

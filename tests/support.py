@@ -96,8 +96,7 @@ def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
 
 def frame(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFrame:
     """Rows as the typed DataFrame that an operator takes."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in table.columns.items())
-    return typed(spark.createDataFrame(arrow_table(table, rows), schema), table)
+    return typed(spark.createDataFrame(arrow_table(table, rows), table.ddl), table)
 
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -6,13 +6,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import cli
 from riskloom.jobs import JOBS
 from riskloom.models.anomaly import CLIENT_SCORE_COLUMNS, TRANSACTION_SCORE_COLUMNS, AnomalyModel
 from riskloom.models.features import CLIENT_FEATURES, TRANSACTION_FEATURES, with_transaction_features
 from riskloom.operators import reports
-from riskloom.plans import assessment
+from riskloom.plans import anomalies, assessment
 from riskloom.settings import DEFAULTS
 from riskloom.sources.files import MissingDataError
 from riskloom.sources.outputs import Outputs
@@ -109,6 +110,23 @@ def test_the_filter_audit_adds_up_to_the_run(spark, run, folder):
     assert totals[4:] == (kept.row_count, dropped)
 
 
+def test_the_models_are_published_and_explained_as_the_run_uses_them(spark, run, folder):
+    outputs, summary = run
+    saved = outputs.read(f"{assessment.TRANSACTION_MODEL}/nodes")
+    assert_same_rows(anomalies.tx_forest_nodes(spark, folder).collect(), saved.collect())
+
+    ranges = by_key(anomalies.anomaly_score_ranges(spark, folder), "model")
+    for model, name in (("client", "client_ml_scores"), ("transaction", "tx_ml_scores")):
+        extremes = outputs.read(name).selectExpr("min(ml_anomaly_score)", "max(ml_anomaly_score)").first()
+        assert (ranges[model].lowest_score, ranges[model].highest_score) == extremes
+        assert ranges[model].flagged_share == summary[name].model_hits / summary[name].row_count
+
+    explained = anomalies.tx_score_attribution(spark, folder).groupBy("transaction_id")
+    suspicious = outputs.read("tx_ml_scores").where("ml_anomaly_flag = -1").select("transaction_id", "ml_anomaly_score")
+    rebuilt = explained.agg(F.sum("contribution") + F.max("baseline_score"))
+    assert_same_rows(rebuilt.collect(), suspicious.distinct().collect())
+
+
 def test_only_normal_transactions_with_a_zero_score_are_dropped(spark):
     cases = [("Normal", 0.0), ("Normal", 0.8), ("Normal", None), ("Suspicious", 0.0), (None, 0.0)]
     rows = table_of(spark, cases, "ml_risk_category string, transaction_risk_score double")

@@ -8,6 +8,7 @@ from tests.support import run_selected_jobs, write_inputs
 # The reports that have their rows even when there is nothing to count.
 FIXED_ROW_COUNTS = {
     "risk_scoring_run": 9,
+    "anomaly_score_ranges": 2,
     "data_quality_report": 25,
     "rule_overlap": 61,
     "rule_backtest": 7,

@@ -11,6 +11,9 @@ from riskloom.catalog import CLIENT, TRANSACTION, Rule
 from riskloom.operators import rules
 from riskloom.plans import profiles, rule_scores
 from riskloom.settings import DEFAULTS, Settings
+from riskloom.sources import starters
+from riskloom.sources.inputs import Inputs
+from riskloom.sources.schemas import COUNTRY_RATINGS
 from riskloom.statements import statement
 from tests.support import assert_matches_sql, by_key, catalog_row, client, database, transaction, write_inputs
 
@@ -116,6 +119,13 @@ def test_a_long_catalog_is_scored(spark):
     assert [row.total_risk_score for row in scored.collect()] == [0, 50, 100, 150]
 
 
+def test_the_starter_tables_are_usable_inputs(spark, tmp_path):
+    starters.stock_catalog(spark).write.parquet(f"{tmp_path}/compliance_rules")
+    starters.sample_country_ratings(spark).write.parquet(f"{tmp_path}/country_ratings")
+    assert rule_scores.load_rules(spark, tmp_path) == tuple(rule for rule in DEFAULTS.rules if rule.active)
+    assert Inputs(spark, tmp_path).read(COUNTRY_RATINGS).count() == 10
+
+
 def test_the_stock_rules_can_be_replaced(spark, tmp_path):
     settings = Settings(rules=(Rule(TRANSACTION, "Unchecked client", "kyc_status = 'Pending'", 0.3),))
     folder = write_inputs(tmp_path, kyc_clients=[client(1, kyc_status="Pending")], kyc_transactions=[transaction(1)])

@@ -89,7 +89,8 @@ def test_long_lists_of_a_dossier_continue_on_further_pages(spark, awkward_bank,
 
 def test_unusable_bureau_replies_are_quarantined_with_their_text(spark, tmp_path):
     # The replies are made up for this test.
-    problems = {'{"score": 1}': None, '{"score": 1': "not_json", '{"score": "1"}': "no_score", None: "missing"}
+    odd_but_usable = '{"score": 1, "accounts": "none", "fraud_reports": null, "extra": {}}'
+    problems = {odd_but_usable: None, '{"score": 1': "not_json", '{"score": "1"}': "no_score", None: "missing"}
     reports = [
         {"report_id": number, "client_id": 1, "fetched_at": datetime(2025, 1, 1 + number), "payload": payload}
         for number, payload in enumerate(problems)
