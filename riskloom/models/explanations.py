@@ -81,6 +81,22 @@ def shapley_values(rows: DataFrame, key: str, population: Population, model: Ano
     )
 
 
+def _linear_fits(moves: np.ndarray, scores: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One weighted regression per row, of its neighbours' ``scores`` on their ``moves`` away from it.
+
+    Returns the slopes, the fitted value at the row itself, and the share of variance explained.
+    """
+    mean_move, mean_score = weights @ moves, scores @ weights
+    inputs = (moves - mean_move[:, None, :]) * np.sqrt(weights)[:, None]
+    outputs = (scores - mean_score[:, None]) * np.sqrt(weights)
+    lengths = np.linalg.norm(inputs, axis=1)
+    lengths[lengths == 0] = np.inf
+    slopes = np.einsum("rfn,rn->rf", np.linalg.pinv(inputs / lengths[:, None, :]), outputs) / lengths
+    errors = outputs - np.einsum("rnf,rf->rn", inputs, slopes)
+    explained = 1 - (errors**2).sum(axis=1) / np.maximum((outputs**2).sum(axis=1), 1e-18)
+    return slopes, mean_score - (mean_move * slopes).sum(axis=1), explained
+
+
 def local_surrogates(
     rows: DataFrame,
     key: str,
@@ -112,19 +128,12 @@ def local_surrogates(
     def explain(points: np.ndarray) -> dict:
         moves = steps * (targets - points[:, None, :])
         scores = model.anomaly_scores((points[:, None, :] + moves).reshape(-1, count)).reshape(len(points), -1)
-        mean_move, mean_score = closeness @ moves, scores @ closeness
-        inputs = (moves - mean_move[:, None, :]) * np.sqrt(closeness)[:, None]
-        outputs = ((scores - mean_score[:, None]) * np.sqrt(closeness))[:, :, None]
-        lengths = np.linalg.norm(inputs, axis=1, keepdims=True)
-        lengths[lengths == 0] = np.inf
-        slopes = (np.linalg.pinv(inputs / lengths) @ outputs) / lengths.transpose(0, 2, 1)
-        unexplained = ((outputs - inputs @ slopes) ** 2).sum(axis=(1, 2))
-        at_row = mean_score - (mean_move * slopes[:, :, 0]).sum(axis=1)
+        slopes, at_row, explained = _linear_fits(moves, scores, closeness)
         return {
-            "slopes": list(slopes[:, :, 0]),
-            "intercept": at_row - (points * slopes[:, :, 0]).sum(axis=1),
+            "slopes": list(slopes),
+            "intercept": at_row - (points * slopes).sum(axis=1),
             "local_score": at_row,
-            "local_fit": 1 - unexplained / np.maximum((outputs**2).sum(axis=(1, 2)), 1e-18),
+            "local_fit": explained,
             "ml_anomaly_score": scores[:, 0],
         }
 

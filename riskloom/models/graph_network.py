@@ -28,16 +28,12 @@ HIDDEN_UNITS = 8
 TRAINING_STEPS = 12
 
 
-def _signals() -> dict[str, Column]:
-    return activity.risk_conditions() | {"large_count": activity.is_large()}
-
-
 def _own_features() -> list[Column]:
     return [
         flag(~is_verified()),
         flag(F.col("client_country_risk_level") == "High"),
         F.log1p("transactions"),
-        *(F.sqrt(F.col(name) / (F.col("transactions") + 1)) for name in _signals()),
+        *(F.sqrt(F.col(name) / (F.col("transactions") + 1)) for name in activity.signal_conditions()),
     ]
 
 
@@ -51,7 +47,8 @@ def node_inputs(clients: DataFrame, rated: DataFrame, ratings: DataFrame) -> Dat
 
     A message is the mean of the neighbours' states, weighted by the amounts transferred.
     """
-    counted = activity.per_client(rated, F.count("*").alias("transactions"), *activity.counts(_signals()))
+    signals = activity.counts(activity.signal_conditions())
+    counted = activity.per_client(rated, F.count("*").alias("transactions"), *signals)
     features = _own_features()
     own = with_activity(rate_clients(clients, ratings), counted)
     nodes = materialize(own.select("client_id", F.array(*features).cast("array<double>").alias("state")))
@@ -86,7 +83,8 @@ def node_inputs(clients: DataFrame, rated: DataFrame, ratings: DataFrame) -> Dat
 def fit(examples: DataFrame, seed: int) -> Model:
     """Train the network on labelled clients with their ``inputs``."""
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
+    # Every block of rows counts equally however full it is, so larger blocks would let partitioning matter.
     network = MultilayerPerceptronClassifier(
-        featuresCol="scaled", layers=[_width(), HIDDEN_UNITS, 2], maxIter=TRAINING_STEPS, seed=seed
+        featuresCol="scaled", layers=[_width(), HIDDEN_UNITS, 2], maxIter=TRAINING_STEPS, blockSize=1, seed=seed
     )
     return fit_classifier(Pipeline(stages=[scaler, network]), examples, _width())

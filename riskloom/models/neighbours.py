@@ -42,54 +42,71 @@ def _kth_smallest(distances: np.ndarray, k: int) -> np.ndarray:
     return np.partition(distances, k - 1, axis=1)[:, k - 1]
 
 
+def _places(points: pd.DataFrame) -> np.ndarray:
+    return np.stack(points["place"])
+
+
+def _plan_visits(members: pd.DataFrame, pivots: np.ndarray, k: int) -> pd.DataFrame:
+    """One row per member of a cell and ``cell`` that can hold its neighbours, with its search ``radius``."""
+    home, places = members["home"].iat[0], _places(members)
+    pivot_gaps = _distances(pivots[[home]], pivots)
+    visits = []
+    for part in _slices(len(places), max(len(places), len(pivots))):
+        radius = _kth_smallest(_distances(places[part], places), k + 1) * _TIE
+        to_pivots = _distances(places[part], pivots)
+        # A cell lies beyond the plane halfway between its pivot and the home pivot.
+        to_plane = (to_pivots**2 / _TIE - to_pivots[:, [home]] ** 2) / np.maximum(2 * pivot_gaps, 1e-300)
+        visitor, cell = np.nonzero(to_plane <= radius[:, None])
+        visits.append(members[part].iloc[visitor].assign(cell=cell, radius=radius[visitor]))
+    return pd.concat(visits)
+
+
+def _search_cell(visitors: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each visitor's ``k`` nearest members of the cell within its radius, ties included."""
+    members = visitors[visitors["home"] == visitors["cell"]]
+    member_ids, places = members["vector_id"].to_numpy(), _places(members)
+    found = []
+    for part in _slices(len(visitors), len(members)):
+        ids = visitors["vector_id"].to_numpy()[part]
+        is_other = ids[:, None] != member_ids
+        distances = np.where(is_other, _distances(_places(visitors[part]), places), np.inf)
+        reach = np.minimum(visitors["radius"].to_numpy()[part], _kth_smallest(distances, k) * _TIE)
+        visitor, member = np.nonzero(is_other & (distances <= reach[:, None]))
+        pairs = {"vector_id": ids[visitor], "neighbour_id": member_ids[member], "distance": distances[visitor, member]}
+        found.append(pd.DataFrame(pairs))
+    return pd.concat(found)
+
+
 def nearest_neighbours(points: DataFrame, count: int, k: int, cell_size: int = 512) -> DataFrame:
     """Each point's ``k_distance`` and every ``neighbour_id`` within it, ties included, with its ``distance``.
 
     Args:
-        points: ``count`` distinct points, more than ``k``: a ``vector_id`` and one column per axis.
+        points: ``count`` distinct points, more than ``k``: a ``vector_id`` and its coordinates as ``place``.
     """
-    axes = [name for name in points.columns if name != "vector_id"]
-    chosen = points.orderBy(F.xxhash64(*axes)).limit(min(_MAX_PIVOTS, math.ceil(count / cell_size)))
-    pivots = np.array(chosen.select(*axes).collect(), dtype=float)
+    chosen = points.orderBy(F.xxhash64("place")).limit(min(_MAX_PIVOTS, math.ceil(count / cell_size)))
+    pivots = np.array([pivot.place for pivot in chosen.collect()])
 
-    def nearest_pivot(batch: pd.DataFrame) -> pd.Series:
-        places = batch.to_numpy()
+    def nearest_pivot(batch: pd.Series) -> pd.Series:
+        places = np.stack(batch)
         parts = [_distances(places[part], pivots).argmin(axis=1) for part in _slices(len(places), len(pivots))]
         return pd.Series(np.concatenate(parts))
 
     def plan_visits(members: pd.DataFrame) -> pd.DataFrame:
-        home, places = members["home"].iat[0], members[axes].to_numpy()
-        pivot_gaps = _distances(pivots[[home]], pivots)
-        visits = []
-        for part in _slices(len(places), max(len(places), len(pivots))):
-            radius = _kth_smallest(_distances(places[part], places), k + 1) * _TIE
-            to_pivots = _distances(places[part], pivots)
-            # A cell lies beyond the plane halfway between its pivot and the home pivot.
-            to_plane = (to_pivots**2 / _TIE - to_pivots[:, [home]] ** 2) / np.maximum(2 * pivot_gaps, 1e-300)
-            visitor, cell = np.nonzero(to_plane <= radius[:, None])
-            visits.append(members[part].iloc[visitor].assign(cell=cell, radius=radius[visitor]))
-        return pd.concat(visits)
+        return _plan_visits(members, pivots, k)
 
     def search_cell(visitors: pd.DataFrame) -> pd.DataFrame:
-        members = visitors[visitors["home"] == visitors["cell"]]
-        member_ids, places = members["vector_id"].to_numpy(), members[axes].to_numpy()
-        found = []
-        for part in _slices(len(visitors), len(members)):
-            ids = visitors["vector_id"].to_numpy()[part]
-            is_other = ids[:, None] != member_ids
-            distances = np.where(is_other, _distances(visitors[part][axes].to_numpy(), places), np.inf)
-            reach = np.minimum(visitors["radius"].to_numpy()[part], _kth_smallest(distances, k) * _TIE)
-            visitor, member = np.nonzero(is_other & (distances <= reach[:, None]))
-            pairs = {"vector_id": ids[visitor], "neighbour_id": member_ids[member]}
-            found.append(pd.DataFrame({**pairs, "distance": distances[visitor, member]}))
-        return pd.concat(found)
+        return _search_cell(visitors, k)
 
     tasks = shuffle_partitions(points.sparkSession)
-    housed = points.withColumn("home", F.pandas_udf(nearest_pivot, "int")(F.struct(*axes)))
-    visit_schema = f"{housed.schema.toDDL()}, cell int, radius double"
-    visits = housed.repartition(tasks, "home").groupBy("home").applyInPandas(plan_visits, visit_schema)
-    pair_schema = "vector_id bigint, neighbour_id bigint, distance double"
-    candidates = visits.repartition(tasks, "cell").groupBy("cell").applyInPandas(search_cell, pair_schema)
+    candidates = (
+        points.withColumn("home", F.pandas_udf(nearest_pivot, "int")("place"))
+        .repartition(tasks, "home")
+        .groupBy("home")
+        .applyInPandas(plan_visits, "vector_id bigint, place array<double>, home int, cell int, radius double")
+        .repartition(tasks, "cell")
+        .groupBy("cell")
+        .applyInPandas(search_cell, "vector_id bigint, neighbour_id bigint, distance double")
+    )
     nearest_first = Window.partitionBy("vector_id").orderBy("distance")
     whole = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     with_reach = candidates.withColumn("k_distance", F.nth_value("distance", k).over(whole))
@@ -107,8 +124,8 @@ def local_outlier_factors(population: Population, k: int = 20, cell_size: int =
         alone = {"k_distance": unknown, "neighbour_count": F.lit(0), "outlier_factor": unknown}
         return population.vectors.select(*population.features).withColumns(alone)
 
-    axes = population.scaling.z_columns([f"z_{name}" for name in population.features])
-    points = population.vectors.select("vector_id", *axes)
+    place = F.array(*population.scaling.z_columns(population.features))
+    points = population.vectors.select("vector_id", place.alias("place"))
     pairs = materialize(nearest_neighbours(points, population.vector_count, k, cell_size))
     reaches = pairs.groupBy(F.col("vector_id").alias("neighbour_id")).agg(F.max("k_distance").alias("reach"))
     densities = (

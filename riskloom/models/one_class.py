@@ -5,7 +5,7 @@ the model linear, and the hinge is smoothed so that Newton's method applies. Eac
 pass in which every task sums the loss and its derivatives over its share of the vectors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -68,6 +68,38 @@ def _objective(mean_hinge: np.ndarray, parameters: np.ndarray, nu: float) -> Der
     )
 
 
+def _fit_on_sample(embedded: np.ndarray, copies: np.ndarray, nu: float) -> np.ndarray:
+    """Parameters close to the best ones, found on the starting sample with an ever sharper hinge."""
+
+    def objective(parameters: np.ndarray, width: float) -> Derivatives:
+        return _objective(_hinge_sums(embedded, copies / copies.sum(), parameters, width), parameters, nu)
+
+    parameters = np.zeros(embedded.shape[1] + 1)
+    for width in _SMOOTHING:
+        parameters = minimize(partial(objective, width=width), parameters, tolerance=1e-7)
+    return parameters
+
+
+def _fit_on_all_rows(
+    population: Population, embed: Callable[[np.ndarray], np.ndarray], start: np.ndarray, nu: float
+) -> np.ndarray:
+    """The best parameters, found with one Spark pass per step."""
+    scaling, features = population.scaling, list(population.features)
+
+    def objective(parameters: np.ndarray) -> Derivatives:
+        def sum_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = np.zeros(1 + len(parameters) + len(parameters) ** 2)
+            for batch in batches:
+                embedded = embed(scaling.standardize(batch[features].to_numpy(float)))
+                sums += _hinge_sums(embedded, batch["weight"].to_numpy(float), parameters, _SMOOTHING[-1])
+            yield pd.DataFrame({"sums": [sums.tobytes()]})
+
+        tasks = population.vectors.coalesce(_MAX_TASKS).mapInPandas(sum_task, "sums binary").collect()
+        return _objective(sum(np.frombuffer(task.sums) for task in tasks) / population.size, parameters, nu)
+
+    return minimize(objective, start, tolerance=1e-9)
+
+
 @dataclass(frozen=True, eq=False)
 class OneClassModel:
     """A boundary around ordinary rows: a weighted sum of kernels at the landmarks, less ``offset``."""
@@ -91,27 +123,11 @@ class OneClassModel:
         landmarks = _spread_out(sample, landmark_count)
         strengths, directions = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
         projection = directions[:, strengths > 1e-8] / np.sqrt(strengths[strengths > 1e-8])
-        embedded_sample = _kernel(sample, landmarks, gamma) @ projection
-
-        def on_sample(parameters: np.ndarray, width: float) -> Derivatives:
-            return _objective(_hinge_sums(embedded_sample, copies / copies.sum(), parameters, width), parameters, nu)
-
-        def on_all_rows(parameters: np.ndarray) -> Derivatives:
-            def sum_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-                sums = np.zeros(1 + len(parameters) + len(parameters) ** 2)
-                for batch in batches:
-                    points = scaling.standardize(batch[features].to_numpy(float))
-                    embedded = _kernel(points, landmarks, gamma) @ projection
-                    sums += _hinge_sums(embedded, batch["weight"].to_numpy(float), parameters, _SMOOTHING[-1])
-                yield pd.DataFrame({"sums": [sums.tobytes()]})
-
-            tasks = population.vectors.coalesce(_MAX_TASKS).mapInPandas(sum_task, "sums binary").collect()
-            return _objective(sum(np.frombuffer(task.sums) for task in tasks) / population.size, parameters, nu)
-
-        parameters = np.zeros(projection.shape[1] + 1)
-        for width in _SMOOTHING:
-            parameters = minimize(partial(on_sample, width=width), parameters, tolerance=1e-7)
-        parameters = minimize(on_all_rows, parameters, tolerance=1e-9)
+
+        def embed(points: np.ndarray) -> np.ndarray:
+            return _kernel(points, landmarks, gamma) @ projection
+
+        parameters = _fit_on_all_rows(population, embed, _fit_on_sample(embed(sample), copies, nu), nu)
         model = cls(scaling, gamma, landmarks, projection @ parameters[:-1])
         # Under the true hinge, the best offset for a given boundary shape is this percentile.
         sums = population.vectors.select(model._kernel_sum().alias("sum"), "weight")

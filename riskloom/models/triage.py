@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import by_day, day_of
 from riskloom.functions.flags import flag, is_verified
 from riskloom.models.supervised import fit_classifier
-from riskloom.operators.activity import is_large, risk_conditions
+from riskloom.operators.activity import signal_conditions
 from riskloom.operators.enrichment import rate_clients
 from riskloom.operators.history import document_timeline
 from riskloom.operators.joins import as_of_lookup, lookup
@@ -18,13 +18,9 @@ from riskloom.sources.scratch import reusable
 _STEADYING = 10
 
 
-def _signals() -> dict[str, Column]:
-    return risk_conditions() | {"large_count": is_large()}
-
-
 def _activity_timeline(rated: DataFrame, client_ids: DataFrame) -> DataFrame:
     """The given clients' running counts, which hold from the day after a posting on."""
-    signals = {name: flag(condition) for name, condition in _signals().items()} | {"transactions": F.lit(1)}
+    signals = {name: flag(condition) for name, condition in signal_conditions().items()} | {"transactions": F.lit(1)}
     known_from = F.date_add(day_of("posted_at"), 1).alias("known_from")
     postings = rated.withColumns(signals).select("transaction_id", "client_id", known_from, *signals)
     theirs = lookup(postings, client_ids, ["client_id"], "left_semi").distinct()
@@ -42,8 +38,8 @@ def _inputs() -> list[Column]:
         flag(~is_verified("doc_verification_status")),
         F.log1p("transactions"),
         _STEADYING / history,
-        *(F.col(name) / history for name in _signals()),
-        *(F.log1p(name) for name in _signals()),
+        *(F.col(name) / history for name in signal_conditions()),
+        *(F.log1p(name) for name in signal_conditions()),
     ]
 
 
@@ -59,7 +55,7 @@ def investigation_inputs(
     for timeline in (papers, _activity_timeline(rated, investigations.select("client_id").distinct())):
         known = as_of_lookup(reusable(known), timeline, "client_id", "closed_on", since="known_from")
     inputs = F.array(*_inputs()).cast("array<double>").alias("inputs")
-    return known.fillna(0, ["transactions", *_signals()]).select(*investigations.columns, inputs)
+    return known.fillna(0, ["transactions", *signal_conditions()]).select(*investigations.columns, inputs)
 
 
 def fit(examples: DataFrame) -> Model:

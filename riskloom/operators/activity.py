@@ -66,6 +66,11 @@ def risk_conditions() -> dict[str, Column]:
     }
 
 
+def signal_conditions() -> dict[str, Column]:
+    """What the models that learn from investigations count: the risk conditions and large amounts."""
+    return risk_conditions() | {"large_count": is_large()}
+
+
 def recent_conditions(as_of: date) -> dict[str, Column]:
     """What each count of recent activity counts. Transactions dated after ``as_of`` are recent too."""
     age = days_before(as_of, "transaction_date")

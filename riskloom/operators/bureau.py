@@ -1,6 +1,6 @@
 """Credit and fraud figures from the raw JSON replies of a credit bureau."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.sources.schemas import BUREAU_REPLY
@@ -14,7 +14,7 @@ def read_replies(reports: DataFrame) -> DataFrame:
     # The parser stops after the first value. Inside an envelope, text behind that value is an error.
     envelope = F.try_parse_json(F.concat(F.lit('{"replies":['), "payload", F.lit('],"closed":true}')))
 
-    def member(path: str, kind: str = "variant"):
+    def member(path: str, kind: str = "variant") -> Column:
         return F.try_variant_get("envelope", path, kind)
 
     is_whole = member("$.closed").isNotNull() & member("$.replies[1]").isNull()

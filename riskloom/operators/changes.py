@@ -1,13 +1,12 @@
 """Applying corrections and updates, in ways that do not depend on their order or on repeats."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import day_of
 from riskloom.operators.activity import RISK_COUNT_COLUMNS
+from riskloom.operators.intake import accepted_records
 from riskloom.operators.joins import lookup
 from riskloom.sources.schemas import CLIENTS, TRANSACTION_FIELDS
-from riskloom.sources.scratch import reusable
 
 _CORRECTABLE = [name for name in TRANSACTION_FIELDS if name != "transaction_id"]
 
@@ -25,9 +24,10 @@ def opening_ledger(transactions: DataFrame) -> DataFrame:
     return transactions.select(*TRANSACTION_FIELDS).distinct().withColumns(untouched)
 
 
-def winning_corrections(accepted: DataFrame) -> DataFrame:
-    """The last delivered record of each corrected transaction."""
-    return latest_by(accepted.select(*TRANSACTION_FIELDS, "line_id"), "transaction_id", "line_id")
+def winning_corrections(parsed_lines: DataFrame) -> DataFrame:
+    """The last accepted record of each corrected transaction."""
+    accepted = accepted_records(parsed_lines).select(*TRANSACTION_FIELDS, "line_id")
+    return latest_by(accepted, "transaction_id", "line_id")
 
 
 def ledger_changes(stored: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -67,6 +67,27 @@ def present_clients(records: DataFrame) -> DataFrame:
     return records.where(~F.col("deleted")).select(*CLIENTS.columns, "last_update_id")
 
 
+def touched_clients(updates: DataFrame, corrections: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ids that an update names, or that own a corrected transaction before or after its correction."""
+    owners = feed.select("transaction_id", "client_id")
+    former = lookup(owners, corrections.select("transaction_id"), ["transaction_id"], "left_semi")
+    ids = updates.select("client_id").union(corrections.select("client_id")).union(former.select("client_id"))
+    return ids.dropna().distinct()
+
+
+def updated_master_of(touched: DataFrame, clients: DataFrame, updates: DataFrame) -> DataFrame:
+    """The master rows of the :func:`touched_clients` after the updates."""
+    theirs = master_records(clients.join(touched, "client_id", "left_semi"))
+    return present_clients(deciding_records(theirs.unionByName(update_records(updates))))
+
+
+def corrected_ledger_of(touched: DataFrame, feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The transactions of the :func:`touched_clients`, each once, after the corrections."""
+    theirs = opening_ledger(lookup(feed.select(*TRANSACTION_FIELDS), touched, ["client_id"], "left_semi"))
+    standing = theirs.join(corrections, "transaction_id", "left_anti")
+    return standing.unionByName(corrections, allowMissingColumns=True)
+
+
 def add_totals(totals: DataFrame, delivery: DataFrame) -> DataFrame:
     """The per-client sum of two tables of running totals, with their deliveries and last posting.
 
@@ -97,71 +118,3 @@ def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("rescored")
     differing = old.join(new, "client_id", "full").where(~before.eqNullSafe(after))
     return differing.select("client_id", change.alias("change_type"), "old_score", before, "new_score", after)
-
-
-def _timeline(clients: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each client's ``state`` from every ``valid_from`` on, null while absent, with the ``hour`` it is in."""
-    state = F.struct("kyc_status", "country")
-    changes = updates.groupBy("client_id", F.col("changed_at").alias("valid_from")).agg(
-        F.max_by(F.when(F.col("operation") != "delete", state), "update_id").alias("state")
-    )
-    moments = changes.unionByName(clients.select("client_id", state.alias("state")), allowMissingColumns=True)
-    hour = F.unix_date(day_of("valid_from")).cast("bigint") * 24 + F.hour("valid_from")
-    return moments.withColumn("hour", F.coalesce(hour, F.lit(-(2**62))))
-
-
-def status_history(clients: DataFrame, updates: DataFrame) -> DataFrame:
-    """One numbered row for each stretch of time in which a client has the same status and country.
-
-    A client's updates are ordered hour by hour, and the hours are then tied together through one
-    summary row each, so even a client with a flood of updates is spread over many tasks.
-    """
-    state, client_hour = F.col("state"), ["client_id", "hour"]
-    in_hour = Window.partitionBy(client_hour).orderBy("valid_from")
-    turns = reusable(
-        _timeline(clients, updates)
-        .withColumns({"opens_hour": F.row_number().over(in_hour) == 1, "previous": F.lag(state).over(in_hour)})
-        .where(F.col("opens_hour") | ~state.eqNullSafe(F.col("previous")))
-        .select(
-            *client_hour,
-            "valid_from",
-            "state",
-            "opens_hour",
-            F.lead("valid_from").over(in_hour).alias("next_turn"),
-            F.count(F.when(~F.col("opens_hour"), state)).over(in_hour).alias("versions_in_hour"),
-        )
-    )
-    opens, closes = F.col("opens_hour"), F.col("next_turn").isNull()
-
-    def of_row(is_row: Column, name: str) -> Column:
-        return F.max(F.when(is_row, F.col(name)))
-
-    hours = turns.groupBy(client_hour).agg(
-        of_row(opens, "state").alias("first_state"),
-        of_row(closes, "state").alias("last_state"),
-        of_row(opens, "valid_from").alias("first_turn"),
-        of_row(opens, "next_turn").alias("second_turn"),
-        F.max("versions_in_hour").alias("later_versions"),
-    )
-    # An hour that opens with the state in which the previous one closed changes nothing at first.
-    by_hour = Window.partitionBy("client_id").orderBy("hour")
-    later_hours = Window.partitionBy("client_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    opening_version = (F.col("opens_anew") & F.col("first_state").isNotNull()).cast("int")
-    first_change = F.when(F.col("opens_anew"), F.col("first_turn")).otherwise(F.col("second_turn"))
-    ties = hours.withColumn("opens_anew", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(by_hour))).select(
-        *client_hour,
-        "opens_anew",
-        (F.sum(opening_version + F.col("later_versions")).over(by_hour) - F.col("later_versions")).alias("version"),
-        F.min(first_change).over(later_hours).alias("next_change"),
-    )
-    return (
-        lookup(turns, ties, client_hour)
-        .where(state.isNotNull() & (~opens | F.col("opens_anew")))
-        .select(
-            "client_id",
-            (F.col("version") + F.col("versions_in_hour")).cast("int").alias("version"),
-            "state.*",
-            "valid_from",
-            F.coalesce("next_turn", "next_change").alias("valid_to"),
-        )
-    )

@@ -117,45 +117,57 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
             return edges, size
 
 
-def _pivots(edges: DataFrame) -> DataFrame:
-    """Each node's ``part``: its first ancestor and first descendant, itself included, in a random order.
+def _least_reaching(arcs: DataFrame) -> DataFrame:
+    """For each node ``src`` and direction ``forward``, the ``label`` of the least node that reaches it.
 
     A node takes over the labels of its neighbours and also that of its current label, which lets a
     label run along a chain in logarithmically many passes.
     """
-    arcs = both_ways(edges.select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst")))
     keys, label = ["forward", "src"], F.col("label")
     hubs = hot_keys(arcs, keys)
-    labels, changed = materialize(arcs.select("src").distinct().selectExpr("src", "src as label")), 1
+    labels = materialize(arcs.select("src", F.col("src").alias("label")).distinct())
     labels = labels.withColumn("forward", F.explode(F.lit([True, False])))
-    while changed:
+    while True:
         shortcuts = labels.select(label.alias("src"), F.col("src").alias("dst"), "forward")
         offers = lookup(arcs, labels, keys, "inner", hubs).unionByName(lookup(shortcuts, labels, keys, "inner"))
-        best = (
+        best = materialize(
             offers.select("forward", F.col("dst").alias("src"), label.alias("offer"))
             .unionByName(labels, allowMissingColumns=True)
             .groupBy(keys)
             .agg(F.min("label").alias("earlier"), F.least(F.min("label"), F.min("offer")).alias("label"))
         )
-        best, changed = materialize_counting(best, label < F.col("earlier"))
         labels = best.drop("earlier")
+        if best.where(label < F.col("earlier")).isEmpty():
+            return labels
+
+
+def _parts(edges: DataFrame) -> DataFrame:
+    """Each node's ``part``: the least hash among its ancestors and among its descendants, itself included."""
+    hashed = edges.select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
     sides = {"ancestor": F.col("forward"), "descendant": ~F.col("forward")}
-    part = F.struct(*(F.max(F.when(is_side, label)).alias(side) for side, is_side in sides.items()))
+    part = F.struct(*(F.max(F.when(is_side, F.col("label"))).alias(side) for side, is_side in sides.items()))
+    parts = _least_reaching(both_ways(hashed)).groupBy("src").agg(part.alias("part"))
     nodes = both_ways(edges).select(F.col("src").alias("node"), F.xxhash64("src").alias("src")).distinct()
-    return materialize(nodes.join(labels.groupBy("src").agg(part.alias("part")), "src").drop("src"))
+    return materialize(nodes.join(parts, "src").drop("src"))
+
+
+def _finish(pieces: DataFrame) -> DataFrame:
+    """Label the nodes of each ``piece`` in a task, with the hash of a member of their component."""
+    labels = pieces.groupBy("piece").applyInPandas(_label_piece, _LABELS)
+    return labels.withColumn("label", F.xxhash64("label"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle, with the smallest node and the size of its strongly connected ``component``.
 
-    Nodes of one component have the same ancestors and descendants, so :func:`_pivots` splits the graph
+    Nodes of one component have the same ancestors and descendants, so :func:`_parts` splits the graph
     into parts that no component straddles. A part whose ancestor is its descendant is a component.
     The other parts are finished side by side if they are small, and split again if not.
     """
     edges, size = _trim(reusable(edges.select("src", "dst")))
     labelled = []
     while size > TASK_EDGES:
-        parts = _pivots(edges)
+        parts = _parts(edges)
         is_component = F.col("part.ancestor") == F.col("part.descendant")
         labelled.append(parts.where(is_component).select("node", F.col("part.ancestor").alias("label")))
         inside = with_ends(edges, parts.where(~is_component), "part").where("src_part = dst_part")
@@ -168,12 +180,6 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return _named_by_smallest(materialize(reduce(DataFrame.unionByName, labelled))).where(F.col("size") > 1)
 
 
-def _finish(pieces: DataFrame) -> DataFrame:
-    """Label the nodes of each ``piece`` in a task, with the hash of a member of their component."""
-    labels = pieces.groupBy("piece").applyInPandas(_label_piece, _LABELS)
-    return labels.withColumn("label", F.xxhash64("label"))
-
-
 def triangles(edges: DataFrame) -> DataFrame:
     """Every cycle ``a`` to ``b`` to ``c`` to ``a`` inside a ``layer``, once from each of its three corners.
 

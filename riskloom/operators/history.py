@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import by_day, day_of
@@ -66,7 +66,7 @@ def large_transaction_episodes(transactions: DataFrame, days: int = 7, limit: in
         .where(F.col("count") > limit)
     )
 
-    def over_episode(name: str):
+    def over_episode(name: str) -> Column:
         """What the first day looks back on, and then what each day adds."""
         return F.min_by(F.col(name) - F.col(f"own_{name}"), "day") + F.sum(f"own_{name}")
 
@@ -90,8 +90,7 @@ def past_profiles(clients: DataFrame, documents: DataFrame, rated: DataFrame, da
     Only transactions posted and documents uploaded by that day count. All days are counted side by
     side in one pass, so the feed is read and shuffled once however many days there are.
     """
-    figures, snapshots = [], []
-    statuses = []
+    figures, statuses, snapshots = [], [], []
     for number, as_of in enumerate(days):
         conditions = activity.risk_conditions() | {
             "large_tx_last_7_days": activity.recent_conditions(as_of)["large_tx_last_7_days"]

@@ -4,21 +4,28 @@ Run them again with the same ``output_dir`` to continue from what is stored ther
 """
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import day_of, month_of, next_month, start_of
-from riskloom.operators import activity, changes, enrichment, intake, rules
-from riskloom.operators.joins import lookup
+from riskloom.operators import activity, changes, enrichment, intake, rules, versions
 from riskloom.plans import views
 from riskloom.plans.ingestion import parse_and_quarantine
+from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.deliveries import KeyedTable
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import CLIENT_UPDATES, CLIENTS, COUNTRY_RATINGS, DOCUMENTS, FILE_LINES, TRANSACTIONS
+from riskloom.sources.schemas import (
+    CLIENT_UPDATES,
+    CLIENTS,
+    CORE_TABLES,
+    COUNTRY_RATINGS,
+    DOCUMENTS,
+    FILE_LINES,
+    TRANSACTIONS,
+)
 from riskloom.sources.scratch import materialize
 
 _OPENING = "opening"
@@ -30,6 +37,10 @@ def _content_name(id_column: str) -> Column:
     return F.concat_ws("-", F.count("*"), digest).alias("content")
 
 
+def _name_of(rows: DataFrame, id_column: str) -> str:
+    return rows.agg(_content_name(id_column)).first().content
+
+
 def _within(instant: str, first_day: date, next_day: date) -> Column:
     return (F.col(instant) >= start_of(first_day)) & (F.col(instant) < start_of(next_day))
 
@@ -38,10 +49,12 @@ def transaction_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: s
     """Merge the branches' corrections into the stored ledger, writing only the rows that they touch."""
     inputs, outputs = Inputs(spark, input_dir).require(TRANSACTIONS, FILE_LINES), Outputs(spark, output_dir)
     ledger = KeyedTable(spark, outputs.path("ledger"), ["transaction_id"])
-    ledger.replace(_OPENING, changes.opening_ledger(inputs.read(TRANSACTIONS)))
-    winners = materialize(changes.winning_corrections(intake.accepted_records(parse_and_quarantine(inputs, outputs))))
-    delivery = winners.agg(_content_name("line_id")).first().content
-    ledger.upsert(delivery, changes.ledger_changes(ledger.read_keys(winners), winners))
+    _, winners = side_by_side(
+        spark,
+        lambda: ledger.replace(_OPENING, changes.opening_ledger(inputs.read(TRANSACTIONS))),
+        lambda: materialize(changes.winning_corrections(parse_and_quarantine(inputs, outputs))),
+    )
+    ledger.upsert(_name_of(winners, "line_id"), changes.ledger_changes(ledger.read_keys(winners), winners))
     return ledger.read()
 
 
@@ -64,7 +77,7 @@ def client_master_upsert(spark: SparkSession, input_dir: str, output_dir: str |
 def client_status_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each client's history of verification status and country, with periods of validity."""
     inputs = Inputs(spark, input_dir)
-    history = changes.status_history(inputs.read(CLIENTS), inputs.read(CLIENT_UPDATES))
+    history = versions.status_history(inputs.read(CLIENTS), inputs.read(CLIENT_UPDATES))
     return Outputs(spark, output_dir).write("client_status_history", history)
 
 
@@ -87,41 +100,34 @@ def client_aggregates_incremental(spark: SparkSession, input_dir: str, output_di
     return activity.rounded_figures(totals.read() if totals.applied else deliveries, "delivery_count", "last_posted_at")
 
 
+def _rule_summary(master: DataFrame, ledger: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
+    ratings = inputs.read(COUNTRY_RATINGS)
+    figures = activity.client_activity(enrichment.rate_destinations(ledger, ratings), settings.as_of)
+    profiles = enrichment.enrich_clients(master, figures, inputs.read(DOCUMENTS), ratings)
+    return rules.client_summary(profiles, settings.client_rules)
+
+
 def client_score_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rescore the clients that updates or corrections touch, serve their scores and list what changed."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    clients, updates, ratings = inputs.read(CLIENTS), inputs.read(CLIENT_UPDATES), inputs.read(COUNTRY_RATINGS)
-    feed = inputs.read(TRANSACTIONS)
-
-    def summary(master: DataFrame, ledger: DataFrame) -> DataFrame:
-        figures = activity.client_activity(enrichment.rate_destinations(ledger, ratings), settings.as_of)
-        profiles = enrichment.enrich_clients(master, figures, inputs.read(DOCUMENTS), ratings)
-        return rules.client_summary(profiles, settings.client_rules)
-
+    inputs = Inputs(spark, input_dir).require(*CORE_TABLES, CLIENT_UPDATES, FILE_LINES)
+    outputs = Outputs(spark, output_dir)
+    clients, updates, feed = inputs.read(CLIENTS), inputs.read(CLIENT_UPDATES), inputs.read(TRANSACTIONS)
+    lines = intake.parse_lines(inputs.read_spread(FILE_LINES))
     served = KeyedTable(spark, outputs.path("served_client_scores"), ["client_id"])
-    served.replace(_OPENING, summary(clients, changes.opening_ledger(feed)))
-
-    accepted = intake.accepted_records(intake.parse_lines(inputs.read_spread(FILE_LINES)))
-    winners = materialize(changes.winning_corrections(accepted))
-    corrected = winners.select("transaction_id")
-    former_owners = lookup(feed.select("transaction_id", "client_id"), corrected, ["transaction_id"], "left_semi")
-    concerned = (rows.select("client_id") for rows in (updates, winners, former_owners))
-    touched = materialize(reduce(DataFrame.unionByName, concerned).distinct())
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return lookup(rows, touched, ["client_id"], "left_semi")
-
-    records = changes.master_records(of_touched(clients)).unionByName(changes.update_records(updates))
-    standing = changes.opening_ledger(of_touched(feed)).join(corrected, "transaction_id", "left_anti")
-    ledger = standing.unionByName(winners, allowMissingColumns=True)
-    rescored = materialize(summary(changes.present_clients(changes.deciding_records(records)), ledger))
-
-    # The changes are stored before they are served, so that a stop in between loses none of them.
-    sources = updates.select(F.col("update_id").alias("id")).union(winners.select(F.bitwise_not("line_id")))
-    delivery = sources.agg(_content_name("id")).first().content
+    _, corrections = side_by_side(
+        spark,
+        lambda: served.replace(_OPENING, _rule_summary(clients, changes.opening_ledger(feed), inputs, settings)),
+        lambda: materialize(changes.winning_corrections(lines)),
+    )
+    delivery = f"{_name_of(updates, 'update_id')}-{_name_of(corrections, 'line_id')}"
     if delivery not in served.applied:
+        touched = materialize(changes.touched_clients(updates, corrections, feed))
+        master = changes.updated_master_of(touched, clients, updates)
+        ledger = changes.corrected_ledger_of(touched, feed, corrections)
+        rescored = materialize(_rule_summary(master, ledger, inputs, settings))
+        # The changes are stored before they are served, so that a stop in between loses none of them.
         outputs.write(f"score_changes/{delivery}", changes.score_changes(served.read_keys(touched), rescored))
-        served.upsert(delivery, rescored, deleting=touched.join(rescored, "client_id", "left_anti").dropna())
+        served.upsert(delivery, rescored, deleting=touched.join(rescored, "client_id", "left_anti"))
     return outputs.read(f"score_changes/{delivery}")

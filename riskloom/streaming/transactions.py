@@ -67,7 +67,9 @@ def stream_tx_rule_alerts(
     alerts = AppendTable(spark, outputs.path("tx_rule_alerts"))
 
     def store(delivery: str, batch: DataFrame) -> None:
-        alerts.append(delivery, lookup(batch, details, ["client_id"]).select(own + of_client + findings))
+        # A left join cannot broadcast the batch, but this one can, which spares shuffling all clients.
+        theirs = details.join(batch.select("client_id").distinct(), "client_id", "left_semi")
+        alerts.append(delivery, lookup(batch, theirs, ["client_id"]).select(own + of_client + findings))
 
     for_each_batch(raised, outputs, "tx_rule_alerts", settings.stream, store)
     return alerts.read()
