@@ -1,7 +1,7 @@
 """Calibrated anomaly models for clients and transactions: fitting, scoring, saving and loading."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.flags import sum_or_zero
 from riskloom.models import features, store
 from riskloom.models.features import CLIENT_FEATURES, TRANSACTION_FEATURES, Population, Scaling
-from riskloom.models.forest import NODE_SCHEMA, Forest
+from riskloom.models.forest import NODE_SCHEMA, Forest, grow_forest
 from riskloom.session import side_by_side
 from riskloom.settings import ForestSettings
 from riskloom.sources import files
@@ -60,16 +60,18 @@ class AnomalyModel:
     @classmethod
     def fit(cls, population: Population, settings: ForestSettings, min_rows: int = 1) -> "AnomalyModel":
         """Grow a forest and calibrate it on all rows of the population."""
-        forest = Forest.grow(population, settings)
+        forest = grow_forest(population, settings)
         if population.size < min_rows:
             return cls(forest, population.scaling, None)
         scored = population.vectors.select(_raw_score(forest).alias("raw"), "weight")
         offset = F.percentile("raw", settings.contamination, F.col("weight"))
         return cls(forest, population.scaling, Calibration(*scored.agg(offset, F.min("raw"), F.max("raw")).first()))
 
-    def anomaly_scores(self, points: np.ndarray) -> np.ndarray:
-        """``ml_anomaly_score`` for an array with one column per feature."""
-        return self.forest.raw_scores(points) - self.calibration.offset
+    @property
+    def anomaly_scores(self) -> Callable[[np.ndarray], np.ndarray]:
+        """``ml_anomaly_score`` as a function of an array of points, light enough to send to tasks."""
+        forest, offset = self.forest, self.calibration.offset if self.calibration else np.nan
+        return lambda points: forest.raw_scores(points) - offset
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the anomaly score (negative is anomalous), its flag and a risk score from 0 to 100."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from riskloom.models.anomaly import ANOMALOUS, AnomalyModel
 from riskloom.models.features import Population
 from riskloom.operators.ranks import percentiles
-from riskloom.session import shuffle_partitions
+from riskloom.session import costly_tasks
 
 _VECTORS_AT_ONCE = 512
 
@@ -33,7 +33,7 @@ def _explain_vectors(
                 part = batch[start : start + _VECTORS_AT_ONCE]
                 yield part.assign(**explain(part.to_numpy(float)))
 
-    spread_out = points.repartition(shuffle_partitions(population.spark), *population.features)
+    spread_out = points.repartition(costly_tasks(population.spark), *population.features)
     return spread_out.mapInPandas(explain_batches, StructType([*points.schema, *StructType.fromDDL(schema)]))
 
 
@@ -56,12 +56,12 @@ def shapley_weights(count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def shapley_values(rows: DataFrame, key: str, population: Population, model: AnomalyModel) -> DataFrame:
     """One row per row and feature with its share of the gap between the row's score and a median row's."""
-    baseline = median_vector(population)
+    baseline, score = median_vector(population), model.anomaly_scores
     masks, weights = shapley_weights(len(baseline))
 
     def explain(points: np.ndarray) -> dict:
         mixtures = np.where(masks, points[:, None, :], baseline)
-        worth = model.anomaly_scores(mixtures.reshape(-1, len(baseline))).reshape(len(points), -1)
+        worth = score(mixtures.reshape(-1, len(baseline))).reshape(len(points), -1)
         shares = np.where(points == baseline, 0.0, worth @ weights)
         return {"shares": list(shares), "ml_anomaly_score": worth[:, -1], "baseline_score": worth[:, 0]}
 
@@ -117,7 +117,7 @@ def local_surrogates(
     feature's part of it relative to the average row, ``local_score`` its value for the row itself,
     and ``local_fit`` the share of the neighbours' weighted variance that it explains.
     """
-    count = len(population.features)
+    count, score = len(population.features), model.anomaly_scores
     drawn = population.samples(1, neighbours, seed).drop("sample_id").collect()
     targets = np.resize(np.array(sorted(drawn), dtype=float), (neighbours, count))
     steps = np.random.default_rng(seed).beta(0.5, 0.5, (neighbours, count))
@@ -127,7 +127,7 @@ def local_surrogates(
 
     def explain(points: np.ndarray) -> dict:
         moves = steps * (targets - points[:, None, :])
-        scores = model.anomaly_scores((points[:, None, :] + moves).reshape(-1, count)).reshape(len(points), -1)
+        scores = score((points[:, None, :] + moves).reshape(-1, count)).reshape(len(points), -1)
         slopes, at_row, explained = _linear_fits(moves, scores, closeness)
         return {
             "slopes": list(slopes),

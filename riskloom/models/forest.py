@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.models.features import Population, feature_values, pattern_number
-from riskloom.session import shuffle_partitions
+from riskloom.session import costly_tasks
 from riskloom.settings import ForestSettings
 
 NODE_SCHEMA = "tree_id int, node_id int, depth int, feature string, threshold double, sample_size int"
@@ -73,19 +73,6 @@ class Forest:
         """The forest that a node table in any order describes."""
         return cls(tuple(features), nodes.sort_values(["tree_id", "node_id"], ignore_index=True))
 
-    @classmethod
-    def grow(cls, population: Population, settings: ForestSettings) -> "Forest":
-        """Draw one sample per tree and grow the trees side by side on the executors."""
-        features, seed = list(population.features), settings.seed
-        tasks = min(settings.trees, shuffle_partitions(population.spark))
-
-        def grow_one(sample: pd.DataFrame) -> pd.DataFrame:
-            return grow_tree(int(sample["sample_id"].iat[0]), sample[features], seed)
-
-        samples = population.samples(settings.trees, settings.sample_size, seed).repartition(tasks, "sample_id")
-        nodes = samples.groupBy("sample_id").applyInPandas(grow_one, NODE_SCHEMA)
-        return cls.from_nodes(features, nodes.toArrow().to_pandas())
-
     @cached_property
     def _links(self) -> tuple[np.ndarray, ...]:
         """Per node: its feature, threshold, left child and path length. A leaf leads to itself."""
@@ -128,3 +115,16 @@ class Forest:
         """The raw score of rows whose features are 0 or 1, read from a table of all patterns in the JVM."""
         patterns = np.array(list(itertools.product((0.0, 1.0), repeat=len(self.features))))
         return F.lit(self.raw_scores(patterns).tolist())[pattern_number(self.features)]
+
+
+def grow_forest(population: Population, settings: ForestSettings) -> Forest:
+    """Draw one sample per tree and grow the trees side by side on the executors."""
+    features, seed = list(population.features), settings.seed
+    tasks = min(settings.trees, costly_tasks(population.spark))
+
+    def grow_one(sample: pd.DataFrame) -> pd.DataFrame:
+        return grow_tree(int(sample["sample_id"].iat[0]), sample[features], seed)
+
+    samples = population.samples(settings.trees, settings.sample_size, seed).repartition(tasks, "sample_id")
+    nodes = samples.groupBy("sample_id").applyInPandas(grow_one, NODE_SCHEMA)
+    return Forest.from_nodes(features, nodes.toArrow().to_pandas())

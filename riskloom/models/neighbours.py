@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.models.features import Population
-from riskloom.session import shuffle_partitions
+from riskloom.session import costly_tasks
 from riskloom.sources.scratch import materialize
 
 # Distances within this factor of each other are ties.
@@ -97,7 +97,7 @@ def nearest_neighbours(points: DataFrame, count: int, k: int, cell_size: int = 5
     def search_cell(visitors: pd.DataFrame) -> pd.DataFrame:
         return _search_cell(visitors, k)
 
-    tasks = shuffle_partitions(points.sparkSession)
+    tasks = costly_tasks(points.sparkSession)
     candidates = (
         points.withColumn("home", F.pandas_udf(nearest_pivot, "int")("place"))
         .repartition(tasks, "home")

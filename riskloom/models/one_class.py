@@ -134,11 +134,13 @@ class OneClassModel:
         return replace(model, offset=sums.agg(F.percentile("sum", nu, F.col("weight"))).first()[0])
 
     def _kernel_sum(self) -> Column:
+        scaling, landmarks, gamma, coefficients = self.scaling, self.landmarks, self.gamma, self.coefficients
+
         def kernel_sum(batch: pd.DataFrame) -> pd.Series:
-            kernels = _kernel(self.scaling.standardize(batch.to_numpy(float)), self.landmarks, self.gamma)
-            return pd.Series((kernels * self.coefficients).sum(axis=1).round(_DECIMALS))
+            kernels = _kernel(scaling.standardize(batch.to_numpy(float)), landmarks, gamma)
+            return pd.Series((kernels * coefficients).sum(axis=1).round(_DECIMALS))
 
-        return F.pandas_udf(kernel_sum, "double")(F.struct(*feature_values(self.scaling.features)))
+        return F.pandas_udf(kernel_sum, "double")(F.struct(*feature_values(scaling.features)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``svm_score``, which is negative outside the boundary, and ``svm_flag``."""

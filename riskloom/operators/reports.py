@@ -20,7 +20,7 @@ from riskloom.operators.enrichment import with_rated_name, with_rating
 from riskloom.operators.joins import lookup
 from riskloom.operators.ranks import first_rows
 from riskloom.operators.rules import NO_RULE
-from riskloom.session import shuffle_partitions
+from riskloom.session import costly_tasks
 
 UNRATED_COUNTRY, ALL_COUNTRIES = "(unrated)", "(all)"
 
@@ -188,7 +188,7 @@ def active_clients(transactions: DataFrame, ratings: DataFrame, days: int = 90,
         lookup(payments, rated, ["destination_country"], "left_semi")
         .groupBy("destination_country", "transaction_date")
         .agg(F.count("*").alias("day_rows"), F.theta_sketch_agg("client_id", precision).alias("sketch"))
-        .repartition(shuffle_partitions(transactions.sparkSession), "destination_country")
+        .repartition(costly_tasks(transactions.sparkSession), "destination_country")
     )
     merged = F.theta_union_agg("sketch").over(by_day("destination_country").rangeBetween(-days, 0))
     return daily.withColumn("clients_90_days", F.theta_sketch_estimate(merged)).drop("sketch")

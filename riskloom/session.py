@@ -60,3 +60,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def costly_tasks(spark: SparkSession) -> int:
+    """The number of tasks for a stage whose tasks are costly to start, as in Python or with stream state."""
+    wanted = shuffle_partitions(spark)
+    return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted

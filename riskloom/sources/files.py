@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,20 +29,21 @@ class MissingDataError(FileNotFoundError):
     """An input, a stored dataset or a saved model is absent or was not written to the end."""
 
 
-def _on_file_system(spark: SparkSession, path: str):
+def on_file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, hadoop_path = _on_file_system(spark, path)
+    file_system, hadoop_path = on_file_system(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder."""
-    file_system, hadoop_path = _on_file_system(spark, path)
+    file_system, hadoop_path = on_file_system(spark, path)
     return file_system.getFileStatus(hadoop_path).isFile()
 
 
@@ -52,20 +54,20 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the completely written datasets directly inside a folder, in ascending order."""
-    file_system, pattern = _on_file_system(spark, f"{folder}/*/{_SUCCESS_MARKER}")
+    file_system, pattern = on_file_system(spark, f"{folder}/*/{_SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short note, such as a marker or a schema, as one file."""
-    file_system, hadoop_path = _on_file_system(spark, path)
+    file_system, hadoop_path = on_file_system(spark, path)
     with closing(file_system.create(hadoop_path)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """A note stored by :func:`write_text`."""
-    file_system, hadoop_path = _on_file_system(spark, path)
+    file_system, hadoop_path = on_file_system(spark, path)
     with closing(file_system.open(hadoop_path)) as stream:
         return stream.readAllBytes().decode()
 

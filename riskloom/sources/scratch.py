@@ -2,13 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.sources.files import write_table
+from riskloom.session import is_local
+from riskloom.sources.files import on_file_system, write_table
+
+# Up to this size a table counts as small even where automatic broadcasts are switched off, so that
+# the feed is never shuffled for the sake of the country ratings.
+TINY_BYTES = 128 * 1024
+
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()
@@ -30,14 +39,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage. The table made for them goes when the application ends."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    folder = new_folder(rows.sparkSession, "scratch")
     stored = write_table(rows, folder, partition_by)
-    made_here.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made_here)
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
+    else:
+        file_system, made_here = on_file_system(rows.sparkSession, folder)
+        file_system.deleteOnExit(made_here)
     return stored
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes in a ``with`` block at its end, as a stream must."""
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            file_system, made_here = on_file_system(spark, folder)
+            file_system.delete(made_here, True)
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """:func:`materialize`, with the number of rows, or of those that meet a condition."""
     stored = materialize(rows)
@@ -47,7 +72,7 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows lies within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, TINY_BYTES)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

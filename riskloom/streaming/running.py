@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.session import session_options
+from riskloom.session import costly_tasks, session_options
 from riskloom.settings import StreamSettings
 from riskloom.sources.outputs import Outputs
+from riskloom.sources.scratch import short_lived
 
 # A repeat may come months after its original, so every id seen is kept as state. RocksDB holds that
 # on disk instead of the heap, and checkpoints only what a batch has changed.
@@ -26,7 +27,8 @@ _starting = threading.Lock()
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: StreamSettings) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _starting, session_options(spark, _STATE_OPTIONS):
+    options = _STATE_OPTIONS | {"spark.sql.shuffle.partitions": str(costly_tasks(spark))}
+    with _starting, session_options(spark, options):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -56,7 +58,8 @@ def for_each_batch(
         batch.persist()
         try:
             batch.count()
-            handle(f"batch-{number}", batch)
+            with short_lived(batch.sparkSession):
+                handle(f"batch-{number}", batch)
         finally:
             batch.unpersist()
 

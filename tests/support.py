@@ -18,10 +18,9 @@ from pyspark.sql.types import StructType
 from riskloom.jobs import JOBS
 from riskloom.operators import dossiers, graphs, joins, matching, similarity
 from riskloom.session import session_options
-from riskloom.sources import schemas
+from riskloom.sources import schemas, scratch
 from riskloom.sources.inputs import typed
 from riskloom.sources.schemas import Table
-from riskloom.sources.scratch import parameter_table
 from riskloom.statements import statement
 
 ALL_TABLES = [table for table in vars(schemas).values() if isinstance(table, Table)]
@@ -101,7 +100,7 @@ def frame(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFra
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of at least one tuple."""
-    return parameter_table(spark, dict(zip(StructType.fromDDL(schema).names, zip(*rows))), schema)
+    return scratch.parameter_table(spark, dict(zip(StructType.fromDDL(schema).names, zip(*rows))), schema)
 
 
 def write_inputs(folder: Path, **rows: Sequence[Mapping]) -> str:
@@ -118,6 +117,7 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit, so that a few rows take the paths that are meant for very many."""
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
     with pytest.MonkeyPatch.context() as patch, session_options(spark, options):
+        patch.setattr(scratch, "TINY_BYTES", -1)
         patch.setattr(joins, "HOT_KEY_ROWS", 20)
         patch.setattr(graphs, "TASK_EDGES", 25)
         patch.setattr(matching, "TILE_ROWS", 3)

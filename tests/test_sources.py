@@ -134,6 +134,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(str(shared) in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_only_the_intermediate_tables_made_in_it(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.short_lived(spark):
+        passing = scratch.materialize(kept).inputFiles()
+    assert kept.count() == 3 and not any(files.exists(spark, file) for file in passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
