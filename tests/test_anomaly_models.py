@@ -28,29 +28,27 @@ from tests.support import assert_matches_statement, client, database, table_of,
 FEATURES = list(CLIENT_FEATURES)
 
 
-@pytest.fixture(scope="module")
-def folder(samples):
-    return samples / "sf0.01"
-
-
-@pytest.fixture(scope="module")
-def clients(spark, folder):
-    return views.client_features(Inputs(spark, folder))
-
+class Fitted:
+    """An input folder with its clients' features, their forest and its scores."""
 
-@pytest.fixture(scope="module")
-def population(clients):
-    return Population(clients, CLIENT_FEATURES)
+    def __init__(self, spark, folder):
+        self.folder = folder
+        self.clients = views.client_features(Inputs(spark, folder))
+        self.population = Population(self.clients, CLIENT_FEATURES)
+        self.model = AnomalyModel.fit(self.population, DEFAULTS.client_forest)
+        self.scored = per_client(anomaly.score_clients(self.clients, self.model).fillna(0, FEATURES))
 
 
 @pytest.fixture(scope="module")
-def model(population):
-    return AnomalyModel.fit(population, DEFAULTS.client_forest)
+def sample(spark, samples):
+    """Enough clients for statistical comparisons."""
+    return Fitted(spark, samples / "sf0.01")
 
 
 @pytest.fixture(scope="module")
-def scored(clients, model):
-    return per_client(anomaly.score_clients(clients, model).fillna(0, FEATURES))
+def awkward(spark, awkward_bank):
+    """A few odd clients, for what must hold exactly."""
+    return Fitted(spark, awkward_bank)
 
 
 def per_client(result):
@@ -87,13 +85,15 @@ def test_path_lengths_in_a_tree_built_by_hand():
     assert forest.raw_scores(np.array([[5.1, 0], [5, 0.5], [0, 1]])) == pytest.approx(expected, abs=1e-5)
 
 
-def test_scores_agree_with_a_textbook_forest(scored):
+def test_scores_agree_with_a_textbook_forest(sample):
+    scored = sample.scored
     raw = textbook_scores(scored[FEATURES].to_numpy(float))
     assert np.abs(raw - np.quantile(raw, 0.2) - scored.ml_anomaly_score).max() < 0.08
     assert np.corrcoef(pd.Series(raw).rank(), scored.ml_anomaly_score.rank())[0, 1] > 0.97
 
 
-def test_flags_risk_scores_and_bands_follow_from_the_anomaly_score(scored):
+def test_flags_risk_scores_and_bands_follow_from_the_anomaly_score(awkward):
+    scored = awkward.scored
     score = scored.ml_anomaly_score
     assert score.quantile(0.2) == pytest.approx(0, abs=1e-12)
     assert (scored.ml_anomaly_flag == np.where(score < 0, -1, 1)).all()
@@ -107,10 +107,10 @@ def test_band_edges(spark):
     assert bands == [*["Low Risk"] * 2, *["Medium Risk"] * 2, *["High Risk"] * 2, None]
 
 
-def test_published_trees_are_well_formed_and_ignore_partitioning(spark, folder, model):
+def test_published_trees_are_well_formed_and_ignore_partitioning(spark, sample):
     with session_options(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
-        published = anomalies.client_forest_nodes(spark, folder).toArrow().to_pandas()
-    pd.testing.assert_frame_equal(Forest.from_nodes(FEATURES, published).nodes, model.forest.nodes)
+        published = anomalies.client_forest_nodes(spark, sample.folder).toArrow().to_pandas()
+    pd.testing.assert_frame_equal(Forest.from_nodes(FEATURES, published).nodes, sample.model.forest.nodes)
     nodes = {(node.tree_id, node.node_id): node for node in published.itertuples()}
     assert [nodes[tree, 1].sample_size for tree in range(150)] == [256] * 150
     for (tree, number), node in nodes.items():
@@ -136,7 +136,8 @@ def test_equal_clients_get_a_zero_score_and_no_risk_score(spark, count):
     assert rows.select(*fitted.scaling.z_columns("ab")).first() == (0, 0)
 
 
-def test_a_saved_model_scores_alike_and_refuses_misuse(spark, tmp_path, model, scored):
+def test_a_saved_model_scores_alike_and_refuses_misuse(spark, tmp_path, awkward):
+    model, scored = awkward.model, awkward.scored
     with pytest.raises(MissingDataError):
         AnomalyModel.load(spark, str(tmp_path), CLIENT_FEATURES)
     nodes = model.save(spark, str(tmp_path)).toArrow()
@@ -150,8 +151,9 @@ def test_a_saved_model_scores_alike_and_refuses_misuse(spark, tmp_path, model, s
         AnomalyModel.load(spark, str(tmp_path), CLIENT_FEATURES)
 
 
-def test_new_clients_are_scored_on_the_training_scale(spark, folder, clients):
-    result = per_client(anomalies.saved_model_client_scores(spark, folder))
+def test_new_clients_are_scored_on_the_training_scale(spark, awkward):
+    clients = awkward.clients
+    result = per_client(anomalies.saved_model_client_scores(spark, awkward.folder))
     established = clients.where("registration_date < DATE '2025-01-01'")
     own_model = AnomalyModel.fit(anomaly.client_population(established), DEFAULTS.client_forest)
     columns = list(anomaly.CLIENT_SCORE_COLUMNS)
@@ -160,9 +162,10 @@ def test_new_clients_are_scored_on_the_training_scale(spark, folder, clients):
     assert len(result) == clients.count() > len(expected) and result.ml_risk_score.between(0, 100).all()
 
 
-def test_scores_beyond_the_training_range_are_held_at_its_ends(clients, model):
+def test_scores_beyond_the_training_range_are_held_at_its_ends(sample):
+    model = sample.model
     narrow = replace(model, calibration=replace(model.calibration, lowest=-0.5, highest=-0.45))
-    assert narrow.score(clients).agg(F.min("ml_risk_score"), F.max("ml_risk_score")).first() == (0, 100)
+    assert narrow.score(sample.clients).agg(F.min("ml_risk_score"), F.max("ml_risk_score")).first() == (0, 100)
 
 
 def test_one_training_client_gives_no_scores(spark, tmp_path):
@@ -171,8 +174,9 @@ def test_one_training_client_gives_no_scores(spark, tmp_path):
     assert sorted(result.collect()) == [(1, True, None, None, None, None), (2, False, None, None, None, None)]
 
 
-def test_attributions_equal_the_mean_gain_over_all_orders_of_features(spark, folder, model, scored):
-    result = per_client(anomalies.client_score_attribution(spark, folder))
+def test_attributions_equal_the_mean_gain_over_all_orders_of_features(spark, awkward):
+    model, scored = awkward.model, awkward.scored
+    result = per_client(anomalies.client_score_attribution(spark, awkward.folder))
     baseline = scored[FEATURES].quantile(0.5, interpolation="lower").to_numpy(float)
     (baseline_score,) = model.anomaly_scores(baseline[None])
     assert set(result.baseline_score) == {baseline_score}
@@ -188,8 +192,9 @@ def test_attributions_equal_the_mean_gain_over_all_orders_of_features(spark, fol
         assert contributions[FEATURES].tolist() == pytest.approx(gains, abs=1e-12)
 
 
-def test_surrogates_cover_the_flagged_clients_and_imitate_the_forest(spark, folder, scored):
-    result = per_client(anomalies.client_local_surrogates(spark, folder))
+def test_surrogates_cover_the_flagged_clients_and_imitate_the_forest(spark, sample):
+    scored = sample.scored
+    result = per_client(anomalies.client_local_surrogates(spark, sample.folder))
     each = result.assign(term=result.coefficient * result.feature_value).groupby("client_id")
     assert each.ml_anomaly_score.first().equals(scored.ml_anomaly_score[scored.ml_anomaly_flag == -1])
     assert np.allclose(each.term.sum() + each.intercept.first(), each.local_score.first())
@@ -209,9 +214,10 @@ def test_a_surrogate_blames_the_feature_that_was_planted(spark):
 
 
 @pytest.mark.parametrize("cell_size", [5, 60])
-def test_outlier_factors_do_not_depend_on_the_cells(folder, clients, population, cell_size):
-    factors = population.spread(local_outlier_factors(population, cell_size=cell_size), clients, "client_id")
-    assert_matches_statement(factors.drop(*FEATURES), "client_local_outlier_factor", folder)
+def test_outlier_factors_do_not_depend_on_the_cells(cell_size, sample):
+    population = sample.population
+    factors = population.spread(local_outlier_factors(population, cell_size=cell_size), sample.clients, "client_id")
+    assert_matches_statement(factors.drop(*FEATURES), "client_local_outlier_factor", sample.folder)
 
 
 def test_outlier_factors_of_one_and_two_profiles(spark):
@@ -236,22 +242,23 @@ def exact_one_class_scores(points, nu=0.2, gamma=0.2):
         sums += moved * (kernel[up] - kernel[down])
 
 
-def test_the_one_class_model_agrees_with_the_exact_machine(spark, folder, tmp_path, clients, population, scored):
-    result = per_client(anomalies.client_one_class_scores(spark, folder, tmp_path))
-    points = population.scaling.standardize(scored[FEATURES].to_numpy(float))
+def test_the_one_class_model_agrees_with_the_exact_machine(spark, tmp_path, sample):
+    result = per_client(anomalies.client_one_class_scores(spark, sample.folder, tmp_path))
+    points = sample.population.scaling.standardize(sample.scored[FEATURES].to_numpy(float))
     exact, flagged = exact_one_class_scores(points), (result.svm_flag == -1).to_numpy()
     assert (flagged == (result.svm_score < 0)).all() and 0.15 < flagged.mean() <= 0.2 <= (result.svm_score <= 0).mean()
     assert np.corrcoef(exact, result.svm_score)[0, 1] > 0.995 and (flagged == (exact < -1e-6)).mean() > 0.97
     assert np.linalg.norm(points[flagged], axis=1).mean() > np.linalg.norm(points[~flagged], axis=1).mean()
 
     loaded = OneClassModel.load(spark, f"{tmp_path}/models/client_one_class", CLIENT_FEATURES)
-    assert per_client(loaded.score(clients)).svm_score.equals(result.svm_score)
+    assert per_client(loaded.score(sample.clients)).svm_score.equals(result.svm_score)
 
 
-def test_the_ensemble_averages_its_members_ranks(spark, folder, scored):
+def test_the_ensemble_averages_its_members_ranks(spark, awkward):
+    folder = awkward.folder
     result = per_client(anomalies.client_anomaly_ensemble(spark, folder))
     oddness = {
-        "forest_rank": -scored.ml_anomaly_score,
+        "forest_rank": -awkward.scored.ml_anomaly_score,
         "lof_rank": per_client(anomalies.client_local_outlier_factor(spark, folder)).outlier_factor,
         "svm_rank": -per_client(anomalies.client_one_class_scores(spark, folder)).svm_score,
     }
@@ -261,7 +268,8 @@ def test_the_ensemble_averages_its_members_ranks(spark, folder, scored):
     assert result.ensemble_flag.equals(below.sum(axis=1) > below.sum(axis=1).quantile(0.8))
 
 
-def test_each_contamination_flags_the_clients_below_its_percentile(spark, folder, scored):
+def test_each_contamination_flags_the_clients_below_its_percentile(spark, awkward):
+    folder, scored = awkward.folder, awkward.scored
     outcomes = "SELECT client_id, bool_or(confirmed)::INT AS label FROM investigation_outcomes GROUP BY ALL"
     label = database(folder).sql(outcomes).df().set_index("client_id").label.reindex(scored.index).fillna(-1)
     sweep = sorted(calibration.contamination_calibration(spark, folder).collect())

@@ -31,8 +31,8 @@ from tests.support import (
 
 
 @pytest.fixture(scope="module")
-def folder(samples):
-    return samples / "sf0.001"
+def folder(awkward_bank):
+    return awkward_bank
 
 
 @pytest.fixture(scope="module")
@@ -157,13 +157,14 @@ def test_a_stopped_run_resumes_and_new_settings_start_afresh(spark, run, folder,
     assert not finished.keys() & data_files(tmp_path).keys()
 
 
-def test_csv_inputs_without_the_optional_columns_give_the_same_run(spark, run, folder, tmp_path):
-    connection = database(folder)
+def test_csv_inputs_without_the_optional_columns_give_the_same_run(spark, samples, tmp_path):
+    connection = database(samples / "sf0.001")
     for table in CORE_TABLES:
         columns = [name for name in table.columns if name not in table.optional]
         with open(tmp_path / f"{table.name}.csv", "w", newline="", encoding="utf-8") as file:
             csv.writer(file).writerows([columns, *connection.table(table.name).select(*columns).fetchall()])
-    assert by_key(assessment.risk_scoring_run(spark, tmp_path), "dataset") == run[1]
+    from_parquet = assessment.risk_scoring_run(spark, samples / "sf0.001")
+    assert_same_rows(assessment.risk_scoring_run(spark, tmp_path).collect(), from_parquet.collect())
 
 
 def test_the_command_line_stores_a_jobs_result(spark, tmp_path, capsys):

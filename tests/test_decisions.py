@@ -93,9 +93,9 @@ def test_the_stored_trail_holds_votes_reasons_evidence_and_time(spark, tmp_path)
     assert started <= verdict.decided_at <= last_vote.decided_at <= datetime.now(UTC).replace(tzinfo=None)
 
 
-def test_clients_are_decided_like_cases_that_hold_their_figures(spark, samples):
-    decided = verdicts.client_decisions(spark, samples / "sf0.01")
-    connection = database(samples / "sf0.01")
+def test_clients_are_decided_like_cases_that_hold_their_figures(spark, awkward_bank):
+    decided = verdicts.client_decisions(spark, awkward_bank)
+    connection = database(awkward_bank)
     connection.register("decided", decided.toArrow())
     connection.execute(f"""
         CREATE OR REPLACE VIEW review_cases AS

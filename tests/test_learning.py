@@ -21,8 +21,9 @@ def area_under_roc(rows):
     return (np.sign(hits[:, None] - misses).mean() + 1) / 2
 
 
-def test_learned_rule_weights_make_the_gradient_vanish(spark, samples):
-    folder = samples / "sf0.01"
+@pytest.mark.parametrize("is_awkward", [False, True])
+def test_learned_rule_weights_make_the_gradient_vanish(spark, samples, awkward_bank, is_awkward):
+    folder = awkward_bank if is_awkward else samples / "sf0.01"
     terms = calibration.rule_weight_calibration(spark, folder).collect()
     examples = f"""
         SELECT list(fires ORDER BY rule_no) || [true], positive
