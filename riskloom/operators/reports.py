@@ -52,10 +52,25 @@ def client_report(model_scores: DataFrame, rule_scores: DataFrame) -> DataFrame:
     )
 
 
+def _hold_the_same_transactions(left: DataFrame, right: DataFrame) -> bool:
+    """Compare two tables' ids by their number and a checksum, which takes no shuffle of either."""
+    summary = F.count("*"), F.sum(F.shiftright(F.xxhash64("transaction_id"), 8).cast("decimal(18, 0)"))
+    of_left, of_right = left.agg(*summary).union(right.agg(*summary)).collect()
+    return of_left == of_right
+
+
 def join_transaction_scores(model_scores: DataFrame, rule_scores: DataFrame) -> DataFrame:
-    """Every model-scored transaction row with its rule score; repeats of an id do not multiply."""
-    rules = rule_scores.select("transaction_id", "transaction_risk_score", "triggered_rules").distinct()
-    return lookup(model_scores.select(*LISTED_MODEL_COLUMNS), rules, ["transaction_id"])
+    """Every model-scored transaction row with its rule score, null if it has none. Repeats do not multiply.
+
+    Where both tables hold the same transactions, as after one run, only those on which a rule fired
+    take part in the join, since all others are known to score 0.
+    """
+    listed = model_scores.select(*LISTED_MODEL_COLUMNS)
+    rules = rule_scores.select("transaction_id", "transaction_risk_score", "triggered_rules")
+    if not _hold_the_same_transactions(listed, rules):
+        return lookup(listed, rules.distinct(), ["transaction_id"])
+    fired = rules.where(F.col("triggered_rules") != NO_RULE).distinct()
+    return lookup(listed, fired, ["transaction_id"]).fillna({"transaction_risk_score": 0.0, "triggered_rules": NO_RULE})
 
 
 def needs_attention() -> Column:

@@ -95,6 +95,18 @@ def test_the_client_report_carries_both_stored_scores(spark, run):
     assert_same_rows(outputs.read("client_risk_report").collect(), expected)
 
 
+def test_the_suspicious_list_carries_both_stored_scores_once_per_row(run):
+    outputs, _ = run
+    by_rules = by_key(outputs.read("tx_rule_summary").distinct(), "transaction_id")
+    expected = []
+    for row in outputs.read("tx_ml_scores").collect():
+        *_, rule_score, triggered = by_rules[row.transaction_id]
+        if rule_score or row.ml_risk_category != "Normal":
+            texts = (None if text in ("None", "") else text for text in (row.reason, triggered))
+            expected.append((*row[:3], row.transaction_type, rule_score, *row[-5:-1], *texts))
+    assert_same_rows(outputs.read("suspicious_transactions").collect(), expected)
+
+
 @pytest.mark.parametrize("name", ["client_ml_scores", "tx_ml_scores", "client_risk_report", "suspicious_transactions"])
 def test_a_stage_run_alone_gives_the_same_rows(spark, run, folder, name):
     alone, in_run = JOBS[name](spark, folder), run[0].read(name)
@@ -133,6 +145,14 @@ def test_only_normal_transactions_with_a_zero_score_are_dropped(spark):
     assert rows.where(reports.needs_attention()).collect() == cases[1:]
 
 
+def test_a_transaction_without_a_stored_rule_score_stays_on_the_list(run):
+    by_model, by_rules = run[0].read("tx_ml_scores"), run[0].read("tx_rule_summary")
+    quiet = by_rules.where("transaction_risk_score = 0").first().transaction_id
+    mismatched = by_rules.replace(quiet, -99, "transaction_id")
+    listed = reports.suspicious_list(reports.join_transaction_scores(by_model, mismatched))
+    assert {row.transaction_id for row in listed.exceptAll(run[0].read("suspicious_transactions")).collect()} == {quiet}
+
+
 @pytest.mark.parametrize("publish", [assessment.publish_client_report, assessment.publish_suspicious_list])
 def test_a_report_needs_its_stored_scores(spark, tmp_path, publish):
     with pytest.raises(MissingDataError, match="ml_scores"):
