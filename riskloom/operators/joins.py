@@ -39,7 +39,8 @@ def lookup(
 
     A table within the session's broadcast threshold is broadcast. Beyond it, the rows of each hot
     key are dealt out over many tasks, and only those keys' table rows are copied to each of them.
-    The salt is a hash of the row's numbers and times, so a task that is run again deals its rows out in the same way.
+    The salt is a hash of the row's numbers and times, so a task that is run again deals its rows out
+    in the same way.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
