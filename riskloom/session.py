@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,6 +47,22 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def private_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other SQL options. Threads that share the original see no change."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(options))
+
+
+def on_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows under another session. Their expressions keep the modes under which they were resolved."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.queryExecution().analyzed()), spark)
+
+
+def with_options(rows: DataFrame, options: Mapping[str, str]) -> DataFrame:
+    """The same rows under a :func:`private_session`, whose options hold for all that is done with them."""
+    return on_session(rows, private_session(rows.sparkSession, options))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one's small stages do not leave the cluster idle.
 

@@ -2,21 +2,32 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.session import is_local
-from riskloom.sources.files import on_file_system, write_table
+from riskloom.session import is_local, with_options
+from riskloom.sources.files import on_file_system, replacing
 
 # Up to this size a table counts as small even where automatic broadcasts are switched off, so that
 # the feed is never shuffled for the sake of the country ratings.
 TINY_BYTES = 128 * 1024
 
+# Once a table is stored nothing goes back to the shuffles behind it, so their files are freed at once
+# instead of at the next garbage collection. A chain of steps then needs the disk of its largest step only.
+_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
@@ -37,36 +48,62 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskloom-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and cut their lineage. The table made for them goes when the application ends."""
-    folder = new_folder(rows.sparkSession, "scratch")
-    stored = write_table(rows, folder, partition_by)
+def materialize_measuring(
+    rows: DataFrame, measures: Sequence[Column], partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, list]:
+    """:func:`materialize`, with the values of some aggregates that are taken while the rows are written."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "scratch")
+    written, observation = with_options(rows, _STORING), Observation()
+    if measures:
+        written = written.observe(observation, *(measure.alias(str(n)) for n, measure in enumerate(measures)))
+    replacing(written).partitionBy(*partition_by).parquet(folder)
     if (made := _made_in_block.get()) is not None:
         made.append(folder)
     else:
-        file_system, made_here = on_file_system(rows.sparkSession, folder)
+        file_system, made_here = on_file_system(spark, folder)
         file_system.deleteOnExit(made_here)
-    return stored
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders[stored] = folder
+    return stored, [observation.get[str(n)] for n in range(len(measures))]
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once and cut their lineage. The table made for them goes when the application ends."""
+    return materialize_measuring(rows, (), partition_by)[0]
+
+
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with the number of rows, or of those that meet a condition."""
+    stored, (count,) = materialize_measuring(rows, [F.count("*") if condition is None else F.count_if(condition)])
+    return stored, count
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, made_here = on_file_system(spark, folder)
+    file_system.delete(made_here, True)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            _remove(table.sparkSession, folder)
 
 
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that :func:`materialize` makes in a ``with`` block at its end, as a stream must."""
-    made = []
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that :func:`materialize` makes in a ``with`` block at its end.
+
+    The block is given a function that materializes a result which is to outlive it.
+    """
+    made, outside = [], copy_context()
     token = _made_in_block.set(made)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _made_in_block.reset(token)
         for folder in made:
-            file_system, made_here = on_file_system(spark, folder)
-            file_system.delete(made_here, True)
-
-
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """:func:`materialize`, with the number of rows, or of those that meet a condition."""
-    stored = materialize(rows)
-    return stored, (stored if condition is None else stored.where(condition)).count()
+            _remove(spark, folder)
 
 
 def is_small(rows: DataFrame) -> bool:
