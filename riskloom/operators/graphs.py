@@ -5,22 +5,15 @@ shared folder, so a lost executor costs one pass at most. Where nodes need a ran
 ordered by ``xxhash64``, which maps 64-bit integers one to one and so never confuses two nodes.
 """
 
+import itertools
 import math
-from collections import defaultdict
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import hot_keys, lookup
-from riskloom.sources.scratch import materialize, materialize_counting, reusable
-
-# What is left of a graph after the distributed passes is finished inside tasks, in independent
-# pieces of at most this many edges. That saves the long tail of passes over almost no data.
-TASK_EDGES = 100_000
-
-_LABELS = "node bigint, label bigint"
+from riskloom.sources.scratch import materialize, materialize_counting, release, reusable, short_lived
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -43,32 +36,6 @@ def with_ends(edges: DataFrame, nodes: DataFrame, value: str, *shared_keys: str)
     return result
 
 
-def _label_piece(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label a small graph's nodes by strongly connected component, with Kosaraju's two searches."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].tolist(), edges["dst"].tolist()):
-        successors[src].append(dst)
-        predecessors[dst].append(src)
-    finished, seen = [], set()
-    pending = [(node, False) for node in successors]
-    while pending:
-        node, is_explored = pending.pop()
-        if is_explored:
-            finished.append(node)
-        elif node not in seen:
-            seen.add(node)
-            pending.append((node, True))
-            pending.extend((following, False) for following in successors[node])
-    labels = {}
-    pending = [(node, node) for node in finished]
-    while pending:
-        node, label = pending.pop()
-        if node not in labels:
-            labels[node] = label
-            pending.extend((preceding, label) for preceding in predecessors[node])
-    return pd.DataFrame(labels.items(), columns=["node", "label"])
-
-
 def _named_by_smallest(labels: DataFrame) -> DataFrame:
     """Replace arbitrary labels by the smallest node as ``component``, and add its ``size``."""
     labels = reusable(labels)
@@ -76,33 +43,43 @@ def _named_by_smallest(labels: DataFrame) -> DataFrame:
     return lookup(labels, groups, ["label"]).select("node", "component", "size")
 
 
-def _contract(edges: DataFrame, level: int = 0) -> DataFrame:
-    """Label each node with some node of its connected component.
+def _merge_neighbours(edges: DataFrame, level: int) -> DataFrame:
+    """For each ``node``, the first of itself and its neighbours, ``into`` which it merges.
 
-    Each node merges into the first of itself and its neighbours in a random order. That removes a
-    constant share of the nodes, on chains too, so the recursion is logarithmically deep.
+    The first level goes by id, which folds cliques and stars around their smallest node at once. Later
+    ones use a random order, which removes a constant share of the nodes of any graph, on chains too.
     """
-    own, other = (F.xxhash64(F.lit(level), end) for end in ("src", "dst"))
+    own, other = (F.xxhash64(F.lit(level), end) if level else F.col(end) for end in ("src", "dst"))
     first = F.min_by(F.when(own < other, F.col("src")).otherwise(F.col("dst")), F.least(own, other))
-    merged = materialize(both_ways(edges).groupBy("src").agg(first.alias("into")).toDF("node", "into"))
-    between = (
-        with_ends(edges, merged, "into")
-        .select(F.least("src_into", "dst_into").alias("src"), F.greatest("src_into", "dst_into").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-    )
-    rest, size = materialize_counting(between.distinct())
-    if size > TASK_EDGES:
-        above = reusable(_contract(rest, level + 1))
-    else:
-        above = materialize(both_ways(rest).groupBy().applyInPandas(_label_piece, _LABELS))
-    labelled = lookup(merged, above.withColumnRenamed("node", "into"), ["into"])
-    # A merged node that has no edge left is a whole component.
-    return labelled.select("node", F.coalesce("label", "into").alias("label"))
+    return materialize(both_ways(edges).groupBy("src").agg(first.alias("into")).toDF("node", "into"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the smallest node and the size of its ``component``, ignoring directions."""
-    return _named_by_smallest(_contract(reusable(edges.select("src", "dst"))))
+    """Each ``node`` with the smallest node and the size of its ``component``, ignoring directions.
+
+    The graph is contracted level by level until no edge is left, in logarithmically many passes over
+    ever fewer edges. The labels of the last level are then handed back down.
+    """
+    with short_lived(edges.sparkSession) as keep:
+        edges, levels = reusable(edges.select("src", "dst")), []
+        for level in itertools.count():
+            levels.append(_merge_neighbours(edges, level))
+            between = (
+                with_ends(edges, levels[-1], "into")
+                .select(F.least("src_into", "dst_into").alias("src"), F.greatest("src_into", "dst_into").alias("dst"))
+                .where(F.col("src") != F.col("dst"))
+            )
+            contracted, size = materialize_counting(between.distinct())
+            release(edges)
+            edges = contracted
+            if not size:
+                break
+        labels = levels.pop().toDF("node", "label")
+        for merged in reversed(levels):
+            labelled = lookup(merged, reusable(labels).withColumnRenamed("node", "into"), ["into"])
+            # A merged node that had no edge left is a whole component.
+            labels = labelled.select("node", F.coalesce("label", "into").alias("label"))
+        return keep(_named_by_smallest(labels))
 
 
 def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -110,34 +87,38 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     size = math.inf
     while True:
         ends = both_ways(edges).groupBy(F.col("src").alias("node"))
-        passing = ends.agg((F.min("forward") != F.max("forward")).alias("passes")).where("passes")
-        earlier = size
-        edges, size = materialize_counting(with_ends(edges, reusable(passing), "passes").select("src", "dst"))
-        if size <= TASK_EDGES or size > 0.9 * earlier:
-            return edges, size
+        passing = reusable(ends.agg((F.min("forward") != F.max("forward")).alias("passes")).where("passes"))
+        trimmed, left = materialize_counting(with_ends(edges, passing, "passes").select("src", "dst"))
+        release(edges, passing)
+        if not left or left > 0.9 * size:
+            return trimmed, left
+        edges, size = trimmed, left
 
 
 def _least_reaching(arcs: DataFrame) -> DataFrame:
     """For each node ``src`` and direction ``forward``, the ``label`` of the least node that reaches it.
 
     A node takes over the labels of its neighbours and also that of its current label, which lets a
-    label run along a chain in logarithmically many passes.
+    label run along a chain in logarithmically many passes. A node that nothing reaches has no label.
     """
     keys, label = ["forward", "src"], F.col("label")
     hubs = hot_keys(arcs, keys)
-    labels = materialize(arcs.select("src", F.col("src").alias("label")).distinct())
-    labels = labels.withColumn("forward", F.explode(F.lit([True, False])))
+    nearest = arcs.groupBy("forward", "dst").agg(F.least(F.min("src"), F.col("dst")))
+    labels = materialize(nearest.toDF(*keys, "label"))
     while True:
-        shortcuts = labels.select(label.alias("src"), F.col("src").alias("dst"), "forward")
-        offers = lookup(arcs, labels, keys, "inner", hubs).unionByName(lookup(shortcuts, labels, keys, "inner"))
-        best = materialize(
+        known = labels.select(*keys, "label")
+        shortcuts = known.select(label.alias("src"), F.col("src").alias("dst"), "forward")
+        offers = lookup(arcs, known, keys, "inner", hubs).unionByName(lookup(shortcuts, known, keys, "inner"))
+        best, improved = materialize_counting(
             offers.select("forward", F.col("dst").alias("src"), label.alias("offer"))
-            .unionByName(labels, allowMissingColumns=True)
+            .unionByName(known, allowMissingColumns=True)
             .groupBy(keys)
-            .agg(F.min("label").alias("earlier"), F.least(F.min("label"), F.min("offer")).alias("label"))
+            .agg(F.min("label").alias("earlier"), F.least(F.min("label"), F.min("offer")).alias("label")),
+            label < F.col("earlier"),
         )
-        labels = best.drop("earlier")
-        if best.where(label < F.col("earlier")).isEmpty():
+        release(labels)
+        labels = best
+        if not improved:
             return labels
 
 
@@ -151,33 +132,23 @@ def _parts(edges: DataFrame) -> DataFrame:
     return materialize(nodes.join(parts, "src").drop("src"))
 
 
-def _finish(pieces: DataFrame) -> DataFrame:
-    """Label the nodes of each ``piece`` in a task, with the hash of a member of their component."""
-    labels = pieces.groupBy("piece").applyInPandas(_label_piece, _LABELS)
-    return labels.withColumn("label", F.xxhash64("label"))
-
-
 def strong_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle, with the smallest node and the size of its strongly connected ``component``.
 
     Nodes of one component have the same ancestors and descendants, so :func:`_parts` splits the graph
     into parts that no component straddles. A part whose ancestor is its descendant is a component.
-    The other parts are finished side by side if they are small, and split again if not.
+    All other parts are split again side by side, until no edge is left.
     """
-    edges, size = _trim(reusable(edges.select("src", "dst")))
-    labelled = []
-    while size > TASK_EDGES:
-        parts = _parts(edges)
-        is_component = F.col("part.ancestor") == F.col("part.descendant")
-        labelled.append(parts.where(is_component).select("node", F.col("part.ancestor").alias("label")))
-        inside = with_ends(edges, parts.where(~is_component), "part").where("src_part = dst_part")
-        inside = materialize(inside.select("src", "dst", F.xxhash64("src_part").alias("part")))
-        inside = materialize(lookup(inside, inside.groupBy("part").count(), ["part"]))
-        piece = F.pmod("part", F.lit(math.ceil(size / TASK_EDGES)))
-        labelled.append(_finish(inside.where(F.col("count") <= TASK_EDGES).withColumn("piece", piece)))
-        edges, size = _trim(inside.where(F.col("count") > TASK_EDGES).select("src", "dst"))
-    labelled.append(_finish(edges.withColumn("piece", F.lit(0))))
-    return _named_by_smallest(materialize(reduce(DataFrame.unionByName, labelled))).where(F.col("size") > 1)
+    with short_lived(edges.sparkSession) as keep:
+        edges, size = _trim(reusable(edges.select("src", "dst")))
+        labelled = [edges.toDF("node", "label").where(F.lit(False))]
+        while size:
+            parts = _parts(edges)
+            is_component = F.col("part.ancestor") == F.col("part.descendant")
+            labelled.append(parts.where(is_component).select("node", F.col("part.ancestor").alias("label")))
+            inside = with_ends(edges, parts.where(~is_component), "part").where("src_part = dst_part")
+            edges, size = _trim(materialize(inside.select("src", "dst")))
+        return keep(_named_by_smallest(reduce(DataFrame.unionByName, labelled)).where(F.col("size") > 1))
 
 
 def triangles(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.jobs import JOBS
-from riskloom.operators import dossiers, graphs, joins, matching, similarity
+from riskloom.operators import dossiers, joins, matching, similarity
 from riskloom.session import session_options
 from riskloom.sources import schemas, scratch
 from riskloom.sources.inputs import typed
@@ -119,7 +119,6 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, session_options(spark, options):
         patch.setattr(scratch, "TINY_BYTES", -1)
         patch.setattr(joins, "HOT_KEY_ROWS", 20)
-        patch.setattr(graphs, "TASK_EDGES", 25)
         patch.setattr(matching, "TILE_ROWS", 3)
         patch.setattr(similarity, "SMALL_GROUP", 2)
         patch.setattr(dossiers, "PAGE_SIZE", 5)
