@@ -35,8 +35,8 @@ REPORTING_WORDS = (
 # Words of the same languages that address the reader.
 ADDRESSING_WORDS = "you your yourself dein deine dich dir toi tu vous eres tú usted".split()
 
-# A learned term occurs in at least so many documents, of which at least this share is toxic.
-_LEAST_SUPPORT, _LEAST_PURITY = 3, 0.9
+# A learned term occurs in at least so many toxic documents, which have at least this share of its uses.
+_LEAST_DOCUMENTS, _LEAST_PURITY = 3, 0.9
 _STEM_LENGTHS = (4, 5)
 # One use in a clean document cancels so many in toxic ones, and a coincidence this unlikely is none.
 _COUNTER_WEIGHT, _CHANCE = 5, 1e-7
@@ -111,8 +111,8 @@ def _describe(texts: Texts) -> pa.StructArray:
 def _learn_terms(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
     """The words and stems that mark toxic examples, the best supported first.
 
-    A rare word may be in toxic documents only by chance. So a term has to be either too frequent for
-    chance, or the best explanation of several documents.
+    A use is one distinct word of one document. A rare word may be in toxic documents only by chance, so
+    a term has to be either too frequent for chance, or the best explanation of several documents.
     """
     word = F.col("word")
     stems = (F.when(F.length(word) >= size, F.concat(word[1:size], F.lit(STEM_MARK))) for size in _STEM_LENGTHS)
@@ -120,16 +120,17 @@ def _learn_terms(examples: DataFrame, toxic_share: float, most: int) -> list[str
     forms = F.array(F.when(F.length(word) <= LONGEST_TERM, word), *stems)
     uses = words.select("doc_id", "label", F.explode(forms).alias("term")).dropna()
     clean = uses.where(F.col("label") == 0).groupBy("term").agg(F.count("*").alias("clean"))
-    toxic_uses = materialize(uses.where(F.col("label") == 1).distinct())
-    support = toxic_uses.groupBy("term").agg(F.count("*").alias("support")).where(F.col("support") >= _LEAST_SUPPORT)
+    toxic_uses = materialize(uses.where(F.col("label") == 1).groupBy("doc_id", "term").count())
+    support = toxic_uses.groupBy("term").agg(F.sum("count").alias("support"), F.count("*").alias("documents"))
+    support = support.where(F.col("documents") >= _LEAST_DOCUMENTS)
     counted = support.join(clean, "term", "left").fillna(0)
     pure = materialize(counted.where(F.col("support") >= _LEAST_PURITY * (F.col("support") + F.col("clean"))))
-    net_support = F.col("support") - _COUNTER_WEIGHT * F.col("clean")
-    strength = F.struct(net_support, ~F.col("term").endswith(STEM_MARK), F.length("term"), "term")
+    doubt = _COUNTER_WEIGHT * F.col("clean")
+    strength = F.struct(F.col("documents") - doubt, ~F.col("term").endswith(STEM_MARK), F.length("term"), "term")
     best = toxic_uses.join(pure, "term").groupBy("doc_id").agg(F.max_by("term", strength).alias("term"))
     explained = best.groupBy("term").agg(F.count("*").alias("explained"))
-    is_beyond_chance = net_support > math.log(_CHANCE, toxic_share)
-    terms = pure.join(explained, "term", "left").where(is_beyond_chance | (F.col("explained") >= _LEAST_SUPPORT))
+    is_beyond_chance = F.col("support") - doubt > math.log(_CHANCE, toxic_share)
+    terms = pure.join(explained, "term", "left").where(is_beyond_chance | (F.col("explained") >= _LEAST_DOCUMENTS))
     return [row.term for row in terms.orderBy(F.desc("support"), "term").limit(most).collect()]
 
 
@@ -220,8 +221,9 @@ def fit_toxicity_model(
         # Copies of one toxic text would make all its words look abusive, so they count once.
         examples = described.groupBy("label", F.coalesce("kin", F.xxhash64("text")).alias("kin"))
         examples = examples.agg(F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words"))
-        toxic_share = F.try_divide(F.sum(F.col("label") * F.size("words")), F.sum(F.size("words")))
-        examples, (toxic_share,) = materialize_measuring(examples, [toxic_share])
+        # A use falls into a toxic example by chance about as often as a word or an example is a toxic one.
+        by_words = F.try_divide(F.sum(F.col("label") * F.size("words")), F.sum(F.size("words")))
+        examples, (toxic_share,) = materialize_measuring(examples, [F.greatest(by_words, F.avg("label"))])
         if toxic_share in (None, 0, 1):
             return ToxicityModel(tuple(known_terms))
         terms = tuple(dict.fromkeys([*known_terms, *_learn_terms(examples, toxic_share, most_terms)]))
