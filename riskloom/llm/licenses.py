@@ -114,13 +114,14 @@ def _retrieve(texts: DataFrame, templates: DataFrame, containment: float, miss_c
 
 
 def _verify(candidates: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
-    """The distinct candidates whose passage contains enough of the template's shingles."""
+    """The distinct candidates whose passage contains enough of the template, with the ``collisions`` behind each."""
     wanted = templates.withColumns({"length": F.size("words"), "wanted": _shingles(F.col("words"))}).drop("words")
     contained = F.size(F.array_intersect("wanted", _shingles(F.col("passage")))) / F.size("wanted")
     # Exploding the verdict keeps Spark from moving this test into the join, which would then not be compiled.
     verdict = F.explode(F.filter(F.array(contained), lambda share: share >= containment)).alias("containment")
     paired = candidates.join(F.broadcast(wanted), "template")
-    return paired.select("key", "template", "license", "length", "first_word", verdict).distinct()
+    verified = paired.select("key", "template", "license", "length", "first_word", verdict)
+    return verified.groupBy(verified.columns).agg(F.count("*").alias("collisions"))
 
 
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def _best_of_overlapping(matches: DataFrame) -> DataFrame:
     reach = F.max(F.col("first_word") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = matches.withColumn("opens", F.coalesce(F.col("first_word") >= reach, F.lit(True)))
     notices = marked.withColumn("notice", F.count_if("opens").over(in_order)).groupBy("key", "notice")
-    fit = F.struct("containment", "length", -F.col("template"), -F.col("first_word"))
+    fit = F.struct("containment", "length", -F.col("template"), "collisions", -F.col("first_word"))
     best = F.max_by(F.struct("license", "containment", "first_word"), fit)
     return notices.agg(best.alias("best")).select("key", "best.*")
 
