@@ -1,66 +1,78 @@
-"""Checking a rule catalog, and scoring rows with it in a single projection."""
+"""Checking a rule catalog, and scoring rows with it by projections alone."""
 
 import logging
 import math
 import operator
 import re
-import threading
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from functools import reduce
+from itertools import batched
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NullType
+from pyspark.sql.types import BooleanType, IntegralType, NullType
 
 from riskloom.catalog import CLIENT, SCOPE_PREFIXES, TRANSACTION, Rule
-from riskloom.functions.flags import join_findings
-from riskloom.session import session_options
+from riskloom.operators.joins import lookup
+from riskloom.operators.projection import computed_once
+from riskloom.session import on_session, with_options
+from riskloom.sources.scratch import materialize, parameter_table
 
 log = logging.getLogger(__name__)
 
 NO_RULE = "None"
 SCORE_COLUMNS = {CLIENT: "total_risk_score", TRANSACTION: "transaction_risk_score"}
 
-# Rules become part of the query plan. This many take seconds to plan; five times as many take minutes.
-MAX_RULES = 1_000
-
-# The only words besides column names that a condition may hold. Leaving out function names and
-# SELECT keeps a catalog from calling code or reading other data.
-_KEYWORDS = frozenset("and or not in is null between like distinct from true false date".split())
-_LITERALS = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|\b\d+\.?\d*(?:[eE][+-]?\d+)?\b""", re.DOTALL)
-
-_resolving = threading.Lock()
-
-
-@contextmanager
-def _null_on_error(rows: DataFrame) -> Iterator[None]:
-    """Resolve conditions so that a division by zero or a failed cast makes them unknown, not fatal.
-
-    Expressions keep the mode under which they were resolved. The lock makes sure that threads which
-    share the session put its own mode back.
-    """
-    with _resolving, session_options(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        yield
+# Rules become part of the query plan, whose cost grows faster than their number. So a catalog is
+# scored this many rules at a time, each time on top of the score so far.
+_RULES_PER_PLAN = 250
+
+# In this mode a division by zero or a failed cast makes a condition unknown instead of stopping the job.
+_NULL_ON_ERROR = {"spark.sql.ansi.enabled": "false"}
+
+# The only words besides column names that a condition may hold: operators, and the words of literals.
+# Leaving out SELECT and all calls keeps a catalog from running code or reading other data.
+_OPERATORS = frozenset("and or not in is between like escape distinct from div case when then else end".split())
+_UNITS = "year month week day hour minute second millisecond microsecond".split()
+_LITERAL_WORDS = frozenset(
+    ["null", "unknown", "true", "false", "date", "timestamp", "timestamp_ntz", "timestamp_ltz", "interval", "to"]
+    + [unit + ending for unit in _UNITS for ending in ("", "s")]
+)
+_TOKENS = re.compile(
+    r"""(?P<text>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")
+      | (?P<number>(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?(?:bd|[lsydf])?(?!\w))
+      | `?(?P<word>\w+)`?(?P<call>\s*\()?
+      | (?P<comment>--|/\*)""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+
+
+def named_columns(condition: str) -> set[str]:
+    """The words of a condition that have to be columns. A call or comment is named so that none can be."""
+    names = set()
+    for token in _TOKENS.finditer(condition.lower()):
+        if token["comment"] or token["call"] and token["word"] not in _OPERATORS:
+            names.add(token[0])
+        elif token["word"] and token["word"] not in _OPERATORS | _LITERAL_WORDS:
+            names.add(token["word"])
+    return names
 
 
 def _foreign_words(condition: str, columns: Sequence[str]) -> list[str]:
-    """Words and comment marks of a condition that are neither literals, keywords nor columns."""
-    found = re.findall(r"\w+|--|/\*", _LITERALS.sub(" ", condition).lower())
-    return sorted(set(found) - _KEYWORDS - {name.lower() for name in columns})
+    return sorted(named_columns(condition) - {name.lower() for name in columns})
 
 
-def condition_problem(condition: str | None, rows: DataFrame) -> str | None:
+def _condition_problem(condition: str | None, rows: DataFrame) -> str | None:
     """Why a condition cannot be tested on single rows of ``rows``, or None if it can. Reads no data."""
     if condition is None:
         return "it has no condition"
     if foreign := _foreign_words(condition, rows.columns):
         return f"there is no column {', '.join(foreign)}"
     try:
-        with _null_on_error(rows):
-            # Bare, it must not close a bracket that it did not open; bracketed, it cannot end in an alias.
-            result = rows.select(F.expr(f"({condition})"), F.expr(condition)).schema[0].dataType
+        # Bare, it must not close a bracket that it did not open; bracketed, it cannot end in an alias.
+        result = rows.select(F.expr(f"({condition})"), F.expr(condition)).schema[0].dataType
     except AnalysisException as error:
         return f"its condition is not valid SQL ({error.getCondition()})"
     return None if isinstance(result, (BooleanType, NullType)) else "its condition is not true or false"
@@ -68,7 +80,8 @@ def condition_problem(condition: str | None, rows: DataFrame) -> str | None:
 
 def can_judge(rules: Sequence[Rule], rows: DataFrame) -> bool:
     """Whether the rows have every column that the rules name."""
-    return not any(_foreign_words(rule.condition, rows.columns) for rule in rules)
+    columns = rows.columns
+    return not any(_foreign_words(rule.condition, columns) for rule in rules)
 
 
 def check_catalog(catalog: DataFrame, subjects: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,16 +104,15 @@ def check_catalog(catalog: DataFrame, subjects: Mapping[str, DataFrame]) -> Data
         .when(F.col("risk_weight").isNull() | ~(F.abs("risk_weight") < math.inf), "no_weight")
     )
     scoped = scoped.where(F.col("scope").isNull() | F.col("scope").isin(*subjects))
-    candidates = scoped.where(excluded_as.isNull()).limit(MAX_RULES + 1).collect()
-    if len(candidates) > MAX_RULES:
-        raise ValueError(f"A catalog may hold at most {MAX_RULES} active rules")
-    bad = []
-    for rule in candidates:
-        if problem := condition_problem(rule.rule_condition, subjects[rule.scope]):
+    lenient = {scope: with_options(rows, _NULL_ON_ERROR) for scope, rows in subjects.items()}
+    bad = set()
+    for rule in scoped.where(excluded_as.isNull()).toLocalIterator():
+        if problem := _condition_problem(rule.rule_condition, lenient[rule.scope]):
             log.warning("Skipping rule %s (%s): %s", rule.rule_id, rule.label, problem)
-            bad.append(rule.rule_id)
-    checked_as = F.when(F.col("rule_id").isin(bad), "bad_condition").otherwise("usable")
-    return scoped.withColumn("state", F.coalesce(excluded_as, checked_as))
+            bad.add(rule.rule_id)
+    refused = parameter_table(catalog.sparkSession, {"rule_id": list(bad)}, "rule_id bigint")
+    checked = lookup(scoped, refused.withColumn("state", F.lit("bad_condition")), ["rule_id"])
+    return checked.withColumn("state", F.coalesce(excluded_as, "state", F.lit("usable")))
 
 
 def usable_rules(catalog: DataFrame, subjects: Mapping[str, DataFrame]) -> tuple[Rule, ...]:
@@ -110,20 +122,40 @@ def usable_rules(catalog: DataFrame, subjects: Mapping[str, DataFrame]) -> tuple
     return tuple(Rule(rule.scope, rule.label, rule.rule_condition, rule.risk_weight) for rule in in_order)
 
 
-def _conditions(rows: DataFrame, rules: Sequence[Rule]) -> list[Column]:
-    """Each rule's condition. One that names a missing column never holds, with a warning."""
-    conditions, columns = [], rows.columns
-    for rule in rules:
-        if missing := _foreign_words(rule.condition, columns):
-            log.warning("Skipping rule %s: there is no column %s", rule.label, ", ".join(missing))
-        conditions.append(F.expr("false" if missing else f"({rule.condition}) IS TRUE"))
-    return conditions
+def _without_overflow(condition: str, rows: DataFrame) -> str:
+    """A condition whose integers are decimals, which turn null where integers would wrap around.
+
+    Integers stay as they are only where a decimal is not allowed, as in the days added to a date.
+    """
+    if not re.search(r"[-+*]", _TOKENS.sub("", condition)):
+        return condition
+    integers = {field.name.lower() for field in rows.schema if isinstance(field.dataType, IntegralType)}
+
+    def widened(token: re.Match, numbers_too: bool) -> str:
+        is_integer = (token["word"] or "").lower() in integers or numbers_too and token[0].isdigit()
+        return f" CAST({token[0]} AS DECIMAL({max(19, len(token['number'] or ''))})) " if is_integer else token[0]
+
+    for numbers_too in (True, False):
+        rewritten = _TOKENS.sub(lambda token: widened(token, numbers_too), condition)
+        with suppress(AnalysisException):
+            rows.select(F.expr(rewritten))
+            return rewritten
+    return condition
+
+
+def _fires(rule: Rule, rows: DataFrame) -> Column:
+    """Whether a rule's condition holds. One that names a missing column never does, with a warning."""
+    if missing := _foreign_words(rule.condition, rows.columns):
+        log.warning("Skipping rule %s: there is no column %s", rule.label, ", ".join(missing))
+        return F.lit(False)
+    return F.expr(f"({_without_overflow(rule.condition, rows)}) IS TRUE")
 
 
 def with_hits(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``hits``, an array with 1 for each rule that fires and 0 for each that fails or is unknown."""
-    with _null_on_error(rows):
-        return rows.withColumn("hits", F.array(*_conditions(rows, rules)).cast("array<int>"))
+    lenient = with_options(rows, _NULL_ON_ERROR)
+    hits = F.array(*(_fires(rule, lenient) for rule in rules)).cast("array<int>")
+    return on_session(lenient.withColumn("hits", hits), rows.sparkSession)
 
 
 def _added_up(terms: list[Column]) -> Column:
@@ -135,14 +167,27 @@ def _added_up(terms: list[Column]) -> Column:
 
 def score(rows: DataFrame, rules: Sequence[Rule], score_column: str) -> DataFrame:
     """Add the sum of the fired weights as ``score_column``, with ``rule_count`` and ``triggered_rules``."""
-    tests = list(zip(_conditions(rows, rules), rules))
-    results = {
-        score_column: _added_up([F.when(fires, float(rule.weight)).otherwise(0.0) for fires, rule in tests]),
-        "rule_count": _added_up([fires.cast("double") for fires, _ in tests]).cast("int"),
-        "triggered_rules": join_findings((F.when(fires, rule.explanation) for fires, rule in tests), ", ", NO_RULE),
-    }
-    with _null_on_error(rows):
-        return rows.withColumns(results)
+    scored = lenient = with_options(rows, _NULL_ON_ERROR)
+    weights, counts, findings = [], [], []
+    explained = F.when(F.col("triggered_rules") != "", F.col("triggered_rules"))
+    for number, some_rules in enumerate(list(batched(rules, _RULES_PER_PLAN)) or [()]):
+        if number:
+            so_far = score_column, "rule_count", "triggered_rules"
+            scored = computed_once(scored, *so_far) if scored.isStreaming else materialize(scored)
+            weights, counts, findings = [F.col(score_column)], [F.col("rule_count")], [explained]
+        for rule in some_rules:
+            fires = _fires(rule, lenient)
+            weights.append(F.when(fires, float(rule.weight)).otherwise(0.0))
+            counts.append(fires.cast("int"))
+            findings.append(F.when(fires, rule.explanation))
+        scored = scored.withColumns(
+            {
+                score_column: _added_up(weights),
+                "rule_count": _added_up(counts).cast("int"),
+                "triggered_rules": F.concat_ws(", ", *findings),
+            }
+        )
+    return on_session(scored.withColumn("triggered_rules", explained.otherwise(NO_RULE)), rows.sparkSession)
 
 
 def score_clients(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:

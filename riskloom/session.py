@@ -1,8 +1,7 @@
-"""Starting a Spark session, changing its options for a moment, and sharing it between threads."""
+"""Starting a Spark session, copying it for other options, and sharing it between threads."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,22 +30,6 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set SQL options inside a ``with`` block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def private_session(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
     """A copy of the session with other SQL options. Threads that share the original see no change."""
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(options))

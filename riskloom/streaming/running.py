@@ -1,12 +1,11 @@
 """Running a stream from its checkpoint into a table."""
 
-import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.session import costly_tasks, session_options
+from riskloom.session import costly_tasks, with_options
 from riskloom.settings import StreamSettings
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.scratch import short_lived
@@ -21,15 +20,16 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A stream copies the session's options when it starts, so starts from several threads take turns.
-_starting = threading.Lock()
 
+def _writer(rows: DataFrame) -> DataStreamWriter:
+    """A writer under a session of the stream's own, whose options no other work sees."""
+    tasks = {"spark.sql.shuffle.partitions": str(costly_tasks(rows.sparkSession))}
+    return with_options(rows, _STATE_OPTIONS | tasks).writeStream
 
-def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: StreamSettings) -> None:
+
+def _run(writer: DataStreamWriter, checkpoint: str, pace: StreamSettings) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    options = _STATE_OPTIONS | {"spark.sql.shuffle.partitions": str(costly_tasks(spark))}
-    with _starting, session_options(spark, options):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -40,8 +40,8 @@ def append_to_table(
     rows: DataFrame, outputs: Outputs, name: str, pace: StreamSettings, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Append a stream to a Parquet table exactly once, and return the table when the stream stops."""
-    writer = rows.writeStream.format("parquet").option("path", outputs.path(name)).partitionBy(*partition_by)
-    _run(outputs.spark, writer, outputs.path(f"checkpoints/{name}"), pace)
+    writer = _writer(rows).format("parquet").option("path", outputs.path(name)).partitionBy(*partition_by)
+    _run(writer, outputs.path(f"checkpoints/{name}"), pace)
     return outputs.spark.read.schema(rows.schema).parquet(outputs.path(name))
 
 
@@ -63,5 +63,5 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
-    _run(outputs.spark, writer, outputs.path(f"checkpoints/{name}"), pace)
+    writer = _writer(rows).outputMode("update").foreachBatch(handle_batch)
+    _run(writer, outputs.path(f"checkpoints/{name}"), pace)

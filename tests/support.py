@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.jobs import JOBS
-from riskloom.operators import dossiers, joins, matching, similarity
-from riskloom.session import session_options
+from riskloom.operators import joins, matching, similarity
 from riskloom.sources import schemas, scratch
 from riskloom.sources.inputs import typed
 from riskloom.sources.schemas import Table
@@ -112,6 +111,22 @@ def write_inputs(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set SQL options inside a ``with`` block and put the earlier values back afterwards."""
+    earlier = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def lowered_limits(spark: SparkSession) -> Iterator[None]:
     """Lower every size limit, so that a few rows take the paths that are meant for very many."""
@@ -121,7 +136,6 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "HOT_KEY_ROWS", 20)
         patch.setattr(matching, "TILE_ROWS", 3)
         patch.setattr(similarity, "SMALL_GROUP", 2)
-        patch.setattr(dossiers, "PAGE_SIZE", 5)
         yield
 
 

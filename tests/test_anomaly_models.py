@@ -18,12 +18,11 @@ from riskloom.models.neighbours import local_outlier_factors
 from riskloom.models.one_class import OneClassModel
 from riskloom.models.store import ModelError
 from riskloom.plans import anomalies, calibration, views
-from riskloom.session import session_options
 from riskloom.settings import DEFAULTS
 from riskloom.sources import files
 from riskloom.sources.files import MissingDataError
 from riskloom.sources.inputs import Inputs
-from tests.support import assert_matches_statement, client, database, table_of, write_inputs
+from tests.support import assert_matches_statement, client, database, session_options, table_of, write_inputs
 
 FEATURES = list(CLIENT_FEATURES)
 

@@ -13,9 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.operators import graphs, joins, matching, networks, ranks, screening, similarity
-from riskloom.session import session_options
 from riskloom.sources.schemas import CLIENTS, INVESTIGATIONS, SANCTIONS_ENTRIES, TRANSACTIONS
-from tests.support import assert_same_rows, client, frame, table_of, transfer
+from tests.support import assert_same_rows, client, frame, session_options, table_of, transfer
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.functions import dates, money, names, parsing
-from riskloom.session import session_options
 from riskloom.sources.scratch import parameter_table
+from tests.support import session_options
 
 
 def apply(spark, function, values, kind="string"):

@@ -8,9 +8,9 @@ from riskloom.jobs import JOBS
 from riskloom.models import anomaly
 from riskloom.operators import activity
 from riskloom.plans import views
-from riskloom.session import session_options
 from riskloom.settings import DEFAULTS
 from riskloom.sources.inputs import Inputs
+from tests.support import session_options
 
 
 @pytest.fixture
