@@ -5,6 +5,9 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Fractions of a cent are counted in millionths, which also rids them of their binary rounding errors.
+_GRAINS = 1e6
+
 
 def to_cents(amount: Column) -> Column:
     """The amount in cents, as a whole number whenever it has at most two decimals.
@@ -21,6 +24,21 @@ def from_cents(cents: Column) -> Column:
     return F.rint(cents) / 100
 
 
+def _grains(cents: Column) -> Column:
+    return F.nanvl(F.rint((cents - F.rint(cents)) * _GRAINS), F.lit(0.0))
+
+
+def cent_sum(cents: Column) -> Column:
+    """Aggregate: the decimal sum of amounts in cents, so that half a cent is recognised; 0 if there are none."""
+    return F.coalesce(F.sum(F.rint(cents)) + F.sum(_grains(cents)) / _GRAINS, F.lit(0.0))
+
+
+def rounded(amount: Column) -> Column:
+    """An amount rounded just as a :func:`cent_sum` of it alone would be. A huge one has no cents to round."""
+    cents = to_cents(amount)
+    return F.when(F.abs(amount) < 1e15, from_cents(F.rint(cents) + _grains(cents) / _GRAINS)).otherwise(amount)
+
+
 def money_sum(amount: Column) -> Column:
     """Aggregate: the sum of the amounts, independent of their order, and 0 if there are none."""
     return F.coalesce(F.sum(to_cents(amount)) / 100, F.lit(0.0))

@@ -4,7 +4,7 @@ Every figure is a plain aggregate that Spark combines before the shuffle, so a c
 of all rows sends one row per task, like any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.catalog import LARGE_AMOUNT
 from riskloom.functions.dates import days_before
-from riskloom.functions.flags import sum_or_zero
-from riskloom.functions.money import from_cents, to_cents
+from riskloom.functions.money import cent_sum, from_cents, rounded, to_cents
 from riskloom.operators.projection import computed_once
 
 RISK_COUNT_COLUMNS = ("cross_border_count", "high_risk_cross_border_count", "failed_transaction_count")
@@ -97,16 +96,36 @@ def per_client(transactions: DataFrame, *aggregates: Column, by: Sequence[str] =
     return transactions.where(F.col("client_id").isNotNull()).groupBy("client_id", *by).agg(*aggregates)
 
 
+def _amount_totals(amount: Column, cents: Column) -> dict[str, Column]:
+    """The unrounded aggregates behind the figures on amounts."""
+    return {
+        "amount_count": F.count(amount),
+        "cents": cent_sum(cents),
+        "squared_deviations": F.coalesce(F.var_pop(cents) * F.count(amount), F.lit(0.0)),
+        "max_amount": F.max(amount),
+        "min_amount": F.min(amount),
+    }
+
+
+def _amount_figures(totals: Mapping[str, Column] | DataFrame) -> dict[str, Column]:
+    """The published figures of :func:`_amount_totals`, all rounded to cents in decimal, halves to even."""
+    count = totals["amount_count"]
+    return {
+        "total_amount": from_cents(totals["cents"]),
+        "avg_amount": from_cents(F.try_divide(totals["cents"], count)),
+        "max_amount": rounded(totals["max_amount"]),
+        "min_amount": rounded(totals["min_amount"]),
+        "amount_std": F.when(count > 1, from_cents(F.sqrt(totals["squared_deviations"] / (count - 1)))),
+    }
+
+
 def running_totals(rated: DataFrame, further: Sequence[Column] = (), by: Sequence[str] = ()) -> DataFrame:
     """Unrounded per-client totals, which can be added to those of other transactions without loss."""
+    amount = F.col("transaction_amount")
     return per_client(
-        rated.withColumn("cents", to_cents(F.col("transaction_amount"))),
+        rated.withColumn("cents", to_cents(amount)),
         F.count("*").alias("total_transactions"),
-        F.count("transaction_amount").alias("amount_count"),
-        sum_or_zero("cents").alias("cents"),
-        F.coalesce(F.var_pop("cents") * F.count("transaction_amount"), F.lit(0.0)).alias("squared_deviations"),
-        F.max("transaction_amount").alias("max_amount"),
-        F.min("transaction_amount").alias("min_amount"),
+        *(total.alias(name) for name, total in _amount_totals(amount, F.col("cents")).items()),
         *counts(risk_conditions()),
         *further,
         by=by,
@@ -114,16 +133,16 @@ def running_totals(rated: DataFrame, further: Sequence[Column] = (), by: Sequenc
 
 
 def rounded_figures(totals: DataFrame, *further: str) -> DataFrame:
-    """The published figures of :func:`running_totals`, with amounts rounded to cents, halves to even."""
-    count = F.col("amount_count")
-    amounts = {
-        "total_amount": from_cents(F.col("cents")),
-        "avg_amount": from_cents(F.try_divide("cents", count)),
-        "max_amount": F.bround("max_amount", 2),
-        "min_amount": F.bround("min_amount", 2),
-        "amount_std": F.when(count > 1, from_cents(F.sqrt(F.col("squared_deviations") / (count - 1)))),
-    }
-    return totals.withColumns(amounts).select("client_id", *AGGREGATE_COLUMNS, *further)
+    """The published figures of :func:`running_totals`."""
+    return totals.withColumns(_amount_figures(totals)).select("client_id", *AGGREGATE_COLUMNS, *further)
+
+
+def figures_over(counted: Column, as_of: date) -> dict[str, Column]:
+    """Every transaction figure that a profile can have, as an aggregate over the ``counted`` rows only."""
+    amount = F.when(counted, F.col("transaction_amount"))
+    conditions = {"total_transactions": counted} | risk_conditions() | recent_conditions(as_of)
+    tallies = {name: F.count_if(counted & holds) for name, holds in (conditions | period_conditions(as_of)).items()}
+    return tallies | _amount_figures(_amount_totals(amount, to_cents(amount)))
 
 
 def client_aggregates(rated: DataFrame, further_counts: dict[str, Column] | None = None) -> DataFrame:
@@ -132,6 +151,6 @@ def client_aggregates(rated: DataFrame, further_counts: dict[str, Column] | None
     return rounded_figures(running_totals(rated, counts(further_counts)), *further_counts)
 
 
-def client_activity(rated: DataFrame, as_of: date) -> DataFrame:
-    """All transaction figures of a client profile: the aggregates and the counts of recent activity."""
-    return client_aggregates(rated, recent_conditions(as_of))
+def client_activity(rated: DataFrame, as_of: date, with_periods: bool = False) -> DataFrame:
+    """All transaction figures of a client profile: aggregates, recent activity and perhaps time-limited counts."""
+    return client_aggregates(rated, recent_conditions(as_of) | (period_conditions(as_of) if with_periods else {}))

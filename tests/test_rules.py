@@ -1,6 +1,7 @@
 """Profiles and rule scores at their thresholds, and rule catalogs supplied as data."""
 
 import math
+import threading
 from contextlib import suppress
 from datetime import date, timedelta
 
@@ -8,8 +9,10 @@ import duckdb
 import pytest
 
 from riskloom.catalog import CLIENT, TRANSACTION, Rule
+from riskloom.models.features import feature_values
 from riskloom.operators import rules
 from riskloom.plans import profiles, rule_scores
+from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import starters
 from riskloom.sources.inputs import Inputs
@@ -68,14 +71,28 @@ def test_profiles_round_halves_to_even_and_count_back_from_the_given_day(spark,
     assert (rows[6].tx_last_7, rows[6].tx_last_30, rows[7].total_transactions) == (2, 4, 0)
 
 
+def test_half_cents_are_rounded_alike_in_all_four_figures(spark, tmp_path):
+    expected = {
+        ("1.015",): (1.02, 1.02, 1.02, 1.02),
+        ("1.245",): (1.24, 1.24, 1.24, 1.24),
+        ("-2.675", "-2.675", "-2.675"): (-8.02, -2.68, -2.68, -2.68),
+        ("0.001", "0.007", "0.007"): (0.02, 0.0, 0.01, 0.0),
+    }
+    amounts = [(owner, amount) for owner, own in enumerate(expected) for amount in own]
+    feed = [transaction(n, client_id=owner, transaction_amount=amount) for n, (owner, amount) in enumerate(amounts)]
+    figures = profiles.client_aggregates(spark, write_inputs(tmp_path, kyc_transactions=feed))
+    assert [row[2:6] for row in sorted(figures.collect())] == list(expected.values())
+
+
 def test_catalog_states(spark, tmp_path, caplog):
     bad = [
         *(None, "", "age >", "age > AND", "age + 1", "shoe_size > 3", "transaction_amount > 1", "age > 1) OR (true"),
         *("max(age) > 1", "rand() < 1", "age IN (SELECT 1)", "reflect('java.lang.System', 'gc') IS NULL"),
-        *("*", "age > 1, true", "age > 1 name"),
+        *("*", "age > 1, true", "age > 1 name", "year(date_of_birth) > 1", "age > 1 -- why"),
     ]
     good = ["NOT (age BETWEEN 1 AND 2.5e1)", "name = 'it''s -- select'", "`AGE` * 2 >= 3"]
-    good += ["date_of_birth < DATE '1990-01-01'"]
+    good += ["date_of_birth < DATE '1990-01-01'", "registration_date > DATE '2025-06-30' - INTERVAL 30 DAYS"]
+    good += ["registration_date < TIMESTAMP '2025-01-01 00:00:00'", "age DIV 10 = 4", "age % 2 IN(1L, .5)"]
     expected = [
         *((catalog_row(0, condition), "bad_condition") for condition in bad),
         *((catalog_row(0, condition, weight=0.0), "usable") for condition in good),
@@ -113,10 +130,45 @@ def test_a_rule_on_a_missing_column_is_skipped_with_a_warning(spark, caplog):
     assert "Skipping rule Absent" in caplog.text
 
 
-def test_a_long_catalog_is_scored(spark):
-    catalog = [Rule(CLIENT, f"Over {limit}", f"id > {limit}", 0.5) for limit in range(rules.MAX_RULES)]
-    scored = rules.score_clients(spark.range(0, 301, 100), catalog)
-    assert [row.total_risk_score for row in scored.collect()] == [0, 50, 100, 150]
+def test_integer_arithmetic_in_a_condition_never_wraps_around(spark):
+    fires = {
+        "age * 9223372036854775807 < 0": 0,
+        "age * 9223372036854775807 > 0": 1,
+        "2147483647 + 1 < age": 0,
+        "(age + 39) DIV 10 = 4": 1,
+        "born + 30 > DATE '2025-06-30' - INTERVAL 30 DAYS AND age * 9223372036854775807 > 0": 1,
+    }
+    rows = spark.sql("SELECT 2L AS age, DATE '2025-05-02' AS born")
+    hits = rules.with_hits(rows, [Rule(CLIENT, "Test", condition, 1.0) for condition in fires]).first().hits
+    assert dict(zip(fires, hits)) == fires
+
+
+def test_a_long_catalog_is_checked_and_scored(spark, tmp_path):
+    catalog = [catalog_row(n, f"age > {n}", f"CLIENT RULE - Over {n}") for n in range(1_500)]
+    catalog += [catalog_row(-n, None) for n in range(1, 1_001)]
+    folder = write_inputs(tmp_path, compliance_rules=catalog, kyc_clients=[client(n, age=n) for n in (0, 300, 9_999)])
+    scores = by_key(rule_scores.catalog_client_scores(spark, folder), "client_id")
+    assert [scores[age][1:3] for age in (0, 300, 9_999)] == [(0, 0), (150, 300), (750, 1_500)]
+    assert scores[300].triggered_rules == ", ".join(f"Over {n}(0.5)" for n in range(300))
+    assert scores[0].triggered_rules == "None"
+
+
+def test_scoring_does_not_disturb_plans_that_another_thread_builds(spark):
+    rows, done = spark.range(3).toDF("age"), threading.Event()
+
+    def keep_scoring():
+        while not done.is_set():
+            assert rules.score_clients(rows, [Rule(CLIENT, "Test", "1 / age > 1", 1.0)]).sparkSession is spark
+
+    def group_often():
+        try:
+            for _ in range(300):
+                rows.groupBy(*feature_values(["age"])).count()
+                assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+        finally:
+            done.set()
+
+    side_by_side(spark, keep_scoring, group_often)
 
 
 def test_the_starter_tables_are_usable_inputs(spark, tmp_path):
