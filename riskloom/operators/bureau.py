@@ -3,32 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import on_session, with_options
 from riskloom.sources.schemas import BUREAU_REPLY
+from riskloom.sources.scratch import materialize
 
 
-def read_replies(reports: DataFrame) -> DataFrame:
+def _read_replies(reports: DataFrame) -> DataFrame:
     """Add ``reply``, the payload in its declared schema, and the ``problem`` of an unusable one.
 
     A reply is usable if it is one complete JSON object whose score is a JSON integer.
     """
-    # The parser stops after the first value. Inside an envelope, text behind that value is an error.
-    envelope = F.try_parse_json(F.concat(F.lit('{"replies":['), "payload", F.lit('],"closed":true}')))
+    # The parser stops after the first value. So the payload goes into a list ahead of its own digest,
+    # which it cannot hold itself: that comes out second only if the payload is exactly one value.
+    seal = F.sha2("payload", 256)
+    envelope = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), seal, F.lit('"]')))
 
     def member(path: str, kind: str = "variant") -> Column:
         return F.try_variant_get("envelope", path, kind)
 
-    is_whole = member("$.closed").isNotNull() & member("$.replies[1]").isNull()
+    is_whole = member("$[1]", "string").eqNullSafe(seal)
     problem = (
         F.when(F.col("payload").isNull(), "missing")
         .when(~is_whole, "not_json")
-        .when(~F.schema_of_variant(member("$.replies[0].score")).eqNullSafe("BIGINT"), "no_score")
+        .when(~F.schema_of_variant(member("$[0].score")).eqNullSafe("BIGINT"), "no_score")
     )
-    read = {"problem": problem, "reply": member("$.replies[0]", BUREAU_REPLY)}
+    read = {"problem": problem, "reply": member("$[0]", BUREAU_REPLY)}
     return reports.withColumn("envelope", envelope).withColumns(read).drop("envelope")
 
 
-def report_figures(replies: DataFrame) -> DataFrame:
-    """Each report once: the ``figures`` of a usable one, or the ``problem`` and raw ``payload``."""
+def _figures(replies: DataFrame) -> DataFrame:
     accounts, frauds = (F.coalesce(f"reply.{name}", F.array()) for name in ("accounts", "fraud_reports"))
     balance = F.aggregate(F.array_compact(accounts["balance"]), F.lit(0).cast("bigint"), F.try_add)
     figures = F.struct(
@@ -49,6 +52,15 @@ def report_figures(replies: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def report_figures(reports: DataFrame) -> DataFrame:
+    """Each report once, stored: the ``figures`` of a usable one, or the ``problem`` and raw ``payload``.
+
+    Of a member that a reply names twice, the last value counts.
+    """
+    tolerant = with_options(reports, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    return on_session(materialize(_figures(_read_replies(tolerant))), reports.sparkSession)
+
+
 def latest_usable(clients: DataFrame, reports: DataFrame) -> DataFrame:
     """Each client with the figures of its newest usable report and the number of its unusable ones."""
     usable = F.col("problem").isNull()

@@ -8,7 +8,6 @@ from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import BUREAU_REPORTS, CLIENTS, SANCTIONS_ENTRIES, TRANSACTIONS
-from riskloom.sources.scratch import materialize
 
 
 def sanctions_screening(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,7 +31,7 @@ def payment_reference_screening(spark: SparkSession, input_dir: str) -> DataFram
 def bureau_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each client the figures of its latest usable bureau report, and quarantine unusable replies."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    reports = materialize(bureau.report_figures(bureau.read_replies(inputs.read(BUREAU_REPORTS))))
+    reports = bureau.report_figures(inputs.read(BUREAU_REPORTS))
     unusable = reports.where(F.col("problem").isNotNull()).drop("figures")
     outputs.write("quarantine/bureau_reports", unusable)
     return outputs.write("bureau_enrichment", bureau.latest_usable(inputs.read(CLIENTS), reports))
