@@ -27,9 +27,9 @@ def _preceding(weight: str, window: WindowSpec) -> Column:
 
 
 def _banded(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
-    present = rows.where(F.col(value).isNotNull())
-    weights = F.col(weight) if weight else F.lit(1)
-    return present.select(*keys, value, weights.alias("weight"), _band(value).cast("int").alias("band"))
+    """One row per key and value, so that a value which is everywhere weighs on no task."""
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(weight or F.lit(1)).alias("weight"))
+    return counted.withColumn("band", _band(value).cast("int"))
 
 
 def _histogram(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,8 +44,7 @@ def _histogram(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _positions(banded: DataFrame, bands: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The distinct values inside the given bands, each with the number of its group's rows below it."""
-    inside = lookup(banded, bands.drop("band_size"), [*keys, "band"], "inner")
-    values = inside.groupBy(*keys, "band", "band_start", "group_size", value).agg(F.sum("weight").alias("weight"))
+    values = lookup(banded, bands.drop("band_size"), [*keys, "band"], "inner")
     within_band = _preceding("weight", Window.partitionBy(*keys, "band").orderBy(value))
     return values.select(*keys, value, "weight", "group_size", (F.col("band_start") + within_band).alias("below"))
 
