@@ -1,6 +1,6 @@
 """Looking back: what was known, and which rules were broken, on past days."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -84,22 +84,22 @@ def large_transaction_episodes(transactions: DataFrame, days: int = 7, limit: in
     )
 
 
-def past_profiles(clients: DataFrame, documents: DataFrame, rated: DataFrame, days: Sequence[date]) -> DataFrame:
-    """One row per day ``as_of`` and client registered by then, with the stock rules' inputs as known then.
+def past_profiles(
+    clients: DataFrame, documents: DataFrame, rated: DataFrame, days: Sequence[date], wanted: Collection[str]
+) -> DataFrame:
+    """One row per day ``as_of`` and client registered by then, with the ``wanted`` figures as known then.
 
     Only transactions posted and documents uploaded by that day count. All days are counted side by
     side in one pass, so the feed is read and shuffled once however many days there are.
     """
-    figures, statuses, snapshots = [], [], []
+    figures, statuses, snapshots = [F.count("*").alias("postings")], [], []
     for number, as_of in enumerate(days):
-        conditions = activity.risk_conditions() | {
-            "large_tx_last_7_days": activity.recent_conditions(as_of)["large_tx_last_7_days"]
-        }
-        known = day_of("posted_at") <= as_of
-        figures += activity.counts({f"{name}_{number}": known & holds for name, holds in conditions.items()})
+        known = activity.figures_over(day_of("posted_at") <= as_of, as_of)
+        names = [name for name in known if name in wanted]
+        figures += [known[name].alias(f"{name}_{number}") for name in names]
         on_file = F.when(F.col("upload_date") <= as_of, F.struct("upload_date", "document_id", "verification_status"))
         statuses.append(F.max(on_file)["verification_status"].alias(f"doc_verification_status_{number}"))
-        fields = (F.col(f"{name}_{number}").alias(name) for name in (*conditions, "doc_verification_status"))
+        fields = (F.col(f"{name}_{number}").alias(name) for name in (*names, "doc_verification_status"))
         snapshots.append(F.struct(F.lit(as_of).alias("as_of"), *fields))
     counted = activity.per_client(rated, *figures)
     return (

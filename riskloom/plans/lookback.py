@@ -23,8 +23,7 @@ def client_score_backfill(
     """Store each client's rule score at the last twelve month ends, from what was known at each.
 
     With ``days``, only those snapshots are built or replaced. The result covers all stored ones.
-    Rules see the master record, the home rating and the stock rules' counts and document status; a
-    rule that names another figure is skipped with a warning.
+    Whichever figures of a profile the rules name are rebuilt.
     """
     inputs = Inputs(spark, input_dir).require(*CORE_TABLES)
     profiles = history.past_profiles(
@@ -32,6 +31,7 @@ def client_score_backfill(
         inputs.read(DOCUMENTS),
         views.rated_destinations(inputs),
         days or month_ends(settings.as_of, 12),
+        {name for rule in settings.client_rules for name in rules.named_columns(rule.condition)},
     )
     scores = rules.score_clients(profiles, settings.client_rules)
     snapshots = scores.select("client_id", "as_of", "total_risk_score", "triggered_rules")
