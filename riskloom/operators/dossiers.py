@@ -1,4 +1,9 @@
-"""Case files: everything known about a flagged client, nested into one document."""
+"""Case files: everything known about a flagged client, nested into one dossier.
+
+A dossier is stored as one or more *parts* of the same shape. Each repeats the profile and the worst
+transactions, says how many ``parts`` there are, and holds a share of the documents and referrals. So no
+row grows without bound, and :func:`whole_dossiers` gives back every entry whatever their number.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +14,8 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.ranks import first_rows
 from riskloom.sources.scratch import reusable
 
-# A list is cut into pages of about this many entries, so that no document grows without bound.
-PAGE_SIZE = 1_000
+# The lists of a dossier that can have any length.
+_LISTS = ("documents", "referrals")
 
 _ALERT_DETAILS = (
     "transaction_date",
@@ -23,15 +28,9 @@ _ALERT_DETAILS = (
 )
 
 
-def _pages(entries: DataFrame, flagged: DataFrame, id_column: str) -> DataFrame:
-    """The flagged clients' ``entries`` by ``page``, with their ``total``. Page 0 is never empty."""
-    totals = entries.groupBy("client_id").agg(F.count("*").alias("total"), F.min(id_column).alias("first_id"))
-    totals = totals.join(flagged, "client_id", "left_semi")
-    hashed = F.pmod(F.xxhash64(id_column), F.ceil(F.col("total") / PAGE_SIZE))
-    page = F.when(F.col(id_column) == F.col("first_id"), 0).otherwise(hashed).alias("page")
-    entry = F.struct(*(name for name in entries.columns if name != "client_id"))
-    paged = lookup(entries, totals, ["client_id"], "inner").groupBy("client_id", "total", page)
-    return reusable(paged.agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+def _as_entries(rows: DataFrame, name: str) -> DataFrame:
+    entry = F.struct(*(column for column in rows.columns if column != "client_id"))
+    return rows.select("client_id", entry.alias(name), F.xxhash64(entry).alias("entry_hash"))
 
 
 def _worst_alerts(scored_transactions: DataFrame, count: int) -> DataFrame:
@@ -45,42 +44,43 @@ def _worst_alerts(scored_transactions: DataFrame, count: int) -> DataFrame:
 
 
 def build_dossiers(
-    scored_clients: DataFrame, documents: DataFrame, cases: DataFrame, scored_transactions: DataFrame, worst: int = 10
-) -> tuple[DataFrame, DataFrame]:
-    """One dossier per client with a positive rule score, and the further pages of very long lists.
-
-    A dossier nests the profile, the documents, the referrals and the ``worst`` transactions. If a client
-    has more documents or referrals than fit one page, the others follow in the second table, by
-    ``client_id`` and ``page``; the counts in the dossier always cover all of them.
-    """
+    scored_clients: DataFrame,
+    documents: DataFrame,
+    cases: DataFrame,
+    scored_transactions: DataFrame,
+    worst: int = 10,
+    entries_per_part: int = 5_000,
+) -> DataFrame:
+    """The parts of a dossier for each client with a positive rule score, with its ``worst`` transactions."""
     profile = F.struct(*(name for name in ENRICHED_CLIENT_COLUMNS if name not in ("client_id", "name")))
     flagged = scored_clients.where(F.col("total_risk_score") > 0).withColumn("profile", profile)
     flagged = reusable(flagged.select("client_id", "name", "total_risk_score", "triggered_rules", "profile"))
-    lists = {
-        ("document_count", "documents"): _pages(reusable(documents.distinct()), flagged, "document_id"),
-        ("case_count", "referrals"): _pages(cases, flagged, "case_id"),
-    }
-    dossiers, further = flagged.join(_worst_alerts(scored_transactions, worst), "client_id", "left"), []
-    for (total, name), pages in lists.items():
-        first_page = pages.where(F.col("page") == 0).select("client_id", "total", "entries")
-        dossiers = dossiers.join(first_page.toDF("client_id", total, name), "client_id", "left")
-        further.append(pages.where(F.col("page") > 0).select("client_id", "page", F.col("entries").alias(name)))
-    empty_lists = {name: F.coalesce(name, F.array()) for name in ("worst_transactions", "documents", "referrals")}
-    return (
-        dossiers.fillna(0, ["alert_count", "document_count", "case_count"]).withColumns(empty_lists),
-        further[0].unionByName(further[1], allowMissingColumns=True),
+    filed, referred = map(_as_entries, (reusable(documents.distinct()), cases), _LISTS)
+    entries = filed.unionByName(referred, allowMissingColumns=True)
+    sizes = entries.groupBy("client_id").agg(F.ceil(F.count("*") / entries_per_part).alias("parts"))
+    parts = (
+        lookup(entries, sizes.join(flagged, "client_id", "left_semi"), ["client_id"], "inner")
+        .groupBy("client_id", (F.pmod("entry_hash", F.col("parts")) + 1).alias("part"), "parts")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _LISTS))
     )
+    heads = flagged.join(_worst_alerts(scored_transactions, worst), "client_id", "left")
+    dossiers = heads.join(parts, "client_id", "left").fillna({"alert_count": 0, "part": 1, "parts": 1})
+    return dossiers.withColumns({name: F.coalesce(name, F.array()) for name in ("worst_transactions", *_LISTS)})
+
+
+def whole_dossiers(parts: DataFrame) -> DataFrame:
+    """One row per dossier with all its documents and referrals, for the clients that a reader has picked."""
+    lists = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in _LISTS)
+    heads = parts.where(F.col("part") == 1).drop("part", "parts", *_LISTS)
+    return heads.join(parts.groupBy("client_id").agg(*lists), "client_id")
 
 
-def dossier_index(dossiers: DataFrame) -> DataFrame:
-    """One flat row per dossier, with the ids of its worst transactions in order."""
-    return dossiers.select(
-        "client_id",
-        "name",
-        "total_risk_score",
-        "triggered_rules",
-        "document_count",
-        "case_count",
-        "alert_count",
-        F.array_join(F.col("worst_transactions.transaction_id").cast("array<string>"), ",").alias("top_alert_ids"),
+def dossier_index(parts: DataFrame) -> DataFrame:
+    """One flat row per dossier, with the entries that it really holds and the ids of its worst transactions."""
+    top_alerts = F.array_join(F.col("worst_transactions.transaction_id").cast("array<string>"), ",")
+    return parts.groupBy("client_id", "name", "total_risk_score", "triggered_rules").agg(
+        F.sum(F.size("documents")).alias("document_count"),
+        F.sum(F.size("referrals")).alias("case_count"),
+        F.max("alert_count").alias("alert_count"),
+        F.max(top_alerts).alias("top_alert_ids"),
     )

@@ -30,16 +30,15 @@ def review_queue(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
 def client_case_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write one JSON dossier per flagged client, and list the dossiers as they are read back."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    files, further_pages = dossiers.build_dossiers(
+    """Write a JSON dossier for each flagged client to ``case_files``, and list them as they are read back."""
+    inputs = Inputs(spark, input_dir)
+    parts = dossiers.build_dossiers(
         views.scored_clients(inputs, settings),
         inputs.read(DOCUMENTS),
         inputs.read(REVIEW_CASES),
         views.scored_transactions(inputs, settings),
     )
-    outputs.write_json("case_files/further_pages", further_pages)
-    return dossiers.dossier_index(outputs.write_json("case_files/dossiers", files))
+    return dossiers.dossier_index(Outputs(spark, output_dir).write_json("case_files", parts))
 
 
 def approx_amount_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
