@@ -6,9 +6,13 @@ received over one and two hops in either direction. Training never touches the g
 neighbour sampling and a hub costs no more than its edges.
 """
 
-from pyspark.ml import Model, Pipeline
+import math
+from functools import partial
+
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +23,16 @@ from riskloom.operators.enrichment import rate_clients, with_activity
 from riskloom.operators.graphs import both_ways
 from riskloom.operators.joins import hot_keys, lookup
 from riskloom.operators.networks import flows_between
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, materialize_counting, short_lived
 
 HOPS = 2
 HIDDEN_UNITS = 8
 
-# The network has no weight decay; stopping early is what keeps it from learning noise.
-TRAINING_STEPS = 12
+# The network has no weight decay, so it is kept from learning noise by stopping early: one example in
+# so many is set aside, and training goes on, so many steps at a time, while their loss falls by this much.
+_VALIDATION_ONE_IN, _STEPS_PER_CHECK, _LEAST_GAIN = 5, 10, 1e-3
+
+_EXAMPLES_PER_TASK = 100_000
 
 
 def _own_features() -> list[Column]:
@@ -80,11 +87,30 @@ def node_inputs(clients: DataFrame, rated: DataFrame, ratings: DataFrame) -> Dat
     )
 
 
-def fit(examples: DataFrame, seed: int) -> Model:
-    """Train the network on labelled clients with their ``inputs``."""
-    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")
-    # Every block of rows counts equally however full it is, so larger blocks would let partitioning matter.
+def _train(examples: DataFrame, seed: int) -> list[Transformer]:
+    """The scaling, and the network as it was when its loss on the validation examples was least."""
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(examples)
+    validates = F.pmod(F.xxhash64("client_id", F.lit(seed)), F.lit(_VALIDATION_ONE_IN)) == 0
     network = MultilayerPerceptronClassifier(
-        featuresCol="scaled", layers=[_width(), HIDDEN_UNITS, 2], maxIter=TRAINING_STEPS, blockSize=1, seed=seed
+        featuresCol="scaled", layers=[_width(), HIDDEN_UNITS, 2], maxIter=_STEPS_PER_CHECK, seed=seed
     )
-    return fit_classifier(Pipeline(stages=[scaler, network]), examples, _width())
+    log_loss = -F.log(F.greatest(vector_to_array("probability")[F.col("label").cast("int")], F.lit(1e-15)))
+    with short_lived(examples.sparkSession):
+        scaled = scaler.transform(examples).select("client_id", "scaled", "label")
+        scaled, count = materialize_counting(scaled, ~validates)
+        training = scaled.where(~validates) if count else scaled
+        # Every block of rows counts equally however full it is, so the blocks are laid out by id alone.
+        training = training.repartition(count // _EXAMPLES_PER_TASK + 1, "client_id").sortWithinPartitions("client_id")
+        best, least_loss = None, math.inf
+        while True:
+            model = network.fit(training)
+            loss = model.transform(scaled.where(validates)).agg(F.avg(log_loss)).first()[0] or 0.0
+            if loss > least_loss - _LEAST_GAIN:
+                return [scaler, best]
+            best, least_loss = model, loss
+            network.setInitialWeights(model.weights)
+
+
+def fit(examples: DataFrame, seed: int) -> PipelineModel:
+    """Train the network on labelled clients with their ``inputs``."""
+    return fit_classifier(partial(_train, seed=seed), examples)

@@ -1,20 +1,35 @@
-"""Newton's method for the convex models, whose sums over the data are supplied by the caller."""
+"""Newton's method for the convex models, whose sums over the data are taken by Spark."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 
 # An objective's value, gradient and matrix of second derivatives at some parameters.
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 
 _MAX_EVALUATIONS = 200
 
+# Every task returns one matrix of second derivatives, so the rows are shared among this many at most.
+_SUMMING_TASKS = 256
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -values))
 
 
+def summed(rows: DataFrame, of_batch: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """The sum of a flat array of doubles over all batches of rows, of which there is at least one."""
+
+    def sum_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"sums": [np.asarray(sum(map(of_batch, batches)), float).tobytes()]})
+
+    tasks = rows.coalesce(_SUMMING_TASKS).mapInPandas(sum_task, "sums binary").collect()
+    return sum(np.frombuffer(task.sums) for task in tasks)
+
+
 def minimize(objective: Callable[[np.ndarray], Derivatives], start: np.ndarray, tolerance: float) -> np.ndarray:
     """The parameters at which a smooth convex objective is within ``tolerance`` of its minimum."""
     parameters, (value, gradient, curvature), stride = start, objective(start), 1.0

@@ -5,7 +5,7 @@ the model linear, and the hinge is smoothed so that Newton's method applies. Eac
 pass in which every task sums the loss and its derivatives over its share of the vectors.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from riskloom.models import store
 from riskloom.models.anomaly import ANOMALOUS, ORDINARY
 from riskloom.models.features import Population, Scaling, feature_values
-from riskloom.models.newton import Derivatives, minimize, sigmoid
+from riskloom.models.newton import Derivatives, minimize, sigmoid, summed
 
-# Widths of the smoothed hinge. A sample is taken through all of them to find a good starting point,
-# so that the fit on all rows, at the last width, needs only a few passes.
+# Widths of the smoothed hinge. A summary of the rows is taken through all of them to find a good
+# starting point, so that the fit on the rows themselves, at the last width, needs only a few passes.
 _SMOOTHING = (3e-2, 1e-2, 3e-3, 1e-3, 5e-4)
-_STARTING_SAMPLE = 8_192
 
-# Every task returns one matrix of landmarks by landmarks, so their number is limited.
-_MAX_TASKS = 256
+# A task condenses about so many vectors into so many, and the summary is what the last few tasks leave.
+_GROUP_VECTORS, _CONDENSED_VECTORS, _LAST_GROUPS = 16_384, 512, 8
 
 # Kernel sums lie between 0 and 1. Rounding them bounds the number of distinct scores.
 _DECIMALS = 7
@@ -36,14 +35,42 @@ def _kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarr
     return np.exp(-gamma * squares.clip(min=0))
 
 
-def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` of the distinct points, each the farthest from those chosen before it."""
-    chosen = [int((points**2).sum(axis=1).argmin())]
-    gaps = np.full(len(points), np.inf)
-    while len(chosen) < min(count, len(points)):
-        gaps = np.minimum(gaps, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
-        chosen.append(int(gaps.argmax()))
-    return points[chosen]
+def _condense(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``count`` of the distinct points by number, each with the weight of all that are nearest to it.
+
+    Each is the one that the points chosen before it represent worst, by weight and squared distance.
+    """
+    chosen, nearest, gaps = [], np.zeros(len(points), int), np.full(len(points), np.inf)
+    while len(chosen) < count and gaps.any():
+        chosen.append(int((gaps * weights if chosen else weights).argmax()))
+        distances = ((points - points[chosen[-1]]) ** 2).sum(axis=1)
+        nearest[distances < gaps] = len(chosen) - 1
+        gaps = np.minimum(gaps, distances)
+    return np.array(chosen), np.bincount(nearest, weights)
+
+
+def _summarize(population: Population, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded number of standardized, weighted points that stand for every row.
+
+    Groups of vectors are condensed side by side, and what is left of them again. Groups follow from a
+    hash and are sorted, so the summary does not depend on partitioning.
+    """
+    scaling, features = population.scaling, list(population.features)
+
+    def condense_group(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(features)
+        points = scaling.standardize(group[features].to_numpy(float))
+        chosen, weights = _condense(points, group["weight"].to_numpy(), _CONDENSED_VECTORS)
+        return group[features].iloc[chosen].assign(weight=weights.astype(np.int64))
+
+    vectors, count, groups = population.vectors.select(*features, "weight"), population.vector_count, None
+    while groups != _LAST_GROUPS:
+        groups = max(_LAST_GROUPS, count // _GROUP_VECTORS)
+        dealt = vectors.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), *features), F.lit(groups)))
+        vectors = dealt.groupBy("group").applyInPandas(condense_group, vectors.schema)
+        count = groups * _CONDENSED_VECTORS
+    summary = vectors.toArrow().to_pandas().sort_values(features)
+    return scaling.standardize(summary[features].to_numpy(float)), summary["weight"].to_numpy()
 
 
 def _hinge_sums(embedded: np.ndarray, weights: np.ndarray, parameters: np.ndarray, width: float) -> np.ndarray:
@@ -68,8 +95,8 @@ def _objective(mean_hinge: np.ndarray, parameters: np.ndarray, nu: float) -> Der
     )
 
 
-def _fit_on_sample(embedded: np.ndarray, copies: np.ndarray, nu: float) -> np.ndarray:
-    """Parameters close to the best ones, found on the starting sample with an ever sharper hinge."""
+def _fit_on_summary(embedded: np.ndarray, copies: np.ndarray, nu: float) -> np.ndarray:
+    """Parameters close to the best ones, found on the summary with an ever sharper hinge."""
 
     def objective(parameters: np.ndarray, width: float) -> Derivatives:
         return _objective(_hinge_sums(embedded, copies / copies.sum(), parameters, width), parameters, nu)
@@ -87,15 +114,11 @@ def _fit_on_all_rows(
     scaling, features = population.scaling, list(population.features)
 
     def objective(parameters: np.ndarray) -> Derivatives:
-        def sum_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums = np.zeros(1 + len(parameters) + len(parameters) ** 2)
-            for batch in batches:
-                embedded = embed(scaling.standardize(batch[features].to_numpy(float)))
-                sums += _hinge_sums(embedded, batch["weight"].to_numpy(float), parameters, _SMOOTHING[-1])
-            yield pd.DataFrame({"sums": [sums.tobytes()]})
+        def of_batch(batch: pd.DataFrame) -> np.ndarray:
+            embedded = embed(scaling.standardize(batch[features].to_numpy(float)))
+            return _hinge_sums(embedded, batch["weight"].to_numpy(float), parameters, _SMOOTHING[-1])
 
-        tasks = population.vectors.coalesce(_MAX_TASKS).mapInPandas(sum_task, "sums binary").collect()
-        return _objective(sum(np.frombuffer(task.sums) for task in tasks) / population.size, parameters, nu)
+        return _objective(summed(population.vectors, of_batch) / population.size, parameters, nu)
 
     return minimize(objective, start, tolerance=1e-9)
 
@@ -118,16 +141,15 @@ class OneClassModel:
         scaling, features = population.scaling, list(population.features)
         if not population.size:
             return cls(scaling, gamma, np.zeros((0, len(features))), np.zeros(0))
-        drawn = population.samples(1, _STARTING_SAMPLE, seed).select(*features).toArrow().to_pandas()
-        sample, copies = np.unique(scaling.standardize(drawn.to_numpy(float)), axis=0, return_counts=True)
-        landmarks = _spread_out(sample, landmark_count)
+        summary, copies = _summarize(population, seed)
+        landmarks = summary[_condense(summary, copies, landmark_count)[0]]
         strengths, directions = np.linalg.eigh(_kernel(landmarks, landmarks, gamma))
         projection = directions[:, strengths > 1e-8] / np.sqrt(strengths[strengths > 1e-8])
 
         def embed(points: np.ndarray) -> np.ndarray:
             return _kernel(points, landmarks, gamma) @ projection
 
-        parameters = _fit_on_all_rows(population, embed, _fit_on_sample(embed(sample), copies, nu), nu)
+        parameters = _fit_on_all_rows(population, embed, _fit_on_summary(embed(summary), copies, nu), nu)
         model = cls(scaling, gamma, landmarks, projection @ parameters[:-1])
         # Under the true hinge, the best offset for a given boundary shape is this percentile.
         sums = population.vectors.select(model._kernel_sum().alias("sum"), "weight")

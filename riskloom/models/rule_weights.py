@@ -1,52 +1,63 @@
 """Rule weights learned from past investigations, as a check on the hand-set ones."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.catalog import Rule
-from riskloom.models.newton import Derivatives, minimize, sigmoid
+from riskloom.functions.flags import sum_or_zero
+from riskloom.models.newton import Derivatives, minimize, sigmoid, summed
 from riskloom.operators.tuning import labelled_patterns
-from riskloom.sources.scratch import parameter_table
+from riskloom.sources.scratch import materialize_measuring, parameter_table
 
-_MAX_PATTERNS = 100_000
 
+def _log_loss_sums(patterns: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The log loss of some patterns with its gradient and curvature, in one flat array."""
+    inputs = np.array([[*hits, 1] for hits in patterns["hits"]], float)
+    positive, counts, margins = patterns["positive"].to_numpy(float), patterns["count"].to_numpy(), inputs @ weights
+    chances = sigmoid(margins)
+    loss = counts @ (np.logaddexp(0, margins) - positive * margins)
+    curvature = inputs.T @ (inputs * (counts * chances * (1 - chances))[:, None])
+    return np.concatenate([[loss], (counts * (chances - positive)) @ inputs, curvature.ravel()])
 
-def _fit_logistic(inputs: np.ndarray, positive: np.ndarray, counts: np.ndarray) -> np.ndarray:
+
+def _fit_logistic(patterns: DataFrame, width: int, examples: int) -> np.ndarray:
     """Minimize the summed log loss plus half the squared weights; the last weight is not penalized."""
-    penalty = np.append(np.ones(inputs.shape[1] - 1), 0)
+    penalty = np.append(np.ones(width - 1), 0)
 
     def mean_objective(weights: np.ndarray) -> Derivatives:
-        margins = inputs @ weights
-        chances = sigmoid(margins)
-        loss = counts @ (np.logaddexp(0, margins) - positive * margins) + penalty @ weights**2 / 2
-        gradient = (counts * (chances - positive)) @ inputs + penalty * weights
-        curvature = inputs.T @ (inputs * (counts * chances * (1 - chances))[:, None]) + np.diag(penalty)
-        return loss / counts.sum(), gradient / counts.sum(), curvature / counts.sum()
+        sums = summed(patterns, partial(_log_loss_sums, weights=weights))
+        (loss,), gradient, curvature = np.split(sums, [1, width + 1])
+        return (
+            (loss + penalty @ weights**2 / 2) / examples,
+            (gradient + penalty * weights) / examples,
+            (curvature.reshape(width, width) + np.diag(penalty)) / examples,
+        )
 
-    return minimize(mean_objective, np.zeros(inputs.shape[1]), tolerance=1e-15)
+    return minimize(mean_objective, np.zeros(width), tolerance=1e-15)
 
 
 def learn_rule_weights(profiles: DataFrame, rules: Sequence[Rule], investigations: DataFrame) -> DataFrame:
     """Each rule's weight in a logistic model of confirmed misconduct, and the model's intercept.
 
-    Clients on which the same rules fire are interchangeable, so Spark reduces them to one count per
-    pattern and outcome, 128 at most for six rules, and the exact minimum follows from those counts.
+    Clients on which the same rules fire are interchangeable, so they are reduced to one count per
+    pattern and outcome. Each step of the fit is one Spark pass over those, however many there are.
     The learned weights are null unless both outcomes occur.
     """
-    patterns = labelled_patterns(profiles, rules, investigations).limit(_MAX_PATTERNS + 1).collect()
-    if len(patterns) > _MAX_PATTERNS:
-        raise ValueError(f"The rules fire in over {_MAX_PATTERNS} patterns; calibrate fewer of them at a time")
-    inputs = np.array([[*pattern.hits, 1] for pattern in patterns])
-    positive = np.array([bool(pattern.positive) for pattern in patterns])
-    counts = np.array([pattern["count"] for pattern in patterns])
-    both_outcomes = counts[positive].any() and counts[~positive].any()
+    count = F.col("count")
+    tallies = [count * F.col("positive").cast("int"), *(count * F.col("hits")[n] for n in range(len(rules))), count]
+    occurring = labelled_patterns(profiles, rules, investigations).where(count > 0)
+    patterns, (positives, *fired) = materialize_measuring(occurring, [sum_or_zero(tally) for tally in tallies])
+    both_outcomes = 0 < positives < fired[-1]
     terms = {
         "term": [*(rule.label for rule in rules), "intercept"],
         "stock_weight": [*(rule.weight for rule in rules), None],
-        "examples_fired": counts @ inputs,
-        "learned_weight": _fit_logistic(inputs, positive, counts) if both_outcomes else [None] * (len(rules) + 1),
+        "examples_fired": fired,
+        "learned_weight": _fit_logistic(patterns, len(fired), fired[-1]) if both_outcomes else [None] * len(fired),
     }
     schema = "term string, stock_weight double, examples_fired bigint, learned_weight double"
     return parameter_table(profiles.sparkSession, terms, schema)

@@ -1,6 +1,9 @@
 """What the models that learn from investigations share: fitting, predicting and measuring."""
 
-from pyspark.ml import Estimator, Model
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,20 +12,26 @@ from pyspark.sql import functions as F
 _DECIMALS = 6
 
 
-def fit_classifier(estimator: Estimator, examples: DataFrame, width: int) -> Model:
-    """Fit on rows with ``width`` numbers in ``inputs`` and a boolean ``confirmed``.
+def _same_chance_for_all(chance: float) -> list[Transformer]:
+    """Stages that give every row one ``probability`` vector."""
+    chances = SQLTransformer(statement=f"SELECT *, {1 - chance}D AS cleared, {chance}D AS upheld FROM __THIS__")
+    return [chances, VectorAssembler(inputCols=["cleared", "upheld"], outputCol="probability")]
+
 
-    One blank example of each outcome is added, so that a model exists however few the real ones are.
+def fit_classifier(train: Callable[[DataFrame], list[Transformer]], examples: DataFrame) -> PipelineModel:
+    """Fit on rows with numbers in ``inputs`` and a boolean ``confirmed``.
+
+    ``train`` gets them with ``features`` and ``label``. Unless both outcomes occur there is nothing to
+    tell apart, and the model gives every row the chance that the rule of succession assigns.
     """
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), width).alias("inputs"), F.col("id").cast("boolean").alias("confirmed")
-    )
-    training = examples.select("inputs", "confirmed").unionByName(blanks)
-    label = F.col("confirmed").cast("double").alias("label")
-    return estimator.fit(training.select(array_to_vector("inputs").alias("features"), label))
+    total, confirmed = examples.agg(F.count("*"), F.count_if("confirmed")).first()
+    if confirmed in (0, total):
+        return PipelineModel(_same_chance_for_all((confirmed + 1) / (total + 2)))
+    labelled = {"features": array_to_vector("inputs"), "label": F.col("confirmed").cast("double")}
+    return PipelineModel(train(examples.withColumns(labelled)))
 
 
-def predict(model: Model, rows: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Replace ``inputs`` by the ``probability`` of a confirmed outcome."""
     scored = model.transform(rows.withColumn("features", array_to_vector("inputs")))
     probability = F.round(vector_to_array("probability")[1], _DECIMALS).alias("probability")

@@ -1,6 +1,6 @@
 """Which investigations get confirmed, judged only by what was known before each was closed."""
 
-from pyspark.ml import Model
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,6 @@ def investigation_inputs(
     return known.fillna(0, ["transactions", *signal_conditions()]).select(*investigations.columns, inputs)
 
 
-def fit(examples: DataFrame) -> Model:
+def fit(examples: DataFrame) -> PipelineModel:
     """A lightly regularized logistic regression on decided investigations with their ``inputs``."""
-    return fit_classifier(LogisticRegression(regParam=0.01), examples, len(_inputs()))
+    return fit_classifier(lambda labelled: [LogisticRegression(regParam=0.01).fit(labelled)], examples)

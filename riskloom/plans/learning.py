@@ -3,7 +3,7 @@
 import logging
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def alert_triage_model(
     model = triage.fit(examples.where(~is_recent & F.col("confirmed").isNotNull()))
     model.write().overwrite().save(outputs.path("models/alert_triage"))
     # Unlike the fitted model, the saved copy does not drag its training summary into every task.
-    saved = LogisticRegressionModel.load(outputs.path("models/alert_triage"))
+    saved = PipelineModel.load(outputs.path("models/alert_triage"))
     estimates = supervised.predict(saved, examples.where(is_recent)).drop("closed_on")
     estimates = outputs.write("alert_triage_estimates", estimates)
     _report_quality("alert_triage", estimates, outputs)
