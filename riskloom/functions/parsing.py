@@ -1,10 +1,13 @@
 """Strict readers for raw text. What cannot be read becomes null and never stops a job."""
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_DATE = "yyyy-MM-dd"
+
 # Spark's own casts also accept forms such as "2025-1-5", "NaN" or "12d", so the shape is checked first.
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -14,9 +17,32 @@ _DIGITS = r"\A[0-9]++\z"
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def parse_date(text: Column) -> Column:
-    """The day that is written exactly as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+def _date_fields(date_format: str) -> list[str]:
+    """A date format as fixed text and fields in turn."""
+    parts = re.split("(yyyy|MM|dd)", date_format)
+    if sorted(parts[1::2]) != ["MM", "dd", "yyyy"] or not re.fullmatch(r"[-/., _]*", "".join(parts[::2])):
+        raise ValueError(f"A date format has yyyy, MM and dd once each, and separators; {date_format!r} does not")
+    return parts
+
+
+def _rewritten(text: Column, old_format: str, new_format: str) -> Column:
+    """A text of exactly one format's shape in that of another, and null for any other text."""
+    shape, layout = "", ""
+    for number, (old, new) in enumerate(zip(_date_fields(old_format), _date_fields(new_format))):
+        shape += f"(?<{old}>[0-9]{{{len(old)}}})" if number % 2 else re.escape(old)
+        layout += f"${{{new}}}" if number % 2 else new
+    return F.when(text.rlike(rf"\A{shape}\z"), F.regexp_replace(text, shape, layout))
+
+
+def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
+    """The real day that is written exactly in a format such as ``yyyy-MM-dd`` or ``dd/MM/yyyy``."""
+    iso = text if date_format == ISO_DATE else _rewritten(text, date_format, ISO_DATE)
+    return F.when(iso.rlike(_DAY), iso.try_cast("date"))
+
+
+def reformat_date(text: Column, old_format: str, new_format: str) -> Column:
+    """A readable date in another format. Any other text stays as it is."""
+    return F.when(parse_date(text, old_format).isNull(), text).otherwise(_rewritten(text, old_format, new_format))
 
 
 def parse_amount(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.parsing import csv_fields, parse_id, unquote
+from riskloom.functions.parsing import ISO_DATE, csv_fields, parse_id, unquote
 from riskloom.operators.projection import computed_once
 from riskloom.sources.inputs import typed
 from riskloom.sources.schemas import TRANSACTION_FIELDS, TRANSACTIONS
@@ -11,15 +11,15 @@ from riskloom.sources.schemas import TRANSACTION_FIELDS, TRANSACTIONS
 LANDED_COLUMNS = (*TRANSACTION_FIELDS, "counterparty_id", "posted_at")
 
 
-def typed_feed(raw: DataFrame) -> DataFrame:
+def typed_feed(raw: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """The typed feed, with ``bad_amount`` and ``bad_date`` set where text was given but is unreadable."""
     marks = {"bad_amount": "transaction_amount", "bad_date": "transaction_date"}
     given = raw.withColumns({mark: F.col(name).isNotNull() for mark, name in marks.items()})
     lost = ((F.col(mark) & F.col(name).isNull()).alias(mark) for mark, name in marks.items())
-    return typed(given, TRANSACTIONS).select(*LANDED_COLUMNS, *lost)
+    return typed(given, TRANSACTIONS, date_format).select(*LANDED_COLUMNS, *lost)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Each non-empty line after a file's header, with its eight typed fields or a ``reject_reason``.
 
     A line is ``malformed`` unless it is exactly eight well-formed fields, and has a ``bad_id`` unless
@@ -34,7 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("fields").isNull(), "malformed").when(bad_id, "bad_id")
     judged = computed_once(split.withColumns(texts).withColumns({"reject_reason": reason, **ids}), "reject_reason")
     fields = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in TRANSACTION_FIELDS)
-    return typed(judged, TRANSACTIONS).select(*lines.columns, *fields, "reject_reason")
+    return typed(judged, TRANSACTIONS, date_format).select(*lines.columns, *fields, "reject_reason")
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

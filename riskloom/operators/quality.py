@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.parsing import parse_amount, parse_date
+from riskloom.functions.parsing import ISO_DATE, parse_amount, parse_date
 from riskloom.operators.enrichment import with_rated_name
 from riskloom.sources.schemas import CLIENTS, DOCUMENTS, TRANSACTIONS, Table
 
@@ -21,9 +21,9 @@ ALLOWED_VALUES = {
 COUNTRY_COLUMNS = ("country", "origin_country", "destination_country")
 
 
-def _is_valid(name: str, table: Table) -> Column:
+def _is_valid(name: str, table: Table, date_format: str) -> Column:
     if name in table.date_texts:
-        return parse_date(F.col(name)).isNotNull()
+        return parse_date(F.col(name), date_format).isNotNull()
     if name in table.amount_texts:
         return parse_amount(F.col(name)).isNotNull()
     if name in COUNTRY_COLUMNS:
@@ -31,7 +31,7 @@ def _is_valid(name: str, table: Table) -> Column:
     return F.col(name).isin(*ALLOWED_VALUES[name]) if name in ALLOWED_VALUES else F.lit(True)
 
 
-def column_quality(raw: DataFrame, table: Table, ratings: DataFrame) -> DataFrame:
+def column_quality(raw: DataFrame, table: Table, ratings: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """One row per column of a raw table with its null, blank and invalid values, from a single pass."""
     checked = raw
     for name in COUNTRY_COLUMNS:
@@ -41,13 +41,14 @@ def column_quality(raw: DataFrame, table: Table, ratings: DataFrame) -> DataFram
     for name, kind in raw.dtypes:
         value = F.col(name)
         is_blank = F.trim(value) == "" if kind == "string" else F.lit(False)
+        is_invalid = value.isNotNull() & ~is_blank & ~_is_valid(name, table, date_format)
         measures.append(
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(value.isNull()).alias("null_count"),
                 F.count_if(is_blank).alias("blank_count"),
-                F.count_if(value.isNotNull() & ~is_blank & ~_is_valid(name, table)).alias("invalid_count"),
+                F.count_if(is_invalid).alias("invalid_count"),
             )
         )
     measured = checked.agg(F.array(*measures).alias("measures"))

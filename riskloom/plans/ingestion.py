@@ -1,9 +1,8 @@
 """Jobs that load raw deliveries and report on their quality."""
 
-import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import intake, quality
@@ -13,25 +12,24 @@ from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import CLIENTS, CORE_TABLES, COUNTRY_RATINGS, DOCUMENTS, FILE_LINES, TRANSACTIONS
 from riskloom.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def ingest_transactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feed as a typed table by ``transaction_month``, with unreadable values marked and null.
 
     Rows without a readable date form a partition of their own, in which the month is null.
     """
-    feed = intake.typed_feed(Inputs(spark, input_dir).raw(TRANSACTIONS))
+    inputs, outputs, unreadable = Inputs(spark, input_dir), Outputs(spark, output_dir), Observation()
+    feed = intake.typed_feed(inputs.raw(TRANSACTIONS), inputs.extract.date_format)
     by_month = feed.withColumn("transaction_month", F.trunc("transaction_date", "month"))
-    stored = Outputs(spark, output_dir).write("transactions", by_month, ["transaction_month"])
-    unreadable = stored.agg(F.count_if("bad_amount"), F.count_if("bad_date")).first()
-    log.info("Unreadable amounts: %d, unreadable dates: %d", *unreadable)
+    counts = F.count_if("bad_amount").alias("unreadable amounts"), F.count_if("bad_date").alias("unreadable dates")
+    stored = outputs.write("transactions", by_month.observe(unreadable, *counts), ["transaction_month"])
+    outputs.report_counts("transactions", unreadable.get)
     return stored.select(feed.columns)
 
 
 def parse_and_quarantine(inputs: Inputs, outputs: Outputs) -> DataFrame:
     """The branches' parsed lines, of which the rejected ones are also stored for the branches to mend."""
-    parsed = materialize(intake.parse_lines(inputs.read_spread(FILE_LINES)))
+    parsed = materialize(intake.parse_lines(inputs.read_spread(FILE_LINES), inputs.extract.date_format))
     outputs.write("quarantine/file_lines", intake.rejected_lines(parsed))
     return parsed
 
@@ -46,18 +44,19 @@ def ingest_transaction_files(spark: SparkSession, input_dir: str, output_dir: st
 
 def client_csv_roundtrip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the client master as headered CSV and load it again, to show that no text is damaged."""
-    master = Inputs(spark, input_dir).raw(CLIENTS)
+    inputs = Inputs(spark, input_dir)
+    master = inputs.raw(CLIENTS)
     folder = Outputs(spark, output_dir).path(f"export/{CLIENTS.name}.csv")
     files.write_csv(master, folder)
-    return typed(files.read_csv(spark, folder, master.schema), CLIENTS)
+    return typed(files.read_csv(spark, folder, master.schema), CLIENTS, inputs.extract.date_format)
 
 
 def data_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the null, blank and invalid values in every column of clients, documents and transactions."""
     inputs = Inputs(spark, input_dir).require(*CORE_TABLES)
-    ratings = inputs.read(COUNTRY_RATINGS)
+    ratings, date_format = inputs.read(COUNTRY_RATINGS), inputs.extract.date_format
     tables = CLIENTS, DOCUMENTS, TRANSACTIONS
-    reports = (quality.column_quality(inputs.raw(table), table, ratings) for table in tables)
+    reports = (quality.column_quality(inputs.raw(table), table, ratings, date_format) for table in tables)
     return reduce(DataFrame.unionByName, reports)
 
 

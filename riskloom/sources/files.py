@@ -52,6 +52,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_SUCCESS_MARKER}")
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Mark a dataset as complete after a kind of write that Spark does not mark itself."""
+    write_text(spark, f"{path}/{_SUCCESS_MARKER}", "")
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the completely written datasets directly inside a folder, in ascending order."""
     file_system, pattern = on_file_system(spark, f"{folder}/*/{_SUCCESS_MARKER}")
@@ -59,7 +64,7 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Store a short note, such as a marker or a schema, as one file."""
+    """Store a short note, such as a marker or a schema, as one file. A stop may leave it empty."""
     file_system, hadoop_path = on_file_system(spark, path)
     with closing(file_system.create(hadoop_path)) as stream:
         stream.write(text.encode())
@@ -92,7 +97,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Store rows as a folder of headered CSV files, replacing earlier output."""
-    replacing(rows).options(**CSV_OPTIONS, lineSep="\n").csv(path)
+    replacing(rows).options(**CSV_OPTIONS, lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, keep_empty: bool = False) -> DataFrame:

@@ -1,19 +1,21 @@
 """The folder of input tables that a job reads."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.parsing import parse_amount, parse_date
+from riskloom.functions.parsing import ISO_DATE, parse_amount, parse_date
 from riskloom.session import side_by_side
 from riskloom.sources import files
 from riskloom.sources.files import MissingDataError
 from riskloom.sources.schemas import Table
-from riskloom.sources.scratch import is_small
+from riskloom.sources.scratch import TINY_BYTES, estimated_bytes, is_small
 
-# How a table may be stored: the ending of its file or folder name, and the format that it stands for.
-_FORMATS = {".parquet": "parquet", ".csv": "csv", "": "parquet"}
+# What may follow a table's name in that of its file or folder. Anything but CSV is taken for Parquet.
+_ENDINGS = (".parquet", ".csv", "")
 
 # For each declared type, the other stored types that convert to it without loss.
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
@@ -25,13 +27,30 @@ _CONVERTIBLE = {
 }
 
 
+@dataclass(frozen=True)
+class Extract:
+    """An input folder that departs from the usual conventions. Every job takes one in place of a path.
+
+    Attributes:
+        names: For each table that is not stored under its declared name, the name of its file or folder.
+        date_format: How dates are written, such as ``dd/MM/yyyy``.
+        one_record_per_line: A promise that no CSV field holds a line break, so that several tasks can
+            share the reading of a file.
+    """
+
+    folder: str
+    names: Mapping[str, str] = field(default_factory=dict)
+    date_format: str = ISO_DATE
+    one_record_per_line: bool = False
+
+
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in an unsuitable type."""
 
 
-def typed(raw: DataFrame, table: Table) -> DataFrame:
+def typed(raw: DataFrame, table: Table, date_format: str = ISO_DATE) -> DataFrame:
     """Turn a table's date and amount texts into dates and doubles, null where they are unreadable."""
-    dates = {name: parse_date(F.col(name)) for name in table.date_texts}
+    dates = {name: parse_date(F.col(name), date_format) for name in table.date_texts}
     amounts = {name: parse_amount(F.col(name)) for name in table.amount_texts}
     return raw.withColumns(dates | amounts) if dates or amounts else raw
 
@@ -52,7 +71,7 @@ def _converted(name: str, stored: str, declared: str) -> Column:
     return F.col(name).try_cast(declared).alias(name)
 
 
-def _conform(rows: DataFrame, table: Table, all_text: bool) -> DataFrame:
+def _conformed(rows: DataFrame, table: Table, file_format: str) -> list[Column]:
     """Check stored columns against the declaration and return them in its order and types."""
     stored = {name: kind.split("(")[0] for name, kind in rows.dtypes}
     problems = []
@@ -60,25 +79,39 @@ def _conform(rows: DataFrame, table: Table, all_text: bool) -> DataFrame:
         if name not in stored:
             if name not in table.optional:
                 problems.append(f"{name} is missing")
-        elif not all_text and stored[name] not in (declared, *_CONVERTIBLE.get(declared, ())):
+        elif file_format != "csv" and stored[name] not in (declared, *_CONVERTIBLE.get(declared, ())):
             problems.append(f"{name} is {stored[name]} instead of {declared}")
     if problems:
         raise SchemaError(f"{table.name} does not match its declared schema: {'; '.join(problems)}")
-    present = (name for name in table.columns if name in stored)
-    return rows.select(*(_converted(name, stored[name], table.columns[name]) for name in present))
+    return [_converted(name, stored[name], declared) for name, declared in table.columns.items() if name in stored]
+
+
+def _file_version() -> Column:
+    """A name for the file that a row comes from, which changes whenever that file is rewritten."""
+    changed_at = F.unix_micros("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed_at).alias("file_version")
+
+
+def _beyond_its_files(rows: DataFrame) -> DataFrame:
+    """Rows of files that cannot be split, dealt out to more tasks where the files are few or large."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    bytes_per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = max(size // bytes_per_task, min(size // TINY_BYTES, spark.sparkContext.defaultParallelism))
+    return rows.repartition(tasks, F.xxhash64(*rows.columns[:2])) if tasks > 2 * len(rows.inputFiles()) else rows
 
 
 class Inputs:
-    """Input tables under one folder, each a Parquet or headered CSV file or folder named after it."""
+    """Input tables under one folder, each a Parquet or headered CSV file or folder."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str | Extract) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.extract = folder if isinstance(folder, Extract) else Extract(str(folder))
+        self.folder = str(self.extract.folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
     def require(self, *tables: Table) -> "Inputs":
         """Open these tables now, and stop with one error that names all of them that are missing."""
-        missing = [table.name for table in tables if self._find(table) is None]
+        missing = [self._name(table) for table in tables if self._find(table) is None]
         if missing:
             raise MissingDataError(f"Missing input in {self.folder}: {', '.join(missing)}")
         side_by_side(self.spark, *(partial(self.raw, table) for table in tables if table.name not in self._opened))
@@ -91,13 +124,15 @@ class Inputs:
         """
         if table.name not in self._opened:
             path, file_format = self._locate(table)
-            stored = self._stored(path, file_format)
-            self._opened[table.name] = _conform(stored, table, all_text=file_format == "csv")
+            stored = self._reader(file_format).load(path)
+            if file_format == "csv" and not self.extract.one_record_per_line:
+                stored = _beyond_its_files(stored)
+            self._opened[table.name] = stored.select(_conformed(stored, table, file_format))
         return self._opened[table.name]
 
     def read(self, table: Table) -> DataFrame:
         """A table with its dates and amounts typed."""
-        return typed(self.raw(table), table)
+        return typed(self.raw(table), table, self.extract.date_format)
 
     def read_spread(self, table: Table) -> DataFrame:
         """:meth:`read` ahead of heavy work on every row.
@@ -106,39 +141,58 @@ class Inputs:
         is dealt out by its id first. A large one has row groups enough and is not shuffled.
         """
         raw = self.raw(table)
-        return typed(raw.hint("rebalance", raw.columns[0]) if is_small(raw) else raw, table)
+        return typed(raw.hint("rebalance", raw.columns[0]) if is_small(raw) else raw, table, self.extract.date_format)
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """A typed table as a stream that takes up each file once, including files added later."""
         path, file_format = self._locate(table)
-        reader = self.spark.readStream.format(file_format).schema(self._stored(path, file_format).schema)
-        if file_format == "csv":
-            reader = reader.options(**files.CSV_OPTIONS)
+        reader = self.spark.readStream.format(file_format).schema(self._reader(file_format).load(path).schema)
         if files.is_file(self.spark, path):
             # The file source accepts a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        rows = reader.option("maxFilesPerTrigger", files_per_batch).load(path)
-        return typed(_conform(rows, table, all_text=file_format == "csv"), table)
+        rows = reader.options(**self._options(file_format), maxFilesPerTrigger=files_per_batch).load(path)
+        return typed(rows.select(_conformed(rows, table, file_format)), table, self.extract.date_format)
+
+    def file_versions(self, table: Table) -> dict[str, str]:
+        """The path of each of a table's files by its ``file_version``. No file is opened."""
+        return dict(self._listing(table).select(_file_version(), "path").collect())
+
+    def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """:meth:`read` for only some of a table's files, with each row's ``file_version``."""
+        if not paths:
+            return without_rows(self.spark, table).withColumn("file_version", F.lit(""))
+        path, file_format = self._locate(table)
+        within = {} if files.is_file(self.spark, path) else {"basePath": path}
+        rows = self._reader(file_format).options(**within).load(list(paths))
+        versioned = rows.select(*_conformed(rows, table, file_format), _file_version())
+        return typed(versioned, table, self.extract.date_format)
 
     def fingerprint(self, *tables: Table) -> int:
         """A number that changes whenever a file of these tables is added, removed or rewritten."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        found = listing.load([self._locate(table)[0] for table in tables])
-        return found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        return self._listing(*tables).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+    def _listing(self, *tables: Table) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return reader.load([self._locate(table)[0] for table in tables])
+
+    def _options(self, file_format: str) -> dict[str, object]:
+        return files.CSV_OPTIONS | {"multiLine": not self.extract.one_record_per_line} if file_format == "csv" else {}
+
+    def _reader(self, file_format: str) -> DataFrameReader:
+        return self.spark.read.format(file_format).options(**self._options(file_format))
 
-    def _stored(self, path: str, file_format: str) -> DataFrame:
-        options = files.CSV_OPTIONS if file_format == "csv" else {}
-        return self.spark.read.format(file_format).options(**options).load(path)
+    def _name(self, table: Table) -> str:
+        return self.extract.names.get(table.name, table.name)
 
     def _find(self, table: Table) -> tuple[str, str] | None:
-        for ending, file_format in _FORMATS.items():
-            path = f"{self.folder}/{table.name}{ending}"
+        for ending in _ENDINGS:
+            path = f"{self.folder}/{self._name(table)}{ending}"
             if files.exists(self.spark, path):
-                return path, file_format
+                return path, "csv" if path.endswith(".csv") else "parquet"
         return None
 
     def _locate(self, table: Table) -> tuple[str, str]:
         found = self._find(table)
         if found is None:
-            raise MissingDataError(f"Missing input in {self.folder}: {table.name}")
+            raise MissingDataError(f"Missing input in {self.folder}: {self._name(table)}")
         return found

@@ -1,14 +1,36 @@
 """The folder in which a job stores its datasets, models and reports."""
 
-from collections.abc import Sequence
+import json
+import sys
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import AtomicType
 
 from riskloom.sources import files
 from riskloom.sources.scratch import new_folder
 
 # CSV holds no types, so they are noted beside a report once it is complete.
 _CSV_SCHEMA = "_SCHEMA"
+_COUNTS = "_COUNTS"
+
+FORMATS = ("parquet", "csv")
+
+
+@dataclass(frozen=True)
+class Destination:
+    """An output folder with the format of its datasets. Every job takes one in place of a path.
+
+    CSV can hold neither nested columns nor partitions, so such datasets stay Parquet, as do models.
+    """
+
+    folder: str | None
+    file_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        if self.file_format not in FORMATS:
+            raise ValueError(f"The format must be one of {', '.join(FORMATS)}, not {self.file_format!r}")
 
 
 class Outputs:
@@ -17,9 +39,11 @@ class Outputs:
     Every ``write`` method replaces earlier output and returns the rows as read back from storage.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | Destination | None = None) -> None:
+        destination = folder if isinstance(folder, Destination) else Destination(folder)
         self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
+        self.folder = str(destination.folder).rstrip("/") if destination.folder else new_folder(spark, "output")
+        self.file_format = destination.file_format
 
     def path(self, name: str) -> str:
         """Where the dataset of that name lies."""
@@ -33,13 +57,17 @@ class Outputs:
         return files.read_table(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a Parquet dataset."""
+        """Store a dataset in the folder's format."""
+        is_flat = not partition_by and all(isinstance(field.dataType, AtomicType) for field in rows.schema)
+        if self.file_format == "csv" and is_flat:
+            return self.write_csv(name, rows)
         return files.write_table(rows, self.path(name), partition_by)
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace only the partitions that ``rows`` fall into, and return the whole dataset."""
         writer = files.replacing(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition_by).parquet(self.path(name))
+        files.mark_finished(self.spark, self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
@@ -52,3 +80,12 @@ class Outputs:
         """Store one JSON document per row and line."""
         files.replacing(rows).option("ignoreNullFields", "false").json(self.path(name))
         return self.spark.read.schema(rows.schema).option("mode", "FAILFAST").json(self.path(name))
+
+    def report_counts(self, name: str, counts: Mapping[str, int]) -> None:
+        """Show what was counted while a dataset was written on standard error, and store it with the dataset."""
+        print(f"{name}: {', '.join(f'{what}: {count}' for what, count in counts.items())}", file=sys.stderr)
+        files.write_text(self.spark, f"{self.path(name)}/{_COUNTS}", json.dumps(counts))
+
+    def counts(self, name: str) -> dict[str, int]:
+        """What :meth:`report_counts` has stored with a dataset."""
+        return json.loads(files.read_text(self.spark, f"{self.path(name)}/{_COUNTS}"))

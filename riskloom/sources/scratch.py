@@ -106,10 +106,15 @@ def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
             _remove(spark, folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows lies within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max(threshold, TINY_BYTES)
+    return estimated_bytes(rows) <= max(threshold, TINY_BYTES)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import ingestion
-from riskloom.session import session_options
 from riskloom.sources import files, scratch
 from riskloom.sources.deliveries import AppendTable, KeyedTable
 from riskloom.sources.files import MissingDataError
@@ -20,7 +19,7 @@ from riskloom.sources.inputs import Inputs, SchemaError
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import CLIENTS, CORE_TABLES, TRANSACTIONS
 from riskloom.statements import statement
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, by_key, client, transaction, write_inputs
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, by_key, client, session_options, transaction, write_inputs
 
 # Made up to break a careless CSV writer or reader.
 AWKWARD_TEXTS = [
@@ -101,14 +100,14 @@ def test_missing_and_half_written_datasets_are_errors(spark, tmp_path):
         files.read_csv(spark, f"{tmp_path}/absent", "id int")
 
 
-def test_one_month_of_the_typed_feed_can_be_read_alone(spark, tmp_path, caplog):
+def test_one_month_of_the_typed_feed_can_be_read_alone(spark, tmp_path, capsys):
     days = ["2025-03-01", "2025-03-31", "0001-01-01", "9999-12-31", "soon", None]
     feed = [transaction(number, transaction_date=day) for number, day in enumerate(days)]
     folder = write_inputs(tmp_path / "in", kyc_transactions=[*feed, transaction(9, transaction_amount="much")])
     ingestion.ingest_transactions(spark, folder, tmp_path / "out")
-    with caplog.at_level("INFO", "riskloom"):
-        assert ingestion.ingest_transactions(spark, folder, tmp_path / "out").count() == 7
-    assert "Unreadable amounts: 1, unreadable dates: 1" in caplog.text
+    assert ingestion.ingest_transactions(spark, folder, tmp_path / "out").count() == 7
+    assert "unreadable amounts: 1, unreadable dates: 1" in capsys.readouterr().err
+    assert Outputs(spark, tmp_path / "out").counts("transactions") == {"unreadable amounts": 1, "unreadable dates": 1}
 
     stored = Outputs(spark, tmp_path / "out").read("transactions")
     assert set(by_key(stored.where("transaction_month IS NULL"), "transaction_id")) == {4, 5}
@@ -141,6 +140,14 @@ def test_a_block_removes_only_the_intermediate_tables_made_in_it(spark):
     assert kept.count() == 3 and not any(files.exists(spark, file) for file in passing)
 
 
+def test_only_tables_that_were_materialized_can_be_released(spark, tmp_path):
+    foreign = files.write_table(spark.range(3), str(tmp_path / "table"))
+    with scratch.short_lived(spark) as keep:
+        kept, released = keep(foreign), keep(foreign)
+    scratch.release(foreign, released, kept.select("id"))
+    assert foreign.count() == kept.count() == 3 and not any(files.exists(spark, file) for file in released.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
