@@ -1,6 +1,7 @@
 """Compliance rules as data: what a rule is, and the stock rules that apply unless replaced."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -13,6 +14,13 @@ SCOPE_PREFIXES = {CLIENT: "CLIENT RULE - ", TRANSACTION: "TRANSACTION RULE - "}
 # Amounts above this many euros count as large throughout the library.
 LARGE_AMOUNT = 10_000
 
+# The open-ended counts that the stock client rules test, and the time-limited counts that they describe.
+TIME_LIMITED = {
+    "failed_transaction_count": "failed_30",
+    "large_tx_last_7_days": "large_7",
+    "cross_border_count": "cross_border_90",
+}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -29,6 +37,11 @@ class Rule:
         """How the rule is written in ``triggered_rules``, such as ``Unverified KYC(0.7)``."""
         return f"{self.label}({np.format_float_positional(self.weight, trim='0')})"
 
+    def time_limited(self) -> "Rule":
+        """The same rule on the time-limited counts."""
+        renamed = re.sub(r"'[^']*'|\w+", lambda word: TIME_LIMITED.get(word[0].lower(), word[0]), self.condition)
+        return replace(self, condition=renamed)
+
 
 # The stock rules with their labels and weights, in the order in which explanations list them.
 STOCK_RULES = (

@@ -231,13 +231,13 @@ def single_votes(decided: DataFrame, *columns: str) -> DataFrame:
     return cast.select(*columns, (seat + 1).alias("vote_no"), "vote.*", F.col("evidence")[seat].alias("evidence"))
 
 
-def cases_from_clients(scored_profiles: DataFrame) -> DataFrame:
-    """Fill in a case for each client profile that carries a rule score and a model score."""
-    return scored_profiles.select(
-        *REQUIRED_FIELDS,
-        "ml_risk_score",
-        F.col("total_risk_score").alias("risk_score_from_business_rules"),
-        F.col("high_risk_cross_border_count").alias("cross_border_to_high_risk"),
-        exposure_flags()["failed_tx_last_30_days"].alias("failed_tx_last_30_days"),
-        "large_tx_last_7_days",
-    )
+def cases_from_clients(scored_profiles: DataFrame, time_limited: bool = False) -> DataFrame:
+    """Add the fields of a case to each client profile that carries a rule score and a model score."""
+    fields = {
+        "risk_score_from_business_rules": F.col("total_risk_score"),
+        "cross_border_to_high_risk": F.col("high_risk_cross_border_count"),
+        "failed_tx_last_30_days": exposure_flags()["failed_tx_last_30_days"],
+    }
+    if time_limited:
+        fields |= {"failed_tx_last_30_days": F.col("failed_30"), "large_tx_last_7_days": F.col("large_7")}
+    return scored_profiles.withColumns(fields)

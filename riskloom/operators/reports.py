@@ -59,15 +59,15 @@ def _hold_the_same_transactions(left: DataFrame, right: DataFrame) -> bool:
     return of_left == of_right
 
 
-def join_transaction_scores(model_scores: DataFrame, rule_scores: DataFrame) -> DataFrame:
+def join_transaction_scores(model_scores: DataFrame, rule_scores: DataFrame, same_run: bool = False) -> DataFrame:
     """Every model-scored transaction row with its rule score, null if it has none. Repeats do not multiply.
 
-    Where both tables hold the same transactions, as after one run, only those on which a rule fired
-    take part in the join, since all others are known to score 0.
+    Where both tables hold the same transactions, as they do after the ``same_run``, only those on which
+    a rule fired take part in the join, since all others are known to score 0.
     """
     listed = model_scores.select(*LISTED_MODEL_COLUMNS)
     rules = rule_scores.select("transaction_id", "transaction_risk_score", "triggered_rules")
-    if not _hold_the_same_transactions(listed, rules):
+    if not same_run and not _hold_the_same_transactions(listed, rules):
         return lookup(listed, rules.distinct(), ["transaction_id"])
     fired = rules.where(F.col("triggered_rules") != NO_RULE).distinct()
     return lookup(listed, fired, ["transaction_id"]).fillna({"transaction_risk_score": 0.0, "triggered_rules": NO_RULE})
@@ -92,6 +92,13 @@ def suspicious_list(scored: DataFrame) -> DataFrame:
     )
 
 
+def with_rule_alerts(clients: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``rule_alerts``, the number of each client's rows on the suspicious list that break a rule."""
+    broken = listed.where(F.col("transaction_score_from_business_rules") > 0)
+    alerts = broken.groupBy("client_id").agg(F.count("*").alias("rule_alerts"))
+    return clients.join(alerts, "client_id", "left").fillna(0, "rule_alerts")
+
+
 def filter_audit(scored: DataFrame) -> DataFrame:
     """Per transaction type, what :func:`suspicious_list` keeps and drops, and where rules and model agree.
 

@@ -1,11 +1,13 @@
 """The risk assessment from end to end: enrichment, rule scores, model scores and the two reports."""
 
 import hashlib
+import json
 import logging
+import sys
 from collections.abc import Callable
 from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import anomaly
@@ -18,13 +20,27 @@ from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import files
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import CORE_TABLES, TRANSACTIONS
-from riskloom.sources.scratch import materialize
+from riskloom.sources.schemas import CORE_TABLES
+from riskloom.sources.scratch import materialize, parameter_table
 
 log = logging.getLogger(__name__)
 
 CLIENT_MODEL, TRANSACTION_MODEL = "models/client_forest", "models/transaction_forest"
 
+_MEASURES = "dataset string, row_count bigint, client_count bigint, rule_hits bigint, model_hits bigint"
+
+# What the transaction model and the suspicious list need of a transaction that the rules have scored.
+_RULE_SCORED_COLUMNS = (
+    "transaction_id",
+    "client_id",
+    "transaction_amount",
+    "transaction_type",
+    "destination_risk_level",
+    "cross_border_to_high_risk",
+    "transaction_risk_score",
+    "triggered_rules",
+)
+
 _RULE_SCORE_COLUMNS = (
     "total_risk_score",
     "transaction_risk_score",
@@ -47,27 +63,36 @@ def fit_transaction_model(rated: DataFrame, outputs: Outputs, settings: Settings
     return model
 
 
-def _with_preview(name: str, report: DataFrame) -> DataFrame:
-    if log.isEnabledFor(logging.INFO):
-        log.info("Preview of %s:\n%s", name, reports.preview(report).toPandas().to_string(index=False))
-    return report
+def _show_preview(name: str, report: DataFrame, outputs: Outputs) -> None:
+    """Show a report's first ten rows on standard error, and store them with it."""
+    rows = reports.preview(report).toArrow().to_pandas().to_string(index=False)
+    print(f"Preview of {name}:\n{rows}", file=sys.stderr)
+    files.write_text(outputs.spark, f"{outputs.path(name)}/_PREVIEW", rows)
 
 
 def publish_client_report(outputs: Outputs) -> DataFrame:
     """Combine the stored client scores into the CSV report; an error if either set is missing."""
     report = reports.client_report(outputs.read("client_ml_scores"), outputs.read("client_rule_summary"))
-    return _with_preview("client_risk_report", outputs.write_csv("client_risk_report", report))
+    stored = outputs.write_csv("client_risk_report", report)
+    _show_preview("client_risk_report", stored, outputs)
+    return stored
 
 
-def publish_suspicious_list(outputs: Outputs, model_scores: str = "tx_ml_scores") -> DataFrame:
-    """Combine the stored transaction scores into the CSV list; an error if either set is missing."""
-    labelled = outputs.read(model_scores)
-    scored = reports.join_transaction_scores(labelled, outputs.read("tx_rule_summary"))
-    stored = outputs.write_csv("suspicious_transactions", reports.suspicious_list(scored))
-    if log.isEnabledFor(logging.INFO):
-        read, kept = labelled.count(), stored.count()
-        log.info("Transactions read: %d, kept: %d, dropped: %d", read, kept, read - kept)
-    return _with_preview("suspicious_transactions", stored)
+def publish_suspicious_list(
+    outputs: Outputs, model_scores: str = "tx_ml_scores", rule_scores: str = "tx_rule_summary", same_run: bool = False
+) -> DataFrame:
+    """Combine the stored transaction scores into the CSV list; an error if either set is missing.
+
+    Args:
+        same_run: Whether both sets are known to be of the same transactions, which spares comparing them.
+    """
+    scored = reports.join_transaction_scores(outputs.read(model_scores), outputs.read(rule_scores), same_run)
+    tally, is_kept = Observation(), reports.needs_attention()
+    counts = F.count("*").alias("read"), F.count_if(is_kept).alias("kept"), F.count_if(~is_kept).alias("dropped")
+    stored = outputs.write_csv("suspicious_transactions", reports.suspicious_list(scored.observe(tally, *counts)))
+    outputs.report_counts("suspicious_transactions", tally.get)
+    _show_preview("suspicious_transactions", stored, outputs)
+    return stored
 
 
 def client_ml_scores(
@@ -108,21 +133,15 @@ def suspicious_transactions(
 ) -> DataFrame:
     """Deliver the CSV list of the transactions that the model or any rule flags.
 
-    The list shows no client data, so the model scores behind it are stored without any, as ``tx_ml_labels``.
+    The feed is parsed once, into ``tx_rule_scores``, which also holds what the model needs. The list
+    shows no client data, so the model scores behind it are stored without any, as ``tx_ml_labels``.
     """
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    rated = views.rated_destinations(inputs)
-    ready = views.ready_for_rules(inputs.read(TRANSACTIONS), inputs, settings)
-
-    def store_model_scores() -> None:
-        scored = anomaly.score_transactions(rated, fit_transaction_model(rated, outputs, settings))
-        outputs.write("tx_ml_labels", scored.select(*reports.LISTED_MODEL_COLUMNS))
-
-    def store_rule_scores() -> None:
-        outputs.write("tx_rule_summary", rules.transaction_summary(ready, settings.transaction_rules))
-
-    side_by_side(spark, store_model_scores, store_rule_scores)
-    return publish_suspicious_list(outputs, model_scores="tx_ml_labels")
+    outputs = Outputs(spark, output_dir)
+    by_rules = views.scored_transactions(Inputs(spark, input_dir), settings).select(*_RULE_SCORED_COLUMNS)
+    by_rules = outputs.write("tx_rule_scores", by_rules)
+    by_model = anomaly.score_transactions(by_rules, fit_transaction_model(by_rules, outputs, settings))
+    outputs.write("tx_ml_labels", by_model.select(*reports.LISTED_MODEL_COLUMNS))
+    return publish_suspicious_list(outputs, "tx_ml_labels", "tx_rule_scores", same_run=True)
 
 
 def suspicious_filter_audit(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -138,16 +157,17 @@ def _measure(name: str, dataset: DataFrame) -> DataFrame:
     absent = F.lit(None).cast("bigint")
     rule_score = next((column for column in _RULE_SCORE_COLUMNS if column in dataset.columns), None)
     has_flag = "ml_anomaly_flag" in dataset.columns
+    count_clients = F.count_distinct if "transaction_id" in dataset.columns else F.count
     return dataset.agg(
         F.lit(name).alias("dataset"),
         F.count("*").alias("row_count"),
-        F.count_distinct("client_id").alias("client_count"),
+        count_clients("client_id").alias("client_count"),
         (F.count_if(F.col(rule_score) > 0) if rule_score else absent).alias("rule_hits"),
         (F.count_if(F.col("ml_anomaly_flag") == ANOMALOUS) if has_flag else absent).alias("model_hits"),
     )
 
 
-class _Stages:
+class Stages:
     """The datasets of one run. A finished one is stamped, and is not built again under the same stamp."""
 
     def __init__(self, outputs: Outputs, stamp: str) -> None:
@@ -157,7 +177,7 @@ class _Stages:
 
     def stage(self, name: str, store: Callable[[Outputs], DataFrame]) -> DataFrame:
         """The dataset that ``store`` writes under this name."""
-        marker = f"{self.outputs.path(name)}/_RUN_{self.stamp}"
+        marker = self._marker(name)
         if files.exists(self.outputs.spark, marker):
             log.info("%s is up to date", name)
             self.datasets[name] = self.outputs.read(name)
@@ -171,12 +191,26 @@ class _Stages:
         """The rows of ``build``, stored as a table of this name."""
         return self.stage(name, lambda outputs: outputs.write(name, build()))
 
+    def measures(self) -> DataFrame:
+        """One row for each dataset. What is measured is noted on its stamp, so that it is scanned only once."""
+        spark, names = self.outputs.spark, sorted(self.datasets)
+        noted = {name: files.read_text(spark, self._marker(name)) for name in names}
+        unmeasured = [_measure(name, self.datasets[name]) for name in names if not noted[name]]
+        for row in reduce(DataFrame.unionByName, unmeasured).collect() if unmeasured else ():
+            noted[row.dataset] = json.dumps(row.asDict())
+            files.write_text(spark, self._marker(row.dataset), noted[row.dataset])
+        rows = [json.loads(note) for note in noted.values()]
+        return parameter_table(spark, {column: [row[column] for row in rows] for column in rows[0]}, _MEASURES)
+
+    def _marker(self, name: str) -> str:
+        return f"{self.outputs.path(name)}/_RUN_{self.stamp}"
+
 
-def _assess_clients(run: _Stages, enriched: DataFrame, inputs: Inputs, settings: Settings) -> None:
-    figures = cache(lambda: materialize(activity.client_activity(enriched, settings.as_of)))
+def _assess_clients(run: Stages, enriched: DataFrame, inputs: Inputs, settings: Settings) -> None:
+    figures = cache(lambda: materialize(views.client_figures(enriched, settings)))
     profiles = run.table("enriched_clients", lambda: views.client_profiles(inputs, settings, figures()))
     builders = {
-        "client_aggregates": lambda: figures().drop(*activity.RECENT_COLUMNS),
+        "client_aggregates": lambda: figures().select("client_id", *activity.AGGREGATE_COLUMNS),
         "client_rule_summary": lambda: rules.client_summary(profiles, settings.client_rules),
         "client_ml_scores": lambda: fit_and_score_clients(profiles, run.outputs, settings),
     }
@@ -184,7 +218,7 @@ def _assess_clients(run: _Stages, enriched: DataFrame, inputs: Inputs, settings:
     run.stage("client_risk_report", publish_client_report)
 
 
-def _assess_transactions(run: _Stages, enriched: DataFrame, settings: Settings) -> None:
+def _assess_transactions(run: Stages, enriched: DataFrame, settings: Settings) -> None:
     def by_model() -> DataFrame:
         return anomaly.score_transactions(enriched, fit_transaction_model(enriched, run.outputs, settings))
 
@@ -193,25 +227,32 @@ def _assess_transactions(run: _Stages, enriched: DataFrame, settings: Settings)
         partial(run.table, "tx_rule_summary", lambda: rules.transaction_summary(enriched, settings.transaction_rules)),
         partial(run.table, "tx_ml_scores", by_model),
     )
-    run.stage("suspicious_transactions", publish_suspicious_list)
+    run.stage("suspicious_transactions", partial(publish_suspicious_list, same_run=True))
 
 
-def risk_scoring_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Run the whole assessment: store seven datasets, both models and both reports, and measure them.
+def assess(inputs: Inputs, outputs: Outputs, settings: Settings) -> Stages:
+    """Store the seven stage datasets, both models and both reports.
 
     A finished stage is stamped with a digest of the input files and settings. Running again skips
-    the stages that carry the current stamp, so a stopped run resumes, while new inputs or settings
-    replace everything.
+    the stages that carry the current stamp, so a stopped run resumes, while new inputs or settings,
+    such as another profile, replace everything.
     """
-    inputs = Inputs(spark, input_dir).require(*CORE_TABLES)
-    stamp = hashlib.sha256(repr((inputs.fingerprint(*CORE_TABLES), settings)).encode()).hexdigest()[:16]
-    run = _Stages(Outputs(spark, output_dir), stamp)
+    origin = inputs.require(*CORE_TABLES).fingerprint(*CORE_TABLES), inputs.extract, settings, outputs.file_format
+    run = Stages(outputs, hashlib.sha256(repr(origin).encode()).hexdigest()[:16])
     enriched = run.table("enriched_transactions", lambda: views.enriched_transactions(inputs, settings))
     side_by_side(
-        spark,
+        inputs.spark,
         lambda: _assess_clients(run, enriched, inputs, settings),
         lambda: _assess_transactions(run, enriched, settings),
     )
-    return reduce(DataFrame.unionByName, (_measure(name, run.datasets[name]) for name in sorted(run.datasets)))
+    return run
+
+
+def risk_scoring_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the whole assessment: store seven datasets, both models and both reports, and measure them.
+
+    Running it again with the same inputs and settings resumes where it stopped.
+    """
+    return assess(Inputs(spark, input_dir), Outputs(spark, output_dir), settings).measures()

@@ -4,23 +4,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.catalog import CLIENT, TRANSACTION, Rule
+from riskloom.catalog import CLIENT, TIME_LIMITED, TRANSACTION, Rule
 from riskloom.operators import activity, enrichment, rules
 from riskloom.plans import views
-from riskloom.settings import DEFAULTS, Settings
+from riskloom.settings import CORRECTED, DEFAULT, DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs, without_rows
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import COMPLIANCE_RULES, CORE_TABLES, TRANSACTIONS
 
-# The all-time counts that the stock client rules test, and the time-limited counts that they describe.
-_TIME_LIMITED = {
-    "failed_transaction_count": "failed_30",
-    "large_tx_last_7_days": "large_7",
-    "cross_border_count": "cross_border_90",
-}
-
 
 def _subjects(spark: SparkSession, scopes: Sequence[str]) -> dict[str, DataFrame]:
     """Empty enriched tables, against whose columns and types conditions are checked."""
@@ -61,21 +53,19 @@ def tx_rule_summary(
 
 def client_rule_summary_corrected(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score clients on the last 7, 30 and 90 days only, beside their usual all-time score."""
-    inputs = Inputs(spark, input_dir)
-    conditions = activity.recent_conditions(settings.as_of) | activity.period_conditions(settings.as_of)
-    figures = activity.client_aggregates(views.rated_destinations(inputs), conditions)
-    usual = rules.score(views.client_profiles(inputs, settings, figures), settings.client_rules, "default_score")
-    limited = usual.withColumns({all_time: F.col(recent) for all_time, recent in _TIME_LIMITED.items()})
-    return rules.score_clients(limited, settings.client_rules).select(
-        "client_id", *_TIME_LIMITED.values(), "total_risk_score", "triggered_rules", "default_score"
+    corrected = settings.under(CORRECTED)
+    profiles = views.client_profiles(Inputs(spark, input_dir), corrected)
+    usual = rules.score(profiles, settings.under(DEFAULT).client_rules, "default_score")
+    return rules.score_clients(usual, corrected.client_rules).select(
+        "client_id", *TIME_LIMITED.values(), "total_risk_score", "triggered_rules", "default_score"
     )
 
 
 def tx_rule_summary_corrected(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score transactions with the switched-off rules as well, beside their usual score."""
-    inputs, complete = Inputs(spark, input_dir), settings.with_all_rules_on()
+    inputs, complete = Inputs(spark, input_dir), settings.under(CORRECTED)
     ready = views.ready_for_rules(inputs.read(TRANSACTIONS), inputs, complete)
-    usual = rules.score(ready, settings.transaction_rules, "default_score")
+    usual = rules.score(ready, settings.under(DEFAULT).transaction_rules, "default_score")
     return rules.score_transactions(usual, complete.transaction_rules).select(
         "transaction_id", "client_id", "transaction_risk_score", "triggered_rules", "default_score"
     )

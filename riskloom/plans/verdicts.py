@@ -1,12 +1,13 @@
 """Jobs in which the panel decides referred cases or all clients, and leaves an audit trail."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators import decisions, rules
-from riskloom.operators.decisions import VERDICT_COLUMNS, Policy
+from riskloom.operators import decisions, reports, rules
+from riskloom.operators.decisions import DEFAULT_POLICY, VERDICT_COLUMNS, Policy
 from riskloom.plans import views
-from riskloom.plans.assessment import fit_and_score_clients
-from riskloom.settings import DEFAULTS, Settings
+from riskloom.plans.assessment import assess, fit_and_score_clients
+from riskloom.settings import CORRECTED, DEFAULT, DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import COUNTRY_RATINGS, REVIEW_CASES
@@ -14,23 +15,35 @@ from riskloom.sources.schemas import COUNTRY_RATINGS, REVIEW_CASES
 TRAIL_COLUMNS = ("agent_consensus", "reasoning", "votes", "decided_at")
 
 
-def decide_now(cases: DataFrame, inputs: Inputs) -> DataFrame:
-    """Decide cases under the default policy, with an audit trail that carries the present time."""
-    return decisions.with_audit_trail(decisions.decide(cases, inputs.read(COUNTRY_RATINGS)))
+def decide_now(cases: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
+    """Decide cases under the profile's policy, with an audit trail that carries the present time."""
+    policy = Policy.corrected(settings.client_rules) if settings.is_corrected else DEFAULT_POLICY
+    return decisions.with_audit_trail(decisions.decide(cases, inputs.read(COUNTRY_RATINGS), policy))
 
 
-def case_decisions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def _client_verdicts(model_scores: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
+    """The verdict and audit trail of each profile that carries a model score."""
+    scored = rules.score_clients(model_scores, settings.client_rules)
+    decided = decide_now(decisions.cases_from_clients(scored, settings.is_corrected), inputs, settings)
+    return decided.select("client_id", *decisions.SCORE_FIELDS, *VERDICT_COLUMNS, "combined_score", *TRAIL_COLUMNS)
+
+
+def case_decisions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Reach a verdict on every referred case, and store it with its votes, reasons and time."""
     inputs = Inputs(spark, input_dir)
-    decided = decide_now(inputs.read(REVIEW_CASES), inputs)
+    decided = decide_now(inputs.read(REVIEW_CASES), inputs, settings)
     verdicts = decided.select("case_id", "client_id", *VERDICT_COLUMNS, *TRAIL_COLUMNS)
     return Outputs(spark, output_dir).write("case_decisions", verdicts).drop(*TRAIL_COLUMNS)
 
 
-def case_vote_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def case_vote_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List every vote on every case with its reason, and store it with its evidence and time."""
     inputs = Inputs(spark, input_dir)
-    votes = decisions.single_votes(decide_now(inputs.read(REVIEW_CASES), inputs), "case_id", "decided_at")
+    votes = decisions.single_votes(decide_now(inputs.read(REVIEW_CASES), inputs, settings), "case_id", "decided_at")
     return Outputs(spark, output_dir).write("case_vote_audit", votes).drop("decided_at", "evidence")
 
 
@@ -50,7 +63,26 @@ def client_decisions(
     """Take every client through rules and model to a verdict, stored with its votes, reasons and time."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     profiles = outputs.write("enriched_clients", views.client_profiles(inputs, settings))
-    scored = rules.score_clients(fit_and_score_clients(profiles, outputs, settings), settings.client_rules)
-    decided = decide_now(decisions.cases_from_clients(scored), inputs)
-    verdicts = decided.select("client_id", *decisions.SCORE_FIELDS, *VERDICT_COLUMNS, *TRAIL_COLUMNS)
-    return outputs.write("client_decisions", verdicts).drop(*TRAIL_COLUMNS)
+    verdicts = _client_verdicts(fit_and_score_clients(profiles, outputs, settings), inputs, settings)
+    return outputs.write("client_decisions", verdicts).drop("combined_score", *TRAIL_COLUMNS)
+
+
+def corrected_assessment_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the whole assessment under the corrected profile, up to a verdict that can escalate a client.
+
+    Each client is returned with its number of transactions that break a rule, and with the verdict
+    that the default profile would give it. Nothing stored under another profile is used.
+    """
+    inputs, corrected = Inputs(spark, input_dir), settings.under(CORRECTED)
+    run = assess(inputs, Outputs(spark, output_dir), corrected)
+    model_scores, listed = run.datasets["client_ml_scores"], run.datasets["suspicious_transactions"]
+    verdicts = run.table("client_decisions", lambda: _client_verdicts(model_scores, inputs, corrected))
+    usual = _client_verdicts(model_scores, inputs, settings.under(DEFAULT))
+    scores = "risk_score_from_business_rules", "triggered_rules", "ml_risk_score"
+    return (
+        reports.with_rule_alerts(run.datasets["client_risk_report"].select("client_id", *scores), listed)
+        .join(verdicts.select("client_id", "combined_score", "final_decision"), "client_id")
+        .join(usual.select("client_id", F.col("final_decision").alias("default_decision")), "client_id")
+    )

@@ -46,11 +46,16 @@ def scored_transactions(inputs: Inputs, settings: Settings) -> DataFrame:
     return rules.score_transactions(ready, settings.transaction_rules)
 
 
+def client_figures(rated: DataFrame, settings: Settings) -> DataFrame:
+    """The transaction figures that a client's profile has under these settings."""
+    return activity.client_activity(rated, settings.as_of, with_periods=settings.is_corrected)
+
+
 def client_profiles(inputs: Inputs, settings: Settings, figures: DataFrame | None = None) -> DataFrame:
     """One profile per client, with the given transaction figures or those of the whole feed."""
     inputs.require(*CORE_TABLES)
     if figures is None:
-        figures = activity.client_activity(rated_destinations(inputs), settings.as_of)
+        figures = client_figures(rated_destinations(inputs), settings)
     clients, documents = inputs.read(CLIENTS), inputs.read(DOCUMENTS)
     return enrichment.enrich_clients(clients, figures, documents, inputs.read(COUNTRY_RATINGS))
 

@@ -5,6 +5,8 @@ from datetime import date
 
 from riskloom.catalog import CLIENT, STOCK_RULES, TRANSACTION, Rule
 
+PROFILES = DEFAULT, CORRECTED = "default", "corrected"
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -47,6 +49,9 @@ class Settings:
         client_forest: The anomaly model for clients.
         transaction_forest: The anomaly model for transactions.
         stream: The pace of the streaming jobs.
+        profile: Under ``corrected``, client rules count only the last 7, 30 and 90 days, the transaction
+            rules that are off by default are in force, and the panel puts both scores on one scale and
+            sends doubts to review. The anomaly models are the same under both profiles.
     """
 
     as_of: date = date(2025, 6, 30)
@@ -55,16 +60,31 @@ class Settings:
     client_forest: ForestSettings = ForestSettings(contamination=0.2)
     transaction_forest: ForestSettings = ForestSettings(contamination=0.3)
     stream: StreamSettings = StreamSettings()
+    profile: str = DEFAULT
+
+    def __post_init__(self) -> None:
+        if self.profile not in PROFILES:
+            raise ValueError(f"profile must be one of {', '.join(PROFILES)}, not {self.profile!r}")
+
+    @property
+    def is_corrected(self) -> bool:
+        """Whether the corrected profile applies."""
+        return self.profile == CORRECTED
 
     @property
     def client_rules(self) -> list[Rule]:
         """The client rules in force."""
-        return [rule for rule in self.rules if rule.active and rule.scope == CLIENT]
+        in_force = (rule for rule in self.rules if rule.active and rule.scope == CLIENT)
+        return [rule.time_limited() if self.is_corrected else rule for rule in in_force]
 
     @property
     def transaction_rules(self) -> list[Rule]:
         """The transaction rules in force."""
-        return [rule for rule in self.rules if rule.active and rule.scope == TRANSACTION]
+        return [rule for rule in self.rules if (rule.active or self.is_corrected) and rule.scope == TRANSACTION]
+
+    def under(self, profile: str) -> "Settings":
+        """The same settings under another profile."""
+        return replace(self, profile=profile)
 
     def with_all_rules_on(self) -> "Settings":
         """The same settings with every rule of the catalog in force."""

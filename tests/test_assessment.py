@@ -114,6 +114,17 @@ def test_a_stage_run_alone_gives_the_same_rows(spark, run, folder, name):
     assert_same_rows(alone.collect(), in_run.collect())
 
 
+def test_both_reports_show_their_preview_and_the_list_its_counts(spark, tmp_path, capsys):
+    feed = [transaction(number, transaction_amount=str(1_000 * number)) for number in range(1, 31)]
+    folder = write_inputs(tmp_path / "in", kyc_clients=[client(number) for number in range(12)], kyc_transactions=feed)
+    assessment.client_risk_report(spark, folder)
+    assessment.suspicious_transactions(spark, folder, tmp_path / "out")
+    shown = capsys.readouterr().err
+    assert "Person 9" in shown and "Person 10" not in shown and "20000.0" in shown and "21000.0" not in shown
+    assert "read: 30, kept: 20, dropped: 10" in shown
+    assert Outputs(spark, tmp_path / "out").counts("suspicious_transactions") == {"read": 30, "kept": 20, "dropped": 10}
+
+
 def test_the_filter_audit_adds_up_to_the_run(spark, run, folder):
     totals = assessment.suspicious_filter_audit(spark, folder).groupBy().sum().first()
     everything, kept = run[1]["tx_rule_summary"], run[1]["suspicious_transactions"]
@@ -159,7 +170,7 @@ def test_a_report_needs_its_stored_scores(spark, tmp_path, publish):
         publish(Outputs(spark, tmp_path))
 
 
-def test_a_stopped_run_resumes_and_new_settings_start_afresh(spark, run, folder, tmp_path, monkeypatch, caplog):
+def test_a_stopped_run_resumes_and_new_settings_start_afresh(spark, run, folder, tmp_path, monkeypatch, capsys):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -167,11 +178,11 @@ def test_a_stopped_run_resumes_and_new_settings_start_afresh(spark, run, folder,
         patch.setattr(assessment, "fit_transaction_model", stop)
         assessment.risk_scoring_run(spark, folder, tmp_path)
     finished = data_files(tmp_path)
-    with caplog.at_level("INFO", "riskloom"):
-        assert by_key(assessment.risk_scoring_run(spark, folder, tmp_path), "dataset") == run[1]
+    assert by_key(assessment.risk_scoring_run(spark, folder, tmp_path), "dataset") == run[1]
     assert finished and finished.items() < data_files(tmp_path).items()
-    assert "Preview of suspicious_transactions" in caplog.text
-    assert f"kept: {run[1]['suspicious_transactions'].row_count}," in caplog.text
+    shown = capsys.readouterr().err
+    assert "Preview of suspicious_transactions" in shown
+    assert f"kept: {run[1]['suspicious_transactions'].row_count}," in shown
 
     assessment.risk_scoring_run(spark, folder, tmp_path, replace(DEFAULTS, as_of=date(2025, 12, 31)))
     assert not finished.keys() & data_files(tmp_path).keys()
