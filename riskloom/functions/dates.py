@@ -24,7 +24,7 @@ def month_of(instant: str) -> Column:
 
 
 def start_of(day: date) -> Column:
-    """Midnight at the start of ``day``, for comparisons that can be pushed into a scan."""
+    """Midnight at the start of ``day``."""
     return F.lit(day).cast("timestamp_ntz")
 
 
@@ -51,11 +51,6 @@ def by_day(key: str, day: str = "transaction_date") -> WindowSpec:
     return Window.partitionBy(key).orderBy(F.unix_date(day))
 
 
-def next_month(day: date) -> date:
-    """The first day of the month after the one that holds ``day``."""
-    return (day.replace(day=1) + timedelta(days=32)).replace(day=1)
-
-
 def month_ends(until: date, count: int) -> list[date]:
     """The last ``count`` month ends on or before ``until``, oldest first."""
     ends = []

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.money import cent_sum
 from riskloom.operators.activity import RISK_COUNT_COLUMNS
 from riskloom.operators.intake import accepted_records
 from riskloom.operators.joins import lookup
@@ -62,6 +63,13 @@ def deciding_records(records: DataFrame) -> DataFrame:
     return latest_by(records, "client_id", "changed_at", "last_update_id")
 
 
+def current_records(records: DataFrame) -> DataFrame:
+    """:func:`deciding_records` of a master with its updates, in which only the updates are grouped."""
+    is_update = F.col("last_update_id").isNotNull()
+    updated = deciding_records(records.where(is_update))
+    return updated.unionByName(records.where(~is_update).join(updated.select("client_id"), "client_id", "left_anti"))
+
+
 def present_clients(records: DataFrame) -> DataFrame:
     """The clients that their deciding record does not delete, with the update behind it."""
     return records.where(~F.col("deleted")).select(*CLIENTS.columns, "last_update_id")
@@ -88,25 +96,23 @@ def corrected_ledger_of(touched: DataFrame, feed: DataFrame, corrections: DataFr
     return standing.unionByName(corrections, allowMissingColumns=True)
 
 
-def add_totals(totals: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The per-client sum of two tables of running totals, with their deliveries and last posting.
+def add_totals(totals: DataFrame) -> DataFrame:
+    """The sum of each client's one or two rows of running totals, with their ``months`` and last posting.
 
     Squared deviations are combined as by Chan, Golub and LeVeque, which loses no precision.
     """
     count = F.col("amount_count")
     mean = F.try_divide("cents", count)
     between_means = (F.max(mean) - F.min(mean)) ** 2 * F.min(count) * F.try_divide(F.max(count), F.sum(count))
-    added = ("total_transactions", "amount_count", "cents", *RISK_COUNT_COLUMNS, "delivery_count")
-    return (
-        totals.unionByName(delivery)
-        .groupBy("client_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in added),
-            (F.sum("squared_deviations") + F.coalesce(between_means, F.lit(0.0))).alias("squared_deviations"),
-            F.max("max_amount").alias("max_amount"),
-            F.min("min_amount").alias("min_amount"),
-            F.max("last_posted_at").alias("last_posted_at"),
-        )
+    added = ("total_transactions", "amount_count", *RISK_COUNT_COLUMNS)
+    return totals.groupBy("client_id").agg(
+        *(F.sum(name).alias(name) for name in added),
+        cent_sum(F.col("cents")).alias("cents"),
+        (F.sum("squared_deviations") + F.coalesce(between_means, F.lit(0.0))).alias("squared_deviations"),
+        F.max("max_amount").alias("max_amount"),
+        F.min("min_amount").alias("min_amount"),
+        F.array_union(F.min("months"), F.max("months")).alias("months"),
+        F.max("last_posted_at").alias("last_posted_at"),
     )
 
 

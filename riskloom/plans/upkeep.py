@@ -3,20 +3,19 @@
 Run them again with the same ``output_dir`` to continue from what is stored there.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import day_of, month_of, next_month, start_of
+from riskloom.functions.dates import day_of
 from riskloom.operators import activity, changes, enrichment, intake, rules, versions
 from riskloom.plans import views
 from riskloom.plans.ingestion import parse_and_quarantine
 from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
-from riskloom.sources.deliveries import KeyedTable
+from riskloom.sources.deliveries import AppendTable, KeyedTable
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
+from riskloom.sources.postings import NewPostings
 from riskloom.sources.schemas import (
     CLIENT_UPDATES,
     CLIENTS,
@@ -26,7 +25,7 @@ from riskloom.sources.schemas import (
     FILE_LINES,
     TRANSACTIONS,
 )
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, short_lived
 
 _OPENING = "opening"
 
@@ -41,10 +40,6 @@ def _name_of(rows: DataFrame, id_column: str) -> str:
     return rows.agg(_content_name(id_column)).first().content
 
 
-def _within(instant: str, first_day: date, next_day: date) -> Column:
-    return (F.col(instant) >= start_of(first_day)) & (F.col(instant) < start_of(next_day))
-
-
 def transaction_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the branches' corrections into the stored ledger, writing only the rows that they touch."""
     inputs, outputs = Inputs(spark, input_dir).require(TRANSACTIONS, FILE_LINES), Outputs(spark, output_dir)
@@ -61,17 +56,21 @@ def transaction_ledger_upsert(spark: SparkSession, input_dir: str, output_dir: s
 def client_master_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge inserts, updates and deletes into the stored client master, one week of changes at a time.
 
-    A week is merged again when late updates have joined it, which does no harm: the newest change wins.
+    A delivery only adds its newest record of each client, and the newest of all wins on reading. So a
+    merge reads nothing of the master, and a week that late updates have joined can be merged again.
     """
     inputs = Inputs(spark, input_dir).require(CLIENTS, CLIENT_UPDATES)
-    master = KeyedTable(spark, Outputs(spark, output_dir).path("client_master"), ["client_id"])
-    master.replace(_OPENING, changes.master_records(inputs.read(CLIENTS)))
-    updates = inputs.read(CLIENT_UPDATES)
-    weeks = updates.groupBy(F.trunc(day_of("changed_at"), "week")).agg(_content_name("update_id"))
-    for monday, content in sorted(weeks.collect()):
-        week = updates.where(_within("changed_at", monday, monday + timedelta(weeks=1)))
-        master.merge(f"{monday}-{content}", changes.update_records(week), changes.deciding_records)
-    return changes.present_clients(master.read())
+    master = AppendTable(spark, Outputs(spark, output_dir).path("client_master"))
+    master.append(_OPENING, changes.master_records(inputs.read(CLIENTS)))
+    updates = inputs.read(CLIENT_UPDATES).withColumn("week", F.trunc(day_of("changed_at"), "week"))
+    weeks = sorted(updates.groupBy("week").agg(_content_name("update_id")).collect())
+    pending = {monday: name for monday, content in weeks if (name := f"{monday}-{content}") not in master.applied}
+    with short_lived(spark):
+        by_week = materialize(updates.where(F.col("week").isin(list(pending))), partition_by=["week"])
+        for monday, delivery in pending.items():
+            records = changes.update_records(by_week.where(F.col("week") == monday))
+            master.append(delivery, changes.deciding_records(records))
+    return changes.present_clients(changes.current_records(master.read()))
 
 
 def client_status_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,27 +81,29 @@ def client_status_history(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def client_aggregates_incremental(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold each new month of postings into the stored client aggregates.
+    """Fold the new postings into the stored client aggregates, one month after another.
 
-    A month is one delivery and has to be complete when it first appears. Months that are already
-    folded in are skipped in the scan, and the new ones are summed in one pass however many they are.
+    Only files that were not taken up before are opened, and only the clients that they touch are
+    written. Late postings of a folded month count; postings that are offered again do not.
     """
-    totals = KeyedTable(spark, Outputs(spark, output_dir).path("client_totals"), ["client_id"])
-    pending = views.rated_destinations(Inputs(spark, input_dir))
-    for month in map(date.fromisoformat, totals.applied):
-        pending = pending.where(~_within("posted_at", month, next_month(month)))
-    bookkeeping = F.lit(1).cast("bigint").alias("delivery_count"), F.max("posted_at").alias("last_posted_at")
-    by_month = activity.running_totals(pending.withColumn("month", month_of("posted_at")), bookkeeping, by=["month"])
-    deliveries = materialize(by_month, partition_by=["month"])
-    for (month,) in sorted(deliveries.select("month").distinct().collect()):
-        added = deliveries.where(F.col("month") == month).drop("month")
-        totals.replace(month.isoformat(), changes.add_totals(totals.read(), added) if totals.applied else added)
-    return activity.rounded_figures(totals.read() if totals.applied else deliveries, "delivery_count", "last_posted_at")
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    totals = KeyedTable(spark, outputs.path("client_totals"), ["client_id"])
+    new = NewPostings(inputs, outputs.path("client_totals_record"), totals.applied)
+    rated = enrichment.rate_destinations(new.rows, inputs.read(COUNTRY_RATINGS))
+    by_month = activity.running_totals(rated, [F.max("posted_at").alias("last_posted_at")], by=["month"])
+    by_month = by_month.withColumn("months", F.array(F.col("month").cast("date")))
+    with short_lived(spark):
+        stored = materialize(by_month, partition_by=["month"])
+        for month, delivery in new.deliveries.items():
+            totals.merge(delivery, stored.where(F.col("month") == month).drop("month"), changes.add_totals)
+    folded = totals.read() if totals.applied else by_month
+    folded = folded.withColumn("delivery_count", F.size("months").cast("bigint"))
+    return activity.rounded_figures(folded, "delivery_count", "last_posted_at")
 
 
 def _rule_summary(master: DataFrame, ledger: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
     ratings = inputs.read(COUNTRY_RATINGS)
-    figures = activity.client_activity(enrichment.rate_destinations(ledger, ratings), settings.as_of)
+    figures = views.client_figures(enrichment.rate_destinations(ledger, ratings), settings)
     profiles = enrichment.enrich_clients(master, figures, inputs.read(DOCUMENTS), ratings)
     return rules.client_summary(profiles, settings.client_rules)
 
@@ -114,7 +115,7 @@ def client_score_refresh(
     inputs = Inputs(spark, input_dir).require(*CORE_TABLES, CLIENT_UPDATES, FILE_LINES)
     outputs = Outputs(spark, output_dir)
     clients, updates, feed = inputs.read(CLIENTS), inputs.read(CLIENT_UPDATES), inputs.read(TRANSACTIONS)
-    lines = intake.parse_lines(inputs.read_spread(FILE_LINES))
+    lines = intake.parse_lines(inputs.read_spread(FILE_LINES), inputs.extract.date_format)
     served = KeyedTable(spark, outputs.path("served_client_scores"), ["client_id"])
     _, corrections = side_by_side(
         spark,

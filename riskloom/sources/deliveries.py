@@ -5,15 +5,17 @@ A stop therefore leaves the earlier table readable, and the folder names record
 are applied, so that offering one again changes nothing. A table has one writer at a time.
 """
 
+import operator
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources import files
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import is_small, materialize
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -22,6 +24,16 @@ _CHANGES = "changes"
 _SEQUENCE = "delivery_sequence"
 _DELETES = "delivery_deletes"
 
+# The keys that a delivery touches are covered by at most this many ranges, which a scan can test.
+_KEY_RANGES = 64
+
+
+def _near(keys: DataFrame, column: str) -> Column:
+    """A condition on ranges of a column that holds for all the given keys and for few others."""
+    slices = keys.select(column).repartitionByRange(_KEY_RANGES, column).groupBy(F.spark_partition_id())
+    bounds = slices.agg(F.min(column), F.max(column)).collect()
+    return reduce(operator.or_, (F.col(column).between(least, most) for _, least, most in bounds), F.lit(False))
+
 
 class _Delivery(NamedTuple):
     sequence: str
@@ -75,7 +87,8 @@ class KeyedTable(_DeliveryFolder):
     """A table with one row per non-null key: its latest snapshot overlaid with the later changes.
 
     An upsert writes only the rows that it changes. After ``snapshot_every`` of them the whole table
-    is written anew, which keeps reading cheap.
+    is written anew, which keeps reading cheap. A snapshot is stored in the order of its key, so a few
+    keys are found by reading only the ranges that they lie in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], snapshot_every: int = 16) -> None:
@@ -87,16 +100,24 @@ class KeyedTable(_DeliveryFolder):
         """The current row of every key."""
         live = self._live()
         snapshot = self._present(self._load(live[:1]))
-        return self._overlay(snapshot, self._newest(self._load(live[1:]))) if live[1:] else snapshot
+        if not live[1:]:
+            return snapshot
+        changes = self._load(live[1:])
+        if is_small(changes):
+            return self._overlay(snapshot, self._newest(changes))
+        touched = _near(changes, self.key[0])
+        return self._overlay(snapshot.where(touched), self._newest(changes)).unionByName(snapshot.where(~touched))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given distinct keys."""
-        versions = self._load(self._live()).join(keys.select(self.key), self.key, "left_semi")
-        return self._present(self._newest(versions))
+        versions = self._load(self._live())
+        if not is_small(versions):
+            versions = versions.where(_near(keys, self.key[0]))
+        return self._present(self._newest(versions.join(keys.select(self.key), self.key, "left_semi")))
 
     def replace(self, delivery: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless this delivery is already applied."""
-        self._store(delivery, _SNAPSHOT, self._stamped(rows))
+        self._store(delivery, _SNAPSHOT, self._stamped(rows).orderBy(self.key))
 
     def upsert(self, delivery: str, rows: DataFrame, deleting: DataFrame | None = None) -> None:
         """Set ``rows``, one per key, and remove the keys in ``deleting``, unless this delivery is applied."""

@@ -5,13 +5,14 @@ of a busy client to one task. Each batch works out anew the alerts that its post
 late posting also corrects the alerts after it.
 """
 
+import math
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import month_of
+from riskloom.functions.dates import day_of, micros_in, to_micros
 from riskloom.operators import velocity
 from riskloom.operators.joins import lookup
 from riskloom.settings import DEFAULTS, Settings, StreamSettings
@@ -19,9 +20,43 @@ from riskloom.sources.deliveries import KeyedTable
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import TRANSACTIONS
+from riskloom.sources.scratch import materialize
 from riskloom.streaming.running import for_each_batch
 
 
+def _period(instant: str, reach: timedelta) -> Column:
+    """The number of the stretch of time, one ``reach`` long, that an instant lies in."""
+    return F.floor(to_micros(F.col(instant)) / micros_in(reach))
+
+
+def _spans(batch: DataFrame, reach: timedelta) -> DataFrame:
+    """Each client's new postings as at most three spans of time per ``period`` that they can bear on.
+
+    A single posting that is months old thus adds a span of its own, instead of stretching the others.
+    """
+    spans = batch.groupBy("client_id", _period("posted_at", reach).alias("period")).agg(
+        F.min("posted_at").alias("first_new"),
+        (F.min("posted_at") - reach).alias("since"),
+        (F.max("posted_at") + reach).alias("until"),
+    )
+    return spans.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+
+
+def _with_spans(rows: DataFrame, instant: str, spans: DataFrame, reach: timedelta) -> DataFrame:
+    return lookup(rows.withColumn("period", _period(instant, reach)), spans, ["client_id", "period"], "inner")
+
+
+def add_to_history(batch: DataFrame, folder: str, reach: timedelta) -> DataFrame:
+    """Append postings to a table by day, and return only its days within ``reach`` of one of them."""
+    by_day = batch.withColumn("day", day_of("posted_at"))
+    by_day.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
+    margin = math.ceil(reach / timedelta(days=1))
+    posted = by_day.select("day").distinct().collect()
+    days = sorted({str(day + timedelta(shift)) for (day,) in posted for shift in range(-margin, margin + 1)})
+    reader = batch.sparkSession.read.schema(batch.schema)
+    return reader.parquet(f"{folder}/day={{{','.join(days)}}}") if days else batch
+
+
 def _keep_alerts_current(
     postings: DataFrame,
     detect: Callable[[DataFrame], DataFrame],
@@ -41,21 +76,12 @@ def _keep_alerts_current(
 
     def revise(delivery: str, batch: DataFrame) -> None:
         # A batch that comes again is appended again, and is then dropped like any other repeat.
-        by_month = batch.withColumn("month", month_of("posted_at"))
-        by_month.write.mode("append").partitionBy("month").parquet(history_path)
-
-        spans = batch.groupBy("client_id").agg(
-            F.min("posted_at").alias("first_new"),
-            (F.min("posted_at") - reach).alias("since"),
-            (F.max("posted_at") + reach).alias("until"),
-        )
-        first_month, last_month = spans.agg(F.min(month_of("since")), F.max(month_of("until"))).first()
-        history = outputs.spark.read.schema(by_month.schema).parquet(history_path)
-        nearby = lookup(history.where(F.col("month").between(first_month, last_month)), spans, ["client_id"], "inner")
-        found = detect(nearby.where("posted_at BETWEEN since AND until").select(batch.columns).distinct())
+        history, spans = add_to_history(batch, history_path, reach), materialize(_spans(batch, reach))
+        nearby = _with_spans(history, "posted_at", spans, reach).where("posted_at BETWEEN since AND until")
+        found = detect(materialize(nearby.select(batch.columns).distinct()))
         # Alerts before the first new posting have not changed, and their past was not all read.
-        affected = lookup(found, spans, ["client_id"]).where(F.col(alert_time) >= F.col("first_new"))
-        alerts.upsert(delivery, affected.select(found.columns))
+        affected = _with_spans(found, alert_time, spans, reach).where(f"{alert_time} BETWEEN first_new AND until")
+        alerts.upsert(delivery, affected.select(found.columns).distinct())
 
     for_each_batch(postings, outputs, name, pace, revise)
     return alerts.read()

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import activity, enrichment, rules, screening
 from riskloom.operators.decisions import REJECT, VERDICT_COLUMNS
+from riskloom.plans import views
 from riskloom.plans.verdicts import TRAIL_COLUMNS, decide_now
+from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.deliveries import AppendTable, KeyedTable
 from riskloom.sources.inputs import Inputs
@@ -43,17 +45,20 @@ def stream_client_rule_scores(
         scored = rules.score_clients(profiles, settings.client_rules)
         served.upsert(delivery, scored.select("client_id", *counts, "total_risk_score", "triggered_rules"))
 
-    running = activity.client_activity(arriving, settings.as_of)
+    running = views.client_figures(arriving, settings)
     for_each_batch(running, outputs, "live_client_scores", settings.stream, rescore)
     return served.read()
 
 
 def _standing_verdicts(verdicts: DataFrame) -> DataFrame:
-    """Each client's latest verdict and its counts, from single verdicts or earlier standing ones."""
-    latest = F.max(F.struct("opened_at", "case_id", "final_decision", "average_confidence")).alias("latest")
-    counts = ("case_count", "rejected_cases")
-    standing = verdicts.groupBy("client_id").agg(latest, *(F.sum(name).alias(name) for name in counts))
-    return standing.select("client_id", "latest.*", *counts).select(verdicts.columns)
+    """Each client's latest verdict, with the number of its cases and of its rejected ones."""
+    latest = F.max(F.struct("opened_at", "case_id", "final_decision", "average_confidence"))
+    return activity.per_client(
+        verdicts,
+        *(latest[name].alias(name) for name in ("case_id", "opened_at", "final_decision", "average_confidence")),
+        F.count("*").alias("case_count"),
+        F.count_if(F.col("final_decision") == REJECT).alias("rejected_cases"),
+    )
 
 
 def stream_case_verdicts(
@@ -61,23 +66,20 @@ def stream_case_verdicts(
 ) -> DataFrame:
     """Decide cases as they arrive and keep each client's standing verdict, that of its latest case.
 
-    Every verdict is also appended to the table ``verdict_audit`` with its votes, reasons and time.
+    The standing verdicts are the stream's state, so a batch writes those that it changes and reads none.
+    A second stream appends every verdict to the table ``verdict_audit`` with its votes, reasons and time.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     audit = AppendTable(spark, outputs.path("verdict_audit"))
     standing = KeyedTable(spark, outputs.path("standing_verdicts"), ["client_id"])
-    case = ("client_id", "case_id", "opened_at")
-    counts = {"case_count": F.lit(1), "rejected_cases": (F.col("final_decision") == REJECT).cast("int")}
-
-    def store(delivery: str, verdicts: DataFrame) -> None:
-        audit.append(delivery, verdicts)
-        of_clients = verdicts.where(F.col("client_id").isNotNull())
-        single = of_clients.select(*case, "final_decision", "average_confidence").withColumns(counts)
-        standing.merge(delivery, single, _standing_verdicts)
-
-    decided = decide_now(inputs.stream(REVIEW_CASES, settings.stream.files_per_batch), inputs)
-    arriving = decided.select(*case, *VERDICT_COLUMNS, *TRAIL_COLUMNS)
-    for_each_batch(arriving, outputs, "standing_verdicts", settings.stream, store)
+    decided = decide_now(inputs.stream(REVIEW_CASES, settings.stream.files_per_batch), inputs, settings)
+    verdicts = decided.select("client_id", "case_id", "opened_at", *VERDICT_COLUMNS, *TRAIL_COLUMNS)
+    per_client = _standing_verdicts(verdicts)
+    side_by_side(
+        spark,
+        lambda: for_each_batch(verdicts, outputs, "verdict_audit", settings.stream, audit.append),
+        lambda: for_each_batch(per_client, outputs, "standing_verdicts", settings.stream, standing.upsert),
+    )
     return standing.read()
 
 

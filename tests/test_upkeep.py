@@ -1,5 +1,6 @@
 """Stored tables that are brought up to date over several runs."""
 
+import os
 import shutil
 from datetime import date, datetime
 
@@ -7,12 +8,23 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.catalog import CLIENT, Rule
 from riskloom.operators import dossiers
 from riskloom.plans import external, lookback, reporting, rule_scores, upkeep
+from riskloom.settings import Settings
 from riskloom.sources.deliveries import KeyedTable
 from riskloom.sources.outputs import Outputs
-from tests.awkward_bank import HOT_CLIENT
-from tests.support import assert_matches_statement, assert_same_rows, by_key, client, database, write_inputs
+from riskloom.sources.postings import DeliveryError
+from riskloom.sources.schemas import TRANSACTIONS
+from tests.support import (
+    arrow_table,
+    assert_matches_statement,
+    assert_same_rows,
+    by_key,
+    client,
+    transaction,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -53,6 +65,51 @@ def test_months_are_folded_once_and_in_any_order(spark, awkward_bank, earlier, t
     assert_matches_statement(figures, "client_aggregates_incremental", awkward_bank)
 
 
+def posting(number, client_id, month, day):
+    return transaction(number, client_id=client_id, posted_at=datetime(2025, month, day))
+
+
+def folded(spark, folder, out):
+    """Each client's number of transactions and of deliveries after one more run."""
+    figures = upkeep.client_aggregates_incremental(spark, folder, out)
+    return {row.client_id: (row.total_transactions, row.delivery_count) for row in figures.collect()}
+
+
+def test_a_later_run_opens_only_new_files_and_counts_late_rows_once(spark, tmp_path, monkeypatch):
+    folder, out, feed = write_inputs(tmp_path / "in"), tmp_path / "out", tmp_path / "in" / "kyc_transactions.parquet"
+    feed.unlink()
+    feed.mkdir()
+    pq.write_table(arrow_table(TRANSACTIONS, [posting(1, 1, 3, 20), posting(2, 2, 3, 21)]), feed / "first.parquet")
+    assert folded(spark, folder, out) == {1: (1, 1), 2: (1, 1)}
+
+    # The damage is made up: the file keeps its size and time, but opening it again would fail.
+    first = (feed / "first.parquet").stat()
+    (feed / "first.parquet").write_bytes(bytes(first.st_size))
+    os.utime(feed / "first.parquet", ns=(first.st_atime_ns, first.st_mtime_ns))
+    pq.write_table(arrow_table(TRANSACTIONS, [posting(3, 1, 3, 2), posting(4, 1, 4, 1)]), feed / "second.parquet")
+    merge = KeyedTable.merge
+
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(KeyedTable, "merge", merge_and_stop)
+        folded(spark, folder, out)
+    assert folded(spark, folder, out) == {1: (3, 2), 2: (1, 1)}
+    assert spark.read.parquet(f"{out}/client_totals/*-changes-*").select("client_id").collect() == [(1,), (1,)]
+
+
+def test_a_feed_file_may_grow_in_mid_month_but_not_change_its_past(spark, tmp_path):
+    def after(*feed):
+        return folded(spark, write_inputs(tmp_path / "in", kyc_transactions=feed), tmp_path / "out")
+
+    assert after(posting(1, 1, 3, 10)) == {1: (1, 1)}
+    assert after(posting(1, 1, 3, 10), posting(2, 1, 3, 25)) == {1: (2, 1)}
+    with pytest.raises(DeliveryError, match="2025-03-01"):
+        after(posting(1, 1, 3, 10), posting(2, 1, 3, 25), posting(3, 1, 3, 11))
+
+
 def test_refreshed_scores_equal_those_of_the_updated_tables(spark, awkward_bank, earlier, tmp_path):
     some = earlier(kyc_client_updates=pc.field("update_id") < 20, transaction_file_lines=pc.field("line_id") < 30)
     for folder in (some, awkward_bank):
@@ -73,29 +130,44 @@ def test_redoing_one_snapshot_leaves_the_others(spark, awkward_bank, tmp_path):
     assert_matches_statement(scores, "client_score_backfill", awkward_bank)
 
 
-def test_long_lists_of_a_dossier_continue_on_further_pages(spark, awkward_bank, tmp_path, monkeypatch):
-    monkeypatch.setattr(dossiers, "PAGE_SIZE", 10)
-    reporting.client_case_files(spark, awkward_bank, tmp_path)
-    dossier = by_key(spark.read.json(f"{tmp_path}/case_files/dossiers"), "client_id")[HOT_CLIENT]
-    pages = spark.read.json(f"{tmp_path}/case_files/further_pages").where(f"client_id = {HOT_CLIENT}").collect()
-    for name, table, key in (("documents", "kyc_documents", "document_id"), ("referrals", "review_cases", "case_id")):
-        filed = [(entry[key],) for page in (dossier, *pages) for entry in page[name] or []]
-        expected = database(awkward_bank).sql(f"SELECT DISTINCT {key} FROM {table} WHERE client_id = {HOT_CLIENT}")
-        assert_same_rows(filed, expected.fetchall())
-        assert 0 < len(dossier[name]) < len(filed)
-    assert [alert.position for alert in dossier.worst_transactions] == list(range(1, 11))
-    assert dossier.profile.total_transactions > 400
+def test_a_backfill_rebuilds_whichever_figures_its_rules_name(spark, tmp_path):
+    catalog = Rule(CLIENT, "Much", "total_amount > 150", 1.0), Rule(CLIENT, "Busy", "tx_last_30 * avg_amount > 0", 0.5)
+    feed, days = [posting(1, 1, 3, 1), posting(2, 1, 4, 1)], [date(2025, 2, 28), date(2025, 3, 31), date(2025, 4, 30)]
+    folder = write_inputs(tmp_path / "in", kyc_clients=[client(1)], kyc_transactions=feed)
+    lookback.client_score_backfill(spark, folder, tmp_path / "out", Settings(rules=catalog), days)
+    snapshots = Outputs(spark, tmp_path / "out").read("client_score_snapshots").select("as_of", "total_risk_score")
+    assert sorted(snapshots.collect()) == list(zip(days, [0.0, 0.5, 1.0]))
+
+
+def test_a_dossier_gives_back_every_entry_however_many_there_are(spark, tmp_path):
+    sizes = {1: 0, 2: 2_500, 3: 12_000}
+    folder = write_inputs(
+        tmp_path / "in",
+        kyc_clients=[client(owner, kyc_status="Pending") for owner in sizes],
+        kyc_documents=[{"document_id": 4 * n + own, "client_id": own} for own in sizes for n in range(sizes[own])],
+        review_cases=[{"case_id": number, "client_id": 3} for number in range(40)],
+        kyc_transactions=[transaction(n, client_id=3, transaction_amount=str(20_000 + n)) for n in range(12)],
+    )
+    index = by_key(reporting.client_case_files(spark, folder, tmp_path / "out"), "client_id")
+    assert [index[owner][4:7] for owner in sizes] == [(0, 0, 0), (2_500, 0, 0), (12_000, 40, 12)]
+    assert index[3].top_alert_ids == "11,10,9,8,7,6,5,4,3,2"
+    parts = spark.read.json(f"{tmp_path}/out/case_files")
+    assert sorted(parts.select("client_id", "parts").collect()) == [(1, 1), (2, 1), *[(3, 3)] * 3]
+    for owner, dossier in by_key(dossiers.whole_dossiers(parts), "client_id").items():
+        assert [paper.document_id for paper in dossier.documents] == list(range(owner, 4 * sizes[owner], 4))
+        assert (len(dossier.referrals), dossier.profile.total_transactions) == ((40, 12) if owner == 3 else (0, 0))
 
 
 def test_unusable_bureau_replies_are_quarantined_with_their_text(spark, tmp_path):
     # The replies are made up for this test.
-    odd_but_usable = '{"score": 1, "accounts": "none", "fraud_reports": null, "extra": {}}'
+    odd_but_usable = '{"score": 1, "accounts": "none", "fraud_reports": null, "extra": {}, "extra": 2}'
     problems = {odd_but_usable: None, '{"score": 1': "not_json", '{"score": "1"}': "no_score", None: "missing"}
+    problems |= dict.fromkeys(['{"score":1}],"x":[2', '{"score":1},"x"', '{"score":1} {}', ""], "not_json")
     reports = [
         {"report_id": number, "client_id": 1, "fetched_at": datetime(2025, 1, 1 + number), "payload": payload}
         for number, payload in enumerate(problems)
     ]
     folder = write_inputs(tmp_path / "in", kyc_clients=[client(1)], bureau_reports=reports * 2)
-    assert external.bureau_enrichment(spark, folder, tmp_path / "out").collect() == [(1, 0, 1, 0, 0, 0, 0, 3)]
+    assert external.bureau_enrichment(spark, folder, tmp_path / "out").collect() == [(1, 0, 1, 0, 0, 0, 0, 7)]
     quarantined = Outputs(spark, tmp_path / "out").read("quarantine/bureau_reports").select("payload", "problem")
     assert_same_rows(quarantined.collect(), [item for item in problems.items() if item[1]])
