@@ -9,15 +9,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.parsing import ISO_DATE
 from riskloom.jobs import JOBS, MODULES, Job, jobs_in
 from riskloom.models.store import ModelError
 from riskloom.operators.reports import preview
 from riskloom.plans.rule_scores import load_rules
 from riskloom.session import start_session
-from riskloom.settings import DEFAULTS, Settings, StreamSettings
+from riskloom.settings import DEFAULTS, PROFILES, Settings, StreamSettings
 from riskloom.sources.files import MissingDataError
-from riskloom.sources.inputs import SchemaError
-from riskloom.sources.outputs import Outputs
+from riskloom.sources.inputs import Extract, SchemaError
+from riskloom.sources.outputs import FORMATS, Destination, Outputs
+from riskloom.sources.postings import DeliveryError
+
+# The options that only some jobs take.
+_JOB_OPTIONS = ("model_dir", "days", "extract_names", "extract_date_format")
 
 
 def _first_line(documented: object) -> str:
@@ -31,6 +36,13 @@ def _job_list() -> str:
     return "\n".join(lines)
 
 
+def _table_name(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if not name:
+        raise argparse.ArgumentTypeError(f"expected TABLE=NAME, not {text!r}")
+    return table, name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="riskloom",
@@ -42,11 +54,19 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     add("--input", required=True, metavar="FOLDER", help="where the input tables lie")
     add("--output", required=True, metavar="FOLDER", help="where results, models and stream checkpoints go")
+    naming = {"nargs": "+", "type": _table_name, "metavar": "TABLE=NAME"}
+    add("--names", default=(), help="the inputs that lie under other names, such as kyc_clients=parties", **naming)
+    add("--date-format", default=ISO_DATE, help="how the inputs write their dates (default: %(default)s)")
+    add("--one-record-per-line", action="store_true", help="no CSV field holds a line break, so files can be split")
+    add("--output-format", choices=FORMATS, help="the format of the stored datasets; the two reports are always CSV")
+    add("--profile", choices=PROFILES, default=DEFAULTS.profile, help="the rules and policy of every stage")
     add("--as-of", default=DEFAULTS.as_of, help="the day of the extract (default: %(default)s)", **day)
     add("--training-cutoff", default=DEFAULTS.training_cutoff, help="saved models learn from before it", **day)
     add("--rules", metavar="FOLDER", help="use the compliance_rules table there instead of the stock rules")
     add("--model-dir", metavar="FOLDER", help="score with this saved model instead of fitting one")
     add("--days", nargs="+", help="rebuild only these snapshots of a backfill", **day)
+    add("--extract-names", help="the names under which an extract is exported", **naming)
+    add("--extract-date-format", help="the date format in which an extract is exported")
     add("--interval", help="keep a stream running and look for files this often, such as '1 minute'")
     add("--files-per-batch", type=int, default=DEFAULTS.stream.files_per_batch, metavar="N")
     return parser
@@ -59,11 +79,14 @@ def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> DataFr
         training_cutoff=arguments.training_cutoff,
         rules=load_rules(spark, arguments.rules) if arguments.rules else DEFAULTS.rules,
         stream=StreamSettings(arguments.files_per_batch, arguments.interval),
+        profile=arguments.profile,
     )
-    offered = vars(arguments) | {"output_dir": arguments.output, "settings": settings}
-    taken = {name: offered[name] for name in list(inspect.signature(job).parameters)[2:]}
-    result = job(spark, arguments.input, **taken)
-    return result if "output_dir" in taken else Outputs(spark, arguments.output).write(job.__name__, result)
+    extract = Extract(arguments.input, dict(arguments.names), arguments.date_format, arguments.one_record_per_line)
+    output = Destination(arguments.output, arguments.output_format) if arguments.output_format else arguments.output
+    offered = vars(arguments) | {"output_dir": output, "settings": settings}
+    taken = {name: offered[name] for name in list(inspect.signature(job).parameters)[2:] if offered[name]}
+    result = job(spark, extract, **taken)
+    return result if "output_dir" in taken else Outputs(spark, output).write(job.__name__, result)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -71,14 +94,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = parser.parse_args(argv)
     job = JOBS[arguments.job]
-    for option in ("model_dir", "days"):
+    for option in _JOB_OPTIONS:
         if getattr(arguments, option) and option not in inspect.signature(job).parameters:
             parser.error(f"{arguments.job} does not take --{option.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
         preview(_run(start_session(), job, arguments)).show(truncate=60)
-    except (MissingDataError, SchemaError, ModelError) as error:
+    except (MissingDataError, SchemaError, ModelError, DeliveryError) as error:
         print(f"riskloom: {error}", file=sys.stderr)
         return 1
     return 0

@@ -12,6 +12,7 @@ from riskloom.plans import (
     calibration,
     connections,
     external,
+    extracts,
     ingestion,
     learning,
     lookback,
@@ -33,6 +34,7 @@ MODULES = (
     verdicts,
     anomalies,
     ingestion,
+    extracts,
     upkeep,
     monitoring,
     connections,

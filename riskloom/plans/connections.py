@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import networks
+from riskloom.operators import networks, parties
 from riskloom.plans import views
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import CLIENTS, INVESTIGATIONS, TRANSACTIONS
+from riskloom.sources.scratch import materialize
 
 
 def related_client_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -15,6 +16,16 @@ def related_client_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return networks.related_groups(Inputs(spark, input_dir).read(CLIENTS))
 
 
+def related_party_assessment(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score each group of related records as one party, exposing those who split activity to stay under limits."""
+    inputs = Inputs(spark, input_dir)
+    profiles = views.client_profiles(inputs, settings)
+    groups = materialize(networks.related_groups(inputs.read(CLIENTS)))
+    internal = parties.internal_amounts(inputs.read(TRANSACTIONS), groups)
+    scored = parties.score_parties(profiles, groups, settings.client_rules)
+    return scored.join(internal, "group_id", "left").fillna(0.0, "internal_amount")
+
+
 def transfer_networks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split clients into networks tied by large transfers, and count each one's confirmed offenders."""
     inputs = Inputs(spark, input_dir)

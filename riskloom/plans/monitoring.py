@@ -1,11 +1,30 @@
 """Jobs that watch each client's behaviour and look for ways of slipping money past the rules."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators import behaviour, schemes
+from riskloom.operators import alert_cases, behaviour, schemes
+from riskloom.operators.activity import dated
+from riskloom.plans import views
+from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.schemas import CLIENTS, COUNTRY_RATINGS, REVIEW_CASES, TRANSACTIONS
+from riskloom.sources.outputs import Outputs
+from riskloom.sources.schemas import CLIENTS, CORE_TABLES, COUNTRY_RATINGS, REVIEW_CASES, TRANSACTIONS
+from riskloom.sources.scratch import materialize
+
+# What the detectors of schemes need of a transaction.
+_MONITORED = (
+    "transaction_id",
+    "client_id",
+    "counterparty_id",
+    "transaction_date",
+    "transaction_amount",
+    "transaction_type",
+    "status",
+)
 
 
 def client_behaviour_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,3 +83,35 @@ def round_trip_transfers(spark: SparkSession, input_dir: str) -> DataFrame:
 def circular_flows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find large sums that return to their sender through two other clients within two weeks."""
     return schemes.circles(Inputs(spark, input_dir).read(TRANSACTIONS))
+
+
+def _detectors(feed: DataFrame, inputs: Inputs, settings: Settings) -> dict[str, Callable[[], DataFrame]]:
+    """For each pattern, a function that finds the clients and dates at which it shows."""
+
+    def shifts() -> DataFrame:
+        reviewed = behaviour.shifts_after_review(feed, inputs.read(REVIEW_CASES), settings.as_of)
+        return reviewed.where(F.col("shift").isin("dropped", "surged")).select("client_id", "opened_on")
+
+    return {
+        "burst": lambda: behaviour.bursts(feed).select("client_id", "transaction_date"),
+        "circle": lambda: schemes.circles(feed).select("client_a", "opened_on"),
+        "round_trip": lambda: schemes.round_trips(feed).select("client_id", "transaction_date"),
+        "shift": shifts,
+        "smurfing": lambda: schemes.fan_in(feed, inputs.read(CLIENTS)).select("receiver_id", "window_end"),
+        "structuring": lambda: schemes.structuring(feed).select("client_id", "window_end"),
+    }
+
+
+def scheme_monitoring_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run all detectors of schemes, and merge their alerts into one case per client and episode.
+
+    The feed is parsed once for all of them. Every alert is stored in ``scheme_alerts`` with its case,
+    which is known by its client and first date.
+    """
+    inputs, outputs = Inputs(spark, input_dir).require(*CORE_TABLES, REVIEW_CASES), Outputs(spark, output_dir)
+    detectors = _detectors(materialize(dated(inputs.read(TRANSACTIONS).select(*_MONITORED))), inputs, settings)
+    found = dict(zip(detectors, side_by_side(spark, *detectors.values())))
+    alerts = outputs.write("scheme_alerts", alert_cases.alerts_by_case(found))
+    return outputs.write("scheme_cases", alert_cases.cases(alerts, views.scored_clients(inputs, settings)))
