@@ -35,11 +35,12 @@ REPORTING_WORDS = (
 # Words of the same languages that address the reader.
 ADDRESSING_WORDS = "you your yourself dein deine dich dir toi tu vous eres tú usted".split()
 
-# A learned term occurs in at least so many toxic documents, which have at least this share of its uses.
-_LEAST_DOCUMENTS, _LEAST_PURITY = 3, 0.9
-_STEM_LENGTHS = (4, 5)
-# One use in a clean document cancels so many in toxic ones, and a coincidence this unlikely is none.
-_COUNTER_WEIGHT, _CHANCE = 5, 1e-7
+# A term is taken to have this share of its uses in toxic documents. It is learned if its uses are so many
+# times likelier under that assumption than by chance, or if it is the best explanation of so many documents.
+_TERM_PURITY, _LEAST_ODDS, _LEAST_EXPLAINED = 0.85, 1e5, 4
+
+# A learned stem has one of these lengths, and at least so many different words go on from it.
+_STEM_LENGTHS, _LEAST_FORMS = (4, 5, 6, 7), 4
 
 # The intercept and the weights of total, strongest and relative evidence where there are no labels.
 _PRIOR = (-6.0, 3.0, 3.0, 3.0)
@@ -108,42 +109,49 @@ def _describe(texts: Texts) -> pa.StructArray:
     return struct_of({"kin": pa.array(kin, mask=words.counts < 5), "words": distinct})
 
 
-def _learn_terms(examples: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The words and stems that mark toxic examples, the best supported first.
+def _learn_terms(examples: DataFrame, vocabulary: DataFrame, toxic_share: float, most: int) -> list[str]:
+    """The words and stems that mark toxic examples, the best supported first, less those that a stem covers.
 
-    A use is one distinct word of one document. A rare word may be in toxic documents only by chance, so
-    a term has to be either too frequent for chance, or the best explanation of several documents.
+    A use is one distinct word of one document. By chance, ``toxic_share`` of a word's uses are toxic.
     """
-    word = F.col("word")
-    stems = (F.when(F.length(word) >= size, F.concat(word[1:size], F.lit(STEM_MARK))) for size in _STEM_LENGTHS)
-    words = examples.select("doc_id", "label", F.explode("words").alias("word"))
-    forms = F.array(F.when(F.length(word) <= LONGEST_TERM, word), *stems)
-    uses = words.select("doc_id", "label", F.explode(forms).alias("term")).dropna()
-    clean = uses.where(F.col("label") == 0).groupBy("term").agg(F.count("*").alias("clean"))
-    toxic_uses = materialize(uses.where(F.col("label") == 1).groupBy("doc_id", "term").count())
-    support = toxic_uses.groupBy("term").agg(F.sum("count").alias("support"), F.count("*").alias("documents"))
-    support = support.where(F.col("documents") >= _LEAST_DOCUMENTS)
-    counted = support.join(clean, "term", "left").fillna(0)
-    pure = materialize(counted.where(F.col("support") >= _LEAST_PURITY * (F.col("support") + F.col("clean"))))
-    doubt = _COUNTER_WEIGHT * F.col("clean")
-    strength = F.struct(F.col("documents") - doubt, ~F.col("term").endswith(STEM_MARK), F.length("term"), "term")
-    best = toxic_uses.join(pure, "term").groupBy("doc_id").agg(F.max_by("term", strength).alias("term"))
-    explained = best.groupBy("term").agg(F.count("*").alias("explained"))
-    is_beyond_chance = F.col("support") - doubt > math.log(_CHANCE, toxic_share)
-    terms = pure.join(explained, "term", "left").where(is_beyond_chance | (F.col("explained") >= _LEAST_DOCUMENTS))
-    return [row.term for row in terms.orderBy(F.desc("support"), "term").limit(most).collect()]
-
-
-def _learn_harmless(examples: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
+    word, is_stem = F.col("word"), F.col("term").endswith(STEM_MARK)
+    stems = (F.when(F.length(word) > size, F.concat(word[1:size], F.lit(STEM_MARK))) for size in _STEM_LENGTHS)
+    forms = F.explode(F.array(F.when(F.length(word) <= LONGEST_TERM, word), *stems))
+    purity = max(_TERM_PURITY, (1 + toxic_share) / 2)
+    per_toxic_use, per_clean_use = math.log(purity / toxic_share), math.log((1 - purity) / (1 - toxic_share))
+    likely = materialize(
+        vocabulary.withColumn("term", forms)
+        .dropna()
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum(F.sign("toxic")).alias("forms"))
+        .withColumn("log_odds", F.col("toxic") * per_toxic_use + F.col("clean") * per_clean_use)
+        .where((F.col("log_odds") > per_toxic_use) & (~is_stem | (F.col("forms") >= _LEAST_FORMS)))
+    )
+    explained = (
+        examples.where(F.col("label") == 1)
+        .select("doc_id", F.explode("words").alias("word"))
+        .withColumn("term", forms)
+        .join(likely, "term")
+        .groupBy("doc_id")
+        .agg(F.max_by("term", F.struct("log_odds", ~is_stem, F.length("term"), "term")).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("explained"))
+    )
+    is_convincing = (F.col("log_odds") > math.log(_LEAST_ODDS)) | (F.col("explained") >= _LEAST_EXPLAINED)
+    terms = likely.join(explained, "term", "left").where(is_convincing)
+    terms = [row.term for row in terms.orderBy(F.desc("log_odds"), "term").limit(most).collect()]
+    learned = set(terms)
+    return [term for term in terms if learned.isdisjoint({term[:size] + STEM_MARK for size in _STEM_LENGTHS} - {term})]
+
+
+def _learn_harmless(vocabulary: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
     """The words that resemble a term but are in several clean examples, and so are no misspellings."""
 
     def distance(words: pa.Array) -> pa.Array:
         return pa.array(lexicon.distances(words))
 
-    words = examples.select("label", F.explode("words").alias("word")).groupBy("word")
-    usual = words.agg(F.count_if(F.col("label") == 0).alias("clean"), F.avg("label").alias("purity"))
-    usual = usual.where((F.col("clean") > 1) & (F.col("purity") < 0.5))
-    similar = materialize(usual).where(F.arrow_udf(distance, "bigint")("word") < NO_MATCH)
+    usual = vocabulary.where(F.col("clean") > F.greatest("toxic", F.lit(1)))
+    similar = usual.where(F.arrow_udf(distance, "bigint")("word") < NO_MATCH)
     return [row.word for row in similar.orderBy(F.desc("clean"), "word").limit(most).collect()]
 
 
@@ -226,7 +234,9 @@ def fit_toxicity_model(
         examples, (toxic_share,) = materialize_measuring(examples, [F.greatest(by_words, F.avg("label"))])
         if toxic_share in (None, 0, 1):
             return ToxicityModel(tuple(known_terms))
-        terms = tuple(dict.fromkeys([*known_terms, *_learn_terms(examples, toxic_share, most_terms)]))
+        uses = examples.select("label", F.explode("words").alias("word")).groupBy("word")
+        vocabulary = materialize(uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
+        terms = tuple(dict.fromkeys([*known_terms, *_learn_terms(examples, vocabulary, toxic_share, most_terms)]))
         lexicon = Lexicon(terms)
-        harmless = tuple(word for word in _learn_harmless(examples, lexicon, most_terms) if word not in terms)
+        harmless = tuple(word for word in _learn_harmless(vocabulary, lexicon, most_terms) if word not in terms)
         return ToxicityModel(terms, harmless, _calibrate(sample, lexicon, harmless))
