@@ -137,7 +137,7 @@ def _merges(classes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> l
     """Tables of connected components which, applied in turn, take each class to its group of near copies."""
     members = classes.select(F.explode("bands").alias("bucket"), "key", F.col("key").alias("component"))
     members = materialize(_under_pivots(members))
-    texts = materialize(texts.join(members.select("key"), "key", "left_semi"))
+    texts = materialize(texts.join(members.select("key").hint("shuffle_hash"), "key", "left_semi"))
     members = members.where(F.col("key") != F.col("pivot"))
     verified = _with_texts(members, texts).withColumn("linked", resemblance.verify(F.col("text"), F.col("pivot_text")))
     links = verified.where("linked").select(F.col("key").alias("src"), F.col("pivot").alias("dst"))

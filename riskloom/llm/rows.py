@@ -70,8 +70,12 @@ class Keyed:
         return self._docs.select(F.col(self._key).alias("key"), "doc_id", "text")
 
     def with_findings(self, findings: DataFrame) -> DataFrame:
-        """The documents with the columns of at most one row per ``key``, null where there is none."""
+        """The documents with the columns of at most one row per ``key``, null where there is none.
+
+        Findings grow with the corpus, so they are never broadcast. They are the side that is hashed,
+        which spares sorting the texts.
+        """
         name = spare_name(self._docs, "found")
         fields = F.struct(*(column for column in findings.columns if column != "key"))
-        packed = findings.select(F.col("key").alias(self._key), fields.alias(name))
+        packed = findings.select(F.col("key").alias(self._key), fields.alias(name)).hint("shuffle_hash")
         return _unpacked(self._docs.join(packed, self._key, "left").drop(self._key), name)
