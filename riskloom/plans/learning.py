@@ -13,7 +13,7 @@ from riskloom.plans import views
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import CLIENTS, COUNTRY_RATINGS, DOCUMENTS, INVESTIGATIONS
+from riskloom.sources.schemas import CLIENTS, COUNTRY_RATINGS, DOCUMENTS, INVESTIGATIONS, NETWORK_INVESTIGATIONS, Table
 from riskloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,21 @@ def alert_triage_model(
     return estimates
 
 
+def _graph_scores(name: str, findings: Table, inputs: Inputs, outputs: Outputs, seed: int) -> DataFrame:
+    """Train, save and measure the graph network on one desk's findings, and store every client's probability."""
+    rated = views.rated_destinations(inputs.require(findings))
+    nodes = graph_network.node_inputs(inputs.read(CLIENTS), rated, inputs.read(COUNTRY_RATINGS))
+    labels = client_labels(inputs.read(findings)).withColumnRenamed("positive", "confirmed")
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "client_id"), F.lit(_HELD_OUT_ONE_IN)) == 0
+    in_training = F.col("confirmed").isNotNull() & ~held_out
+    examples = materialize(nodes.join(labels, "client_id", "left").withColumn("in_training", in_training))
+    model = graph_network.fit(examples.where("in_training"), seed)
+    model.write().overwrite().save(outputs.path(f"models/{name}"))
+    scores = outputs.write(f"{name}_scores", supervised.predict(model, examples))
+    _report_quality(name, scores.where(~F.col("in_training")), outputs)
+    return scores
+
+
 def transfer_graph_neural_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -61,15 +76,17 @@ def transfer_graph_neural_scores(
 
     ``confirmed`` is the client's known outcome, if any, and ``in_training`` says whether the network saw it.
     """
-    inputs, outputs, seed = Inputs(spark, input_dir), Outputs(spark, output_dir), settings.client_forest.seed
-    rated = views.rated_destinations(inputs)
-    nodes = graph_network.node_inputs(inputs.read(CLIENTS), rated, inputs.read(COUNTRY_RATINGS))
-    labels = client_labels(inputs.read(INVESTIGATIONS)).withColumnRenamed("positive", "confirmed")
-    held_out = F.pmod(F.xxhash64(F.lit(seed), "client_id"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    in_training = F.col("confirmed").isNotNull() & ~held_out
-    examples = materialize(nodes.join(labels, "client_id", "left").withColumn("in_training", in_training))
-    model = graph_network.fit(examples.where("in_training"), seed)
-    model.write().overwrite().save(outputs.path("models/transfer_graph"))
-    scores = outputs.write("transfer_graph_neural_scores", supervised.predict(model, examples))
-    _report_quality("transfer_graph", scores.where(~F.col("in_training")), outputs)
-    return scores
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    return _graph_scores("transfer_graph_neural", INVESTIGATIONS, inputs, outputs, settings.client_forest.seed)
+
+
+def network_participation_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train the graph network on the network desk's findings, and estimate who takes part in a laundering network.
+
+    That depends on whom a client deals with more than on its own record, so rules and anomaly scores
+    tend to miss it. The columns are those of :func:`transfer_graph_neural_scores`.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
+    return _graph_scores("network_participation", NETWORK_INVESTIGATIONS, inputs, outputs, settings.client_forest.seed)

@@ -149,6 +149,9 @@ INVESTIGATIONS = Table(
     {"investigation_id": "bigint", "client_id": "bigint", "closed_on": "date", "confirmed": "boolean"},
 )
 
+# The investigations of the desk that looks into laundering networks.
+NETWORK_INVESTIGATIONS = Table("network_investigations", INVESTIGATIONS.columns)
+
 # What every risk assessment starts from.
 CORE_TABLES = (CLIENTS, DOCUMENTS, TRANSACTIONS, COUNTRY_RATINGS)
 

@@ -97,8 +97,15 @@ def test_later_outcomes_change_no_triage_probability(spark, tmp_path):
     assert estimated == probabilities(False) and estimated[1] < 0.5 < estimated[0] and 0 <= estimated[99] <= 1
 
 
-def test_the_graph_network_scores_every_client_better_than_chance(spark, samples):
-    scores = by_key(learning.transfer_graph_neural_scores(spark, samples / "sf0.1"), "client_id")
+def test_one_outcome_alone_gives_every_investigation_the_same_chance(spark, tmp_path):
+    rows = [(1, 1, date(2025, 1, 1), False), (2, 2, date(2025, 1, 1), False), (3, 1, date(2025, 6, 1), None)]
+    folder = write_inputs(tmp_path, investigation_outcomes=[dict(zip(INVESTIGATIONS.columns, row)) for row in rows])
+    assert learning.alert_triage_model(spark, folder).collect() == [(3, 1, None, 0.25)]
+
+
+@pytest.mark.parametrize("job", [learning.transfer_graph_neural_scores, learning.network_participation_scores])
+def test_the_graph_network_scores_every_client_better_than_chance(spark, samples, job):
+    scores = by_key(job(spark, samples / "sf0.1"), "client_id")
     assert len(scores) == len(database(samples / "sf0.1").sql("FROM kyc_clients"))
     assert area_under_roc([row for row in scores.values() if not row.in_training]) > 0.65
 
