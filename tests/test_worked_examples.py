@@ -279,6 +279,15 @@ def rule_backtest():
     return TWO_RULES | {"investigation_outcomes": outcomes}, due, "precision_rate IS NOT NULL"
 
 
+@example
+def verdict_backtest():
+    statuses = {1: "Verified", 2: "Verified", 3: "Verified", 4: "Pending"}
+    cases = [client(owner, case_id=owner, opened_at=noon(50), kyc_status=status) for owner, status in statuses.items()]
+    outcomes = [outcome(1, True, 50), outcome(2, True, 49), outcome(2, False, 51), outcome(3, None)]
+    due = [("APPROVE", 3, 2, 1, 0.5), ("REJECT", 1, 0, 0, None)]
+    return {"review_cases": cases, "investigation_outcomes": outcomes}, due
+
+
 @example
 def amount_threshold_sweep():
     feed = paid(1, 0, 5_000) + paid(1, 0, 6_000) * 2 + paid(2, 0, 6_000.5) + paid(None, 0, 7_000)
