@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.session import costly_tasks, with_options
 from riskloom.settings import StreamSettings
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.scratch import short_lived
+from riskloom.sources.scratch import materialize, short_lived
 
 # A repeat may come months after its original, so every id seen is kept as state. RocksDB holds that
 # on disk instead of the heap, and checkpoints only what a batch has changed.
@@ -51,17 +51,12 @@ def for_each_batch(
     """Call ``handle`` with a delivery name and the new or changed rows of every micro-batch.
 
     After a stop, the last batch comes again under the same name, so tables can tell that they have it.
-    Spark's state advances only if all of a batch is computed, which a handler that skips it would not do.
+    A batch is stored first: Spark's state advances only if all of it is computed, and a handler may skip it.
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            batch.count()
-            with short_lived(batch.sparkSession):
-                handle(f"batch-{number}", batch)
-        finally:
-            batch.unpersist()
+        with short_lived(batch.sparkSession):
+            handle(f"batch-{number}", materialize(batch))
 
     writer = _writer(rows).outputMode("update").foreachBatch(handle_batch)
     _run(writer, outputs.path(f"checkpoints/{name}"), pace)
