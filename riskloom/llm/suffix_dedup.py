@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.flags import sum_or_zero
 from riskloom.llm.arrays import lists_of, mixed, offsets_of, ranges, rolling_hashes, run_starts, struct_of
 from riskloom.llm.rows import Keyed, text_bytes, with_fields
 from riskloom.llm.spans import cut_bytes, gathered_spans
@@ -68,27 +69,40 @@ def _anchored_runs(length: int, anchor_length: int, texts: Texts) -> pa.ListArra
 
 
 def _shared_pieces(sources: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Cut ``bytes`` that begin at ``origin`` of document ``key`` into pieces of the same form.
+    """Cut ``bytes``, which begin at ``origin`` of document ``key`` and stand for so many ``copies``, into pieces.
 
     Anchors are counted before any text moves. One that is seen at a single place of the corpus cannot
     be in two equal windows, so its piece has nothing to be sorted against.
     """
     find_runs = per_text(partial(_anchored_runs, length, anchor_length), _RUNS)
-    runs = materialize(sources.select("key", "origin", F.inline(find_runs("bytes"))))
-    sightings = runs.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
+    runs = materialize(sources.select("key", "origin", "copies", F.inline(find_runs("bytes"))))
+    sightings = runs.groupBy("anchor").agg(F.sum(F.col("sightings") * F.col("copies")).alias("sightings"))
     shared = materialize(sightings.where(F.col("sightings") > 1).select("anchor"))
     wanted = lookup(runs, shared, ["anchor"], "left_semi").groupBy("key", "origin")
     wanted = wanted.agg(F.collect_list(F.struct("anchor", "offset", "windows")).alias("runs"))
-    cut = sources.join(wanted, ["key", "origin"]).select("key", "origin", "bytes", F.inline("runs"))
+    cut = sources.join(wanted, ["key", "origin"]).select(*sources.columns, F.inline("runs"))
     piece = F.col("bytes").substr(F.col("offset") + 1, F.col("windows") + (length - 1))
-    pieces = cut.select("key", (F.col("origin") + F.col("offset")).alias("origin"), "anchor", piece.alias("bytes"))
-    pieces = materialize(pieces.withColumn("digest", F.unhex(F.sha2("bytes", 256))))
+    pieces = cut.withColumns({"origin": F.col("origin") + F.col("offset"), "bytes": piece}).drop("offset", "windows")
+    pieces = materialize(pieces.withColumns({"size": F.length("bytes"), "digest": F.unhex(F.sha2("bytes", 256))}))
     release(runs, shared)
     return pieces
 
 
+def _each_once(pieces: DataFrame) -> DataFrame:
+    """The distinct pieces, each at a place in the first document that has it and with all its ``copies``."""
+    return pieces.groupBy("anchor", "digest", "size", "bytes").agg(
+        F.min("key").alias("key"), F.min_by("origin", "key").alias("origin"), F.sum("copies").alias("copies")
+    )
+
+
+def _copied_spans(pieces: DataFrame, distinct: DataFrame) -> DataFrame:
+    """All places of the pieces that have copies, and whose windows thus all repeat."""
+    copied = lookup(pieces, distinct.where(F.col("copies") > 1).select("digest"), ["digest"], "left_semi")
+    return copied.select("key", F.col("origin").alias("start"), (F.col("origin") + F.col("size")).alias("stop"))
+
+
 def _repeats_in_shard(shard: pa.Table, length: int, block_suffixes: int) -> pa.Table:
-    """The spans of each distinct piece that are covered by windows which occur twice in the shard."""
+    """The spans of documents that are covered by windows which occur twice in a shard of distinct pieces."""
     pieces = shard["bytes"].to_pylist()
     text, sizes = b"".join(pieces), np.array([len(piece) for piece in pieces])
     origins, counts = offsets_of(sizes)[:-1], sizes - length + 1
@@ -106,32 +120,31 @@ def _repeats_in_shard(shard: pa.Table, length: int, block_suffixes: int) -> pa.T
     starts = np.flatnonzero(repeated)
     owners = np.searchsorted(origins, starts, "right") - 1
     opens = run_starts(owners, starts - np.arange(len(starts)))
-    starts = (starts - origins[owners]).astype(np.int32)
-    spans = {"start": starts[opens], "stop": starts[np.roll(opens, -1)] + length}
-    return pa.table({name: shard[name].take(owners[opens]) for name in ("anchor", "digest")} | spans)
+    starts = (starts - origins[owners] + shard["origin"].to_numpy()[owners]).astype(np.int32)
+    stops = starts[np.roll(opens, -1)] + length
+    return pa.table({"key": shard["key"].take(owners[opens]), "start": starts[opens], "stop": stops})
 
 
-def _pieces_by_anchor(sources: DataFrame, length: int, most_bytes: int) -> tuple[DataFrame, DataFrame, int]:
-    """All pieces; the distinct ones, of which no anchor has over ``most_bytes``; and a bound on their size.
+def _pieces_by_anchor(sources: DataFrame, length: int, most_bytes: int) -> tuple[DataFrame, int, DataFrame]:
+    """Distinct pieces of which no anchor has over ``most_bytes``; a bound on their size; their copies' spans.
 
     A phrase that is common in many contexts crowds its anchor. Those pieces are cut again by longer
     anchors, and at last by whole windows, where only equal pieces can share one.
     """
-    occurrences, settled, total_bytes = [], [], 0
+    settled, total_bytes, copied = [], 0, []
     for anchor_length in sorted({math.ceil(length / 3), math.ceil(0.8 * length), length}):
         pieces = _shared_pieces(sources, length, anchor_length)
-        distinct = pieces.groupBy("anchor", "digest", "bytes").agg(F.count("*").alias("copies"))
-        distinct, (size,) = materialize_measuring(distinct.withColumn("size", F.length("bytes")), [F.sum("size")])
+        distinct, (size,) = materialize_measuring(_each_once(pieces), [sum_or_zero("size")])
         sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
         is_crowded = (F.col("size") > most_bytes) & F.lit(anchor_length < length)
         crowded, count = materialize_counting(sizes.where(is_crowded).select("anchor"))
-        occurrences.append(pieces)
-        settled.append(lookup(distinct, crowded, ["anchor"], "left_anti"))
-        total_bytes += size or 0
+        settled.append(lookup(distinct, crowded, ["anchor"], "left_anti").drop("digest"))
+        copied.append(_copied_spans(pieces, distinct))
+        total_bytes += size
         if not count:
             break
-        sources = lookup(pieces, crowded, ["anchor"], "left_semi").select("key", "origin", "bytes")
-    return reduce(DataFrame.unionByName, occurrences), reduce(DataFrame.unionByName, settled), total_bytes
+        sources = lookup(distinct, crowded, ["anchor"], "left_semi").select(sources.columns)
+    return reduce(DataFrame.unionByName, settled), total_bytes, reduce(DataFrame.unionByName, copied)
 
 
 def remove_repeated_strings(
@@ -156,18 +169,12 @@ def remove_repeated_strings(
         raise ValueError(f"length must be at least 1, not {length}")
     keyed = Keyed(docs)
     with short_lived(docs.sparkSession) as keep:
-        whole = keyed.texts.select("key", F.lit(0).alias("origin"), text_bytes().alias("bytes"))
-        occurrences, distinct, total_bytes = _pieces_by_anchor(whole, length, shard_bytes // 4)
-        shards = max(shuffle_partitions(docs.sparkSession), math.ceil(total_bytes / shard_bytes))
-        repeats = materialize(
-            distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-            .groupBy("shard")
-            .applyInArrow(
-                lambda shard: _repeats_in_shard(shard, length, block_suffixes),
-                "anchor bigint, digest binary, start int, stop int",
-            )
+        whole = keyed.texts.withColumns({"origin": F.lit(0), "copies": F.lit(1), "bytes": text_bytes()})
+        pieces, total_bytes, copied = _pieces_by_anchor(whole.drop("doc_id", "text"), length, shard_bytes // 4)
+        count = max(shuffle_partitions(docs.sparkSession), math.ceil(total_bytes / shard_bytes))
+        shards = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(count))).groupBy("shard")
+        repeats = shards.applyInArrow(
+            lambda shard: _repeats_in_shard(shard, length, block_suffixes), "key bigint, start int, stop int"
         )
-        placed = lookup(occurrences.drop("bytes"), repeats, ["anchor", "digest"], "inner")
-        placed = placed.withColumns({end: F.col("origin") + F.col(end) for end in ("start", "stop")})
-        spans = keep(gathered_spans(placed))
+        spans = keep(gathered_spans(repeats.unionByName(copied)))
     return with_fields(keyed.with_findings(spans), cut_bytes(F.col("removed_spans")))
