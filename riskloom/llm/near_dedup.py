@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.flags import sum_or_zero
 from riskloom.llm.arrays import in_longer_run, owners_of, run_starts
 from riskloom.llm.minhash import Resemblance, shingle_sets
 from riskloom.llm.rows import Keyed, text_bytes
@@ -56,41 +57,43 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _open_groups(members: DataFrame) -> tuple[DataFrame, int, float]:
-    """The members of groups that span several components, with ``size``; their number; the crowded pairs."""
-    groups = members.groupBy("pivot").agg(
-        F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("is_open")
+    """The members of the groups that span several components; how many groups; their crowded tile pairs.
+
+    Each member gets its group's largest component as ``main``, the tiles that this and the others fill,
+    and whether the group ``is_crowded``, that is, needs more than one pair of tiles.
+    """
+    load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCS))
+    loads = members.groupBy("pivot", "component").agg(F.sum(load).alias("load"))
+    layouts = loads.groupBy("pivot").agg(
+        F.max_by("component", "load").alias("main"),
+        F.ceil(F.max("load")).alias("main_tiles"),
+        F.ceil(F.sum("load") - F.max("load")).alias("other_tiles"),
     )
-    sized = lookup(members, materialize(groups.where("is_open").drop("is_open")), ["pivot"], "inner")
-    crowded_pairs = F.sum(F.when(F.col("size") > TILE_DOCS, F.col("size").cast("double")))
-    sized, (count, pairs) = materialize_measuring(sized, [F.count("*"), crowded_pairs])
-    return sized, count, pairs or 0.0
+    pairs = F.col("other_tiles") * (F.col("main_tiles") + (F.col("other_tiles") - 1) / 2)
+    layouts, (count, crowded_pairs) = materialize_measuring(
+        layouts.where(pairs > 0).withColumn("is_crowded", pairs > 1),
+        [F.count("*"), sum_or_zero(F.when(F.col("is_crowded"), pairs))],
+    )
+    return materialize(lookup(members, layouts, ["pivot"], "inner")), count, crowded_pairs
 
 
 def _thinned(groups: DataFrame, pairs: float, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Split crowded groups until that no longer halves their pairs. Near copies stay together in some group."""
-    is_crowded, small = F.col("size") > TILE_DOCS, []
+    """Split crowded groups while that spares a quarter of their work. Near copies stay together in some group."""
+    small = []
     while pairs:
         telling = F.explode(resemblance.telling_shingles(F.col("text"), F.col("pivot_text")))
-        told = _with_texts(groups.where(is_crowded), texts).withColumn("shingle", telling)
+        told = _with_texts(groups.where("is_crowded"), texts).withColumn("shingle", telling)
         cells = told.select(F.xxhash64("pivot", "shingle").alias("bucket"), "key", "component", "n_shingles")
         parts, _, fewer = _open_groups(materialize(_under_pivots(materialize(cells))))
-        if fewer > pairs / 2:
+        if fewer > 0.75 * pairs:
             break
-        small.append(groups.where(~is_crowded))
+        small.append(groups.where(~F.col("is_crowded")))
         groups, pairs = parts, fewer
     return reduce(DataFrame.unionByName, small, groups)
 
 
 def _tile_pairs(groups: DataFrame) -> DataFrame:
     """Give each member one row for each pair of tiles, ``low`` and ``high``, in which it is to be compared."""
-    load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCS))
-    loads = groups.groupBy("pivot", "component").agg(F.sum(load).alias("load"))
-    layouts = loads.groupBy("pivot").agg(
-        F.max_by("component", "load").alias("main"),
-        F.ceil(F.max("load")).alias("main_tiles"),
-        F.ceil(F.sum("load") - F.max("load")).alias("other_tiles"),
-    )
-    laid_out = lookup(groups, materialize(layouts), ["pivot"], "inner")
     is_main, others = F.col("component") == F.col("main"), F.col("other_tiles")
 
     def one_of(tiles: str) -> Column:
@@ -98,7 +101,7 @@ def _tile_pairs(groups: DataFrame) -> DataFrame:
 
     tile = F.when(is_main, others + one_of("main_tiles")).otherwise(one_of("other_tiles"))
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + F.col("main_tiles")) - 1)
-    met = laid_out.select("pivot", "key", "component", tile.alias("tile"), F.explode(partners).alias("partner"))
+    met = groups.select("pivot", "key", "component", tile.alias("tile"), F.explode(partners).alias("partner"))
     ends = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     return met.where(F.col("tile") != F.col("partner")).withColumns(ends).drop("tile", "partner")
 
@@ -147,7 +150,7 @@ def _merges(classes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> l
     if count:
         tiles = _tile_pairs(_thinned(groups, crowded_pairs, texts, resemblance))
         links, count = materialize_counting(
-            lookup(tiles, texts, ["key"], "inner", hot=())
+            lookup(tiles, texts, ["key"], "inner")
             .groupBy("pivot", "low", "high")
             .applyInArrow(lambda pair: _joining_links(pair, resemblance), "src bigint, dst bigint")
         )
