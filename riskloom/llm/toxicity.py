@@ -109,8 +109,19 @@ def _describe(texts: Texts) -> pa.StructArray:
     return struct_of({"kin": pa.array(kin, mask=words.counts < 5), "words": distinct})
 
 
+def _without_overlaps(ranked: Iterable[str]) -> list[str]:
+    """The terms less those that a better stem covers, and less the stems that cover a better term."""
+    kept, too_wide = {}, set()
+    for term in ranked:
+        stems = {term[:size] + STEM_MARK for size in _STEM_LENGTHS}
+        if term not in too_wide and kept.keys().isdisjoint(stems):
+            kept[term] = None
+            too_wide |= stems
+    return list(kept)
+
+
 def _learn_terms(examples: DataFrame, vocabulary: DataFrame, toxic_share: float, most: int) -> list[str]:
-    """The words and stems that mark toxic examples, the best supported first, less those that a stem covers.
+    """The words and stems that mark toxic examples, the best supported first.
 
     A use is one distinct word of one document. By chance, ``toxic_share`` of a word's uses are toxic.
     """
@@ -139,9 +150,8 @@ def _learn_terms(examples: DataFrame, vocabulary: DataFrame, toxic_share: float,
     )
     is_convincing = (F.col("log_odds") > math.log(_LEAST_ODDS)) | (F.col("explained") >= _LEAST_EXPLAINED)
     terms = likely.join(explained, "term", "left").where(is_convincing)
-    terms = [row.term for row in terms.orderBy(F.desc("log_odds"), "term").limit(most).collect()]
-    learned = set(terms)
-    return [term for term in terms if learned.isdisjoint({term[:size] + STEM_MARK for size in _STEM_LENGTHS} - {term})]
+    ranked = terms.orderBy(F.desc("log_odds"), F.length("term").desc(), "term").limit(most).collect()
+    return _without_overlaps(row.term for row in ranked)
 
 
 def _learn_harmless(vocabulary: DataFrame, lexicon: Lexicon, most: int) -> list[str]:

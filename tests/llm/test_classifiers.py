@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from riskloom.llm.language import fit_language_model
 from riskloom.llm.learning import training_sample
