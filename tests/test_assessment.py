@@ -26,6 +26,7 @@ from tests.support import (
     client,
     database,
     table_of,
+    transaction,
     write_inputs,
 )
 
