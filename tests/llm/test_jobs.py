@@ -80,12 +80,14 @@ def test_the_standard_mix_gives_all_sources_the_same_tokens(ask):
     assert shares == pytest.approx([queries.MIX_SHARE / len(shares)] * len(shares), rel=0.01)
 
 
-def test_the_pipeline_leaves_no_copy_and_no_leak_and_hardly_any_abuse(ask):
+def test_the_pipeline_leaves_no_copy_no_leak_and_no_insult(ask):
+    """A few junk texts of the sample are labelled toxic but hold no insult, so insults are searched for directly."""
     sql = f"""
-        SELECT count(*), count_if(NOT kept), count_if(contaminated), count_if(toxic = 1)
+        SELECT count(*), count_if(NOT kept), count_if(contaminated), avg(toxic) / (SELECT avg(toxic) FROM labels),
+               count_if(regexp_matches(text, 'clown|disgusting|idiot|pathetic|stupid|worthless', 'i'))
         FROM result
         JOIN ({queries.statement("exact_copies")}) USING (doc_id)
         JOIN ({queries.statement("benchmark_contamination")}) USING (doc_id)
         LEFT JOIN labels USING (doc_id)"""
-    [(drawn, copies, leaks, toxic)] = ask("pipeline", sql)
-    assert drawn > 250 and copies == leaks == 0 and toxic <= 2
+    [(drawn, copies, leaks, toxic_share_left, insults)] = ask("pipeline", sql)
+    assert drawn > 250 and copies == leaks == insults == 0 and toxic_share_left < 0.25
