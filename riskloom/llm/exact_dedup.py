@@ -20,7 +20,7 @@ from riskloom.sources.scratch import materialize, materialize_counting, short_li
 # value then holds under a thousandth of the rows. This steers the work, never the result.
 _FREQUENT_VALUES = 1_000
 # They are told from the hundredth of the documents whose key hashes below this bound.
-_SURVEYED_BELOW = -(2**63) + 2**64 // 100
+_SAMPLED_BELOW = -(2**63) + 2**64 // 100
 _SIGHTINGS = 3
 
 _PLACE = ["key", "doc_id", "position", "last_position"]
@@ -44,7 +44,7 @@ def _pairs(names: DataFrame) -> DataFrame:
 
 def _frequent_names(items: DataFrame) -> DataFrame:
     """Negative names for the values that are too frequent to be sorted by one task each."""
-    seen = items.where(F.xxhash64("key") < _SURVEYED_BELOW).groupBy("value").count()
+    seen = items.where(F.xxhash64("key") < _SAMPLED_BELOW).groupBy("value").count()
     frequent = seen.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count"), "value").limit(_FREQUENT_VALUES)
     return frequent.select("value", (-1 - F.monotonically_increasing_id()).alias("frequent_name"))
 
