@@ -12,10 +12,11 @@ from riskloom.functions.flags import sum_or_zero
 from riskloom.models import features, store
 from riskloom.models.features import CLIENT_FEATURES, TRANSACTION_FEATURES, Population, Scaling
 from riskloom.models.forest import NODE_SCHEMA, Forest, grow_forest
+from riskloom.operators.joins import lookup
 from riskloom.session import side_by_side
 from riskloom.settings import ForestSettings
 from riskloom.sources import files
-from riskloom.sources.scratch import parameter_table
+from riskloom.sources.scratch import materialize, parameter_table
 
 ANOMALOUS, ORDINARY = -1, 1
 SUSPICIOUS, NORMAL = "Suspicious", "Normal"
@@ -41,6 +42,11 @@ def _raw_score(forest: Forest) -> Column:
     return forest.flag_score_column() if forest.features == TRANSACTION_FEATURES else forest.score_column()
 
 
+def _calibrate(vectors: DataFrame, settings: ForestSettings) -> Calibration:
+    offset = F.percentile("raw_score", settings.contamination, F.col("weight"))
+    return Calibration(*vectors.agg(offset, F.min("raw_score"), F.max("raw_score")).first())
+
+
 def _digest(forest: Forest) -> str:
     numbers = forest.nodes.drop(columns="feature").to_numpy(float)
     return hashlib.sha256(np.nan_to_num(numbers).tobytes()).hexdigest()
@@ -63,9 +69,8 @@ class AnomalyModel:
         forest = grow_forest(population, settings)
         if population.size < min_rows:
             return cls(forest, population.scaling, None)
-        scored = population.vectors.select(_raw_score(forest).alias("raw"), "weight")
-        offset = F.percentile("raw", settings.contamination, F.col("weight"))
-        return cls(forest, population.scaling, Calibration(*scored.agg(offset, F.min("raw"), F.max("raw")).first()))
+        scored = population.vectors.withColumn("raw_score", _raw_score(forest))
+        return cls(forest, population.scaling, _calibrate(scored, settings))
 
     @property
     def anomaly_scores(self) -> Callable[[np.ndarray], np.ndarray]:
@@ -74,10 +79,14 @@ class AnomalyModel:
         return lambda points: forest.raw_scores(points) - offset
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the anomaly score (negative is anomalous), its flag and a risk score from 0 to 100."""
+        """Add the anomaly score (negative is anomalous), its flag and a risk score from 0 to 100.
+
+        Rows that bring their ``raw_score`` along are not sent through the forest again.
+        """
         anomaly = risk = F.lit(None).cast("double")
         if scale := self.calibration:
-            rows = rows.withColumn("raw_score", _raw_score(self.forest))
+            if "raw_score" not in rows.columns:
+                rows = rows.withColumn("raw_score", _raw_score(self.forest))
             anomaly = F.col("raw_score") - scale.offset
             if scale.highest > scale.lowest:
                 percent = 100 * (scale.highest - F.col("raw_score")) / (scale.highest - scale.lowest)
@@ -150,6 +159,19 @@ def score_clients(profiles: DataFrame, model: AnomalyModel) -> DataFrame:
     return scored.withColumn("ml_risk_category", risk_band(F.col("ml_risk_score")))
 
 
+def fit_on_clients(profiles: DataFrame, settings: ForestSettings) -> tuple[AnomalyModel, DataFrame]:
+    """A model of the profiles, and :func:`score_clients` of them. Only their distinct vectors enter Python."""
+    population = client_population(profiles)
+    if not population.size:
+        model = AnomalyModel.fit(population, settings)
+        return model, score_clients(profiles, model)
+    forest, vector = grow_forest(population, settings), F.array(*features.feature_values(CLIENT_FEATURES))
+    walked = materialize(population.vectors.withColumns({"vector": vector, "raw_score": _raw_score(forest)}))
+    model = AnomalyModel(forest, population.scaling, _calibrate(walked, settings))
+    placed = features.with_client_features(profiles).withColumn("vector", vector)
+    return model, score_clients(lookup(placed, walked.select("vector", "raw_score"), ["vector"]).drop("vector"), model)
+
+
 def label_patterns(rows: DataFrame, model: AnomalyModel) -> DataFrame:
     """Rows of transaction features with their scores, a label and, if suspicious, the features that are set."""
     is_normal = F.col("ml_anomaly_flag") == ORDINARY

@@ -51,9 +51,9 @@ _RULE_SCORE_COLUMNS = (
 
 def fit_and_score_clients(profiles: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
     """Fit the client forest on the profiles, save it, and return them with its scores."""
-    model = AnomalyModel.fit(anomaly.client_population(profiles), settings.client_forest)
+    model, scored = anomaly.fit_on_clients(profiles, settings.client_forest)
     model.save(outputs.spark, outputs.path(CLIENT_MODEL))
-    return anomaly.score_clients(profiles, model)
+    return scored
 
 
 def fit_transaction_model(rated: DataFrame, outputs: Outputs, settings: Settings) -> AnomalyModel:
@@ -109,9 +109,12 @@ def tx_ml_scores(
 ) -> DataFrame:
     """Fit and save the transaction forest, and store every enriched row as Normal or Suspicious."""
     inputs, outputs = Inputs(spark, input_dir).require(*CORE_TABLES), Outputs(spark, output_dir)
-    model = fit_transaction_model(views.rated_destinations(inputs), outputs, settings)
-    scored = anomaly.score_transactions(views.enriched_transactions(inputs, settings), model)
-    return outputs.write("tx_ml_scores", scored)
+    enriched, model = side_by_side(
+        spark,
+        lambda: views.enriched_transactions(inputs, settings),
+        lambda: fit_transaction_model(views.rated_destinations(inputs), outputs, settings),
+    )
+    return outputs.write("tx_ml_scores", anomaly.score_transactions(enriched, model))
 
 
 def client_risk_report(
