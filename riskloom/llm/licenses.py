@@ -1,14 +1,16 @@
 """Finding license notices anywhere in a text, in DataFrame operations alone.
 
 A notice is tiny beside its document, so whole texts are not compared. Shingles are pairs of words.
-Templates are cut into *segments* of a few shingles, and documents into *windows* that overlap so far that
-any run of that length lies wholly in one of them. A window that holds a segment thus has a known least
-Jaccard similarity with it, from which the number of MinHash bands follows. A band that collides retrieves
-the template, and the passage around the window is verified by exact shingle containment.
+Templates are cut into *segments* that are as long as the shortest template allows, and documents into
+*windows* that overlap so far that any run of that length lies wholly in one of them. A window that holds
+a segment thus has a known least Jaccard similarity with it, from which the number of MinHash bands
+follows. A band that collides retrieves the template, and the passage around the window is verified by
+exact shingle containment.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +19,7 @@ from riskloom.llm.license_templates import STOCK_TEMPLATES
 from riskloom.llm.rows import Keyed, whole_text
 from riskloom.sources.scratch import parameter_table
 
-SEGMENT = 4
-WINDOW = 2 * SEGMENT - 1
+LONGEST_SEGMENT = 4
 BAND_ROWS = 2
 
 # Every task gets the bands of all templates, so the templates' length is checked against this bound.
@@ -27,11 +28,11 @@ MAX_TEMPLATE_WORDS = 20_000
 _MATCHES = "array<struct<license: string, containment: double, first_word: int, occurrences: bigint>>"
 
 
-def bands_needed(segment_shingles: int, containment: float, miss_chance: float) -> int:
-    """The bands with which a window that has this share of a segment fails to retrieve it so rarely."""
-    shared = math.ceil(containment * segment_shingles)
-    similarity = shared / (WINDOW + segment_shingles - shared)
-    return math.ceil(math.log(miss_chance) / math.log1p(-(similarity**BAND_ROWS)))
+def bands_needed(segment: int, containment: float, miss_chance: float) -> int:
+    """The bands with which a window that has this share of a segment's shingles misses it so rarely."""
+    shared, window = math.ceil(containment * segment), 2 * segment - 1
+    similarity = shared / (window + segment - shared)
+    return math.ceil(math.log(miss_chance, 1 - similarity**BAND_ROWS)) if similarity < 1 else 1
 
 
 def _words() -> Column:
@@ -45,8 +46,8 @@ def _shingles(words: Column) -> Column:
     return F.array_distinct(joined)
 
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each ``template`` by number with its ``license`` and ``words``, checked against the bounds."""
+def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, int]:
+    """Each ``template`` by number with its ``license`` and ``words``, and the shingles per segment."""
     columns = {
         "template": range(len(templates)),
         "license": [name for name, _ in templates],
@@ -57,17 +58,17 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     lengths = [length for (length,) in listed.select(F.size("words")).collect()]
     if min(lengths, default=2) < 2 or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Each template needs two words, and all of them may have {MAX_TEMPLATE_WORDS}")
-    return listed
+    return listed, min([LONGEST_SEGMENT, *(length - 1 for length in lengths)])
 
 
-def _stretches(rows: DataFrame, size: int, align_last: bool = False) -> DataFrame:
-    """One row per ``SEGMENT`` words, with the ``hashes`` of the ``size`` shingles from its ``start`` on.
+def _stretches(rows: DataFrame, size: int, step: int, align_last: bool = False) -> DataFrame:
+    """One row per ``step`` words, with the ``hashes`` of the ``size`` shingles from its ``start`` on.
 
     Args:
         align_last: Move the last stretch back until it is full. Otherwise it repeats the last shingle.
     """
     last = F.size("words") - 2
-    started = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(SEGMENT)))))
+    started = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))))
     if align_last:
         started = started.withColumn("start", F.least("start", F.greatest(last - (size - 1), F.lit(0))))
     places = (F.least(F.col("start") + offset, last) for offset in range(size))
@@ -83,27 +84,28 @@ def _banded(stretches: DataFrame, size: int, bands: int) -> DataFrame:
     # Naming the hashes here makes the generated code compute them ahead of the loop over the bands.
     seeds = F.when(F.size("hashes") > 0, F.sequence(F.lit(0), F.lit(BAND_ROWS * (bands - 1)), F.lit(BAND_ROWS)))
     seeded = stretches.withColumn("seed", F.explode(seeds))
-    minima = (
-        F.least(*(F.xxhash64(F.get("hashes", at).bitwiseXOR(F.col("seed") + row)) for at in range(size)))
-        for row in range(BAND_ROWS)
-    )
-    return seeded.withColumn("band", F.xxhash64(*minima)).drop("seed")
+
+    def least_hash(row: int) -> Column:
+        hashed = (F.xxhash64(F.get("hashes", at).bitwiseXOR(F.col("seed") + row)) for at in range(size))
+        return reduce(F.least, hashed)
+
+    return seeded.withColumn("band", F.xxhash64(*map(least_hash, range(BAND_ROWS)))).drop("seed")
 
 
-def _retrieve(texts: DataFrame, templates: DataFrame, containment: float, miss_chance: float) -> DataFrame:
+def _retrieve(texts: DataFrame, templates: DataFrame, segment: int, containment: float, bands: int) -> DataFrame:
     """The places ``first_word`` at which a ``template`` may begin, with the ``passage`` around them."""
-    segments = _stretches(templates, SEGMENT, align_last=True)
-    sizes = segments.select(F.size(F.array_distinct("hashes"))).distinct().collect()
-    bands = max((bands_needed(size, containment, miss_chance) for (size,) in sizes), default=1)
-    index = _banded(segments, SEGMENT, bands).select(
+    index = _banded(_stretches(templates, segment, segment, align_last=True), segment, bands).select(
         "band",
         "template",
         F.size("words").alias("length"),
         F.col("start").alias("segment_start"),
-        F.array_distinct("hashes").alias("segment"),
+        F.col("hashes").alias("segment"),
     )
-    windows = _stretches(texts.select("key", _words()), WINDOW)
-    collided = _banded(windows, WINDOW, bands).join(F.broadcast(index), "band")
+    window = 2 * segment - 1
+    windows = _banded(_stretches(texts.select("key", _words()), window, segment), window, bands)
+    # Most collisions rest on one common shingle, and are dismissed without looking at the passage.
+    in_window = sum(F.array_contains("hashes", F.get("segment", at)).cast("int") for at in range(segment))
+    collided = windows.join(F.broadcast(index), "band").where(in_window >= math.ceil(containment * segment))
     # The first shingle that window and segment share tells how the template lies over the text.
     shared = F.get(F.array_intersect("segment", "hashes"), 0)
     shift = (F.array_position("hashes", shared) - F.array_position("segment", shared)).cast("int")
@@ -150,8 +152,8 @@ def scan_licenses(
             ``MAX_TEMPLATE_WORDS`` words in all.
         containment: The least share of a template's shingles that one passage has to contain. A copy
             with that share has a segment with that share.
-        miss_chance: The greatest chance that such a segment shares no band with its window. It is met
-            by the shortest template; longer ones are missed far more rarely.
+        miss_chance: The greatest chance that such a segment shares no band with its window. A template
+            of several segments is missed far more rarely.
 
     Returns:
         The documents with ``licenses`` (sorted names) and ``license_matches`` (for each, its best
@@ -162,8 +164,9 @@ def scan_licenses(
     """
     if not 0 < containment <= 1 or not 0 < miss_chance < 1:
         raise ValueError("containment must lie in (0, 1] and miss_chance in (0, 1)")
-    listed, keyed = _template_table(docs.sparkSession, templates), Keyed(docs)
-    matches = _verify(_retrieve(keyed.texts, listed, containment, miss_chance), listed, containment)
+    (listed, segment), keyed = _template_table(docs.sparkSession, templates), Keyed(docs)
+    bands = bands_needed(segment, containment, miss_chance)
+    matches = _verify(_retrieve(keyed.texts, listed, segment, containment, bands), listed, containment)
     match = F.struct(
         "license",
         F.max("containment").alias("containment"),

@@ -72,7 +72,7 @@ def test_a_passage_has_to_contain_enough_of_a_notice(spark):
 
 
 def test_the_bands_keep_to_the_miss_chance():
-    for shingles, similarity in ((2, 2 / 7), (4, 4 / 7)):
+    for shingles, similarity in ((2, 2 / 3), (4, 4 / 7)):
         bands = licenses.bands_needed(shingles, containment=0.8, miss_chance=1e-4)
         assert (1 - similarity**2) ** bands <= 1e-4 < (1 - similarity**2) ** (bands - 1)
 
