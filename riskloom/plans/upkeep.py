@@ -15,7 +15,7 @@ from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.deliveries import AppendTable, KeyedTable
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.postings import NewPostings
+from riskloom.sources.postings import new_postings
 from riskloom.sources.schemas import (
     CLIENT_UPDATES,
     CLIENTS,
@@ -88,13 +88,13 @@ def client_aggregates_incremental(spark: SparkSession, input_dir: str, output_di
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     totals = KeyedTable(spark, outputs.path("client_totals"), ["client_id"])
-    new = NewPostings(inputs, outputs.path("client_totals_record"), totals.applied)
-    rated = enrichment.rate_destinations(new.rows, inputs.read(COUNTRY_RATINGS))
+    postings, deliveries = new_postings(inputs, outputs.path("client_totals_record"), totals.applied)
+    rated = enrichment.rate_destinations(postings, inputs.read(COUNTRY_RATINGS))
     by_month = activity.running_totals(rated, [F.max("posted_at").alias("last_posted_at")], by=["month"])
     by_month = by_month.withColumn("months", F.array(F.col("month").cast("date")))
     with short_lived(spark):
         stored = materialize(by_month, partition_by=["month"])
-        for month, delivery in new.deliveries.items():
+        for month, delivery in deliveries.items():
             totals.merge(delivery, stored.where(F.col("month") == month).drop("month"), changes.add_totals)
     folded = totals.read() if totals.applied else by_month
     folded = folded.withColumn("delivery_count", F.size("months").cast("bigint"))

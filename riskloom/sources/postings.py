@@ -8,11 +8,12 @@ recognised by their number and checksum, and count once.
 
 import json
 import operator
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import month_of, to_micros
@@ -35,68 +36,73 @@ class _Slice(NamedTuple):
     last_micros: int
 
 
-def _content(slices: Iterable) -> tuple[int, int]:
-    slices = list(slices)
+def _content(slices: Sequence[_Slice | Row]) -> tuple[int, int]:
     return sum(part.rows for part in slices), sum(int(part.checksum) for part in slices)
 
 
-class NewPostings:
+def _offered_again(gone: Mapping[str, Sequence[_Slice]]) -> Column:
+    """Whether a posting is no later than those of its ``month`` whose files have left the feed."""
+    ends = {month: max(part.last_micros for part in slices) for month, slices in gone.items() if slices}
+    covered = ((F.col("month") == month) & (to_micros(F.col("posted_at")) <= end) for month, end in ends.items())
+    return reduce(operator.or_, covered, F.lit(False))
+
+
+def _measured(rows: DataFrame) -> list[Row]:
+    """The size, checksum and last posting of each file's months, apart for what is offered ``again``."""
+    checksum = F.sum(F.xxhash64(*TRANSACTION_FIELDS, "posted_at").cast("decimal(20, 0)"))
+    measures = F.count("*").alias("rows"), checksum.alias("checksum"), to_micros(F.max("posted_at")).alias("last")
+    return rows.groupBy("month", "file_version", "again").agg(*measures).collect()
+
+
+def _after_delivery(known: list[_Slice], gone: list[_Slice], offered: list[Row], file_months: Counter) -> list[_Slice]:
+    """The slices that one month has once the ``offered`` ones are taken up."""
+    if again := [part for part in offered if part.again]:
+        if _content(again) != _content(gone):
+            raise DeliveryError(
+                f"Postings of the month from {again[0].month} were changed after they had been taken up. "
+                "Deliver late postings in a file of their own beside the earlier ones, or start a new table."
+            )
+        known = sorted(set(known) - set(gone))
+    by_file = defaultdict(list)
+    for part in offered:
+        by_file[part.file_version].append(part)
+    return known + [
+        _Slice(version, file_months[version], *_content(parts), max(part.last for part in parts))
+        for version, parts in by_file.items()
+    ]
+
+
+def new_postings(inputs: Inputs, record_folder: str, applied: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
     """The postings that none of the ``applied`` deliveries has taken up, as one delivery per month.
 
-    Attributes:
-        rows: The typed postings with their ``month`` as text.
-        deliveries: For each month with something new, the name under which to apply it.
-    """
+    A delivery's record is written at once, but counts only when the caller has applied that delivery.
 
-    def __init__(self, inputs: Inputs, record_folder: str, applied: Sequence[str]) -> None:
-        self._spark, self._folder, self._applied_count = inputs.spark, record_folder, len(applied)
-        latest = {name.partition("_")[0]: name for name in applied}
-        recorded = defaultdict(list, {month: self._record_of(name) for month, name in latest.items()})
-        present, months_taken = inputs.file_versions(TRANSACTIONS), defaultdict(list)
-        for month, slices in recorded.items():
-            for part in slices:
-                months_taken[part.file_version, part.file_months].append(month)
-        finished = {version for (version, count), months in months_taken.items() if len(months) == count}
-        gone = {month: [part for part in own if part.file_version not in present] for month, own in recorded.items()}
-
-        rows = inputs.read_files(TRANSACTIONS, [path for version, path in present.items() if version not in finished])
-        month, micros = month_of("posted_at").cast("string"), to_micros(F.col("posted_at"))
-        covered = ((month == own) & (micros <= max(p.last_micros for p in gone[own])) for own in gone if gone[own])
-        rows = rows.withColumns({"month": month, "again": reduce(operator.or_, covered, F.lit(False))})
-        checksum = F.sum(F.xxhash64(*TRANSACTION_FIELDS, "posted_at").cast("decimal(20, 0)"))
-        measures = F.count("*").alias("rows"), checksum.alias("checksum"), F.max("posted_at").alias("last")
-        found = rows.groupBy("month", "file_version", "again").agg(*measures)
-        found = found.withColumn("last", to_micros(F.col("last"))).collect()
-
-        offered, file_months = defaultdict(list), defaultdict(set)
-        for part in found:
-            file_months[part.file_version].add(part.month)
-            if all(part.file_version != known.file_version for known in recorded[part.month]):
-                offered[part.month].append(part)
-        self.deliveries = {
-            month: self._record(month, recorded[month], gone.get(month, []), offered[month], file_months)
-            for month in sorted(offered)
-        }
-        # A stop between two months leaves files of which only some months are taken up.
-        begun = {version: months for (version, _), months in months_taken.items() if version in file_months}
-        taken = [f"{month} {version}" for version, months in begun.items() for month in months]
-        self.rows = rows.where(~F.col("again") & ~F.concat_ws(" ", "month", "file_version").isin(taken))
-
-    def _record_of(self, delivery: str) -> list[_Slice]:
-        return [_Slice(*part) for part in json.loads(files.read_text(self._spark, f"{self._folder}/{delivery}"))]
-
-    def _record(self, month: str, known: list[_Slice], gone: list[_Slice], offered: list, file_months: dict) -> str:
-        """Note the slices that a month will have once its delivery is applied, and name that delivery."""
-        if again := [part for part in offered if part.again]:
-            if _content(again) != _content(gone):
-                raise DeliveryError(
-                    f"Postings of the month from {month} were changed after they had been taken up. "
-                    "Deliver late postings in a file of their own beside the earlier ones, or start a new table."
-                )
-            known = [part for part in known if part not in gone]
-        for version in sorted({part.file_version for part in offered}):
-            own = [part for part in offered if part.file_version == version]
-            known = [*known, _Slice(version, len(file_months[version]), *_content(own), max(p.last for p in own))]
-        delivery = f"{month}_after_{self._applied_count}"
-        files.write_text(self._spark, f"{self._folder}/{delivery}", json.dumps(known))
-        return delivery
+    Returns:
+        The typed postings with their ``month`` as text, and the name of each month's delivery.
+    """
+    spark, present = inputs.spark, inputs.file_versions(TRANSACTIONS)
+    recorded = {
+        month: [_Slice(*part) for part in json.loads(files.read_text(spark, f"{record_folder}/{delivery}"))]
+        for month, delivery in {name.partition("_")[0]: name for name in applied}.items()
+    }
+    gone = {month: [part for part in own if part.file_version not in present] for month, own in recorded.items()}
+    # A stop between two months leaves files of which only some months are taken up.
+    months_taken = Counter((part.file_version, part.file_months) for own in recorded.values() for part in own)
+    unfinished = present.keys() - {version for (version, months), count in months_taken.items() if count == months}
+    taken = {(month, part.file_version) for month, own in recorded.items() for part in own}
+
+    rows = inputs.read_files(TRANSACTIONS, [present[version] for version in unfinished])
+    rows = rows.withColumn("month", month_of("posted_at").cast("string")).withColumn("again", _offered_again(gone))
+    found, offered = _measured(rows), defaultdict(list)
+    slices = {(part.month, part.file_version) for part in found}
+    for part in found:
+        if (part.month, part.file_version) not in taken:
+            offered[part.month].append(part)
+
+    deliveries = {month: f"{month}_after_{len(applied)}" for month in sorted(offered)}
+    file_months = Counter(version for _, version in slices)
+    for month, delivery in deliveries.items():
+        record = _after_delivery(recorded.get(month, []), gone.get(month, []), offered[month], file_months)
+        files.write_text(spark, f"{record_folder}/{delivery}", json.dumps(record))
+    is_taken = F.concat_ws(" ", "month", "file_version").isin([" ".join(own) for own in slices & taken])
+    return rows.where(~F.col("again") & ~is_taken), deliveries
