@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import lists_of, owners_of, rolling_hashes, run_starts, struct_of
+from riskloom.llm.arrays import lists_of, mixed, owners_of, rolling_hashes, run_starts, struct_of
 from riskloom.llm.learning import minimize, sigmoid, training_sample
 from riskloom.llm.lexicon import LONGEST_TERM, NO_MATCH, STEM_MARK, Lexicon
 from riskloom.llm.rows import text_bytes, with_fields
@@ -42,6 +42,9 @@ _TERM_PURITY, _LEAST_ODDS, _LEAST_EXPLAINED = 0.85, 1e5, 4
 # A learned stem has one of these lengths, and at least so many different words go on from it.
 _STEM_LENGTHS, _LEAST_FORMS = (4, 5, 6, 7), 4
 
+# Two examples are taken for near copies if they agree in any of so many MinHashes.
+_KIN_HASHES = 6
+
 # The intercept and the weights of total, strongest and relative evidence where there are no labels.
 _PRIOR = (-6.0, 3.0, 3.0, 3.0)
 
@@ -100,13 +103,25 @@ def _weigh(lexicon: Lexicon, harmless: Iterable[str], texts: Texts) -> tuple[np.
 
 
 def _describe(texts: Texts) -> pa.StructArray:
-    """Each text's distinct ``words``, and its least hash of five words, which most near copies have in common."""
+    """Each text's distinct ``words``, and as ``kin`` a few MinHashes of its five-word runs, if it has any."""
     words = Words(texts, ALPHANUMERIC)
     owners, places = words.windows(5)
-    kin = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(kin, owners, rolling_hashes(words.hashes(), 5)[places].view(np.int64))
-    distinct = _distinct_by_text(*_vocabulary(words), owners_of(words.counts), len(texts))
-    return struct_of({"kin": pa.array(kin, mask=words.counts < 5), "words": distinct})
+    hashes, kin = rolling_hashes(words.hashes(), 5)[places], np.full((_KIN_HASHES, len(texts)), np.iinfo(np.int64).max)
+    for least in kin:
+        hashes = mixed(hashes)
+        np.minimum.at(least, owners, hashes.view(np.int64))
+    kin = pa.array(kin.T.tolist(), pa.list_(pa.int64()), mask=words.counts < 5)
+    return struct_of({"kin": kin, "words": _distinct_by_text(*_vocabulary(words), owners_of(words.counts), len(texts))})
+
+
+def _unrelated_examples(sample: DataFrame) -> DataFrame:
+    """The ``words`` of only the first of any near copies, lest all words of a copied toxic text look abusive."""
+    described = with_fields(sample, per_text(_describe, "kin array<bigint>, words array<string>", folded)(text_bytes()))
+    kin = F.coalesce("kin", F.array_repeat(F.xxhash64("text"), _KIN_HASHES))
+    described = materialize(described.withColumn("kin", kin).drop("text"))
+    firsts = described.select("doc_id", "label", F.posexplode("kin")).groupBy("label", "pos", "col")
+    firsts = firsts.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count().where(F.col("count") == _KIN_HASHES)
+    return described.join(firsts, "doc_id", "left_semi").drop("kin")
 
 
 def _without_overlaps(ranked: Iterable[str]) -> list[str]:
@@ -235,13 +250,10 @@ def fit_toxicity_model(
     """
     with short_lived(docs.sparkSession):
         sample = training_sample(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("label")), sample_size)
-        described = with_fields(sample, per_text(_describe, "kin bigint, words array<string>", folded)(text_bytes()))
-        # Copies of one toxic text would make all its words look abusive, so they count once.
-        examples = described.groupBy("label", F.coalesce("kin", F.xxhash64("text")).alias("kin"))
-        examples = examples.agg(F.min("doc_id").alias("doc_id"), F.min_by("words", "doc_id").alias("words"))
         # A use falls into a toxic example by chance about as often as a word or an example is a toxic one.
         by_words = F.try_divide(F.sum(F.col("label") * F.size("words")), F.sum(F.size("words")))
-        examples, (toxic_share,) = materialize_measuring(examples, [F.greatest(by_words, F.avg("label"))])
+        by_chance = F.greatest(by_words, F.avg("label"))
+        examples, (toxic_share,) = materialize_measuring(_unrelated_examples(sample), [by_chance])
         if toxic_share in (None, 0, 1):
             return ToxicityModel(tuple(known_terms))
         uses = examples.select("label", F.explode("words").alias("word")).groupBy("word")

@@ -69,8 +69,9 @@ def test_the_lexicon_is_learned_from_labels_and_not_from_copies(spark):
         return " ".join(draw.sample(own, len(own)))
 
     toxic = [draw.random() < 0.2 for _ in range(300)]
-    taught = [*map(text, toxic), *[f"bystander {text(True)}"] * 40]
-    labels = table_of(spark, enumerate(map(int, toxic + [True] * 40)), "doc_id bigint, toxic int")
+    copied = f"bystander {text(True)}"
+    taught = [*map(text, toxic), *(f"first{n} {copied} last{n} of{n}" for n in range(300))]
+    labels = table_of(spark, enumerate(map(int, toxic + [True] * 300)), "doc_id bigint, toxic int")
     model = fit_toxicity_model(corpus(spark, taught), labels)
     assert {"grumbak", "vizzol", "plork*"} <= set(model.terms)
     assert all(term[:4] in ("grum", "vizz", "plor") for term in model.terms)
