@@ -29,6 +29,10 @@ from riskloom.sources.scratch import materialize, materialize_counting, material
 # Anchors are sought for this many windows at a time, which fits a cache and bounds the length of a piece.
 _STRETCH = 1 << 15
 
+# The lengths of the anchors at each level, as shares of a window. Each level's pieces have about a fifth
+# of the windows of the level before.
+_ANCHOR_SHARES = (1 / 3, 0.87, 0.98, 1)
+
 _BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
 _RUNS = "array<struct<anchor: bigint, offset: int, windows: int, sightings: int>>"
 
@@ -132,7 +136,7 @@ def _pieces_by_anchor(sources: DataFrame, length: int, most_bytes: int) -> tuple
     anchors, and at last by whole windows, where only equal pieces can share one.
     """
     settled, total_bytes, copied = [], 0, []
-    for anchor_length in sorted({math.ceil(length / 3), math.ceil(0.8 * length), length}):
+    for anchor_length in sorted({math.ceil(share * length) for share in _ANCHOR_SHARES}):
         pieces = _shared_pieces(sources, length, anchor_length)
         distinct, (size,) = materialize_measuring(_each_once(pieces), [sum_or_zero("size")])
         sizes = distinct.groupBy("anchor").agg(F.sum("size").alias("size"))
