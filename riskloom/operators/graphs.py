@@ -46,10 +46,12 @@ def _named_by_smallest(labels: DataFrame) -> DataFrame:
 def _merge_neighbours(edges: DataFrame, level: int) -> DataFrame:
     """For each ``node``, the first of itself and its neighbours, ``into`` which it merges.
 
-    The first level goes by id, which folds cliques and stars around their smallest node at once. Later
-    ones use a random order, which removes a constant share of the nodes of any graph, on chains too.
+    Each order of the nodes serves two levels: in one a hub takes the name of its first neighbour, and in
+    the next the others merge into it. The first order is that of the ids. Later ones are random, which
+    removes a constant share of the nodes of any graph, on chains too.
     """
-    own, other = (F.xxhash64(F.lit(level), end) if level else F.col(end) for end in ("src", "dst"))
+    order = level // 2
+    own, other = (F.xxhash64(F.lit(order), end) if order else F.col(end) for end in ("src", "dst"))
     first = F.min_by(F.when(own < other, F.col("src")).otherwise(F.col("dst")), F.least(own, other))
     return materialize(both_ways(edges).groupBy("src").agg(first.alias("into")).toDF("node", "into"))
 
