@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
+from riskloom.sources.scratch import materialize
 
 _BANDS_PER_DOUBLING = 256
 _SMALLEST_EXPONENT = -1075
@@ -92,6 +93,16 @@ def percentiles(
     return _positions(banded, bands, keys, value).groupBy(*keys, "group_size").agg(*results)
 
 
+def in_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut an order without ties into stretches of one task's share, and give each row its rising ``stretch``.
+
+    A window over a key and a stretch is then bounded however the key's rows crowd in time, and one
+    summary row per stretch carries its result on to the next. The cuts come from a sample, so the rows
+    are stored for all readers to see the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id()))
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
 

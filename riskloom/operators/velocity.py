@@ -10,12 +10,13 @@ from riskloom.catalog import LARGE_AMOUNT
 from riskloom.functions.dates import from_micros, micros_in, to_micros
 from riskloom.operators.activity import is_large
 from riskloom.operators.matching import next_of_similar_amount
+from riskloom.operators.ranks import in_stretches
 from riskloom.operators.schemes import ALMOST_WHOLE
 
 FAILURE_REACH = timedelta(hours=720)
 PASS_THROUGH_REACH = timedelta(hours=48)
 
-_HOUR = timedelta(hours=1)
+_CLIENT_STRETCH = ["client_id", "stretch"]
 
 
 def failures(transactions: DataFrame) -> DataFrame:
@@ -27,47 +28,34 @@ def failures(transactions: DataFrame) -> DataFrame:
 def failure_alerts(failed: DataFrame, limit: int = 3) -> DataFrame:
     """The distinct failures that make more than ``limit`` for their client within :data:`FAILURE_REACH`.
 
-    A failure's period is part of its own hour, the whole hours before that, and part of the hour in
-    which the period begins. Whole hours come from hourly totals. For the two parts, each failure is
-    also entered as expiring one reach later, so both lie in one hour and no window spans more than that.
+    Each failure is entered twice: when it is posted, and as expiring one reach later. Its count is the
+    running balance of these entries, and the earliest failure counted is the next one to expire. Both
+    are taken stretch by stretch, so even a flood of failures in one instant is spread over many tasks.
     """
-    hours_in_reach, client_hour = FAILURE_REACH // _HOUR, ["client_id", "hour"]
-    micros, hour = to_micros(F.col("posted_at")), micros_in(_HOUR)
-    placed = failed.withColumns({"hour": F.floor(micros / hour), "offset": F.pmod(micros, hour)})
+    posted_at, expires, order = F.col("posted_at"), F.col("expires"), ["time", "expires", "transaction_id"]
+    entries = failed.where(posted_at.isNotNull()).withColumn("expires", F.explode(F.lit([False, True])))
+    entries = entries.withColumn("time", F.when(expires, posted_at + FAILURE_REACH).otherwise(posted_at))
+    entries = in_stretches(entries, ["client_id", *order])
+    balance, first_expiring = F.sum(F.when(expires, -1).otherwise(1)), F.min(F.when(expires, posted_at))
 
-    by_hour = Window.partitionBy("client_id").orderBy("hour")
-    whole_hours = (
-        placed.groupBy(client_hour)
-        .agg(F.count("*").alias("count"), F.min("posted_at").alias("first"))
+    client, stretch = Window.partitionBy("client_id"), Window.partitionBy(_CLIENT_STRETCH)
+    later_stretches = client.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        entries.groupBy(_CLIENT_STRETCH)
+        .agg(balance.alias("balance"), first_expiring.alias("first_expiring"))
         .select(
-            *client_hour,
-            F.sum("count").over(by_hour.rangeBetween(1 - hours_in_reach, -1)).alias("in_whole_hours"),
-            F.min("first").over(by_hour.rangeBetween(1 - hours_in_reach, 0)).alias("first_since"),
+            *_CLIENT_STRETCH,
+            (F.sum("balance").over(client.orderBy("stretch")) - F.col("balance")).alias("opening_balance"),
+            F.min("first_expiring").over(later_stretches).alias("expiring_later"),
         )
-        .fillna(0, "in_whole_hours")
-    )
-    expiry = F.when(F.col("expires"), F.col("posted_at"))
-    up_to_here = Window.partitionBy(client_hour).orderBy("offset", "transaction_id")
-    from_here = Window.partitionBy(client_hour).orderBy(F.desc("offset"))
-    part_hours = (
-        placed.withColumn("expires", F.explode(F.lit([False, True])))
-        .withColumn("hour", F.col("hour") + F.when(F.col("expires"), hours_in_reach).otherwise(0))
-        .withColumns(
-            {
-                "in_parts": F.count_if(~F.col("expires")).over(up_to_here) + F.count(expiry).over(from_here),
-                "first_expiring": F.min(expiry).over(from_here),
-            }
-        )
-        .where(~F.col("expires"))
     )
+    so_far, from_here = stretch.orderBy(order), stretch.orderBy(*map(F.desc, order))
     return (
-        part_hours.join(whole_hours, client_hour, "left")
-        .select(
-            *failed.columns,
-            (F.col("in_parts") + F.col("in_whole_hours")).alias("failed_count"),
-            F.coalesce("first_expiring", "first_since").alias("first_failed_at"),
-        )
-        .where(F.col("failed_count") > limit)
+        entries.join(carried, _CLIENT_STRETCH)
+        .withColumn("failed_count", F.col("opening_balance") + balance.over(so_far))
+        .withColumn("first_failed_at", F.coalesce(first_expiring.over(from_here), "expiring_later"))
+        .where(~expires & (F.col("failed_count") > limit))
+        .select(*failed.columns, "failed_count", "first_failed_at")
     )
 
 

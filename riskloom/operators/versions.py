@@ -1,89 +1,88 @@
 """The history of each client's status and country as numbered periods of validity.
 
-A client's updates are ordered hour by hour, and the hours are then linked through one summary row
-each, so even a client with a flood of updates is spread over many tasks.
+A client's updates are ordered stretch by stretch, and the stretches are then linked through one summary
+row each, so even a client with a flood of updates is spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import day_of
-from riskloom.operators.joins import lookup
+from riskloom.operators.ranks import in_stretches
 from riskloom.sources.scratch import reusable
 
-_CLIENT_HOUR = ["client_id", "hour"]
-
-# The master row precedes every update.
-_MASTER_HOUR = -(2**62)
+_CLIENT_STRETCH = ["client_id", "stretch"]
 
 
 def _timeline(clients: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each client's ``state`` from every ``valid_from`` on, null while absent, with the ``hour`` it is in."""
+    """Each client's ``state`` from every ``valid_from`` on, null while absent, with the ``stretch`` it is in.
+
+    The master row has no ``valid_from``, and so precedes every update.
+    """
     state = F.struct("kyc_status", "country")
     changes = updates.groupBy("client_id", F.col("changed_at").alias("valid_from")).agg(
         F.max_by(F.when(F.col("operation") != "delete", state), "update_id").alias("state")
     )
     moments = changes.unionByName(clients.select("client_id", state.alias("state")), allowMissingColumns=True)
-    hour = F.unix_date(day_of("valid_from")).cast("bigint") * 24 + F.hour("valid_from")
-    return moments.withColumn("hour", F.coalesce(hour, F.lit(_MASTER_HOUR)))
+    return in_stretches(moments, ["client_id", "valid_from"])
 
 
 def _turns(timeline: DataFrame) -> DataFrame:
-    """The first moment of each hour and the later ones in it that change the state.
+    """The moment that ``opens`` each stretch and the later ones in it that change the state.
 
-    Each has the time of the hour's ``next_turn`` and the versions begun so far after the hour's first moment.
+    Each has the time of the stretch's ``next_turn`` and the versions begun so far after its first moment.
     """
-    state, in_hour = F.col("state"), Window.partitionBy(_CLIENT_HOUR).orderBy("valid_from")
+    state, within = F.col("state"), Window.partitionBy(_CLIENT_STRETCH).orderBy("valid_from")
     return (
-        timeline.withColumns({"opens_hour": F.row_number().over(in_hour) == 1, "previous": F.lag(state).over(in_hour)})
-        .where(F.col("opens_hour") | ~state.eqNullSafe(F.col("previous")))
+        timeline.withColumns({"opens": F.row_number().over(within) == 1, "previous": F.lag(state).over(within)})
+        .where(F.col("opens") | ~state.eqNullSafe(F.col("previous")))
         .select(
             *timeline.columns,
-            "opens_hour",
-            F.lead("valid_from").over(in_hour).alias("next_turn"),
-            F.count(F.when(~F.col("opens_hour"), state)).over(in_hour).alias("versions_in_hour"),
+            "opens",
+            F.lead("valid_from").over(within).alias("next_turn"),
+            F.count(F.when(~F.col("opens"), state)).over(within).alias("versions_within"),
         )
     )
 
 
-def _hour_links(turns: DataFrame) -> DataFrame:
-    """Per hour: whether it ``opens_anew``, its ``opening_version``, and the ``next_change`` in later hours."""
-    opens, closes = F.col("opens_hour"), F.col("next_turn").isNull()
+def _stretch_links(turns: DataFrame) -> DataFrame:
+    """Per stretch: whether it ``opens_anew``, its ``opening_version``, and the ``next_change`` in later ones."""
+    opens, closes = F.col("opens"), F.col("next_turn").isNull()
 
     def of_turn(is_turn: Column, name: str) -> Column:
         return F.max(F.when(is_turn, F.col(name)))
 
-    hours = turns.groupBy(_CLIENT_HOUR).agg(
+    stretches = turns.groupBy(_CLIENT_STRETCH).agg(
         of_turn(opens, "state").alias("first_state"),
         of_turn(closes, "state").alias("last_state"),
         of_turn(opens, "valid_from").alias("first_turn"),
         of_turn(opens, "next_turn").alias("second_turn"),
-        F.max("versions_in_hour").alias("later_versions"),
+        F.max("versions_within").alias("later_versions"),
     )
     client = Window.partitionBy("client_id")
-    so_far = client.orderBy("hour")
-    later_hours = client.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    # An hour that opens with the state in which the previous one closed changes nothing at first.
+    so_far = client.orderBy("stretch")
+    later_stretches = client.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    # A stretch that opens with the state in which the previous one closed changes nothing at first.
+    differs = ~F.col("first_state").eqNullSafe(F.lag("last_state").over(so_far))
     anew, later_versions = F.col("opens_anew"), F.col("later_versions")
     versions = (anew & F.col("first_state").isNotNull()).cast("int") + later_versions
     first_change = F.when(anew, F.col("first_turn")).otherwise(F.col("second_turn"))
-    return hours.withColumn("opens_anew", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(so_far))).select(
-        *_CLIENT_HOUR,
+    return stretches.withColumn("opens_anew", differs).select(
+        *_CLIENT_STRETCH,
         anew,
         (F.sum(versions).over(so_far) - later_versions).alias("opening_version"),
-        F.min(first_change).over(later_hours).alias("next_change"),
+        F.min(first_change).over(later_stretches).alias("next_change"),
     )
 
 
 def status_history(clients: DataFrame, updates: DataFrame) -> DataFrame:
-    """One numbered row for each stretch of time in which a client has the same status and country."""
+    """One numbered row for each period in which a client has the same status and country."""
     turns = reusable(_turns(_timeline(clients, updates)))
     return (
-        lookup(turns, _hour_links(turns), _CLIENT_HOUR)
-        .where(F.col("state").isNotNull() & (~F.col("opens_hour") | F.col("opens_anew")))
+        turns.join(_stretch_links(turns), _CLIENT_STRETCH, "left")
+        .where(F.col("state").isNotNull() & (~F.col("opens") | F.col("opens_anew")))
         .select(
             "client_id",
-            (F.col("opening_version") + F.col("versions_in_hour")).cast("int").alias("version"),
+            (F.col("opening_version") + F.col("versions_within")).cast("int").alias("version"),
             "state.*",
             "valid_from",
             F.coalesce("next_turn", "next_change").alias("valid_to"),

@@ -4,11 +4,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from riskloom.operators import ranks
+from riskloom.operators import graphs, ranks, velocity, versions
 from riskloom.session import private_session
 from riskloom.sources.deliveries import KeyedTable
+from riskloom.sources.inputs import Inputs
+from riskloom.sources.schemas import CLIENT_UPDATES, CLIENTS, TRANSACTIONS
 from riskloom.streaming.alerts import add_to_history
-from tests.support import table_of
+from tests.support import assert_matches_statement, table_of
 
 UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -47,6 +49,36 @@ def test_equal_values_of_one_key_are_counted_before_they_are_joined(spark):
     assert ranked.collect() == [(0, 9.5, 300_000, 300_000, 0)] and rows_out_of(ranked, "Join") == [1]
 
 
+def test_a_flood_of_failures_in_one_instant_is_counted_by_all_tasks(spark):
+    noon = datetime(2025, 3, 1, 12)
+    columns = ["id AS transaction_id", "1L AS client_id", f"TIMESTAMP_NTZ '{noon}' AS posted_at"]
+    flood = private_session(spark, UNAIDED).range(80_000).selectExpr(*columns)
+    stretches = ranks.in_stretches(flood, ["client_id", "posted_at", "transaction_id"]).groupBy("stretch").count()
+    assert max(size for _, size in stretches.collect()) < 20_000
+    is_right = (F.col("failed_count") == F.col("transaction_id") + 1) & (F.col("first_failed_at") == F.col("posted_at"))
+    assert velocity.failure_alerts(flood).groupBy(is_right).count().collect() == [(True, 79_997)]
+
+
+def test_counts_and_versions_carry_over_from_stretch_to_stretch(spark, awkward_bank):
+    inputs = Inputs(private_session(spark, UNAIDED | {"spark.sql.shuffle.partitions": "40"}), awkward_bank)
+    alerts = velocity.failure_alerts(velocity.failures(inputs.read(TRANSACTIONS)).distinct())
+    assert assert_matches_statement(alerts, "stream_failed_velocity_alerts", awkward_bank) > 0
+    history = versions.status_history(inputs.read(CLIENTS), inputs.read(CLIENT_UPDATES))
+    assert assert_matches_statement(history, "client_status_history", awkward_bank) > 0
+
+
+def test_the_partners_of_a_hub_are_merged_in_two_passes(spark, monkeypatch):
+    merge_neighbours, levels = graphs._merge_neighbours, []
+
+    def noted_merge(edges, level):
+        levels.append(level)
+        return merge_neighbours(edges, level)
+
+    monkeypatch.setattr(graphs, "_merge_neighbours", noted_merge)
+    components = graphs.connected_components(spark.range(20_000).selectExpr("id AS src", "20000L AS dst"))
+    assert components.groupBy("component", "size").count().collect() == [(0, 20_001, 20_001)] and levels == [0, 1]
+
+
 def test_one_old_posting_adds_only_its_own_days_of_history(spark, tmp_path):
     def add(*days):
         batch = table_of(spark, [(datetime(2025, 3, day),) for day in days], "posted_at timestamp_ntz")
