@@ -1,7 +1,9 @@
 """Running a stream from its checkpoint into a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,6 +23,20 @@ _STATE_OPTIONS = {
 }
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """A stream with only the first arrival of each key.
+
+    Spark sends every copy in a stream to the one task that remembers its key. So copies that are read
+    together are dropped beforehand, and a record that is sent again without end burdens no task.
+    """
+
+    def once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(once_per_batch, rows.schema).dropDuplicates([key])
+
+
 def _writer(rows: DataFrame) -> DataStreamWriter:
     """A writer under a session of the stream's own, whose options no other work sees."""
     tasks = {"spark.sql.shuffle.partitions": str(costly_tasks(rows.sparkSession))}

@@ -20,7 +20,7 @@ from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import CORE_TABLES, COUNTRY_RATINGS, TRANSACTIONS
 from riskloom.sources.scratch import reusable
-from riskloom.streaming.running import append_to_table, for_each_batch
+from riskloom.streaming.running import append_to_table, for_each_batch, without_repeats
 
 # A transaction is late if it is posted more than this many days after its date.
 LATE_AFTER_DAYS = 3
@@ -32,7 +32,7 @@ def _first_arrivals(inputs: Inputs, settings: Settings) -> DataFrame:
     """The typed feed without its repeats, with the days between each transaction and its posting."""
     feed = inputs.stream(TRANSACTIONS, settings.stream.files_per_batch).select(*LANDED_COLUMNS)
     delay = F.datediff(day_of("posted_at"), "transaction_date")
-    return feed.dropDuplicates(["transaction_id"]).withColumn("delay_days", delay)
+    return without_repeats(feed, "transaction_id").withColumn("delay_days", delay)
 
 
 def stream_transaction_intake(
@@ -61,7 +61,7 @@ def stream_tx_rule_alerts(
         rules.score_transactions(arriving, settings.transaction_rules)
         .where(F.col("transaction_risk_score") > 0)
         .select(own + findings)
-        .dropDuplicates(["transaction_id"])
+        .transform(without_repeats, "transaction_id")
     )
     details = reusable(views.client_details(inputs).select("client_id", *of_client))
     alerts = AppendTable(spark, outputs.path("tx_rule_alerts"))

@@ -77,6 +77,16 @@ def test_batches_stops_and_restarts_change_nothing(spark, awkward_bank, tmp_path
     assert assert_matches_statement(JOBS[name](spark, feed.deliver(2), out, FILE_BY_FILE), name, awkward_bank) > 0
 
 
+def test_a_flood_of_one_record_is_thinned_before_it_is_shuffled(spark, tmp_path):
+    feed = spark.range(0, 90_000, numPartitions=3).selectExpr("if(id < 50, id, nullif(id % 2, 0)) AS key")
+    feed.write.parquet(f"{tmp_path}/feed")
+    firsts = running.without_repeats(spark.readStream.schema(feed.schema).parquet(f"{tmp_path}/feed"), "key")
+    query = firsts.writeStream.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log")
+    query.awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").collect(), [(key,) for key in [None, *range(50)]])
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_late_and_undated_transactions_are_set_aside(spark, awkward_bank, tmp_path):
     transactions.stream_daily_risk_totals(spark, awkward_bank, tmp_path)
     set_aside = AppendTable(spark, f"{tmp_path}/set_aside_transactions").read().select("transaction_id", "reason")
