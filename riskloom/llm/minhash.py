@@ -119,18 +119,21 @@ class Resemblance:
         return F.arrow_udf(verify_pairs, "boolean")(left, right)
 
     def telling_shingles(self, text: Column, pivot: Column) -> Column:
-        """A few hashes of a text, of which any near copy has at least one too, given the same pivot.
+        """A few hashes of a text, of which any near copy has one too, given a pivot no larger than either.
 
-        This is a prefix filter. Under any one order of all shingles, near copies share one of the
-        first ``size - ceil(threshold * size) + 1`` of each. The pivot's shingles are put last and all
-        count as zero, so texts that only share a passage with the pivot are parted by the rest.
+        This is a prefix filter. Under any one order of all shingles, the first that near copies share is
+        among the first ``size - ceil(threshold * size) + 1`` of each. The pivot's shingles are put last.
+        Two texts that share no others resemble the pivot at least as much as each other, so only its
+        near copies get a zero in their place. A crowd with a common passage is thus parted by the rest.
         """
 
         def tell(texts: pa.Array, pivots: pa.Array) -> pa.Array:
             told = []
             for own, common in zip(*(shingle_sets(column, self.words_per_shingle) for column in (texts, pivots))):
-                needed = len(own) * (100 - self.percent) // 100 + 1
-                told.append(np.append(own[~_among(own, common)].view(np.int64), 0)[:needed].copy())
+                beyond = own[~_among(own, common)].view(np.int64)
+                if self.links(len(own) - len(beyond), len(own) + len(common)):
+                    beyond = np.append(beyond, 0)
+                told.append(beyond[: len(own) * (100 - self.percent) // 100 + 1].copy())
             return pa.array(told, pa.list_(pa.int64()))
 
         return F.arrow_udf(tell, "array<bigint>")(text, pivot)

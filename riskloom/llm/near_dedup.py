@@ -3,15 +3,16 @@
 A bucket of one band may hold a third of the corpus, so its pairs are never listed:
 
 1. Documents with the same shingle set are represented by one of them.
-2. Each member of a bucket is verified against the bucket's first member, its *pivot*. That settles a
-   group of near copies in linear time.
+2. Each member of a bucket is verified against the one with the fewest shingles, its *pivot*. That settles
+   a group of near copies in linear time.
 3. A group stays open only if its members still lie in several components. Crowded ones, which come from
-   shared passages, are split by an exact prefix filter for as long as that helps.
+   shared passages and filled-in forms, are split exactly by what their members have beyond the pivot.
 4. What is left is compared in tiles of bounded size, none of them within a group's largest component,
    and a tile returns only the links that join components.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,34 @@ TILE_SHINGLES = 500_000
 
 _COLUMNS_AT_ONCE = 4_096
 
+# A crowd that is so many times wider is worth one more attempt at splitting it.
+_WIDTH_PER_ATTEMPT = 16
+
+
+class _Groups(NamedTuple):
+    """The groups that span several components.
+
+    Attributes:
+        members: Each with its group's largest component as ``main``, the tiles that this and the others
+            fill, and whether the group ``is_crowded``, that is, needs more than one pair of tiles.
+        crowded_pairs: The pairs of tiles that the crowded groups need.
+        width: The most tiles that a group fills beside its largest component; zero without groups.
+    """
+
+    members: DataFrame
+    crowded_pairs: float
+    width: int
+
 
 def _under_pivots(members: DataFrame) -> DataFrame:
-    """Name each ``bucket`` that spans several values of ``component`` by its least key, as ``pivot``.
+    """Name each ``bucket`` that spans several values of ``component`` by its smallest member, as ``pivot``.
 
     Buckets with the same pivot become one group, so a pair that shares many bands is looked at once.
     """
+    # Ties go by key, so that the bands agree on a pivot. A struct in place of one number would force a sort.
+    by_size = F.shiftleft("n_shingles", 32) + F.pmod("key", F.lit(1 << 32))
     buckets = members.groupBy("bucket").agg(
-        F.min("key").alias("pivot"), (F.min("component") < F.max("component")).alias("is_open")
+        F.min_by("key", by_size).alias("pivot"), (F.min("component") < F.max("component")).alias("is_open")
     )
     pivots = materialize(buckets.where("is_open").drop("is_open"))
     return lookup(members, pivots, ["bucket"], "inner").drop("bucket").distinct()
@@ -56,12 +77,8 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def _open_groups(members: DataFrame) -> tuple[DataFrame, int, float]:
-    """The members of the groups that span several components; how many groups; their crowded tile pairs.
-
-    Each member gets its group's largest component as ``main``, the tiles that this and the others fill,
-    and whether the group ``is_crowded``, that is, needs more than one pair of tiles.
-    """
+def _open_groups(members: DataFrame) -> _Groups:
+    """Lay out in tiles the groups that span several components."""
     load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCS))
     loads = members.groupBy("pivot", "component").agg(F.sum(load).alias("load"))
     layouts = loads.groupBy("pivot").agg(
@@ -70,26 +87,36 @@ def _open_groups(members: DataFrame) -> tuple[DataFrame, int, float]:
         F.ceil(F.sum("load") - F.max("load")).alias("other_tiles"),
     )
     pairs = F.col("other_tiles") * (F.col("main_tiles") + (F.col("other_tiles") - 1) / 2)
-    layouts, (count, crowded_pairs) = materialize_measuring(
+    layouts, (crowded_pairs, width) = materialize_measuring(
         layouts.where(pairs > 0).withColumn("is_crowded", pairs > 1),
-        [F.count("*"), sum_or_zero(F.when(F.col("is_crowded"), pairs))],
+        [sum_or_zero(F.when(F.col("is_crowded"), pairs)), F.max("other_tiles")],
     )
-    return materialize(lookup(members, layouts, ["pivot"], "inner")), count, crowded_pairs
+    return _Groups(materialize(lookup(members, layouts, ["pivot"], "inner")), crowded_pairs, width or 0)
+
+
+def _split(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> _Groups:
+    """Regroup the members of each group by their telling shingles. Near copies stay together in some group."""
+    telling = F.explode(resemblance.telling_shingles(F.col("text"), F.col("pivot_text")))
+    told = _with_texts(members, texts).withColumn("shingle", telling)
+    cells = told.select(F.xxhash64("pivot", "shingle").alias("bucket"), "key", "component", "n_shingles")
+    return _open_groups(materialize(_under_pivots(materialize(cells))))
 
 
-def _thinned(groups: DataFrame, pairs: float, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Split crowded groups while that spares a quarter of their work. Near copies stay together in some group."""
-    small = []
-    while pairs:
-        telling = F.explode(resemblance.telling_shingles(F.col("text"), F.col("pivot_text")))
-        told = _with_texts(groups.where("is_crowded"), texts).withColumn("shingle", telling)
-        cells = told.select(F.xxhash64("pivot", "shingle").alias("bucket"), "key", "component", "n_shingles")
-        parts, _, fewer = _open_groups(materialize(_under_pivots(materialize(cells))))
-        if fewer > 0.75 * pairs:
-            break
-        small.append(groups.where(~F.col("is_crowded")))
-        groups, pairs = parts, fewer
-    return reduce(DataFrame.unionByName, small, groups)
+def _thinned(groups: _Groups, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members of the groups, with crowded ones split for as long as that spares a quarter of their work.
+
+    A pivot that has only part of a crowd's passage merely hands the crowd on to another pivot, so a
+    wide crowd is split further even after an attempt in vain.
+    """
+    best, chosen, small, in_vain = groups, [groups.members], [], 0
+    while groups.crowded_pairs and _WIDTH_PER_ATTEMPT**in_vain <= best.width:
+        small.append(groups.members.where(~F.col("is_crowded")))
+        groups = _split(groups.members.where("is_crowded"), texts, resemblance)
+        if groups.crowded_pairs <= 0.75 * best.crowded_pairs:
+            best, chosen, in_vain = groups, [*small, groups.members], 0
+        else:
+            in_vain += 1
+    return reduce(DataFrame.unionByName, chosen)
 
 
 def _tile_pairs(groups: DataFrame) -> DataFrame:
@@ -138,22 +165,21 @@ def _joining_links(tiles: pa.Table, resemblance: Resemblance) -> pa.Table:
 
 def _merges(classes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> list[DataFrame]:
     """Tables of connected components which, applied in turn, take each class to its group of near copies."""
-    members = classes.select(F.explode("bands").alias("bucket"), "key", F.col("key").alias("component"))
+    members = classes.select(F.explode("bands").alias("bucket"), "key", F.col("key").alias("component"), "n_shingles")
     members = materialize(_under_pivots(members))
     texts = materialize(texts.join(members.select("key").hint("shuffle_hash"), "key", "left_semi"))
     members = members.where(F.col("key") != F.col("pivot"))
     verified = _with_texts(members, texts).withColumn("linked", resemblance.verify(F.col("text"), F.col("pivot_text")))
     links = verified.where("linked").select(F.col("key").alias("src"), F.col("pivot").alias("dst"))
     merges = [connected_components(materialize(links))]
-    members = _merged(members, merges[0]).join(classes.select("key", "n_shingles"), "key")
-    groups, count, crowded_pairs = _open_groups(materialize(members))
-    if count:
-        tiles = _tile_pairs(_thinned(groups, crowded_pairs, texts, resemblance))
-        links, count = materialize_counting(
-            lookup(tiles, texts, ["key"], "inner")
-            .groupBy("pivot", "low", "high")
-            .applyInArrow(lambda pair: _joining_links(pair, resemblance), "src bigint, dst bigint")
-        )
+    groups = _open_groups(materialize(_merged(members, merges[0])))
+    if not groups.width:
+        return merges
+    links, count = materialize_counting(
+        lookup(_tile_pairs(_thinned(groups, texts, resemblance)), texts, ["key"], "inner")
+        .groupBy("pivot", "low", "high")
+        .applyInArrow(lambda pair: _joining_links(pair, resemblance), "src bigint, dst bigint")
+    )
     return [*merges, connected_components(links)] if count else merges
 
 

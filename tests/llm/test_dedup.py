@@ -79,6 +79,27 @@ def test_near_copy_groups_equal_those_from_all_pairs(spark, monkeypatch):
     assert in_order(marked, "n_shingles", "component_id", "kept") == near_copy_groups(texts, 85)
 
 
+def test_a_crowd_of_filled_in_forms_is_settled_without_comparing_its_pairs(spark, monkeypatch):
+    tile_pairs, compared = near_dedup._tile_pairs, []
+
+    def counted_tile_pairs(groups):
+        compared.append(tile_pairs(groups).count())
+        return tile_pairs(groups)
+
+    monkeypatch.setattr(near_dedup, "TILE_DOCS", 8)
+    monkeypatch.setattr(near_dedup, "_tile_pairs", counted_tile_pairs)
+    draw = random.Random(5)
+    # Two forms are near copies if their entries have 20 words between them at most, or are nearly the same.
+    form, entries = words(draw, 120), [words(draw, size, "fr") for size in [7, 13, 13, *[14] * 500]]
+    texts = [" ".join(form + entry) for entry in [*entries, *([*entry, "more"] for entry in entries[-5:])]]
+    texts.append(" ".join(form[:100]))
+    draw.shuffle(texts)
+    marked = near_dedup.mark_near_copies(corpus(spark, texts), Resemblance(percent=85))
+    expected = near_copy_groups(texts, 85)
+    assert in_order(marked, "n_shingles", "component_id", "kept") == expected
+    assert sum(not kept for *_, kept in expected) >= 7 and sum(compared) < len(texts)
+
+
 def without_repeated_strings(texts, length):
     encoded = [(text or "").encode() for text in texts]
     strings = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in encoded]
