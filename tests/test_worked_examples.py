@@ -134,6 +134,15 @@ def scheme_monitoring_run():
     ]
 
 
+@example
+def related_client_groups():
+    clients = [client(1, email=" BOTH@mail.example "), client(3, email="both@mail.example", name="Same Name")]
+    clients += [client(2, name="name, same"), client(4, name="Same Name", date_of_birth="1980-01-02")]
+    clients += [client(number, email="none", name="Twin Name", date_of_birth="1980-02-30") for number in (5, 6)]
+    clients += [client(number, email=None, name="--") for number in (7, 8)]
+    return {"kyc_clients": clients}, [(1, 1, 3), (2, 1, 3), (3, 1, 3), *((alone, alone, 1) for alone in range(4, 9))]
+
+
 @example
 def related_party_assessment():
     clients = [client(1, email="both@mail.example"), client(2, email="BOTH@mail.example", kyc_status="Pending")]
