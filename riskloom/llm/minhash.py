@@ -85,10 +85,18 @@ class Resemblance:
         band_miss = 1 - (self.percent / 100) ** self.band_rows
         return math.ceil(math.log(self.miss_chance, band_miss)) if band_miss else 1
 
-    def links(self, shared: np.ndarray | int, total_size: np.ndarray | int) -> np.ndarray | bool:
+    def links(self, shared: np.ndarray | Column, total_size: np.ndarray | Column) -> np.ndarray | Column:
         """Whether two sets that have ``total_size`` shingles between them and share so many are near copies."""
         return 100 * shared >= self.percent * (total_size - shared)
 
+    def least_shared(self, size: Column) -> Column:
+        """The fewest shingles that a set of this size shares with any near copy."""
+        return F.ceil(size * self.percent / 100)
+
+    def largest_partner(self, size: Column, shared: Column) -> Column:
+        """The size of the largest set that is a near copy if it shares so many shingles with one of this size."""
+        return F.floor(shared.cast("bigint") * (100 + self.percent) / self.percent) - size
+
     def sketch(self, text: Column) -> Column:
         """A struct of ``n_shingles``, a ``digest`` of the whole set, and one hash for each of its ``bands``."""
         kind = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "bands": pa.list_(pa.int64())})
@@ -109,36 +117,11 @@ class Resemblance:
 
         return F.arrow_udf(sketch_batches, "n_shingles bigint, digest binary, bands array<bigint>")(text)
 
-    def verify(self, left: Column, right: Column) -> Column:
-        """Whether two texts are near copies, by their full shingle sets."""
-
-        def verify_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
-            pairs = zip(shingle_sets(left, self.words_per_shingle), shingle_sets(right, self.words_per_shingle))
-            return pa.array([self.links(int(_among(a, b).sum()), len(a) + len(b)) for a, b in pairs], pa.bool_())
-
-        return F.arrow_udf(verify_pairs, "boolean")(left, right)
-
-    def telling_shingles(self, text: Column, pivot: Column) -> Column:
-        """A few hashes of a text, of which any near copy has one too, given a pivot no larger than either.
-
-        This is a prefix filter. Under any one order of all shingles, the first that near copies share is
-        among the first ``size - ceil(threshold * size) + 1`` of each. The pivot's shingles are put last.
-        Two texts that share no others resemble the pivot at least as much as each other, so only its
-        near copies get a zero in their place. A crowd with a common passage is thus parted by the rest.
-        """
-
-        def tell(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-            told = []
-            for own, common in zip(*(shingle_sets(column, self.words_per_shingle) for column in (texts, pivots))):
-                beyond = own[~_among(own, common)].view(np.int64)
-                if self.links(len(own) - len(beyond), len(own) + len(common)):
-                    beyond = np.append(beyond, 0)
-                told.append(beyond[: len(own) * (100 - self.percent) // 100 + 1].copy())
-            return pa.array(told, pa.list_(pa.int64()))
-
-        return F.arrow_udf(tell, "array<bigint>")(text, pivot)
+    def shingles(self, text: Column) -> Column:
+        """A text's whole set, as an array of hashes."""
 
+        def as_arrays(texts: pa.Array) -> pa.Array:
+            sets = [own.view(np.int64) for own in shingle_sets(texts, self.words_per_shingle)]
+            return pa.array(sets, pa.list_(pa.int64()))
 
-def _among(shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Whether each shingle is in a sorted set that is not empty."""
-    return others.take(np.searchsorted(others, shingles), mode="clip") == shingles
+        return F.arrow_udf(as_arrays, "array<bigint>")(text)

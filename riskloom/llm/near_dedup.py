@@ -2,185 +2,87 @@
 
 A bucket of one band may hold a third of the corpus, so its pairs are never listed:
 
-1. Documents with the same shingle set are represented by one of them.
-2. Each member of a bucket is verified against the one with the fewest shingles, its *pivot*. That settles
-   a group of near copies in linear time.
-3. A group stays open only if its members still lie in several components. Crowded ones, which come from
-   shared passages and filled-in forms, are split exactly by what their members have beyond the pivot.
-4. What is left is compared in tiles of bounded size, none of them within a group's largest component,
-   and a tile returns only the links that join components.
+1. Documents with the same shingle set form a *class*, for which one of them stands. The sets of the
+   classes that share any bucket are stored once.
+2. The bands are taken in two rounds. In each, every component sends one member to each of its buckets,
+   to be verified against the bucket's smallest, its *pivot*. The first few bands contract a large group
+   of near copies, so that it costs all later bands one row each.
+3. Components that still share a bucket go to :mod:`riskloom.llm.crowds`, which finds every link left.
 """
 
-from functools import reduce
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.flags import sum_or_zero
-from riskloom.llm.arrays import in_longer_run, owners_of, run_starts
-from riskloom.llm.minhash import Resemblance, shingle_sets
+from riskloom.llm.crowds import links_between_components, smallest_member, spans_components
+from riskloom.llm.minhash import Resemblance
 from riskloom.llm.rows import Keyed, text_bytes
 from riskloom.operators.graphs import connected_components
 from riskloom.operators.joins import lookup
-from riskloom.sources.scratch import materialize, materialize_counting, materialize_measuring, short_lived
-
-# A tile holds about so many documents or so many shingles, whichever is reached first.
-TILE_DOCS = 256
-TILE_SHINGLES = 500_000
-
-_COLUMNS_AT_ONCE = 4_096
+from riskloom.sources.scratch import materialize, materialize_counting, release, short_lived
 
-# A crowd that is so many times wider is worth one more attempt at splitting it.
-_WIDTH_PER_ATTEMPT = 16
+_OPENING_BANDS = 2
 
 
-class _Groups(NamedTuple):
-    """The groups that span several components.
-
-    Attributes:
-        members: Each with its group's largest component as ``main``, the tiles that this and the others
-            fill, and whether the group ``is_crowded``, that is, needs more than one pair of tiles.
-        crowded_pairs: The pairs of tiles that the crowded groups need.
-        width: The most tiles that a group fills beside its largest component; zero without groups.
-    """
+def _in_buckets(classes: DataFrame, skipped: int, bands: int) -> DataFrame:
+    """One row per class and ``bucket``, for so many bands after those skipped."""
+    return classes.withColumn("bucket", F.explode(F.slice("bands", skipped + 1, bands))).drop("bands")
 
-    members: DataFrame
-    crowded_pairs: float
-    width: int
 
+def _proposed(classes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The classes that share a bucket with another."""
+    buckets = _in_buckets(classes, 0, resemblance.bands).groupBy("bucket")
+    alone = buckets.agg(F.min("key").alias("key"), F.count("*").alias("members")).where("members = 1")
+    loners = alone.groupBy("key").count().where(F.col("count") == resemblance.bands)
+    return materialize(classes.join(loners.hint("shuffle_hash"), "key", "left_anti"))
 
-def _under_pivots(members: DataFrame) -> DataFrame:
-    """Name each ``bucket`` that spans several values of ``component`` by its smallest member, as ``pivot``.
 
-    Buckets with the same pivot become one group, so a pair that shares many bands is looked at once.
-    """
-    # Ties go by key, so that the bands agree on a pivot. A struct in place of one number would force a sort.
-    by_size = F.shiftleft("n_shingles", 32) + F.pmod("key", F.lit(1 << 32))
-    buckets = members.groupBy("bucket").agg(
-        F.min_by("key", by_size).alias("pivot"), (F.min("component") < F.max("component")).alias("is_open")
+def _pivot_links(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Verified links from one member of each component in a bucket, ``src``, to the bucket's pivot, ``dst``."""
+    size = F.min("n_shingles")
+    envoys = members.groupBy("bucket", "component").agg(smallest_member().alias("key"), size.alias("n_shingles"))
+    envoys = materialize(envoys)
+    buckets = envoys.groupBy("bucket").agg(
+        smallest_member().alias("pivot"), size.alias("pivot_size"), spans_components().alias("is_open")
     )
-    pivots = materialize(buckets.where("is_open").drop("is_open"))
-    return lookup(members, pivots, ["bucket"], "inner").drop("bucket").distinct()
-
-
-def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each member's ``text`` and its ``pivot_text``."""
-    return lookup(members, texts.toDF("pivot", "pivot_text"), ["pivot"], "inner").join(texts, "key")
+    pairs = lookup(envoys, materialize(buckets.where("is_open")), ["bucket"], "inner").where("key != pivot")
+    pairs = pairs.where(F.col("pivot_size") >= resemblance.least_shared(F.col("n_shingles")))
+    pairs = materialize(pairs.select("key", "pivot").distinct())
+    # The pivot's set is joined last, so that it reaches each task once, however many members it has there.
+    compared = lookup(sets.join(pairs, "key"), sets.toDF("pivot", "pivot_shingles"), ["pivot"], "inner")
+    shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
+    linked = resemblance.links(shared, F.size("shingles") + F.size("pivot_shingles"))
+    verified = compared.select(F.col("key").alias("src"), F.col("pivot").alias("dst"), linked.alias("linked"))
+    return materialize(verified).where("linked").drop("linked")
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace ``component`` by the larger one that it has become a part of."""
+    """Replace each ``component`` that is a ``node`` of a larger one by that."""
     joined = lookup(rows, components.select("node", "component").toDF("component", "merged"), ["component"])
-    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return materialize(joined.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
 
 
-def _open_groups(members: DataFrame) -> _Groups:
-    """Lay out in tiles the groups that span several components."""
-    load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCS))
-    loads = members.groupBy("pivot", "component").agg(F.sum(load).alias("load"))
-    layouts = loads.groupBy("pivot").agg(
-        F.max_by("component", "load").alias("main"),
-        F.ceil(F.max("load")).alias("main_tiles"),
-        F.ceil(F.sum("load") - F.max("load")).alias("other_tiles"),
-    )
-    pairs = F.col("other_tiles") * (F.col("main_tiles") + (F.col("other_tiles") - 1) / 2)
-    layouts, (crowded_pairs, width) = materialize_measuring(
-        layouts.where(pairs > 0).withColumn("is_crowded", pairs > 1),
-        [sum_or_zero(F.when(F.col("is_crowded"), pairs)), F.max("other_tiles")],
-    )
-    return _Groups(materialize(lookup(members, layouts, ["pivot"], "inner")), crowded_pairs, width or 0)
-
-
-def _split(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> _Groups:
-    """Regroup the members of each group by their telling shingles. Near copies stay together in some group."""
-    telling = F.explode(resemblance.telling_shingles(F.col("text"), F.col("pivot_text")))
-    told = _with_texts(members, texts).withColumn("shingle", telling)
-    cells = told.select(F.xxhash64("pivot", "shingle").alias("bucket"), "key", "component", "n_shingles")
-    return _open_groups(materialize(_under_pivots(materialize(cells))))
-
-
-def _thinned(groups: _Groups, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The members of the groups, with crowded ones split for as long as that spares a quarter of their work.
-
-    A pivot that has only part of a crowd's passage merely hands the crowd on to another pivot, so a
-    wide crowd is split further even after an attempt in vain.
-    """
-    best, chosen, small, in_vain = groups, [groups.members], [], 0
-    while groups.crowded_pairs and _WIDTH_PER_ATTEMPT**in_vain <= best.width:
-        small.append(groups.members.where(~F.col("is_crowded")))
-        groups = _split(groups.members.where("is_crowded"), texts, resemblance)
-        if groups.crowded_pairs <= 0.75 * best.crowded_pairs:
-            best, chosen, in_vain = groups, [*small, groups.members], 0
-        else:
-            in_vain += 1
-    return reduce(DataFrame.unionByName, chosen)
-
-
-def _tile_pairs(groups: DataFrame) -> DataFrame:
-    """Give each member one row for each pair of tiles, ``low`` and ``high``, in which it is to be compared."""
-    is_main, others = F.col("component") == F.col("main"), F.col("other_tiles")
-
-    def one_of(tiles: str) -> Column:
-        return F.pmod(F.xxhash64("key"), F.col(tiles))
-
-    tile = F.when(is_main, others + one_of("main_tiles")).otherwise(one_of("other_tiles"))
-    partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + F.col("main_tiles")) - 1)
-    met = groups.select("pivot", "key", "component", tile.alias("tile"), F.explode(partners).alias("partner"))
-    ends = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
-    return met.where(F.col("tile") != F.col("partner")).withColumns(ends).drop("tile", "partner")
-
-
-def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """The size of the intersection of any two different sets, as a product of their incidence matrix."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    opens = run_starts(shingles[order])
-    is_shared = in_longer_run(opens)
-    rows, columns = owners_of(np.array([len(own) for own in sets]))[order[is_shared]], np.cumsum(opens[is_shared])
-    counts = np.zeros((len(sets), len(sets)), np.int64)
-    cuts = np.flatnonzero(run_starts(columns // _COLUMNS_AT_ONCE))
-    for part_rows, part_columns in zip(np.split(rows, cuts)[1:], np.split(columns % _COLUMNS_AT_ONCE, cuts)[1:]):
-        incidence = np.zeros((len(sets), part_columns[-1] + 1), np.float32)
-        incidence[part_rows, part_columns] = 1
-        counts += (incidence @ incidence.T).astype(np.int64)
-    return counts
-
-
-def _joining_links(tiles: pa.Table, resemblance: Resemblance) -> pa.Table:
-    """Links between components that connect whatever the near copies in two tiles connect."""
-    sets = list(shingle_sets(tiles["text"], resemblance.words_per_shingle))
-    sizes = np.array([len(own) for own in sets])
-    linked = resemblance.links(_shared_counts(sets), np.add.outer(sizes, sizes)) | np.eye(len(sets), dtype=bool)
-    components = tiles["component"].to_numpy()
-    labels = components.copy()
-    for partners in linked[linked.sum(axis=1) > 1]:
-        if (met := labels[partners]).min() < met.max():
-            labels[np.isin(labels, met)] = met.min()
-    changed = labels != components
-    return pa.table(list(np.unique([components[changed], labels[changed]], axis=1)), ["src", "dst"])
+def _unsettled(classes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The classes of the components that share a bucket with another component."""
+    present = materialize(_in_buckets(classes, 0, resemblance.bands).select("bucket", "component").distinct())
+    shared = materialize(present.groupBy("bucket").count().where("count > 1"))
+    components = lookup(present, shared, ["bucket"], "left_semi").select("component").distinct()
+    return lookup(classes.drop("bands"), materialize(components), ["component"], "left_semi")
 
 
 def _merges(classes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> list[DataFrame]:
     """Tables of connected components which, applied in turn, take each class to its group of near copies."""
-    members = classes.select(F.explode("bands").alias("bucket"), "key", F.col("key").alias("component"), "n_shingles")
-    members = materialize(_under_pivots(members))
-    texts = materialize(texts.join(members.select("key").hint("shuffle_hash"), "key", "left_semi"))
-    members = members.where(F.col("key") != F.col("pivot"))
-    verified = _with_texts(members, texts).withColumn("linked", resemblance.verify(F.col("text"), F.col("pivot_text")))
-    links = verified.where("linked").select(F.col("key").alias("src"), F.col("pivot").alias("dst"))
-    merges = [connected_components(materialize(links))]
-    groups = _open_groups(materialize(_merged(members, merges[0])))
-    if not groups.width:
-        return merges
-    links, count = materialize_counting(
-        lookup(_tile_pairs(_thinned(groups, texts, resemblance)), texts, ["key"], "inner")
-        .groupBy("pivot", "low", "high")
-        .applyInArrow(lambda pair: _joining_links(pair, resemblance), "src bigint, dst bigint")
-    )
-    return [*merges, connected_components(links)] if count else merges
+    classes = _proposed(classes, resemblance)
+    texts = texts.join(classes.select("key").hint("shuffle_hash"), "key", "left_semi")
+    sets = materialize(texts.select("key", resemblance.shingles(text_bytes()).alias("shingles")))
+    opening = _pivot_links(_in_buckets(classes, 0, _OPENING_BANDS), sets, resemblance)
+    stars = _merged(classes, materialize(opening.groupBy("src").agg(F.min("dst")).toDF("node", "component")))
+    later = _pivot_links(_in_buckets(stars, _OPENING_BANDS, resemblance.bands), sets, resemblance)
+    by_pivots = connected_components(opening.unionByName(later))
+    crowds, crowded = materialize_counting(sets.join(_unsettled(_merged(classes, by_pivots), resemblance), "key"))
+    release(sets)
+    if not crowded:
+        return [by_pivots]
+    return [by_pivots, connected_components(materialize(links_between_components(crowds, resemblance)))]
 
 
 def mark_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -201,11 +103,11 @@ def mark_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance())
         sketches = materialize(sketches.select("key", "doc_id", "sketch.*"))
         worded = sketches.where(F.col("n_shingles") > 0)
         firsts = materialize(worded.groupBy("digest").agg(F.min("key").alias("component")))
-        grouped = materialize(lookup(worded, firsts, ["digest"], "inner").drop("digest"))
+        grouped = materialize(lookup(worded, firsts, ["digest"], "inner").drop("digest", "doc_id"))
         classes = grouped.where(F.col("key") == F.col("component"))
-        grouped = grouped.select("key", "n_shingles", "component")
-        for components in _merges(classes, keyed.texts.select("key", text_bytes().alias("text")), resemblance):
-            grouped = materialize(_merged(grouped, components))
+        grouped = grouped.drop("bands")
+        for components in _merges(classes, keyed.texts, resemblance):
+            grouped = _merged(grouped, components)
         named = lookup(grouped, sketches.select("key", "doc_id").toDF("component", "component_id"), ["component"])
         found = keep(named.withColumn("kept", F.col("key") == F.col("component")).drop("component"))
     wordless = {"n_shingles": F.lit(0), "component_id": F.col("doc_id"), "kept": F.lit(True)}

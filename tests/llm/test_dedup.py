@@ -1,4 +1,4 @@
-"""The four kinds of deduplication against brute force."""
+"""Exact copies, repeated strings and repeated windows against brute force."""
 
 import itertools
 import random
@@ -8,13 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import exact_dedup, near_dedup, substring_dedup
-from riskloom.llm.minhash import Resemblance
+from riskloom.llm import exact_dedup, substring_dedup
 from riskloom.llm.suffix_dedup import remove_repeated_strings
 from riskloom.session import side_by_side, with_options
-from tests.llm.support import ascii_lower, corpus, in_order, prose, runs, split, words
-
-ODD_TEXTS = [None, "", " \t\n", "x", "\x00", "ü" * 300, "a" * 1_000, "so " * 400]
+from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, runs, split
 
 
 def overlapping_texts(seed):
@@ -47,59 +44,6 @@ def test_the_blocks_of_a_huge_group_of_copies_are_named_by_all_tasks(spark):
     assert sum(copies for _, copies in per_task) == 10_000 and max(copies for _, copies in per_task) < 2_000
 
 
-def near_copy_groups(texts, percent):
-    """Each text's number of shingles and the first text of its group, from all pairs."""
-    tokens = [split(ascii_lower(text)) for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in tokens]
-    firsts = list(range(len(texts)))
-    for a, b in itertools.combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted((firsts[a], firsts[b]))
-            firsts = [low if first == high else first for first in firsts]
-    return [(len(sets[number]), first, first == number) for number, first in enumerate(firsts)]
-
-
-def test_near_copy_groups_equal_those_from_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "TILE_DOCS", 8)
-    draw = random.Random(1)
-
-    def edited(original, edits):
-        changed = draw.sample(range(len(original)), edits)
-        return " ".join(f"edit{draw.random()}" if place in changed else word for place, word in enumerate(original))
-
-    road, original, notice, border = words(draw, 160), words(draw, 150, "de"), prose(draw, 60, "es"), words(draw, 25)
-    texts = [" ".join(road[start : start + 100]) for start in range(0, 60, 6)]
-    texts += [edited(original, draw.randint(1, 3)) for _ in range(25)]
-    tails = [words(draw, 14, "fr") for _ in range(120)]
-    texts += [f"{notice} {' '.join(tail)}" for tail in [*tails, *(tail[:-1] for tail in tails[:15])]]
-    texts += [" ".join(border[:24]), " ".join(border[:21]), *texts[:3], texts[3].upper(), "a b", "A\nb", "a b c"]
-    texts += ODD_TEXTS * 2
-    draw.shuffle(texts)
-    marked = near_dedup.mark_near_copies(corpus(spark, texts), Resemblance(percent=85))
-    assert in_order(marked, "n_shingles", "component_id", "kept") == near_copy_groups(texts, 85)
-
-
-def test_a_crowd_of_filled_in_forms_is_settled_without_comparing_its_pairs(spark, monkeypatch):
-    tile_pairs, compared = near_dedup._tile_pairs, []
-
-    def counted_tile_pairs(groups):
-        compared.append(tile_pairs(groups).count())
-        return tile_pairs(groups)
-
-    monkeypatch.setattr(near_dedup, "TILE_DOCS", 8)
-    monkeypatch.setattr(near_dedup, "_tile_pairs", counted_tile_pairs)
-    draw = random.Random(5)
-    # Two forms are near copies if their entries have 20 words between them at most, or are nearly the same.
-    form, entries = words(draw, 120), [words(draw, size, "fr") for size in [7, 13, 13, *[14] * 500]]
-    texts = [" ".join(form + entry) for entry in [*entries, *([*entry, "more"] for entry in entries[-5:])]]
-    texts.append(" ".join(form[:100]))
-    draw.shuffle(texts)
-    marked = near_dedup.mark_near_copies(corpus(spark, texts), Resemblance(percent=85))
-    expected = near_copy_groups(texts, 85)
-    assert in_order(marked, "n_shingles", "component_id", "kept") == expected
-    assert sum(not kept for *_, kept in expected) >= 7 and sum(compared) < len(texts)
-
-
 def without_repeated_strings(texts, length):
     encoded = [(text or "").encode() for text in texts]
     strings = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in encoded]
