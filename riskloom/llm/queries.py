@@ -1,22 +1,28 @@
 """Each corpus operator as a job over a folder of tables, with the parameters meant for production.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``labels.parquet`` (doc_id, quality,
-toxic) and ``benchmark.parquet`` (item_id, text). Every job returns one row per document. Where an
-operator rewrites the text, the job returns a digest of it, by which two runs can be compared cheaply.
+toxic) and ``benchmark.parquet`` (item_id, text). All jobs but the audit and the search return one row
+per document. Where an operator rewrites the text, the job returns a digest of it, by which two runs can
+be compared cheaply.
 """
 
+import os
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import decontaminate
+from riskloom.llm.divergence import profile_sources
 from riskloom.llm.exact_dedup import mark_exact_copies
 from riskloom.llm.language import fit_language_model
+from riskloom.llm.lexical_search import build_index
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.minhash import Resemblance
 from riskloom.llm.mixing import mix_to_targets, vocabulary_topic
 from riskloom.llm.near_dedup import mark_near_copies
+from riskloom.llm.piece_model import PieceModel
+from riskloom.llm.piece_tokenizer import PieceTokenizer
 from riskloom.llm.quality import fit_quality_model
 from riskloom.llm.rows import single_spaced, whole_text
 from riskloom.llm.substring_dedup import remove_repeated_windows
@@ -30,6 +36,8 @@ TOPICS = 8
 
 JUNK, ABUSIVE, SOUND = range(3)
 
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One of the folder's Parquet tables."""
@@ -133,3 +141,32 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's probability under the training mix, and whether it is drawn."""
     mixed = training_mix(read_table(spark, input_dir, "documents"))
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+
+
+def piece_round_trips(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece tokens, with digests of its ids and of the text that they decode to.
+
+    Args:
+        tokenizer_dir: The folder of the model file; by default the one that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = PieceTokenizer(PieceModel.load(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}"))
+    return tokenizer.decode(tokenizer.encode(read_table(spark, input_dir, "documents"))).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For each language and source, how far each other source lies (``pair``) and its ten telling terms (``term``)."""
+    profiles = profile_sources(read_table(spark, input_dir, "documents"))
+    pairs = profiles.divergences().select("lang", "source", F.lit("pair"), "peer", "divergence", "rank")
+    terms = profiles.distinctive_terms().select("lang", "source", F.lit("term"), "term", "contribution", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def benchmark_search(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, where reworded leaks are most likely to be."""
+    items = read_table(spark, input_dir, "benchmark")
+    return build_index(read_table(spark, input_dir, "documents"), only_for=items).search(items)

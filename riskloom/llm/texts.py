@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import BASES, mixed, offsets_of, owners_of, ranges
+from riskloom.llm.arrays import BASES, mixed, offsets_of, owners_of, ranges, run_starts
 
 # A task works on about this much text at a time, which bounds its arrays whatever Spark's batch size.
 CHUNK_BYTES = 1 << 20
@@ -90,6 +90,14 @@ class Words:
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges), buffers)
         return words_and_gaps.take(np.arange(0, len(self._edges), 2))
 
+    def postings(self) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct words, and for each word and text that go together, in that order: both numbers and a count."""
+        encoded = self.to_arrow().dictionary_encode()
+        pairs = np.sort(encoded.indices.to_numpy().astype(np.int64) << 32 | owners_of(self.counts))
+        firsts = np.flatnonzero(run_starts(pairs))
+        counts, pairs = np.diff(firsts, append=len(pairs)), pairs[firsts]
+        return encoded.dictionary.cast(pa.binary()), pairs >> 32, pairs & 0xFFFFFFFF, counts
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
         eight_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
