@@ -1,87 +1,115 @@
-"""Finding and removing benchmark passages in training text, with an FM-index per shard."""
+"""Finding and removing benchmark passages in training text, with an FM-index per shard.
+
+The benchmark is stored in blocks in the shared folder, from where Spark copies it to each executor's disk
+once. A task indexes a shard of its documents and then reads block after block against that index, so it
+holds one shard and one block, however large corpus and benchmark are.
+"""
 
 from collections.abc import Iterator, Sequence
+from contextvars import Context
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import lists_of, offsets_of, owners_of, ranges, struct_of
+from riskloom.llm.arrays import lists_of, offsets_of, owners_of, ranges, run_starts, struct_of
 from riskloom.llm.fm_index import END, FMIndex
 from riskloom.llm.rows import text_bytes, with_fields
-from riskloom.llm.spans import SPANS, Spans, cut_words, spans_in
-from riskloom.llm.texts import ALPHANUMERIC, Texts, Words, per_text
-from riskloom.sources.scratch import materialize, release
+from riskloom.llm.spans import SPANS, Spans, cut_words
+from riskloom.llm.texts import ALPHANUMERIC, Texts, Words, chunks, per_text
+from riskloom.sources.scratch import materialize
 
 # Each task indexes its documents in shards of about this size.
 SHARD_BYTES = 4 << 20
 
-# All words that no item has share one symbol, which also parts the documents. The items' words follow.
-_OTHER = END + 1
-_FIRST_WORD = END + 2
+# The symbols that part documents, that stand for an item's word which the shard lacks, and that number its words.
+_BREAK, _ABSENT, _FIRST_WORD = range(END + 1, END + 4)
 
+_BLOCK = "item_ids array<string>, lengths array<bigint>, vocabulary array<binary>, words array<int>"
 _FOUND = f"n_words bigint, n_hit bigint, removed_spans {SPANS}, item_ids array<string>"
 
 
-class _Phrases:
-    """The distinct windows of one block of benchmark items, as rows of word symbols."""
-
-    def __init__(self, items: Sequence[Row], window: int) -> None:
-        words = Words(Texts([bytes(item.text).lower() for item in items]), ALPHANUMERIC)
-        encoded = words.to_arrow().dictionary_encode()
-        self.vocabulary = encoded.dictionary
-        self.item_ids = pa.array([item.item_id for item in items], pa.string())
-        counts = np.maximum(words.counts - window + 1, words.counts > 0)
-        owners = owners_of(counts)
-        places = ranges(words.offsets[:-1], counts)[:, None] + np.arange(window)
-        symbols = np.pad(encoded.indices.to_numpy() + _FIRST_WORD, (0, window))[places]
-        symbols[places >= words.offsets[owners + 1, None]] = END
-        self.symbols, phrases, self.item_counts = np.unique(symbols, axis=0, return_inverse=True, return_counts=True)
-        self.lengths = np.count_nonzero(self.symbols != END, axis=1)
-        self.items = owners[np.argsort(phrases)]
-        self.item_offsets = offsets_of(self.item_counts)
-
-    def items_found(self, owners: np.ndarray, phrases: np.ndarray, rows: int) -> pa.ListArray:
-        """For each of so many rows, the ids of the items that have a phrase which occurs in it."""
-        owners, phrases = np.unique([owners, phrases], axis=1)
-        items = self.items[ranges(self.item_offsets[phrases], self.item_counts[phrases])]
-        owners, items = np.unique([np.repeat(owners, self.item_counts[phrases]), items], axis=1)
-        return lists_of(self.item_ids.take(items), owners, rows)
-
-
-def _search_shard(phrases: _Phrases, shard: Texts, earlier_spans: pa.ListArray) -> pa.StructArray:
-    words = Words(shard, ALPHANUMERIC)
-    known = pc.index_in(words.to_arrow(), phrases.vocabulary).fill_null(_OTHER - _FIRST_WORD)
-    symbols = np.insert(known.to_numpy() + _FIRST_WORD, words.offsets[1:], _OTHER)
-    found, positions = FMIndex(symbols, len(phrases.vocabulary) + _FIRST_WORD).find(phrases.symbols)
-    origins = offsets_of(words.counts + 1)
-    owners = np.searchsorted(origins, positions, "right") - 1
-    starts = positions - origins[owners]
-    hits = Spans(owners, starts, starts + phrases.lengths[found])
-    spans = Spans(*map(np.concatenate, zip(hits, spans_in(earlier_spans)))).merged()
-    return struct_of(
-        {
-            "n_words": words.counts,
-            "n_hit": spans.covered(len(shard)),
-            "removed_spans": spans.to_arrow(len(shard)),
-            "item_ids": phrases.items_found(owners, found, len(shard)),
-        }
-    )
+def _publish(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Store the items as one row per block, and return the names under which tasks find the files."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in chunks(batch["text"], bytes.lower, block_bytes):
+                words = Words(texts, ALPHANUMERIC)
+                encoded = words.to_arrow().cast(pa.binary()).dictionary_encode()
+                fields = batch["item_id"][texts.rows], words.counts, encoded.dictionary, encoded.indices
+                row = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields]
+                yield pa.record_batch(row, ["item_ids", "lengths", "vocabulary", "words"])
+
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
+    # An executor that starts later still fetches the files, so no enclosing ``short_lived`` may remove them.
+    files = Context().run(materialize, items.mapInArrow(pack, _BLOCK)).inputFiles()
+    for path in files:
+        benchmark.sparkSession.sparkContext.addFile(path)
+    return [path.rpartition("/")[2] for path in files]
+
+
+def _blocks(files: Sequence[str]) -> Iterator[list[pa.Array]]:
+    for name in files:
+        with pq.ParquetFile(SparkFiles.get(name), buffer_size=1 << 20, pre_buffer=False) as stored:
+            for block in stored.iter_batches(1, use_threads=False):
+                yield [column.flatten() for column in block.columns]
 
 
-def _item_blocks(benchmark: DataFrame, size: int) -> Iterator[list[Row]]:
-    """The items in blocks that exceed ``size`` bytes by one item at most; at least one block."""
-    block, held = [], 0
-    for item in benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).toLocalIterator():
-        if held >= size:
-            yield block
-            block, held = [], 0
-        block.append(item)
-        held += len(item.text) + 1
-    yield block
+def _phrases(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
+    """Rows of ``length`` symbols from each start on, padded from its stop on."""
+    places = starts[:, None] + np.arange(length)
+    return np.where(places < stops[:, None], symbols.take(places, mode="clip"), END)
+
+
+def _likely_windows(index: FMIndex, symbols: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The items' windows that can occur in the shard, and the item of each.
+
+    Neighbouring windows have half a window in common. If the shard lacks that probe, it lacks them all.
+    """
+    counts, bounds, probe = np.maximum(lengths - window + 1, lengths > 0), offsets_of(lengths), (window + 1) // 2
+    items, stride = owners_of(counts), window - probe + 1
+    starts, stops = ranges(bounds[:-1], counts), bounds[items + 1]
+    probe_starts = starts + (bounds[items] - starts) % stride
+    opens = run_starts(probe_starts)
+    likely = index.occurs(_phrases(symbols, probe_starts[opens], stops[opens], probe))[np.cumsum(opens) - 1]
+    return _phrases(symbols, starts[likely], stops[likely], window), items[likely]
+
+
+def _search_block(index: FMIndex, origins: np.ndarray, windows: np.ndarray, items: np.ndarray) -> tuple:
+    """The spans that the windows hit, and the distinct pairs of a document and an item that it quotes."""
+    phrases, numbers, copies = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
+    found, positions = index.find(phrases)
+    docs = np.searchsorted(origins, positions, "right") - 1
+    starts = positions - origins[docs]
+    hits = Spans(docs, starts, starts + np.count_nonzero(phrases != END, axis=1)[found])
+    docs, found = np.unique([docs, found], axis=1)
+    quoted = items[np.argsort(numbers)][ranges(offsets_of(copies)[found], copies[found])]
+    return hits, *np.unique([np.repeat(docs, copies[found]), quoted], axis=1)
+
+
+def _search_shard(files: Sequence[str], window: int, shard: Texts) -> pa.StructArray:
+    words = Words(shard, ALPHANUMERIC)
+    encoded, origins = words.to_arrow().cast(pa.binary()).dictionary_encode(), offsets_of(words.counts + 1)
+    text = np.insert(encoded.indices.to_numpy() + _FIRST_WORD, words.offsets[1:], _BREAK)
+    index = FMIndex(text, len(encoded.dictionary) + _FIRST_WORD)
+    spans, quoting, quoted = Spans(*np.empty((3, 0), int)), [np.empty(0, int)], [pa.array([], pa.string())]
+    for item_ids, lengths, vocabulary, item_words in _blocks(files):
+        known = pc.index_in(vocabulary, encoded.dictionary).fill_null(_ABSENT - _FIRST_WORD).to_numpy() + _FIRST_WORD
+        windows = _likely_windows(index, known[item_words.to_numpy()], lengths.to_numpy(), window)
+        hits, docs, items = _search_block(index, origins, *windows)
+        spans = Spans(*map(np.concatenate, zip(spans, hits))).merged()
+        quoting.append(docs)
+        quoted.append(item_ids.take(items))
+    order = np.argsort(docs := np.concatenate(quoting))
+    item_ids = lists_of(pa.concat_arrays(quoted).take(order), docs[order], len(shard))
+    removal = {"n_hit": spans.covered(len(shard)), "removed_spans": spans.to_arrow(len(shard))}
+    return struct_of({"n_words": words.counts, **removal, "item_ids": item_ids})
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20) -> DataFrame:
@@ -89,15 +117,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
 
     Words are runs of ASCII letters, digits and any characters outside ASCII, with A to Z lower-cased.
     A phrase is ``window`` consecutive words of an item, or the whole of a shorter item. Each task builds
-    an FM-index over a shard of its documents, searches all phrases backwards through wavelet-tree
-    ranks, locates the occurrences from sampled suffix positions and merges them. Nothing is shuffled
-    or hashed, so the result is exact and no skew matters.
+    one FM-index per shard of its documents, searches all phrases backwards through wavelet-tree ranks,
+    locates the occurrences from sampled suffix positions and merges them. The documents are read once,
+    and neither shuffled, copied nor hashed, so the result is exact and no skew matters.
 
     Args:
         benchmark: ``item_id`` and ``text``. An item without words finds nothing, repeated items count
             once, and an item with a null id hits words but is not listed.
-        block_bytes: The most benchmark text that is sent to the tasks at a time. A larger benchmark
-            takes one stored pass over the documents per block, with the same result.
+        block_bytes: About how much benchmark text a task holds at a time. It does not change the result.
 
     Returns:
         The documents with ``n_words``, ``n_hit`` (words inside an occurrence), ``contaminated``,
@@ -108,16 +135,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, not {window}")
-    searched = docs.withColumns({"removed_spans": F.lit(None).cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    stored = []
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        if number:
-            searched = materialize(searched)
-            release(*stored)
-            stored = [searched]
-        search = per_text(partial(_search_shard, _Phrases(items, window)), _FOUND, bytes.lower, SHARD_BYTES)
-        found = search(text_bytes(), "removed_spans")
-        all_ids = F.sort_array(F.array_compact(F.array_union("item_ids", found["item_ids"])))
-        searched = with_fields(searched, found.withField("item_ids", all_ids))
-    cut = cut_words(F.col("removed_spans"), ALPHANUMERIC)
-    return searched.withColumns({"contaminated": F.col("n_hit") > 0, "kept_text": cut["kept_text"]})
+    search = partial(_search_shard, _publish(benchmark, block_bytes), window)
+    searched = with_fields(docs, per_text(search, _FOUND, bytes.lower, SHARD_BYTES)(text_bytes()))
+    return searched.withColumns(
+        {
+            "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
+            "contaminated": F.col("n_hit") > 0,
+            "kept_text": cut_words(F.col("removed_spans"), ALPHANUMERIC)["kept_text"],
+        }
+    )

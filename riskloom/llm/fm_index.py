@@ -96,6 +96,10 @@ class FMIndex:
             rows, pending = self._tree.sorted_place(rows[~arrived]), pending[~arrived]
         return positions
 
+    def occurs(self, phrases: np.ndarray) -> np.ndarray:
+        """Whether the text has each phrase, which costs no walk to a position."""
+        return np.less(*self._backward_search(phrases))
+
     def find(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The phrase number and text position of every occurrence. ``phrases`` has one row for each."""
         first, after = self._backward_search(phrases)
