@@ -1,49 +1,75 @@
-"""The notices that a license scan looks for unless it is given others."""
+"""The notices that a license scan looks for unless it is given others.
 
-# Pairs of an SPDX identifier and a customary wording: short notices, standard headers, and the passages
-# that identify a full license text. A license may have any number of wordings.
-STOCK_TEMPLATES = (
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    (
-        "AGPL-3.0",
-        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+A template pairs an SPDX identifier with a customary wording: a short notice, a standard header, or the
+passage that identifies a full license text. Braces mark the words that tell the license from its
+sisters, such as its name and version. A license may have any number of wordings.
+"""
+
+# The Creative Commons licenses by their short and long names, and the versions in use.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
+# The GNU licenses, with their names and versions as notices write them.
+_GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+
+_OTHERS = [
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
+    ("Apache-2.0", "{Apache License Version 2.0}, January 2004"),
     (
         "BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "Redistribution and use in source and binary forms, {with or without modification, are permitted} "
         "provided that the following conditions are met",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation; either version 2 of the License",
-    ),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    (
-        "GPL-3.0",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License",
-    ),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Released under the MIT License"),
+    ("CC0-1.0", "{CC0 1.0} Universal Public Domain Dedication"),
+    ("LicenseRef-All-Rights-Reserved", "{All rights reserved}"),
+    ("MIT", "Licensed under the {MIT License}"),
+    ("MIT", "Released under the {MIT License}"),
     (
         "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction',
+        "Permission is hereby granted, {free of charge, to any person} obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software {without restriction}',
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-)
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}"),
+    ("Unlicense", "This is free and unencumbered software released into the {public domain}"),
+]
+
+# Further identifiers that are recognized in SPDX lines.
+_TAGGED = "0BSD Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 ISC MIT MIT-0 MPL-2.0 Unlicense Zlib".split()
+
+
+def _stock_templates() -> tuple[tuple[str, str], ...]:
+    families = []
+    for short, long in _COMMONS.items():
+        for version, reach in _COMMONS_VERSIONS.items():
+            name = f"{long if version == '4.0' else long.replace('NoDerivatives', 'NoDerivs')} {version}"
+            families += [
+                (f"CC-{short}-{version}", f"Licensed under {{CC {short} {version}}}"),
+                (f"CC-{short}-{version}", f"licensed under a {{Creative Commons {name}}} {reach} License"),
+            ]
+    for identifier, (name, version) in _GNU.items():
+        families += [
+            (identifier, f"licensed under the {{{name}, version {version}}}"),
+            (
+                identifier,
+                f"you can redistribute it and/or modify it under the terms of the {{{name}}} as published by the "
+                f"Free Software Foundation, either {{version {version} of}} the License",
+            ),
+        ]
+    tagged = sorted({*_TAGGED, *dict(families)})
+    return (*families, *_OTHERS, *((name, f"SPDX-License-{{Identifier: {name}}}") for name in tagged))
+
+
+STOCK_TEMPLATES = _stock_templates()

@@ -5,10 +5,12 @@ Templates are cut into *segments* that are as long as the shortest template allo
 *windows* that overlap so far that any run of that length lies wholly in one of them. A window that holds
 a segment thus has a known least Jaccard similarity with it, from which the number of MinHash bands
 follows. A band that collides retrieves the template, and the passage around the window is verified by
-exact shingle containment.
+exact shingle containment. Sister licenses differ in a word or two, so a license is named only if the words
+that set it apart are there in full.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.license_templates import STOCK_TEMPLATES
 from riskloom.llm.rows import Keyed, whole_text
-from riskloom.sources.scratch import parameter_table
+from riskloom.operators.joins import lookup
+from riskloom.sources.scratch import materialize, materialize_measuring, parameter_table, short_lived
 
 LONGEST_SEGMENT = 4
 BAND_ROWS = 2
 
-# Every task gets the bands of all templates, so the templates' length is checked against this bound.
-MAX_TEMPLATE_WORDS = 20_000
+# SPDX's word for a notice that is close to a template but names another license or version.
+UNIDENTIFIED = "NOASSERTION"
 
 _MATCHES = "array<struct<license: string, containment: double, first_word: int, occurrences: bigint>>"
 
@@ -35,8 +38,13 @@ def bands_needed(segment: int, containment: float, miss_chance: float) -> int:
     return math.ceil(math.log(miss_chance, 1 - similarity**BAND_ROWS)) if similarity < 1 else 1
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _spaced(words: Column) -> Column:
+    """Words with a space on both sides of each, so that one such text contains another only word for word."""
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
 def _shingles(words: Column) -> Column:
@@ -47,18 +55,20 @@ def _shingles(words: Column) -> Column:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[DataFrame, int]:
-    """Each ``template`` by number with its ``license`` and ``words``, and the shingles per segment."""
+    """Each ``template`` by number with its ``license``, ``words`` and ``marks``, and the shingles per segment."""
     columns = {
         "template": range(len(templates)),
         "license": [name for name, _ in templates],
         "text": [wording for _, wording in templates],
+        "marks": [re.findall(r"\{(.*?)\}", wording, re.DOTALL) for _, wording in templates],
     }
-    listed = parameter_table(spark, columns, "template int, license string, text string")
-    listed = listed.select("template", "license", _words())
-    lengths = [length for (length,) in listed.select(F.size("words")).collect()]
-    if min(lengths, default=2) < 2 or sum(lengths) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Each template needs two words, and all of them may have {MAX_TEMPLATE_WORDS}")
-    return listed, min([LONGEST_SEGMENT, *(length - 1 for length in lengths)])
+    listed = parameter_table(spark, columns, "template int, license string, text string, marks array<string>")
+    marks = F.transform("marks", lambda mark: _spaced(_words(mark))).alias("marks")
+    listed = listed.select("template", "license", _words(whole_text()).alias("words"), marks)
+    listed, (shortest,) = materialize_measuring(listed, [F.least(F.min(F.size("words")), F.lit(LONGEST_SEGMENT + 1))])
+    if shortest < 2:
+        raise ValueError("Each template needs two words")
+    return listed, shortest - 1
 
 
 def _stretches(rows: DataFrame, size: int, step: int, align_last: bool = False) -> DataFrame:
@@ -93,46 +103,51 @@ def _banded(stretches: DataFrame, size: int, bands: int) -> DataFrame:
 
 
 def _retrieve(texts: DataFrame, templates: DataFrame, segment: int, containment: float, bands: int) -> DataFrame:
-    """The places ``first_word`` at which a ``template`` may begin, with the ``passage`` around them."""
-    index = _banded(_stretches(templates, segment, segment, align_last=True), segment, bands).select(
-        "band",
-        "template",
-        F.size("words").alias("length"),
-        F.col("start").alias("segment_start"),
-        F.col("hashes").alias("segment"),
-    )
+    """For each document, its ``candidates``: a ``template``, its ``first_word`` and the ``collisions`` behind it."""
+    segments = _stretches(templates.select("template", "words"), segment, segment, align_last=True)
+    segments = materialize(segments.select("hashes", "template", "start", F.size("words").alias("length")))
+    index = _banded(segments.select("hashes").distinct(), segment, bands).withColumnRenamed("hashes", "segment")
     window = 2 * segment - 1
-    windows = _banded(_stretches(texts.select("key", _words()), window, segment), window, bands)
+    windows = _stretches(texts.select("key", _words(whole_text()).alias("words")), window, segment).drop("words")
     # Most collisions rest on one common shingle, and are dismissed without looking at the passage.
     in_window = sum(F.array_contains("hashes", F.get("segment", at)).cast("int") for at in range(segment))
-    collided = windows.join(F.broadcast(index), "band").where(in_window >= math.ceil(containment * segment))
-    # The first shingle that window and segment share tells how the template lies over the text.
+    collided = lookup(_banded(windows, window, bands), materialize(index), ["band"], "inner")
+    collided = collided.where(in_window >= math.ceil(containment * segment))
+    # The first shingle that window and segment share tells where the segment lies in the text.
     shared = F.get(F.array_intersect("segment", "hashes"), 0)
-    shift = (F.array_position("hashes", shared) - F.array_position("segment", shared)).cast("int")
-    placed = collided.withColumn("first_word", F.greatest(F.col("start") + shift - F.col("segment_start"), F.lit(0)))
+    place = F.col("start") + (F.array_position("hashes", shared) - F.array_position("segment", shared)).cast("int")
+    sightings = materialize(collided.groupBy("key", F.col("segment").alias("hashes"), place.alias("place")).count())
+    first_word = F.greatest(F.col("place") - F.col("start"), F.lit(0)).alias("first_word")
+    placed = lookup(sightings, segments, ["hashes"], "inner").groupBy("key", "template", "length", first_word)
+    candidates = F.collect_list(F.struct("template", "length", "first_word", "collisions")).alias("candidates")
+    return materialize(placed.agg(F.sum("count").alias("collisions")).groupBy("key").agg(candidates))
+
+
+def _verify(texts: DataFrame, candidates: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
+    """The candidates whose passage contains enough of the template, and whether it ``is_named`` there."""
+    worded = lookup(texts, candidates, ["key"], "inner", hot=[]).withColumn("words", _words(whole_text()))
+    # Naming the words here makes the generated code split the text ahead of the loop over the candidates.
+    listed = worded.select("key", "words", F.inline(F.when(F.size("words") > 0, F.col("candidates"))))
     slack = F.ceil((1 - containment) * F.col("length")).cast("int")
     passage = F.slice("words", F.greatest(F.col("first_word") - slack, F.lit(0)) + 1, F.col("length") + 2 * slack)
-    return placed.select("key", "template", "first_word", passage.alias("passage"))
-
-
-def _verify(candidates: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
-    """The distinct candidates whose passage contains enough of the template, with the ``collisions`` behind each."""
-    wanted = templates.withColumns({"length": F.size("words"), "wanted": _shingles(F.col("words"))}).drop("words")
-    contained = F.size(F.array_intersect("wanted", _shingles(F.col("passage")))) / F.size("wanted")
-    # Exploding the verdict keeps Spark from moving this test into the join, which would then not be compiled.
-    verdict = F.explode(F.filter(F.array(contained), lambda share: share >= containment)).alias("containment")
-    paired = candidates.join(F.broadcast(wanted), "template")
-    verified = paired.select("key", "template", "license", "length", "first_word", verdict)
-    return verified.groupBy(verified.columns).agg(F.count("*").alias("collisions"))
+    passages = materialize(listed.withColumn("passage", passage).drop("words"))
+    wanted = materialize(templates.withColumn("wanted", _shingles(F.col("words"))).drop("words"))
+    verdicts = {
+        "containment": F.size(F.array_intersect("wanted", _shingles(F.col("passage")))) / F.size("wanted"),
+        "is_named": F.forall("marks", lambda mark: _spaced(F.col("passage")).contains(mark)),
+    }
+    verified = lookup(passages, wanted, ["template"], "inner").withColumns(verdicts)
+    named = F.when(F.col("is_named"), F.col("license")).otherwise(UNIDENTIFIED)
+    return verified.where(F.col("containment") >= containment).withColumn("license", named)
 
 
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:
-    """Where matches overlap, as those of sister licenses do, keep the one that fits best, then the longest."""
+    """Where matches overlap, as those of sister licenses do, keep a named one that fits best, then the longest."""
     in_order = Window.partitionBy("key").orderBy("first_word", "template")
     reach = F.max(F.col("first_word") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = matches.withColumn("opens", F.coalesce(F.col("first_word") >= reach, F.lit(True)))
     notices = marked.withColumn("notice", F.count_if("opens").over(in_order)).groupBy("key", "notice")
-    fit = F.struct("containment", "length", -F.col("template"), "collisions", -F.col("first_word"))
+    fit = F.struct("is_named", "containment", "length", -F.col("template"), "collisions", -F.col("first_word"))
     best = F.max_by(F.struct("license", "containment", "first_word"), fit)
     return notices.agg(best.alias("best")).select("key", "best.*")
 
@@ -145,11 +160,12 @@ def scan_licenses(
 ) -> DataFrame:
     """List the licenses whose notices each whole text holds, so that a corpus can be cut by its terms of use.
 
-    Words are runs of letters and digits in lower case. Only verified matches are shuffled.
+    Words are runs of letters and digits in lower case. The templates' bands and the candidates are
+    broadcast while their size allows it, so that no text is shuffled, and joined by a shuffle beyond that.
 
     Args:
-        templates: Pairs of a license and a wording of at least two words, with at most
-            ``MAX_TEMPLATE_WORDS`` words in all.
+        templates: Any number of pairs of a license and a wording of at least two words. A passage that
+            lacks one of a wording's phrases in braces is reported as ``NOASSERTION``.
         containment: The least share of a template's shingles that one passage has to contain. A copy
             with that share has a segment with that share.
         miss_chance: The greatest chance that such a segment shares no band with its window. A template
@@ -164,16 +180,19 @@ def scan_licenses(
     """
     if not 0 < containment <= 1 or not 0 < miss_chance < 1:
         raise ValueError("containment must lie in (0, 1] and miss_chance in (0, 1)")
-    (listed, segment), keyed = _template_table(docs.sparkSession, templates), Keyed(docs)
-    bands = bands_needed(segment, containment, miss_chance)
-    matches = _verify(_retrieve(keyed.texts, listed, segment, containment, bands), listed, containment)
     match = F.struct(
         "license",
         F.max("containment").alias("containment"),
         F.min("first_word").alias("first_word"),
         F.count("*").alias("occurrences"),
     )
-    by_license = _best_of_overlapping(matches).groupBy("key", "license").agg(match.alias("match"))
-    by_document = by_license.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("license_matches"))
+    keyed = Keyed(docs)
+    with short_lived(docs.sparkSession) as keep:
+        listed, segment = _template_table(docs.sparkSession, templates)
+        bands = bands_needed(segment, containment, miss_chance)
+        matches = _verify(keyed.texts, _retrieve(keyed.texts, listed, segment, containment, bands), listed, containment)
+        by_license = _best_of_overlapping(matches).groupBy("key", "license").agg(match.alias("match"))
+        by_document = by_license.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias("license_matches"))
+        by_document = keep(by_document)
     listing = F.coalesce("license_matches", F.array().cast(_MATCHES))
     return keyed.with_findings(by_document).withColumns({"license_matches": listing, "licenses": listing["license"]})

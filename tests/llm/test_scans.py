@@ -2,11 +2,14 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
 from riskloom.llm import decontamination, licenses
+from riskloom.llm.fm_index import FMIndex
 from riskloom.llm.license_templates import STOCK_TEMPLATES
+from riskloom.llm.texts import Texts
 from tests.llm.support import ascii_lower, corpus, in_order, prose, runs, words
 from tests.support import table_of
 
@@ -45,6 +48,21 @@ def test_every_benchmark_phrase_is_found_and_cut(spark, monkeypatch, shard_bytes
     assert [(*row[:5], plain_words(row.kept_text)) for row in rows] == [contamination(text, items) for text in texts]
 
 
+def test_a_benchmark_of_many_blocks_costs_one_index_per_shard_and_no_copy_of_the_texts(spark, monkeypatch, tmp_path):
+    draw, built = random.Random(3), []
+    items = [(number, prose(draw, 30)) for number in range(10)]
+    benchmark, texts = table_of(spark, items, "item_id bigint, text string"), [text for _, text in items]
+    corpus(spark, texts).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert decontamination.decontaminate(docs, benchmark, block_bytes=1).inputFiles() == docs.inputFiles()
+
+    files = decontamination._publish(benchmark, block_bytes=1)
+    monkeypatch.setattr(decontamination, "FMIndex", lambda *text: built.append(FMIndex(*text)) or built[-1])
+    found = decontamination._search_shard(files, 10, Texts([text.encode() for text in texts]))
+    assert (len(list(decontamination._blocks(files))), len(built)) == (10, 1)
+    assert found.field("item_ids").to_pylist() == [[str(number)] for number in range(10)]
+
+
 def test_every_stock_notice_is_found_at_every_alignment_and_told_from_its_sisters(spark):
     draw = random.Random(1)
     planted = [(name, wording, before) for name, wording in STOCK_TEMPLATES for before in range(6)]
@@ -77,7 +95,55 @@ def test_the_bands_keep_to_the_miss_chance():
         assert (1 - similarity**2) ** bands <= 1e-4 < (1 - similarity**2) ** (bands - 1)
 
 
-@pytest.mark.parametrize("wording", ["single", "word " * (licenses.MAX_TEMPLATE_WORDS + 1)], ids=["short", "long"])
-def test_templates_outside_the_bounds_are_refused(spark, wording):
+def test_no_notice_gets_the_name_of_another_license(spark):
+    commons, unknown = "This work is licensed under a Creative Commons", licenses.UNIDENTIFIED
+    expected = {
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        f"{commons} Attribution-NoDerivatives 4.0 International License": ["CC-BY-ND-4.0"],
+        "It is licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "// SPDX-License-Identifier: MIT\nint main": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "Distributed under the GNU General Public License, version 3": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 1": [unknown],
+        # Two made-up licenses.
+        "Licensed under CC BY-XY 4.0": [unknown],
+        f"{commons} Attribution-NoMachines 4.0 International License": [unknown],
+    }
+    found = in_order(licenses.scan_licenses(corpus(spark, list(expected))), "licenses")
+    assert {text: names for text, (names,) in zip(expected, found)} == expected
+
+
+def test_edited_notices_are_found_as_by_trying_every_template_at_every_offset(spark, record_property):
+    draw = random.Random(4)
+    templates = [re.findall(r"[^\W_]+", wording.lower()) for _, wording in STOCK_TEMPLATES]
+
+    def edited(notice):
+        for _ in range(draw.randint(1, 1 + len(notice) // 10)):
+            place = draw.randrange(len(notice))
+            notice = notice[:place] + words(draw, draw.randrange(2)) + notice[place + draw.randrange(2) :]
+        return notice
+
+    def holds(text, template):
+        wanted, passages = set(pairwise(template)), (text[at : at + len(template)] for at in range(len(text)))
+        return any(5 * len(wanted & set(pairwise(passage))) >= 4 * len(wanted) for passage in passages)
+
+    texts = [words(draw, before) + edited(template) + words(draw, 4) for template in templates for before in range(12)]
+    found = in_order(licenses.scan_licenses(corpus(spark, [" ".join(text) for text in texts])), "licenses")
+    due = [bool(names) for text, (names,) in zip(texts, found) if any(holds(text, own) for own in templates)]
+    record_property("recall", f"{sum(due)} of {len(due)}")
+    assert len(due) > 300 and sum(due) >= 0.99 * len(due)
+
+
+def test_a_hundred_thousand_template_words_are_scanned_without_any_broadcast(spark, as_if_large):
+    draw = random.Random(5)
+    templates = [(f"Own-{number}", prose(draw, 1_000, "fr")) for number in range(100)]
+    texts = [f"{prose(draw, 50)} {templates[number][1]}" for number in (0, 57, 99)] + [prose(draw, 2_000, "fr")]
+    found = in_order(licenses.scan_licenses(corpus(spark, texts), templates), "licenses")
+    assert found == [(["Own-0"],), (["Own-57"],), (["Own-99"],), ([],)]
+
+
+def test_a_template_of_one_word_is_refused(spark):
     with pytest.raises(ValueError, match="template"):
-        licenses.scan_licenses(corpus(spark, ["text"]), [("Odd", wording)])
+        licenses.scan_licenses(corpus(spark, ["text"]), [("Odd", "single")])
