@@ -11,13 +11,11 @@ from riskloom.llm.arrays import offsets_of, owners_of, ranges
 # A term that ends in this mark is a stem: it matches, without edits, every word that begins with it.
 STEM_MARK = "*"
 
-# One edit is allowed where word and term both have five letters, and two where both have nine.
+# An edit adds, drops or replaces a letter, or swaps two neighbours. One is allowed where
+# word and term both have five letters, and two where both have nine.
 EDIT_LENGTHS = (5, 9)
 NO_MATCH = len(EDIT_LENGTHS) + 1
 
-# The states of an automaton are the bits of a 32-bit integer, which leaves room for terms this long.
-LONGEST_TERM = 28
-_LONGEST_WORD = LONGEST_TERM + NO_MATCH
 _WORDS_AT_ONCE = 2_048
 
 
@@ -32,8 +30,9 @@ class Lexicon:
     def __init__(self, terms: Iterable[str]) -> None:
         terms = set(terms)
         spellings = {term.removesuffix(STEM_MARK) for term in terms}
-        if not all(0 < len(spelling) <= LONGEST_TERM for spelling in spellings):
-            raise ValueError(f"A term must have 1 to {LONGEST_TERM} letters")
+        if "" in spellings:
+            raise ValueError("A term must have a letter")
+        self._longest = max(map(len, spellings), default=0)
         paths = {spelling[:size] for spelling in spellings for size in range(1, len(spelling) + 1)}
         paths = ["", *sorted(paths, key=lambda path: (len(path), path))]
         numbers = {path: number for number, path in enumerate(paths)}
@@ -45,31 +44,36 @@ class Lexicon:
 
     def _letter_masks(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each word and letter of the lexicon, the states that reading this letter can lead to."""
-        masks = np.zeros((len(starts), len(self._alphabet)), np.uint32)
+        # States are the bits of an integer. Where 64 are too few, this gives Python's own, which have any number.
+        masks = np.zeros((len(starts), len(self._alphabet)), np.min_scalar_type(1 << int(lengths.max())))
         for place in range(lengths.max()):
             words = np.flatnonzero(lengths > place)
             point = points[starts[words] + place]
             letters = np.searchsorted(self._alphabet, point, "right") - 1
-            masks[words, np.where(self._alphabet[letters] == point, letters, 0)] |= np.uint32(2 << place)
+            masks[words, np.where(self._alphabet[letters] == point, letters, 0)] |= 2 << place
         return masks
 
     def _intersect(self, masks: np.ndarray, lengths: np.ndarray, edits: int) -> np.ndarray:
         """Walk the trie with each word's automaton, leaving a branch as soon as no state is alive.
 
         Bit ``i`` of ``states[e]`` says that the path so far is within ``e`` edits of the word's first
-        ``i`` letters (Wu and Manber, "Fast text searching allowing errors", 1992).
+        ``i`` letters (Wu and Manber, "Fast text searching allowing errors", 1992). ``swaps[e]`` holds the
+        states that one more edit gives if the next letter completes a swap.
         """
         best = np.full(len(lengths), NO_MATCH)
         words, nodes, depth = np.arange(len(lengths)), np.zeros(len(lengths), int), 0
-        states = [np.full(len(words), (2 << spent) - 1, np.uint32) for spent in range(edits + 1)]
+        states = [np.full(len(words), (2 << spent) - 1, masks.dtype) for spent in range(edits + 1)]
+        swaps, lengths = [np.zeros(len(words), masks.dtype)] * edits, lengths.astype(masks.dtype)
         while len(words):
             parents, depth = owners_of(self._children[nodes]), depth + 1
             words, nodes = words[parents], ranges(self._first_child[nodes], self._children[nodes])
             earlier, matching = [state[parents] for state in states], masks[words, self._letters[nodes]]
             states = [(earlier[0] << 1) & matching]
-            for fewer, same in zip(earlier, earlier[1:]):
-                states.append((same << 1) & matching | fewer | (fewer | states[-1]) << 1)
+            for fewer, same, swap in zip(earlier, earlier[1:], swaps):
+                read = (same << 1) & matching | swap[parents] & (matching << 1)
+                states.append(read | fewer | (fewer | states[-1]) << 1)
             alive = np.flatnonzero(states[-1] != 0)
+            swaps = [(state[alive] << 2) & matching[alive] for state in earlier[:-1]]
             words, nodes, states = words[alive], nodes[alive], [state[alive] for state in states]
             best[words[self._ends_stem[nodes] & (states[0] != 0)]] = 0
             ending = np.flatnonzero(self._ends_term[nodes])
@@ -84,10 +88,11 @@ class Lexicon:
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_py()
         points, lengths = np.frombuffer(joined.encode("utf-32-le"), "<u4"), pc.utf8_length(words).to_numpy()
         # A word that is longer than this is too far from every term, and is read only for its stem.
-        starts, lengths = offsets_of(lengths), np.minimum(lengths, _LONGEST_WORD)
+        starts, lengths = offsets_of(lengths), np.minimum(lengths, self._longest + NO_MATCH)
         distances, budgets = np.full(len(words), NO_MATCH), allowed_edits(lengths)
+        by_length = np.argsort(lengths)
         for edits in range(NO_MATCH):
-            alike = np.flatnonzero(budgets == edits)
+            alike = by_length[budgets[by_length] == edits]
             for start in range(0, len(alike), _WORDS_AT_ONCE):
                 part = alike[start : start + _WORDS_AT_ONCE]
                 masks = self._letter_masks(points, starts[part], lengths[part])

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import lists_of, mixed, owners_of, rolling_hashes, run_starts, struct_of
+from riskloom.llm.arrays import lists_of, mixed, owners_of, ranges, rolling_hashes, run_starts, struct_of
 from riskloom.llm.learning import minimize, sigmoid, training_sample
-from riskloom.llm.lexicon import LONGEST_TERM, NO_MATCH, STEM_MARK, Lexicon
+from riskloom.llm.lexicon import NO_MATCH, STEM_MARK, Lexicon
 from riskloom.llm.rows import text_bytes, with_fields
 from riskloom.llm.texts import ALPHANUMERIC, Texts, Words, folded, per_text
 from riskloom.sources.scratch import materialize, materialize_measuring, short_lived
@@ -24,6 +24,9 @@ SPELLING_WEIGHTS = (1.0, 0.5, 0.3)
 CONTEXT_WORDS = 5
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 1.5
 
+# A quotation is one only in a text with so many other words. Else a stray mark would hide any abuse.
+FRAMING_WORDS = 3
+
 # English, German, French and Spanish words that report speech or talk about a word.
 REPORTING_WORDS = (
     "called quote quoted quotes reported said says slur term word words writes wrote "
@@ -61,6 +64,15 @@ def _is_quoted(texts: Texts, places: np.ndarray) -> np.ndarray:
     return ((so_far - before) % 2 == 1) & (in_all > so_far) | (data[breaks[lines - 1] + 1] == ord(">"))
 
 
+def _in_quotation(texts: Texts, words: Words, hits: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each hit is quoted by a text that also has words of its own."""
+    quoted = _is_quoted(texts, words.starts[hits])
+    quoting = np.unique(owners[quoted])
+    is_own = ~_is_quoted(texts, words.starts[ranges(words.offsets[quoting], words.counts[quoting])])
+    own_words = np.bincount(np.repeat(quoting, words.counts[quoting])[is_own], minlength=len(texts))
+    return quoted & (own_words[owners] >= FRAMING_WORDS)
+
+
 def _is_among(vocabulary: pa.Array, words: Iterable[str]) -> np.ndarray:
     return pc.is_in(vocabulary, pa.array(words, pa.string())).to_numpy(zero_copy_only=False)
 
@@ -86,7 +98,7 @@ def _weigh(lexicon: Lexicon, harmless: Iterable[str], texts: Texts) -> tuple[np.
     owners = np.searchsorted(words.offsets, hits, "right") - 1
     context = hits[:, None] + np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
     context = entries[context.clip(words.offsets[owners, None], words.offsets[owners + 1, None] - 1)]
-    quoted = _is_quoted(texts, words.starts[hits])
+    quoted = _in_quotation(texts, words, hits, owners)
     reported = _is_among(vocabulary, REPORTING_WORDS)[context].any(axis=1)
     addressed = _is_among(vocabulary, ADDRESSING_WORDS)[context].any(axis=1)
     weights = np.take(SPELLING_WEIGHTS, distances[entries[hits]])
@@ -135,14 +147,14 @@ def _without_overlaps(ranked: Iterable[str]) -> list[str]:
     return list(kept)
 
 
-def _learn_terms(examples: DataFrame, vocabulary: DataFrame, toxic_share: float, most: int) -> list[str]:
+def _learn_terms(examples: DataFrame, vocabulary: DataFrame, toxic_share: float) -> list[str]:
     """The words and stems that mark toxic examples, the best supported first.
 
     A use is one distinct word of one document. By chance, ``toxic_share`` of a word's uses are toxic.
     """
     word, is_stem = F.col("word"), F.col("term").endswith(STEM_MARK)
     stems = (F.when(F.length(word) > size, F.concat(word[1:size], F.lit(STEM_MARK))) for size in _STEM_LENGTHS)
-    forms = F.explode(F.array(F.when(F.length(word) <= LONGEST_TERM, word), *stems))
+    forms = F.explode(F.array(word, *stems))
     purity = max(_TERM_PURITY, (1 + toxic_share) / 2)
     per_toxic_use, per_clean_use = math.log(purity / toxic_share), math.log((1 - purity) / (1 - toxic_share))
     likely = materialize(
@@ -165,11 +177,11 @@ def _learn_terms(examples: DataFrame, vocabulary: DataFrame, toxic_share: float,
     )
     is_convincing = (F.col("log_odds") > math.log(_LEAST_ODDS)) | (F.col("explained") >= _LEAST_EXPLAINED)
     terms = likely.join(explained, "term", "left").where(is_convincing)
-    ranked = terms.orderBy(F.desc("log_odds"), F.length("term").desc(), "term").limit(most).collect()
+    ranked = terms.orderBy(F.desc("log_odds"), F.length("term").desc(), "term").collect()
     return _without_overlaps(row.term for row in ranked)
 
 
-def _learn_harmless(vocabulary: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
+def _learn_harmless(vocabulary: DataFrame, lexicon: Lexicon) -> list[str]:
     """The words that resemble a term but are in several clean examples, and so are no misspellings."""
 
     def distance(words: pa.Array) -> pa.Array:
@@ -177,7 +189,7 @@ def _learn_harmless(vocabulary: DataFrame, lexicon: Lexicon, most: int) -> list[
 
     usual = vocabulary.where(F.col("clean") > F.greatest("toxic", F.lit(1)))
     similar = usual.where(F.arrow_udf(distance, "bigint")("word") < NO_MATCH)
-    return [row.word for row in similar.orderBy(F.desc("clean"), "word").limit(most).collect()]
+    return [row.word for row in similar.collect()]
 
 
 def _calibrate(sample: DataFrame, lexicon: Lexicon, harmless: Iterable[str]) -> tuple[float, ...]:
@@ -210,10 +222,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each whole text for abuse.
 
-        Every word's Levenshtein automaton is intersected with the trie of terms, so that ``stup1d`` is
-        found as well. A hit weighs less if it is misspelled, quoted or near a word that reports speech,
-        and more near one that addresses the reader. The score is a logistic function of the hits' total
-        weight, the strongest hit, and their weight relative to the length of the text.
+        Every word's Levenshtein automaton is intersected with the trie of terms, so that ``stup1d`` and
+        ``stpuid`` are found as well. A hit weighs less if it is misspelled, quoted within other text or near
+        a word that reports speech, and more near one that addresses the reader. The score is a logistic
+        function of the hits' total weight, the strongest hit, and their weight relative to the text's length.
 
         Returns:
             The documents with ``score`` (0 to 1), ``is_toxic`` (a score of at least 0.5), ``n_hits``,
@@ -233,11 +245,7 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    known_terms: Iterable[str] = (),
-    sample_size: int = 10_000,
-    most_terms: int = 5_000,
+    docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = (), sample_size: int = 10_000
 ) -> ToxicityModel:
     """Learn the lexicon and the weights from labelled documents.
 
@@ -245,8 +253,8 @@ def fit_toxicity_model(
         labels: ``doc_id`` and ``toxic`` (0 or 1). Null labels are ignored, and an id with both labels
             is toxic. Without examples of both kinds nothing is learned.
         known_terms: Terms that belong in the lexicon whatever the labels say.
-        sample_size: The most labelled documents to learn from.
-        most_terms: The most terms, and the most harmless words, to learn.
+        sample_size: The most labelled documents to learn from. It also bounds the lexicon, which takes
+            every term of the sample that the evidence supports, of any length.
     """
     with short_lived(docs.sparkSession):
         sample = training_sample(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("label")), sample_size)
@@ -258,7 +266,7 @@ def fit_toxicity_model(
             return ToxicityModel(tuple(known_terms))
         uses = examples.select("label", F.explode("words").alias("word")).groupBy("word")
         vocabulary = materialize(uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
-        terms = tuple(dict.fromkeys([*known_terms, *_learn_terms(examples, vocabulary, toxic_share, most_terms)]))
+        terms = tuple(dict.fromkeys([*known_terms, *_learn_terms(examples, vocabulary, toxic_share)]))
         lexicon = Lexicon(terms)
-        harmless = tuple(word for word in _learn_harmless(vocabulary, lexicon, most_terms) if word not in terms)
+        harmless = tuple(sorted(set(_learn_harmless(vocabulary, lexicon)).difference(terms)))
         return ToxicityModel(terms, harmless, _calibrate(sample, lexicon, harmless))

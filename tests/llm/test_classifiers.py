@@ -48,6 +48,9 @@ def test_misspellings_are_caught_and_quotation_is_told_from_abuse(spark):
         "Le mot «idiot» est ancien.": False,
         "> you idiot\nPlease stay polite.": False,
         "This idiom is studied widely.": False,
+        "you stpuid idoit": True,
+        "> you stupid worthless idiot": True,
+        '"you stupid worthless idiot"': True,
     }
     model = ToxicityModel(("idiot", "stupid", "disgusting", "worthless", "imbecile"), harmless=("idiom",))
     rows = in_order(model.score(corpus(spark, list(expected))), "is_toxic", "n_hits", "n_quoted", "hit_words")
@@ -81,6 +84,18 @@ def test_the_lexicon_is_learned_from_labels_and_not_from_copies(spark):
     assert flagged == [*toxic, False, True, True]
 
 
+def test_thousands_of_terms_of_any_length_are_all_learned_and_found(spark):
+    draw = random.Random(3)
+    # Made-up insults.
+    insults = ["".join(draw.choices("bcdfgkmpqvxz", k=size)) for size in [30, 70, *[12] * 6_000]]
+    abuse = [term for _ in range(40) for term in draw.sample(insults, len(insults))]
+    taught = [" ".join(abuse[start::300]) for start in range(300)] + [prose(draw, 1_000) for _ in range(900)]
+    labels = table_of(spark, enumerate([1] * 300 + [0] * 900), "doc_id bigint, toxic int")
+    model = fit_toxicity_model(corpus(spark, taught), labels)
+    asked = [*insults, insults[0][1:], insults[1][1:], prose(draw, 100)]
+    assert [hits for (hits,) in in_order(model.score(corpus(spark, asked)), "n_hits")] == [1] * (len(asked) - 1) + [0]
+
+
 def test_graded_ratings_are_learned_in_order(spark):
     draw, scale = random.Random(2), (0, 1, 2, 3, 5)
 

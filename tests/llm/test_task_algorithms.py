@@ -94,12 +94,16 @@ def test_circulant_signatures_estimate_the_similarity_and_their_bands_collide_as
 
 
 def edit_distance(left, right):
-    row = list(range(len(right) + 1))
-    for index, letter in enumerate(left, 1):
-        above, row = row, [index]
+    """With a swap of two neighbours as one edit."""
+    rows = [list(range(len(right) + 1))]
+    for index, letter in enumerate(left):
+        row = [index + 1]
         for place, other in enumerate(right):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
-    return row[-1]
+            row.append(min(row[-1] + 1, rows[-1][place + 1] + 1, rows[-1][place] + (letter != other)))
+            if index and place and (left[index - 1], letter) == (other, right[place - 1]):
+                row[-1] = min(row[-1], rows[-2][place - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 def test_the_automata_find_each_words_nearest_term():
@@ -108,7 +112,9 @@ def test_the_automata_find_each_words_nearest_term():
     def misspelled(word):
         for _ in range(draw.randrange(4)):
             place = draw.randrange(len(word) + 1)
-            word = word[:place] + draw.choice(["", "x", *letters]) + word[place + draw.randrange(2) :]
+            swapped = word[:place] + word[place : place + 2][::-1] + word[place + 2 :]
+            edited = word[:place] + draw.choice(["", "x", *letters]) + word[place + draw.randrange(2) :]
+            word = draw.choice([swapped, edited, edited])
         return word
 
     def nearest(word):
@@ -116,9 +122,11 @@ def test_the_automata_find_each_words_nearest_term():
         near = [edits for edits, length in measured if edits <= (length >= 5) + (length >= 9)]
         return 0 if word.startswith("bжb") else min(near, default=lexicon.NO_MATCH)
 
-    terms = ["".join(draw.choices(letters, k=size)) for size in [*range(1, 14), 5, 9, 9, lexicon.LONGEST_TERM]]
+    terms = ["".join(draw.choices(letters, k=size)) for size in [*range(1, 14), 5, 9, 9, 16, 28, 31, 63, 64, 90]]
     tried = [misspelled(term) for term in terms for _ in range(25)] + ["", "bжb" * 30, terms[-1] + "aaa"]
     assert lexicon.Lexicon([*terms, "bжb*"]).distances(pa.array(tried)).tolist() == list(map(nearest, tried))
+    one_by_one = lexicon.Lexicon([*terms, "bжb*"])
+    assert [one_by_one.distances(pa.array([word]))[0] for word in tried[::3]] == list(map(nearest, tried[::3]))
     assert set(lexicon.Lexicon([]).distances(pa.array(tried))) == {lexicon.NO_MATCH}
 
 
