@@ -7,6 +7,7 @@ adjustment of a sampled frequency table when the expected marginal totals are kn
 import logging
 from collections.abc import Mapping
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,29 @@ from riskloom.sources.scratch import materialize, materialize_measuring, release
 
 log = logging.getLogger(__name__)
 
+# A target is met if the expected tokens lie within this share of it.
+LEEWAY = 0.02
+
+_TARGETS_NAMED = 10
+
+
+class Within(NamedTuple):
+    """An exponent for the values of a column that mostly subdivide those of a ``parent``, as topics do languages.
+
+    It shifts tokens only within each value of the parent, so it cannot contradict the parent's own target.
+    """
+
+    parent: str
+    exponent: float
+
+
+class UnsettledMixError(RuntimeError):
+    """Raking was still moving tokens after its last sweep."""
+
+
 # What is wanted of one dimension: a weight for each of its values, or an exponent for the values' own
 # token counts. The exponent 1 keeps their shares, 0 makes them equal, and anything between flattens them.
-Target = Mapping[str | None, float] | float
+Target = Mapping[str | None, float] | float | Within
 
 
 def word_count() -> Column:
@@ -27,17 +48,6 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"\S+")).cast("bigint")
 
 
-def vocabulary_topic(topics: int) -> Column:
-    """A stand-in topic for a corpus that has none: a bucket of the MinHash of a text's long words.
-
-    Two texts fall into the same one at least as often as their vocabularies are similar. A text without
-    a word of eight letters has a null topic.
-    """
-    long_words = F.regexp_extract_all(whole_text(), F.lit(r"(?<!\p{L})\p{L}{8,}+"), 0)
-    least = F.array_min(F.transform(long_words, lambda word: F.xxhash64(word)))
-    return F.concat(F.lit("topic"), F.pmod(least, F.lit(topics)))
-
-
 def _weight(target: Target) -> Column:
     """The weight that a target gives to a ``level`` with so many ``tokens``."""
     if not isinstance(target, Mapping):
@@ -58,43 +68,74 @@ def _level_totals(cells: DataFrame, dimension: int, total: Column) -> DataFrame:
     return cells.groupBy(F.col("cell")[dimension].alias("level")).agg(total)
 
 
-def _with_goals(cells: DataFrame, targets: list[Target], budget: float) -> DataFrame:
-    """Add, for each dimension, the tokens that the cell's level is to contribute as ``goal_<dimension>``."""
-    result = cells
-    for dimension, target in enumerate(targets):
-        levels = _level_totals(cells, dimension, F.sum("tokens").alias("tokens"))
-        all_weights = levels.agg(F.sum(_weight(target))).first()[0]
-        goal = _weight(target) * (budget / all_weights if all_weights else 0.0)
-        result = _with_level_total(result, levels.select("level", goal.alias(f"goal_{dimension}")), dimension)
-    return result
+def _with_goal(cells: DataFrame, dimension: int, target: Target, budget: float) -> DataFrame:
+    """Add the tokens that the cell's level is to contribute, as ``goal_<dimension>``."""
+    levels = _level_totals(cells, dimension, F.sum("tokens").alias("tokens"))
+    all_weights = levels.agg(F.sum(_weight(target))).first()[0]
+    goal = _weight(target) * (budget / all_weights if all_weights else 0.0)
+    return _with_level_total(cells, levels.select("level", goal.alias(f"goal_{dimension}")), dimension)
+
+
+def _with_nested_goal(cells: DataFrame, dimension: int, parent: int, exponent: float) -> DataFrame:
+    """Like :func:`_with_goal`, by dealing out each goal of the parent among its cells."""
+    lifts = _level_totals(cells, dimension, F.pow(F.sum("tokens"), exponent - 1.0).alias("lift"))
+    lifted = _with_level_total(cells, lifts, dimension).withColumn("claim", F.col("tokens") * F.col("lift"))
+    lifted = _with_level_total(lifted, _level_totals(lifted, parent, F.sum("claim").alias("claims")), parent)
+    goal = F.sum(F.col(f"goal_{parent}") * F.col("claim") / F.col("claims")).alias(f"goal_{dimension}")
+    return _with_level_total(cells, _level_totals(lifted, dimension, goal), dimension)
+
+
+def _with_reached(cells: DataFrame, dimension: int) -> DataFrame:
+    """Add the tokens that the cell's level contributes under the present probabilities, as ``reached``."""
+    expected = F.sum(F.col("tokens") * F.col("probability")).alias("reached")
+    return _with_level_total(cells, _level_totals(cells, dimension, expected), dimension)
 
 
 def _sweep(cells: DataFrame, dimensions: int) -> DataFrame:
     """Scale the probabilities to the goals of each dimension in turn, but never above one."""
     cells = cells.withColumn("earlier", F.col("probability"))
     for dimension in range(dimensions):
-        reached = _level_totals(cells, dimension, F.sum(F.col("tokens") * F.col("probability")).alias("reached"))
         factor = F.coalesce(F.try_divide(f"goal_{dimension}", "reached"), F.lit(0.0))
         scaled = F.least(F.col("probability") * factor, F.lit(1.0))
-        cells = _with_level_total(cells, reached, dimension).withColumn("probability", scaled).drop("reached")
+        cells = _with_reached(cells, dimension).withColumn("probability", scaled).drop("reached")
     return cells
 
 
-def _rake(cells: DataFrame, targets: list[Target], share: float, tolerance: float, most_sweeps: int) -> DataFrame:
-    """The ``probability`` of each ``cell`` of so many ``tokens``. The cells stay in Spark, however many."""
-    cells, (total,) = materialize_measuring(cells, [F.sum("tokens")])
-    budget = share * (total or 0)
-    cells = materialize(_with_goals(cells, targets, budget).withColumn("probability", F.lit(float(share))))
-    tokens_moved = F.sum(F.col("tokens") * F.abs(F.col("probability") - F.col("earlier")))
-    for _ in range(most_sweeps):
-        swept, (moved,) = materialize_measuring(_sweep(cells, len(targets)), [tokens_moved])
+def _with_unmet_targets(cells: DataFrame, names: list[str]) -> DataFrame:
+    """Add the ``unmet_targets`` among those of the cell's levels, each with the share of it that is reached."""
+    cells = cells.withColumn("unmet_targets", F.array().cast("array<string>"))
+    for dimension, name in enumerate(names):
+        share, level = F.try_divide("reached", f"goal_{dimension}"), F.col("cell")[dimension]
+        unmet = F.when(F.abs(share - 1) > LEEWAY, F.format_string("%s=%s at %.0f%%", F.lit(name), level, 100 * share))
+        listed = F.array_compact(F.array_append("unmet_targets", unmet))
+        cells = _with_reached(cells, dimension).withColumn("unmet_targets", listed).drop("reached")
+    return cells
+
+
+def _rake(cells: DataFrame, targets: Mapping[str, Target], share: float, tolerance: float, sweeps: int) -> DataFrame:
+    """The ``probability`` and ``unmet_targets`` of each ``cell`` of so many ``tokens``. The cells stay in Spark."""
+    cells, (total,) = materialize_measuring(cells.withColumn("probability", F.lit(float(share))), [F.sum("tokens")])
+    budget, names = share * (total or 0), list(targets)
+    for name, target in sorted(targets.items(), key=lambda entry: isinstance(entry[1], Within)):
+        if isinstance(target, Within):
+            cells = materialize(_with_nested_goal(cells, *map(names.index, (name, target.parent)), target.exponent))
+        else:
+            cells = materialize(_with_goal(cells, names.index(name), target, budget))
+    tokens_moved, is_settled = F.sum(F.col("tokens") * F.abs(F.col("probability") - F.col("earlier"))), False
+    for _ in range(sweeps):
+        swept, (moved,) = materialize_measuring(_sweep(cells, len(names)), [tokens_moved])
         release(cells)
         cells = swept
-        if (moved or 0) <= tolerance * budget:
+        if is_settled := (moved or 0) <= tolerance * budget:
             break
-    else:
-        log.warning("The mix has not settled after %d sweeps; its targets may contradict each other", most_sweeps)
-    return cells.select("cell", "probability")
+    cells = materialize(_with_unmet_targets(cells, names).select("cell", "probability", "unmet_targets"))
+    unmet = cells.select(F.explode("unmet_targets").alias("target")).distinct().orderBy("target")
+    named = ", ".join(row.target for row in unmet.take(_TARGETS_NAMED))
+    if not is_settled:
+        raise UnsettledMixError(f"The mix has not settled after {sweeps} sweeps. Unmet targets: {named or 'none'}")
+    if named:
+        log.warning("The documents cannot meet all targets of the mix, among them: %s", named)
+    return cells
 
 
 def mix_to_targets(
@@ -111,7 +152,7 @@ def mix_to_targets(
     Tokens are summed per combination of the columns' values. The combinations' probabilities are raked
     to each column's target in turn until they settle, and each document is drawn by a hash. No document
     is drawn twice: a value with too few tokens gives nearly all that it has and falls short. Where
-    targets contradict each other, the last one holds.
+    targets contradict each other, the last one holds. Either case is logged and shows in the result.
 
     Args:
         targets: A :data:`Target` for each column. Null is a value like any other. Weights are
@@ -119,22 +160,27 @@ def mix_to_targets(
         share: The share of all tokens to select.
         tokens: Each document's number of tokens; by default its words. Null counts as zero.
         tolerance: Raking ends once a sweep moves no more than this share of the selected tokens.
-        most_sweeps: Raking ends with a warning after so many sweeps.
+        most_sweeps: Raking that has not ended after so many sweeps raises :class:`UnsettledMixError`.
 
     Returns:
-        The documents with ``n_tokens``, ``probability`` and ``selected``, in place of any columns of
-        those names. A document without tokens, such as a null or empty text, has probability zero. The
-        draw depends only on seed, id and text, so repeated rows count in full and are drawn together.
+        The documents with ``n_tokens``, ``probability``, ``selected`` and ``unmet_targets``, in place of any
+        columns of those names. The last lists the document's values that miss their target by over 2%,
+        as in ``source=books at 61%``. A document without tokens, such as a null or empty text, has
+        probability zero and no unmet target. The draw depends only on seed, id and text, so repeated rows
+        count in full and are drawn together.
     """
     if not targets or not 0 < share <= 1:
         raise ValueError("A mix needs a target and a share in (0, 1]")
-    cell, chance = spare_name(docs, "cell"), spare_name(docs, "chance")
+    if any(isinstance(targets.get(own.parent, own), Within) for own in targets.values() if isinstance(own, Within)):
+        raise ValueError("A parent column needs a plain target of its own")
+    cell, chance, unmet = (spare_name(docs, stem) for stem in ("cell", "chance", "unmet"))
     size = F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0))
     placed = docs.withColumns({cell: F.array(*(F.col(name).cast("string") for name in targets)), "n_tokens": size})
     cells = placed.groupBy(cell).agg(F.sum("n_tokens")).toDF("cell", "tokens").where(F.col("tokens") > 0)
     with short_lived(docs.sparkSession) as keep:
-        raked = keep(_rake(cells, list(targets.values()), share, tolerance, most_sweeps).hint("rebalance"))
+        raked = keep(_rake(cells, targets, share, tolerance, most_sweeps).hint("rebalance"))
     probability = F.when(F.col("n_tokens") > 0, F.col(chance)).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
-    drawn = lookup(placed, raked.toDF(cell, chance), [cell])
-    return drawn.withColumns({"probability": probability, "selected": draw < probability}).drop(cell, chance)
+    missed = F.when(F.col("n_tokens") > 0, F.col(unmet)).otherwise(F.array())
+    findings = {"probability": probability, "selected": draw < probability, "unmet_targets": missed}
+    return lookup(placed, raked.toDF(cell, chance, unmet), [cell]).withColumns(findings).drop(cell, chance, unmet)

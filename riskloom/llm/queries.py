@@ -19,7 +19,7 @@ from riskloom.llm.language import fit_language_model
 from riskloom.llm.lexical_search import build_index
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.minhash import Resemblance
-from riskloom.llm.mixing import mix_to_targets, vocabulary_topic
+from riskloom.llm.mixing import Within, mix_to_targets
 from riskloom.llm.near_dedup import mark_near_copies
 from riskloom.llm.piece_model import PieceModel
 from riskloom.llm.piece_tokenizer import PieceTokenizer
@@ -27,6 +27,7 @@ from riskloom.llm.quality import fit_quality_model
 from riskloom.llm.rows import single_spaced, whole_text
 from riskloom.llm.substring_dedup import remove_repeated_windows
 from riskloom.llm.suffix_dedup import remove_repeated_strings
+from riskloom.llm.topics import with_topics
 from riskloom.llm.toxicity import fit_toxicity_model
 
 # The training mix: all sources alike, small languages and topics lifted, and two fifths of the tokens.
@@ -50,8 +51,11 @@ def statement(name: str) -> str:
 
 
 def training_mix(docs: DataFrame) -> DataFrame:
-    """Documents with a ``topic`` made from their vocabulary, and their draw for the standard training mix."""
-    return mix_to_targets(docs.withColumn("topic", vocabulary_topic(TOPICS)), MIX_TARGETS, MIX_SHARE)
+    """The documents' draw for the standard training mix. Without a ``topic`` column, topics are found first."""
+    if "topic" in map(str.lower, docs.columns):
+        return mix_to_targets(docs, MIX_TARGETS, MIX_SHARE)
+    within_languages = MIX_TARGETS | {"topic": Within("lang", MIX_TARGETS["topic"])}
+    return mix_to_targets(with_topics(docs, TOPICS), within_languages, MIX_SHARE)
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -138,9 +142,9 @@ def repeated_windows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's probability under the training mix, and whether it is drawn."""
+    """Each document's probability under the training mix, whether it is drawn, and any target that it misses."""
     mixed = training_mix(read_table(spark, input_dir, "documents"))
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected", "unmet_targets")
 
 
 def piece_round_trips(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Telling document rows apart, and attaching findings to them whatever other columns they have."""
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return _unpacked(rows.withColumn(name, struct), name)
 
 
+def filtered_by(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``keep`` leaves, with exactly their own columns, even those that it would have replaced."""
+    hidden = [name if name.lower() in ("doc_id", "text") else f"own_{n}" for n, name in enumerate(docs.columns)]
+    return keep(docs.toDF(*hidden)).select(hidden).toDF(*docs.columns)
+
+
 def _ids_are_keys(docs: DataFrame) -> bool:
     counted = docs.select("doc_id").groupBy("doc_id").count()
     return counted.where(F.col("doc_id").isNull() | (F.col("count") > 1)).count() == 0

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.mixing import mix_to_targets
-from tests.llm.support import corpus
+from riskloom.llm.mixing import UnsettledMixError, Within, mix_to_targets
+from riskloom.llm.queries import training_mix
+from riskloom.llm.topics import with_topics
+from tests.llm.support import corpus, in_order, prose
 
 
 def test_the_mix_meets_three_marginals_with_the_probabilities_of_plain_raking(spark):
@@ -34,3 +36,32 @@ def test_a_scarce_source_gives_all_that_it_has_and_an_unlisted_one_nothing(spark
     docs = corpus(spark, ["text"] * 4, source=["scarce", "ample", "unlisted", "ample"], size=["10", "980", "10", None])
     mixed = mix_to_targets(docs, {"source": {"scarce": 1, "ample": 1}}, share=0.49, tokens=F.col("size"))
     assert [row.probability for row in sorted(mixed.collect())] == pytest.approx([1, 0.25, 0, 0])
+    assert in_order(mixed, "unmet_targets") == [(["source=scarce at 4%"],), ([],), ([],), ([],)]
+
+
+def test_a_mix_that_has_not_settled_is_an_error_that_names_its_unmet_targets(spark):
+    docs = corpus(spark, ["w " * size for size in (90, 10, 30, 70)], source=[*"aabb"], lang=["en", "de"] * 2)
+    with pytest.raises(UnsettledMixError, match="source=a at 1"):
+        mix_to_targets(docs, {"source": 0.0, "lang": {"en": 9, "de": 1}}, share=0.1, most_sweeps=1)
+
+
+def test_topics_within_languages_are_levelled_without_upsetting_the_languages(spark):
+    docs = corpus(spark, ["w " * size for size in (600, 200, 200)], lang=["en", "en", "de"], topic=[*"xyz"])
+    mixed = mix_to_targets(docs, {"topic": Within("lang", 0.0), "lang": 1.0}, share=0.2)
+    assert in_order(mixed, "probability", "unmet_targets") == [(pytest.approx(p), []) for p in (80 / 600, 0.4, 0.2)]
+
+
+def test_a_given_topic_is_raked_as_it_is(spark):
+    docs = corpus(spark, ["w " * 900, "w " * 400], source=["a"] * 2, lang=["en"] * 2, topic=["law", "sport"])
+    shares = [0.4 * 1_300 * 30 / 50 / 900, 0.4 * 1_300 * 20 / 50 / 400]
+    assert in_order(training_mix(docs), "topic", "probability") == [*zip(["law", "sport"], map(pytest.approx, shares))]
+
+
+def test_planted_vocabularies_fall_into_different_topics_without_python_workers(spark):
+    draw, planted = random.Random(1), [0, 1, 2] * 100
+    jargons = [[prose(draw, 4).replace(" ", "") for _ in range(60)] for _ in range(3)]
+    texts = [f"{prose(draw, 60)} {' '.join(draw.choices(jargons[own], k=30))}" for own in planted]
+    labelled = with_topics(corpus(spark, [*texts, None, "only short ones"]), topics=3)
+    *topics, null, short = (topic for (topic,) in in_order(labelled, "topic"))
+    assert len(set(topics)) == len(set(zip(planted, topics))) == 3 and null is short is None
+    assert "Python" not in labelled._jdf.queryExecution().executedPlan().toString()
