@@ -3,47 +3,63 @@
 Each stage takes the documents that the one before kept, and the folder of the other tables. Its result
 is stored as Parquet in the cluster's shared folder, so a lost executor never repeats an earlier stage.
 
-Stages only drop rows. They return the columns of ``documents``, whatever else the input has, and pass
-nulls and texts of any length through unchanged. An empty table stays empty.
+Stages only drop rows. The first four return exactly the columns of their input, of which they need only
+``doc_id`` and ``text``, and pass nulls and texts of any length through unchanged. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import decontaminate
 from riskloom.llm.exact_dedup import mark_exact_copies
 from riskloom.llm.near_dedup import mark_near_copies
 from riskloom.llm.queries import read_table, training_mix
+from riskloom.llm.rows import filtered_by
 from riskloom.llm.toxicity import fit_toxicity_model
 from riskloom.sources.scratch import release, short_lived
 
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from ``labels`` finds abusive. Empty texts stay, and without labels all do."""
+    """Drop what a model learned from ``labels`` finds abusive, a score of exactly one half included.
+
+    Null and empty texts stay, and without labels all do. Repeated rows stay or go together.
+    """
     model = fit_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
-    return model.score(docs).where(~F.col("is_toxic")).select(COLUMNS)
+    return filtered_by(docs, lambda rows: model.score(rows).where("NOT is_toxic"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of texts that differ in whitespace at most. Null counts as empty."""
-    return mark_exact_copies(docs).where("kept").select(COLUMNS)
+    """Keep the row with the smallest id of texts that differ in whitespace at most. Null counts as empty.
+
+    Exactly one stays also among repeated rows or equal ids; a null id ranks last.
+    """
+    return filtered_by(docs, lambda rows: mark_exact_copies(rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of texts linked by 80% of their shingles. Wordless texts stay."""
-    return mark_near_copies(docs).where("kept").select(COLUMNS)
+    """Keep the row with the smallest id of texts linked by at least 80% of their shingles. Wordless texts stay.
+
+    Exactly one stays also among repeated rows or equal ids; a null id ranks last.
+    """
+    return filtered_by(docs, lambda rows: mark_near_copies(rows).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document that holds a phrase of ``benchmark``, since the text around it may hold the answer."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark")).where(~F.col("contaminated")).select(COLUMNS)
+    """Drop each document that holds a phrase of ``benchmark``, since the text around it may hold the answer.
+
+    Null and empty texts stay. Each row is judged alone, so repeated rows stay or go together and nothing ties.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return filtered_by(docs, lambda rows: decontaminate(rows, benchmark).where("NOT contaminated"))
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix, adding ``topic``, ``n_tokens`` and ``probability``. Wordless texts are not drawn."""
-    return training_mix(docs).where("selected").select(*COLUMNS, "topic", "n_tokens", "probability")
+    """Draw the training mix by ``source``, ``lang`` and ``topic``, which is derived if the input has none.
+
+    Adds ``n_tokens``, ``probability``, ``selected`` and ``unmet_targets``, in place of any columns of those
+    names. Wordless texts are not drawn. Repeated rows count in full and are drawn together, and a row whose
+    draw equals its probability is left out.
+    """
+    return training_mix(docs).where("selected")
 
 
 STAGES = [
