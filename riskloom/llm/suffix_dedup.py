@@ -5,7 +5,8 @@ repeats between them. So the corpus is sharded by content. A window's *anchor* i
 fixed, shorter length with the least hash. Equal windows have equal anchors, and neighbouring windows
 mostly share theirs. Texts are therefore cut into overlapping *pieces*, one per run of windows with the
 same anchor, and Spark brings all pieces of an anchor into one shard. Hashes only decide where a window
-goes; whether it repeats is decided on its bytes, between neighbours in the shard's suffix array.
+goes; whether it repeats is decided on its bytes. Pieces that are equal as a whole are counted and sorted
+once, and all other repeats are found between neighbours in the shard's suffix array.
 """
 
 import math

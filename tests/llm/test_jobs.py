@@ -1,27 +1,38 @@
 """The jobs and the pipeline on the sample corpus."""
 
+import hashlib
+import os
+import re
+import shutil
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+import sentencepiece
 from pyspark import inheritable_thread_target
 
 import corpus_pipeline
 from riskloom.llm import queries
 from tests.llm.support import corpus_database
+from tests.llm.test_dedup import without_repeated_strings, without_repeated_windows
+from tests.llm.test_near_copies import near_copy_groups
+from tests.llm.test_scans import contamination
 from tests.support import assert_same_rows
 
 STATED = ["benchmark_contamination", "exact_copies", "near_copies", "repeated_strings", "repeated_windows"]
+STATED += ["source_divergences", "benchmark_search"]
 UNSTATED = ["document_languages", "toxicity_scores", "quality_grades", "license_notices", "source_mix"]
 
 
 @pytest.fixture(scope="module")
 def results(spark, samples):
-    """Jobs that SQL states run on the smallest sample, and those that learn on one with more labels."""
+    """Jobs with an exact result run on the smallest sample, and those that learn on one with more labels."""
     run = inheritable_thread_target(spark)(lambda job, scale: job(spark, str(samples / scale)).toArrow())
     with ThreadPoolExecutor(6) as pool:
         started = {"pipeline": pool.submit(run, corpus_pipeline.run, "sf0.01")}
         started |= {name: pool.submit(run, getattr(queries, name), "sf0.01") for name in UNSTATED}
-        return started | {name: pool.submit(run, getattr(queries, name), "sf0.001") for name in STATED}
+        exact = [*STATED, "piece_round_trips"]
+        return started | {name: pool.submit(run, getattr(queries, name), "sf0.001") for name in exact}
 
 
 @pytest.fixture
@@ -42,6 +53,60 @@ def test_a_job_returns_what_its_statement_says(results, samples, name):
     assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
 
 
+def digest(value):
+    return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
+
+
+def plain_results(name, ids, texts, items):
+    """A job's columns after ``doc_id``, for documents in the order of their ids."""
+    if name == "benchmark_contamination":
+        found = (contamination(text, items) for text in texts)
+        return [(size, hit, len(own), digest(",".join(own)), is_hit) for size, hit, is_hit, own, *_ in found]
+    if name == "exact_copies":
+        tidy = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
+        return [(ids[tidy.index(own)], tidy.count(own), tidy.index(own) == n, digest(own)) for n, own in enumerate(tidy)]
+    if name == "near_copies":
+        return [(size, ids[first], kept) for size, first, kept in near_copy_groups(texts, 85)]
+    if name == "repeated_strings":
+        return [(size, gone, len(spans), digest(left)) for size, gone, spans, left in without_repeated_strings(texts, 200)]
+    if name == "repeated_windows":
+        return [(size, gone, digest(" ".join(left))) for size, gone, _, left in without_repeated_windows(texts, 20)]
+    library = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{queries.PIECE_MODEL_FILE}")
+    encoded = library.encode([text or "" for text in texts])
+    return [(len(own), digest(",".join(map(str, own))), digest(library.decode(own))) for own in encoded]
+
+
+@pytest.mark.parametrize("name", [*STATED[:5], "piece_round_trips"])
+def test_a_job_returns_what_plain_python_gives(results, samples, name):
+    database = corpus_database(samples / "sf0.001")
+    ids, texts = zip(*database.sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall())
+    expected = plain_results(name, ids, texts, database.sql("SELECT item_id, text FROM benchmark").fetchall())
+    assert sorted(zip(*results[name].result().to_pydict().values())) == [(own, *row) for own, row in zip(ids, expected)]
+
+
+@pytest.mark.parametrize(
+    ("name", "folds", "fold", "table", "spoiled"),
+    [
+        ("document_languages", 3, 1, "documents", {"lang": "xx"}),
+        ("toxicity_scores", 5, 0, "labels", {"toxic": 1}),
+        ("quality_grades", 5, 0, "labels", {"quality": 0}),
+    ],
+)
+def test_held_out_labels_change_nothing(spark, samples, results, tmp_path, name, folds, fold, table, spoiled):
+    def is_held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % folds == fold
+
+    for own in ("documents", "labels"):
+        shutil.copyfile(samples / "sf0.01" / f"{own}.parquet", tmp_path / f"{own}.parquet")
+    rows = corpus_database(samples / "sf0.01").table(table).df()
+    rows.loc[rows.doc_id.map(is_held_out), list(spoiled)] = list(spoiled.values())
+    rows.to_parquet(tmp_path / f"{table}.parquet")
+    again = getattr(queries, name)(spark, str(tmp_path)).collect()
+    assert all(row.held_out == is_held_out(row.doc_id) for row in again)
+    before = sorted(zip(*results[name].result().to_pydict().values()))
+    assert sorted(map(tuple, again)) == [pytest.approx(row, abs=1e-3) for row in before]
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 def test_a_job_returns_every_document_once(ask, name):
     assert ask(name, "SELECT doc_id FROM result ORDER BY 1") == ask(name, "SELECT doc_id FROM documents ORDER BY 1")
@@ -78,6 +143,7 @@ def test_the_standard_mix_gives_all_sources_the_same_tokens(ask):
     sql = "SELECT sum(n_tokens * probability) / (SELECT sum(n_tokens) FROM result) FROM result GROUP BY source"
     shares = [share for (share,) in ask("source_mix", sql)]
     assert shares == pytest.approx([queries.MIX_SHARE / len(shares)] * len(shares), rel=0.01)
+    assert ask("source_mix", "SELECT DISTINCT unnest(unmet_targets) FROM result") == []
 
 
 def test_the_pipeline_leaves_no_copy_no_leak_and_no_insult(ask):

@@ -1,5 +1,6 @@
 """Every operator and pipeline stage on nulls, extreme texts, repeats, clashing columns and no rows at all."""
 
+import os
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -16,12 +17,14 @@ from riskloom.llm.language import fit_language_model
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.mixing import mix_to_targets
 from riskloom.llm.near_dedup import mark_near_copies
+from riskloom.llm.piece_model import PieceModel
+from riskloom.llm.piece_tokenizer import PieceTokenizer
 from riskloom.llm.quality import fit_quality_model
-from riskloom.llm.queries import read_table
+from riskloom.llm.queries import PIECE_MODEL_FILE, read_table
 from riskloom.llm.substring_dedup import remove_repeated_windows
 from riskloom.llm.suffix_dedup import remove_repeated_strings
 from riskloom.llm.toxicity import fit_toxicity_model
-from tests.llm.support import prose
+from tests.llm.support import corpus, prose
 
 _draw = random.Random(0)
 REPEATED, LEAKED, OTHER = (prose(_draw, 40) for _ in range(3))
@@ -29,6 +32,7 @@ VERY_LONG = f"{prose(_draw, 120_000, 'de')} {'x' * 100_000} All rights reserved"
 # A made-up insult marks the toxic texts.
 TOXIC = [f"{prose(_draw, 20)} grumbak grumbak" for _ in range(4)]
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 ROWS = [
     (1, None, None, None, None),
     (2, "", "en", "a", 0),
@@ -43,9 +47,15 @@ ROWS = [
 LABELS = [(3, 1, 0), (4, 1, 0), (4, 1, 0), (5, None, None), (None, 1, 1), *((10 + n, 0, 1) for n in range(4))]
 
 # Names that operators use for their own columns, and names of their results.
-INNER_NAMES = "key Key_0 found_0 salt value name position bytes bucket count label words cell cell_0 level".split()
+INNER_NAMES = "key Key_0 found_0 salt value name position bytes bucket count label words cell cell_0 level own_2".split()
 RESULT_NAMES = "Kept score n_words removed_spans item_ids licenses selected probability n_tokens is_toxic".split()
 
+
+def round_trip(docs, *_):
+    tokenizer = PieceTokenizer(PieceModel.load(f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL_FILE}"))
+    return tokenizer.decode(tokenizer.encode(docs))
+
+
 OPERATORS = {
     "decontamination": lambda docs, labels, benchmark: decontaminate(docs, benchmark),
     "language": lambda docs, *_: fit_language_model(docs).identify(docs),
@@ -57,6 +67,7 @@ OPERATORS = {
     "licenses": lambda docs, *_: scan_licenses(docs),
     "windows": lambda docs, *_: remove_repeated_windows(docs),
     "mixing": lambda docs, *_: mix_to_targets(docs, {"source": 1.0, "lang": 1.0}, 0.5),
+    "pieces": round_trip,
 }
 STAGES = {f"{name} stage": stage for name, stage in corpus_pipeline.STAGES}
 
@@ -66,7 +77,7 @@ def run_everything(spark, folder, rows, labels, items):
     text, number = pa.string(), pa.int64()
     extras = dict.fromkeys([*INNER_NAMES, *RESULT_NAMES, "a.b"], text)
     tables = {
-        "documents": (rows, dict(zip(corpus_pipeline.COLUMNS, (number, text, text, text, number))) | extras),
+        "documents": (rows, dict(zip(COLUMNS, (number, text, text, text, number))) | extras),
         "labels": (labels, {"doc_id": number, "grade": number, "toxic": number, "text": text, "label": text}),
         "benchmark": (items, {"item_id": number, "text": text, "doc_id": text}),
     }
@@ -147,6 +158,7 @@ DEFINED_RESULTS = {
         {None: [(1, 0)], REPEATED: [(4, 0), (4, 40), (None, 40)], VERY_LONG: [(3, 0)]},
     ),
     "mixing": (["n_tokens", "probability"], {None: [(0, 0.0)], "": [(0, 0.0)], REPEATED: [(40, 0.5)] * 3}),
+    "pieces": (["decoded_text"], {None: [("",)], "": [("",)], REPEATED: [(REPEATED,)] * 3, VERY_LONG: [(VERY_LONG,)]}),
 }
 
 
@@ -164,10 +176,22 @@ def test_odd_rows_get_the_documented_results(odd, name):
 )
 def test_a_filtering_stage_drops_only_its_own_kind_of_rows(odd, name, dropped):
     columns, rows = odd[f"{name} stage"].result()
-    assert columns == corpus_pipeline.COLUMNS
-    assert Counter(map(tuple, rows)) == Counter(row for number, row in enumerate(ROWS) if number not in dropped)
+    assert columns == [*COLUMNS, *INNER_NAMES, *RESULT_NAMES, "a.b"] and {*(v for r in rows for v in r[5:])} == {"extra"}
+    assert Counter(row[:5] for row in rows) == Counter(row for number, row in enumerate(ROWS) if number not in dropped)
 
 
 def test_the_mixing_stage_draws_only_rows_with_words(odd):
     _, rows = odd["mixing stage"].result()
     assert rows and Counter(row[:5] for row in rows) <= Counter(ROWS[2:])
+    assert {row[column] for row in rows for column in [*INNER_NAMES, "a.b"]} == {"extra"}
+
+
+def test_the_mixing_stage_levels_sources_and_draws_repeated_rows_together(spark):
+    ids = [*range(3_000)] * 2
+    sources = ["large" if number % 4 else None for number in ids]
+    same = dict.fromkeys(["lang", "topic", "url"], ["given"] * len(ids))
+    rows = corpus_pipeline.draw_mix(spark, corpus(spark, ["two words"] * len(ids), ids, source=sources, **same), "")
+    rows = rows.collect()
+    assert set(Counter(row.doc_id for row in rows).values()) == {2}
+    assert {(row.topic, row.url) for row in rows} == {("given", "given")}
+    assert Counter(row.source for row in rows) == pytest.approx({"large": 1_200, None: 1_200}, rel=0.1)
