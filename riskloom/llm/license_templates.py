@@ -47,7 +47,9 @@ _OTHERS = [
 ]
 
 # Further identifiers that are recognized in SPDX lines.
-_TAGGED = "0BSD Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 ISC MIT MIT-0 MPL-2.0 Unlicense Zlib".split()
+_TAGGED = (
+    "0BSD Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 ISC MIT MIT-0 MPL-2.0 Unlicense Zlib"
+).split()
 
 
 def _stock_templates() -> tuple[tuple[str, str], ...]:

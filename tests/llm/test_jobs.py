@@ -64,14 +64,16 @@ def plain_results(name, ids, texts, items):
         return [(size, hit, len(own), digest(",".join(own)), is_hit) for size, hit, is_hit, own, *_ in found]
     if name == "exact_copies":
         tidy = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
-        return [(ids[tidy.index(own)], tidy.count(own), tidy.index(own) == n, digest(own)) for n, own in enumerate(tidy)]
+        firsts = [ids[tidy.index(text)] for text in tidy]
+        return [(first, tidy.count(text), first == own, digest(text)) for own, first, text in zip(ids, firsts, tidy)]
     if name == "near_copies":
         return [(size, ids[first], kept) for size, first, kept in near_copy_groups(texts, 85)]
     if name == "repeated_strings":
-        return [(size, gone, len(spans), digest(left)) for size, gone, spans, left in without_repeated_strings(texts, 200)]
+        cut = without_repeated_strings(texts, 200)
+        return [(size, gone, len(spans), digest(left)) for size, gone, spans, left in cut]
     if name == "repeated_windows":
         return [(size, gone, digest(" ".join(left))) for size, gone, _, left in without_repeated_windows(texts, 20)]
-    library = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{queries.PIECE_MODEL_FILE}")
+    library = sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{queries.PIECE_MODEL_FILE}")
     encoded = library.encode([text or "" for text in texts])
     return [(len(own), digest(",".join(map(str, own))), digest(library.decode(own))) for own in encoded]
 

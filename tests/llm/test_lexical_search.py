@@ -49,8 +49,8 @@ def docs_and_items():
     docs += [*docs[:30], (None, "tied r2d2"), (None, "Nameless"), (7, "nameless"), (7, "nameless ÉÉ")]
     draw.shuffle(docs)
     items = [(f"item{number}", text(draw.randint(1, 25))) for number in range(25)]
-    items += [items[0], ("item1", "nameless"), ("ties", "TIED r2d2 tied"), (None, "nameless éé"), ("long", text(20_000))]
-    return docs, [*items, ("null", None), ("empty", ""), ("unknown", "zzz")]
+    items += [items[0], ("item1", "nameless"), ("ties", "TIED r2d2 tied"), (None, "nameless éé")]
+    return docs, [*items, ("long", text(20_000)), ("null", None), ("empty", ""), ("unknown", "zzz")]
 
 
 def tables(spark, docs, items):

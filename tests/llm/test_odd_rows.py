@@ -47,7 +47,8 @@ ROWS = [
 LABELS = [(3, 1, 0), (4, 1, 0), (4, 1, 0), (5, None, None), (None, 1, 1), *((10 + n, 0, 1) for n in range(4))]
 
 # Names that operators use for their own columns, and names of their results.
-INNER_NAMES = "key Key_0 found_0 salt value name position bytes bucket count label words cell cell_0 level own_2".split()
+INNER_NAMES = "key Key_0 found_0 salt value name position bytes bucket count label words cell cell_0 level".split()
+INNER_NAMES += ["own_2", "words_0"]
 RESULT_NAMES = "Kept score n_words removed_spans item_ids licenses selected probability n_tokens is_toxic".split()
 
 
@@ -176,7 +177,8 @@ def test_odd_rows_get_the_documented_results(odd, name):
 )
 def test_a_filtering_stage_drops_only_its_own_kind_of_rows(odd, name, dropped):
     columns, rows = odd[f"{name} stage"].result()
-    assert columns == [*COLUMNS, *INNER_NAMES, *RESULT_NAMES, "a.b"] and {*(v for r in rows for v in r[5:])} == {"extra"}
+    assert columns == [*COLUMNS, *INNER_NAMES, *RESULT_NAMES, "a.b"]
+    assert {value for row in rows for value in row[5:]} == {"extra"}
     assert Counter(row[:5] for row in rows) == Counter(row for number, row in enumerate(ROWS) if number not in dropped)
 
 

@@ -61,7 +61,8 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, tokenizer, libr
     texts = [prose(draw, 80, language) for language in SYLLABLES] + ODD_TEXTS
     texts += ["".join(draw.choices(source, k=draw.randrange(60))) for source in (pieces, signs) for _ in range(300)]
     texts += [f"{lead}{sign * size}x" for lead in ("", "a") for sign in (" ", "=", "ab") for size in range(140)]
-    texts += [" " * 200_000, "a" * 200_001, "".join(draw.choices("acgt", k=100_000)), prose(draw, 9_000).replace(" ", "")]
+    texts += [" " * 200_000, "a" * 200_001]
+    texts += ["".join(draw.choices("acgt", k=100_000)), prose(draw, 9_000).replace(" ", "")]
     found = in_order(tokenizer.decode(tokenizer.encode(corpus(spark, texts))), "token_ids", "n_tokens", "decoded_text")
     assert found == [(ids, len(ids), library.decode(ids)) for ids in library.encode([text or "" for text in texts])]
     assert [row.decoded_text for row in found] == [(text or "").replace("▁", " ") for text in texts]

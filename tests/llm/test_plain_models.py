@@ -116,7 +116,8 @@ def test_toxicity_scores_are_those_of_a_plain_scorer(spark):
     draw = random.Random(2)
     # Made-up insults, their misspellings, and a harmless word that resembles one.
     model = toxicity.ToxicityModel(("grumbak", "vizzolander", "zog"), harmless=("grumbat",))
-    parts = [*model.terms, "GRUMBKA", "vizolandr", "zug", "grumbat", "you", "said", '"', '"', "\n", "\n>", *words(draw, 9)]
+    parts = [*model.terms, "GRUMBKA", "vizolandr", "zug", "grumbat"]
+    parts += ["you", "said", '"', '"', "\n", "\n>", *words(draw, 9)]
     texts = [" ".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(300)]
     found = [score for (score,) in in_order(model.score(corpus(spark, texts)), "score")]
     assert found == pytest.approx([plain_toxicity(model, text) for text in texts])
