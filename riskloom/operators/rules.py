@@ -44,7 +44,8 @@ _TOKENS = re.compile(
     r"""(?P<text>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")
       | (?P<number>(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?(?:bd|[lsydf])?(?!\w))
       | `?(?P<word>\w+)`?(?P<call>\s*\()?
-      | (?P<comment>--|/\*)""",
+      | (?P<comment>--|/\*)
+      | (?P<division>/)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
@@ -126,12 +127,15 @@ def _without_overflow(condition: str, rows: DataFrame) -> str:
     """A condition whose integers are decimals, which turn null where integers would wrap around.
 
     Integers stay as they are only where a decimal is not allowed, as in the days added to a date.
+    A dividend is made a double, as it is between integers, since a decimal quotient would be rounded.
     """
     if not re.search(r"[-+*]", _TOKENS.sub("", condition)):
         return condition
     integers = {field.name.lower() for field in rows.schema if isinstance(field.dataType, IntegralType)}
 
     def widened(token: re.Match, numbers_too: bool) -> str:
+        if token["division"]:
+            return " * 1D /"
         is_integer = (token["word"] or "").lower() in integers or numbers_too and token[0].isdigit()
         return f" CAST({token[0]} AS DECIMAL({max(19, len(token['number'] or ''))})) " if is_integer else token[0]
 

@@ -143,6 +143,13 @@ def test_integer_arithmetic_in_a_condition_never_wraps_around(spark):
     assert dict(zip(fires, hits)) == fires
 
 
+def test_a_quotient_in_a_condition_is_not_rounded(spark):
+    conditions = ["age / 1000000000 > 0", "age / 1000000000 * 1 > 0", "age / 120 * 100 > 33.333333"]
+    conditions += ["(age - 1)/13 = 3", "age / (age - 40) IS NULL", "name = 'a/b' AND age * 2 / 4 = 20"]
+    rows = spark.sql("SELECT 40L AS age, 'a/b' AS name")
+    assert all(rules.with_hits(rows, [Rule(CLIENT, "Test", condition, 1.0) for condition in conditions]).first().hits)
+
+
 def test_a_long_catalog_is_checked_and_scored(spark, tmp_path):
     catalog = [catalog_row(n, f"age > {n}", f"CLIENT RULE - Over {n}") for n in range(1_500)]
     catalog += [catalog_row(-n, None) for n in range(1, 1_001)]
