@@ -39,8 +39,8 @@ def lookup(
 
     A table within the session's broadcast threshold is broadcast. Beyond it, the rows of each hot
     key are dealt out over many tasks, and only those keys' table rows are copied to each of them.
-    The salt is a hash of the row's numbers and times, so a task that is run again deals its rows out
-    in the same way.
+    The salt is a hash of the row's numbers and times and of the task that reads it, so even copies of one
+    row are spread, and a task that is run again deals its rows out in the same way.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -55,7 +55,7 @@ def lookup(
     spread = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = F.when(F.xxhash64(*on).isin(*hot), spread).otherwise(1).cast("bigint")
     narrow = [field.name for field in rows.schema if isinstance(field.dataType, _NARROW_TYPES)]
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*on, *narrow), salts))
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *on, *narrow), salts))
     # Equal keys hash alike only if they have the same type on both sides.
     alike = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
     copied = alike.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -26,8 +26,10 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(joins.lookup(rows, table, ["key"], how).collect(), rows.join(table, "key", how).collect())
 
 
-def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
-    rows = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different rows", "copies of one row"])
+def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, columns):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(0, 300_000, numPartitions=100).withColumn("key", key).select(columns)
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with session_options(spark, unaided):
         joined = joins.lookup(rows, spark.range(-1, 1_000).toDF("key"), ["key"])

@@ -19,7 +19,16 @@ from riskloom.sources.inputs import Inputs, SchemaError
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import CLIENTS, CORE_TABLES, TRANSACTIONS
 from riskloom.statements import statement
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, by_key, client, session_options, transaction, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    client,
+    session_options,
+    transaction,
+    write_inputs,
+)
 
 # Made up to break a careless CSV writer or reader.
 AWKWARD_TEXTS = [
