@@ -23,7 +23,7 @@ from riskloom.sources.schemas import (
     TRANSACTIONS,
 )
 from riskloom.sources.scratch import reusable
-from riskloom.streaming.running import for_each_batch
+from riskloom.streaming.running import for_each_batch, thinned
 
 
 def stream_client_rule_scores(
@@ -89,6 +89,7 @@ def stream_update_screening(
     """Screen new and changed client records, and keep one alert per client and sanctions entry."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     updates = inputs.stream(CLIENT_UPDATES, settings.stream.files_per_batch)
+    updates = thinned(updates.select("update_id", "client_id", "changed_at", "operation", "name"), "update_id")
     hits = screening.update_hits(updates, screening.listed_keys(inputs.read(SANCTIONS_ENTRIES)))
     per_alert = hits.groupBy("client_id", "entry_id").agg(
         F.min("changed_at").alias("first_hit_at"), F.count("*").alias("hit_count")

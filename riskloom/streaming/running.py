@@ -23,18 +23,23 @@ _STATE_OPTIONS = {
 }
 
 
-def without_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """A stream with only the first arrival of each key.
+def thinned(rows: DataFrame, key: str) -> DataFrame:
+    """A stream without the copies of a key that are read together with an earlier one.
 
-    Spark sends every copy in a stream to the one task that remembers its key. So copies that are read
-    together are dropped beforehand, and a record that is sent again without end burdens no task.
+    Spark sends every copy in a stream to the one task that remembers its key. With this step before it, a
+    record that is sent again without end burdens no task.
     """
 
     def once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return rows.mapInArrow(once_per_batch, rows.schema).dropDuplicates([key])
+    return rows.mapInArrow(once_per_batch, rows.schema)
+
+
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """A stream with only the first arrival of each key."""
+    return thinned(rows, key).dropDuplicates([key])
 
 
 def _writer(rows: DataFrame) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Streams fed in several files, out of order, with a restart and with a batch that is run twice."""
 
 import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -87,6 +88,23 @@ def test_a_flood_of_one_record_is_thinned_before_it_is_shuffled(spark, tmp_path)
     assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
 
 
+def test_a_flood_of_one_sanctioned_update_is_thinned_before_it_is_shuffled(spark, tmp_path, monkeypatch):
+    # A made-up person.
+    entry, queries = {"entry_id": 5, "full_name": "Ada Marlo", "listed_on": date(2020, 1, 1)}, []
+    update = {"client_id": 1, "operation": "update", "changed_at": datetime(2025, 7, 1), "name": "Marlo, Ada"}
+    flood = [{"update_id": 1, **update}] * 90_000 + [{"update_id": 2, **update}]
+
+    def run_and_keep(writer, checkpoint, _):
+        queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
+        queries[0].awaitTermination()
+
+    monkeypatch.setattr(running, "_run", run_and_keep)
+    folder = write_inputs(tmp_path, kyc_client_updates=flood, sanctions_entries=[entry])
+    assert clients.stream_update_screening(spark, folder).collect() == [(1, 5, datetime(2025, 7, 1), 2)]
+    states = queries[0].recentProgress[0].stateOperators
+    assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states) < 100
+
+
 def test_late_and_undated_transactions_are_set_aside(spark, awkward_bank, tmp_path):
     transactions.stream_daily_risk_totals(spark, awkward_bank, tmp_path)
     set_aside = AppendTable(spark, f"{tmp_path}/set_aside_transactions").read().select("transaction_id", "reason")
