@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--one-record-per-line", action="store_true", help="no CSV field holds a line break, so files can be split")
     add("--output-format", choices=FORMATS, help="the format of the stored datasets; the two reports are always CSV")
     add("--profile", choices=PROFILES, default=DEFAULTS.profile, help="the rules and policy of every stage")
+    add("--votes-to-escalate", type=int, default=DEFAULTS.votes_to_escalate, metavar="N")
     add("--as-of", default=DEFAULTS.as_of, help="the day of the extract (default: %(default)s)", **day)
     add("--training-cutoff", default=DEFAULTS.training_cutoff, help="saved models learn from before it", **day)
     add("--rules", metavar="FOLDER", help="use the compliance_rules table there instead of the stock rules")
@@ -80,6 +81,7 @@ def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> DataFr
         rules=load_rules(spark, arguments.rules) if arguments.rules else DEFAULTS.rules,
         stream=StreamSettings(arguments.files_per_batch, arguments.interval),
         profile=arguments.profile,
+        votes_to_escalate=arguments.votes_to_escalate,
     )
     extract = Extract(arguments.input, dict(arguments.names), arguments.date_format, arguments.one_record_per_line)
     output = Destination(arguments.output, arguments.output_format) if arguments.output_format else arguments.output

@@ -33,11 +33,13 @@ class Policy:
         full_rule_score: If set, the rule score that counts as 100, which puts it on the model's scale.
         review_missing_scores: Whether a case that lacks a score is sent to review rather than approved.
         review_lone_escalation: Whether a single vote to escalate sends the case to review.
+        votes_to_escalate: So many votes to escalate make that the verdict, unless any vote rejects.
     """
 
     full_rule_score: float | None = None
     review_missing_scores: bool = False
     review_lone_escalation: bool = False
+    votes_to_escalate: int = 2
 
     @classmethod
     def corrected(cls, client_rules: Sequence[Rule]) -> "Policy":
@@ -156,7 +158,7 @@ def _records(votes: Sequence[Vote]) -> dict[str, Column]:
 
     def evidence(vote: Vote) -> Column:
         values = (value.cast("string") for value in vote.evidence.values())
-        return F.map_from_arrays(F.lit(list(vote.evidence)), F.array(*values))
+        return F.map_from_arrays(F.lit(list(vote.evidence)), F.array(*values)).cast("map<string, string>")
 
     return {
         name: F.array_compact(F.array(*(F.when(vote.decision.isNotNull(), describe(vote)) for vote in votes)))
@@ -180,7 +182,7 @@ def _verdict(policy: Policy) -> Column:
     doubts = votes_for[REVIEW] + (votes_for[ESCALATE] if policy.review_lone_escalation else 0)
     return (
         F.when(votes_for[REJECT] > 0, REJECT)
-        .when(votes_for[ESCALATE] >= 2, ESCALATE)
+        .when(votes_for[ESCALATE] >= policy.votes_to_escalate, ESCALATE)
         .when(doubts > 0, REVIEW)
         .otherwise(APPROVE)
     )

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.dates import day_of
+from riskloom.operators.joins import lookup
+
 
 def client_labels(investigations: DataFrame) -> DataFrame:
     """One row per id with a decided investigation; it is ``positive`` if any of them was confirmed."""
@@ -13,3 +16,18 @@ def client_labels(investigations: DataFrame) -> DataFrame:
 def confirmed_clients(investigations: DataFrame) -> DataFrame:
     """The distinct ids against which misconduct was confirmed."""
     return investigations.where("confirmed").select("client_id").distinct()
+
+
+def with_later_outcome(cases: DataFrame, investigations: DataFrame) -> DataFrame:
+    """Add whether an investigation of a case's client was ``confirmed`` on or after its opening day.
+
+    That is null if none was decided since. Each client's last such days are all it takes, so cases are never
+    paired with investigations.
+    """
+    closed, opened = F.col("closed_on"), day_of("opened_at")
+    last_days = investigations.groupBy("client_id").agg(
+        F.max(F.when(F.col("confirmed").isNotNull(), closed)).alias("last_decided"),
+        F.max(F.when(F.col("confirmed"), closed)).alias("last_confirmed"),
+    )
+    outcome = F.when(F.col("last_confirmed") >= opened, True).when(F.col("last_decided") >= opened, False)
+    return lookup(cases, last_days, ["client_id"]).withColumn("confirmed", outcome).drop(*last_days.columns[1:])

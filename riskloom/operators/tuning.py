@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.catalog import Rule
-from riskloom.functions.dates import day_of, month_of, start_of
+from riskloom.functions.dates import month_of, start_of
 from riskloom.functions.flags import is_verified, sum_or_zero
 from riskloom.functions.money import to_cents
 from riskloom.models.features import TRANSACTION_FEATURES, pattern_number, with_transaction_features
 from riskloom.operators.activity import each_once
 from riskloom.operators.enrichment import with_rated_name
-from riskloom.operators.joins import lookup
-from riskloom.operators.outcomes import client_labels, confirmed_clients
+from riskloom.operators.outcomes import client_labels, confirmed_clients, with_later_outcome
 from riskloom.operators.ranks import first_rows
 from riskloom.operators.rules import with_hits
 from riskloom.operators.schemes import NEAR_AMOUNT
@@ -96,24 +95,14 @@ def rule_backtest(profiles: DataFrame, rules: Sequence[Rule], investigations: Da
 
 
 def verdict_backtest(decided: DataFrame, investigations: DataFrame) -> DataFrame:
-    """For each verdict, how often an investigation of the client that closed afterwards was confirmed.
-
-    A case has been followed up if a decided investigation closed on or after its opening day. Each
-    client's last such day is all that takes, so cases are never paired with investigations.
-    """
-    closed = F.col("closed_on")
-    last_days = investigations.groupBy("client_id").agg(
-        F.max(F.when(F.col("confirmed").isNotNull(), closed)).alias("last_decided"),
-        F.max(F.when(F.col("confirmed"), closed)).alias("last_confirmed"),
-    )
-    cases = decided.select("client_id", "case_id", "final_decision", day_of("opened_at").alias("opened_on"))
+    """For each verdict, how often an investigation of the client was decided afterwards, and how often confirmed."""
     return (
-        lookup(cases, last_days, ["client_id"])
+        with_later_outcome(decided.select("client_id", "case_id", "final_decision", "opened_at"), investigations)
         .groupBy("final_decision")
         .agg(
             F.count("*").alias("case_count"),
-            F.count_if(F.col("last_decided") >= F.col("opened_on")).alias("followed_up"),
-            F.count_if(F.col("last_confirmed") >= F.col("opened_on")).alias("confirmed_later"),
+            F.count("confirmed").alias("followed_up"),
+            F.count_if("confirmed").alias("confirmed_later"),
         )
         .withColumn("confirmed_share", F.try_divide("confirmed_later", "followed_up"))
     )

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.reliability import PanelModel
 from riskloom.operators import decisions, reports, rules
-from riskloom.operators.decisions import DEFAULT_POLICY, VERDICT_COLUMNS, Policy
+from riskloom.operators.decisions import VERDICT_COLUMNS
+from riskloom.operators.outcomes import with_later_outcome
 from riskloom.plans import views
 from riskloom.plans.assessment import assess, fit_and_score_clients
 from riskloom.settings import CORRECTED, DEFAULT, DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import COUNTRY_RATINGS, REVIEW_CASES
+from riskloom.sources.schemas import INVESTIGATIONS, REVIEW_CASES
 
 TRAIL_COLUMNS = ("agent_consensus", "reasoning", "votes", "decided_at")
 
 
 def decide_now(cases: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
     """Decide cases under the profile's policy, with an audit trail that carries the present time."""
-    policy = Policy.corrected(settings.client_rules) if settings.is_corrected else DEFAULT_POLICY
-    return decisions.with_audit_trail(decisions.decide(cases, inputs.read(COUNTRY_RATINGS), policy))
+    return decisions.with_audit_trail(views.decided(cases, inputs, settings))
 
 
 def _client_verdicts(model_scores: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
@@ -50,10 +51,9 @@ def case_vote_audit(
 def case_decisions_corrected(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide cases with both scores on one scale and doubts sent to review, beside the usual verdict."""
     inputs = Inputs(spark, input_dir)
-    ratings = inputs.read(COUNTRY_RATINGS)
-    usual = decisions.decide(inputs.read(REVIEW_CASES), ratings)
+    usual = views.decided(inputs.read(REVIEW_CASES), inputs, settings.under(DEFAULT))
     cases = usual.withColumnRenamed("final_decision", "default_decision")
-    corrected = decisions.decide(cases, ratings, Policy.corrected(settings.client_rules))
+    corrected = views.decided(cases, inputs, settings.under(CORRECTED))
     return corrected.select("case_id", "combined_score", "final_decision", "default_decision")
 
 
@@ -86,3 +86,21 @@ def corrected_assessment_run(
         .join(verdicts.select("client_id", "combined_score", "final_decision"), "client_id")
         .join(usual.select("client_id", F.col("final_decision").alias("default_decision")), "client_id")
     )
+
+
+def _decided_and_model(inputs: Inputs, settings: Settings) -> tuple[DataFrame, PanelModel]:
+    decided = views.decided(inputs.read(REVIEW_CASES), inputs, settings)
+    judged = with_later_outcome(decided, inputs.read(INVESTIGATIONS))
+    return decided, PanelModel.fit(judged, [vote.agent for vote in settings.panel()])
+
+
+def reviewer_reliability(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate how often each agent objects to real misconduct, and how often to clean cases."""
+    _, model = _decided_and_model(Inputs(spark, input_dir), settings)
+    return model.describe(spark).where("votes_cast > 0")
+
+
+def reliability_weighted_verdicts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give each case a chance of misconduct from votes weighed by reliability, and the verdict that follows."""
+    decided, model = _decided_and_model(Inputs(spark, input_dir), settings)
+    return model.weigh(decided).select("case_id", "final_decision", "misconduct_probability", "weighted_decision")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskloom.models.features import with_client_features
-from riskloom.operators import activity, enrichment, rules
+from riskloom.operators import activity, decisions, enrichment, rules
 from riskloom.settings import Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import CLIENTS, CORE_TABLES, COUNTRY_RATINGS, DOCUMENTS, TRANSACTIONS
@@ -77,3 +77,8 @@ def client_features(inputs: Inputs) -> DataFrame:
     """What the client models need of each client, stored so that the feed is read only once."""
     needed = ("client_id", "registration_date", "kyc_status", *activity.RISK_COUNT_COLUMNS)
     return with_client_features(materialize(client_exposure(inputs).select(*needed, "client_country_aml_score")))
+
+
+def decided(cases: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:
+    """Cases with the votes and the verdict of the settings' panel."""
+    return decisions.decide(cases, inputs.read(COUNTRY_RATINGS), settings.policy, settings.panel())

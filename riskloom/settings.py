@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from riskloom.catalog import CLIENT, STOCK_RULES, TRANSACTION, Rule
+from riskloom.operators.decisions import DEFAULT_POLICY, Policy, Vote, standard_panel
 
 PROFILES = DEFAULT, CORRECTED = "default", "corrected"
 
@@ -52,6 +53,8 @@ class Settings:
         profile: Under ``corrected``, client rules count only the last 7, 30 and 90 days, the transaction
             rules that are off by default are in force, and the panel puts both scores on one scale and
             sends doubts to review. The anomaly models are the same under both profiles.
+        extra_reviewers: Your own agents, which vote after the standard four wherever a job reaches verdicts.
+        votes_to_escalate: So many votes to escalate make that the verdict, unless any vote rejects.
     """
 
     as_of: date = date(2025, 6, 30)
@@ -61,8 +64,12 @@ class Settings:
     transaction_forest: ForestSettings = ForestSettings(contamination=0.3)
     stream: StreamSettings = StreamSettings()
     profile: str = DEFAULT
+    extra_reviewers: tuple[Vote, ...] = ()
+    votes_to_escalate: int = DEFAULT_POLICY.votes_to_escalate
 
     def __post_init__(self) -> None:
+        if self.votes_to_escalate < 1:
+            raise ValueError(f"votes_to_escalate must be at least 1, not {self.votes_to_escalate}")
         if self.profile not in PROFILES:
             raise ValueError(f"profile must be one of {', '.join(PROFILES)}, not {self.profile!r}")
 
@@ -82,6 +89,16 @@ class Settings:
         """The transaction rules in force."""
         return [rule for rule in self.rules if (rule.active or self.is_corrected) and rule.scope == TRANSACTION]
 
+    @property
+    def policy(self) -> Policy:
+        """How cautious the panel is."""
+        by_profile = Policy.corrected(self.client_rules) if self.is_corrected else DEFAULT_POLICY
+        return replace(by_profile, votes_to_escalate=self.votes_to_escalate)
+
+    def panel(self) -> list[Vote]:
+        """All agents' votes in order. It needs a running session."""
+        return [*standard_panel(self.policy), *self.extra_reviewers]
+
     def under(self, profile: str) -> "Settings":
         """The same settings under another profile."""
         return replace(self, profile=profile)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import decisions
 from riskloom.operators.decisions import APPROVE, ESCALATE, REJECT, REVIEW, Policy, Vote
 from riskloom.plans import verdicts
-from riskloom.settings import DEFAULTS
+from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import COUNTRY_RATINGS, REVIEW_CASES
 from riskloom.statements import statement
@@ -111,3 +111,13 @@ def test_clients_are_decided_like_cases_that_hold_their_figures(spark, awkward_b
         FROM ({statement("case_decisions")}) JOIN review_cases USING (case_id, client_id)"""
     assert_same_rows(decided.collect(), connection.sql(expected).fetchall())
     assert decided.count() == len(connection.sql("FROM kyc_clients"))
+
+
+def test_a_stored_run_takes_a_fifth_reviewer_and_another_number_of_votes_to_escalate(spark, tmp_path):
+    fifth = Vote("auditor_1", F.when(F.col("ml_risk_score") > 90, ESCALATE), F.lit(0.6), F.lit("Top score"), {})
+    folder = write_inputs(tmp_path, review_cases=[case(100, 50, opened_at=datetime(2025, 1, 1))])
+    votes = verdicts.case_vote_audit(spark, folder, settings=Settings(extra_reviewers=(fifth,))).collect()
+    assert max(votes) == (1, 5, "auditor_1", ESCALATE, 0.6, "Top score")
+    for needed, verdict in ((2, ESCALATE), (3, APPROVE)):
+        settings = Settings(extra_reviewers=(fifth,), votes_to_escalate=needed)
+        assert verdicts.case_decisions(spark, folder, settings=settings).first().final_decision == verdict
