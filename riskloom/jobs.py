@@ -23,7 +23,7 @@ from riskloom.plans import (
     upkeep,
     verdicts,
 )
-from riskloom.streaming import alerts, clients, transactions
+from riskloom.streaming import alerts, clients, referrals, transactions
 
 Job = Callable[..., DataFrame]
 
@@ -46,6 +46,7 @@ MODULES = (
     transactions,
     clients,
     alerts,
+    referrals,
 )
 
 

@@ -7,7 +7,7 @@ late posting also corrects the alerts after it.
 
 import math
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +46,16 @@ def _with_spans(rows: DataFrame, instant: str, spans: DataFrame, reach: timedelt
     return lookup(rows.withColumn("period", _period(instant, reach)), spans, ["client_id", "period"], "inner")
 
 
-def add_to_history(batch: DataFrame, folder: str, reach: timedelta) -> DataFrame:
-    """Append postings to a table by day, and return only its days within ``reach`` of one of them."""
-    by_day = batch.withColumn("day", day_of("posted_at"))
+def add_to_history(
+    batch: DataFrame, folder: str, reach: timedelta, instant: str = "posted_at", also_near: date | None = None
+) -> DataFrame:
+    """Append rows to a table by day, and return only its days within ``reach`` of one of them or of ``also_near``."""
+    by_day = batch.withColumn("day", day_of(instant))
     by_day.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
     margin = math.ceil(reach / timedelta(days=1))
-    posted = by_day.select("day").distinct().collect()
-    days = sorted({str(day + timedelta(shift)) for (day,) in posted for shift in range(-margin, margin + 1)})
+    posted = [day for (day,) in by_day.select("day").distinct().collect()]
+    centres = [*posted, also_near] if posted and also_near else posted
+    days = sorted({str(day + timedelta(shift)) for day in centres for shift in range(-margin, margin + 1)})
     reader = batch.sparkSession.read.schema(batch.schema)
     return reader.parquet(f"{folder}/day={{{','.join(days)}}}") if days else batch
 
