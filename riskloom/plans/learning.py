@@ -1,4 +1,4 @@
-"""Jobs that learn from the outcomes of past investigations and report their quality on unseen ones."""
+"""Jobs that learn models, rules and patterns from the outcomes of past investigations."""
 
 import logging
 from datetime import timedelta
@@ -7,13 +7,21 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models import graph_network, supervised, triage
+from riskloom.models import graph_network, proposals, sequences, supervised, triage
 from riskloom.operators.outcomes import client_labels
 from riskloom.plans import views
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import CLIENTS, COUNTRY_RATINGS, DOCUMENTS, INVESTIGATIONS, NETWORK_INVESTIGATIONS, Table
+from riskloom.sources.schemas import (
+    CLIENTS,
+    COUNTRY_RATINGS,
+    DOCUMENTS,
+    INVESTIGATIONS,
+    NETWORK_INVESTIGATIONS,
+    TRANSACTIONS,
+    Table,
+)
 from riskloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -90,3 +98,23 @@ def network_participation_scores(
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
     return _graph_scores("network_participation", NETWORK_INVESTIGATIONS, inputs, outputs, settings.client_forest.seed)
+
+
+def rule_proposals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Propose client rules: sets of traits that are common among confirmed clients and rare among cleared ones.
+
+    A set has to match 5% of the confirmed clients and three at least, double their share, and beat all its subsets.
+    """
+    inputs = Inputs(spark, input_dir)
+    labels = client_labels(inputs.read(INVESTIGATIONS)).join(inputs.read(CLIENTS), "client_id", "left_semi")
+    profiles, rated = views.client_profiles(inputs, settings), views.rated_destinations(inputs)
+    return proposals.propose_rules(proposals.client_traits(profiles, settings.client_rules, rated), labels)
+
+
+def confirmed_case_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the sequences of transactions that often precede a confirmed case, and how often a cleared one.
+
+    A sequence has two to five steps, and 5% of the confirmed clients, three at least, showed it in 90 days.
+    """
+    inputs = Inputs(spark, input_dir)
+    return sequences.case_sequences(inputs.read(TRANSACTIONS), inputs.read(INVESTIGATIONS))
