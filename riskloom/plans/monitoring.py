@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import alert_cases, behaviour, schemes
+from riskloom.operators import alert_cases, behaviour, change_points, schemes
 from riskloom.operators.activity import dated
 from riskloom.plans import views
 from riskloom.session import side_by_side
@@ -59,6 +59,11 @@ def behaviour_shift_after_review(spark: SparkSession, input_dir: str, settings:
     return behaviour.shifts_after_review(inputs.read(TRANSACTIONS), inputs.read(REVIEW_CASES), settings.as_of)
 
 
+def behaviour_change_points(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cut each client's past year into periods of a steady transaction rate, at days that are not known beforehand."""
+    return change_points.rate_periods(Inputs(spark, input_dir).read(TRANSACTIONS), settings.as_of)
+
+
 def structuring_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find weeks with three or more deposits just under the large-amount threshold."""
     return schemes.structuring(Inputs(spark, input_dir).read(TRANSACTIONS))
