@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.money import money_sum
 from riskloom.functions.names import email_key, name_key
 from riskloom.operators.activity import is_large, transfers
+from riskloom.operators.communities import describe_communities, louvain_communities
 from riskloom.operators.graphs import both_ways, connected_components, strong_components, with_ends
 from riskloom.operators.joins import hot_keys, lookup
 from riskloom.operators.outcomes import confirmed_clients
@@ -143,3 +144,21 @@ def propagate_risk(scores: DataFrame, transactions: DataFrame, steps: int = 20,
         if step % _STEPS_BETWEEN_WRITES == 0 and step < steps:
             risks = materialize(risks)
     return clients.join(risks.toDF("client_id", "network_risk"), "client_id")
+
+
+def transfer_communities(transactions: DataFrame, investigations: DataFrame) -> DataFrame:
+    """Each id's community in the graph of all transfers, in which a link weighs as much as it has transfers."""
+    ends = "client_id", "counterparty_id"
+    pairs = transfers(transactions).groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+    links = materialize(pairs.agg(F.count("*").alias("weight")))
+    members = describe_communities(links, louvain_communities(links))
+    offenders = members.join(confirmed_clients(investigations).toDF("node"), "node").groupBy("community").count()
+    return lookup(members, materialize(offenders), ["community"]).select(
+        F.col("node").alias("client_id"),
+        F.col("community").alias("community_id"),
+        F.col("size").alias("community_size"),
+        F.col("degree").alias("transfer_count"),
+        F.col("internal").alias("internal_transfers"),
+        F.coalesce("count", F.lit(0)).alias("confirmed_members"),
+        "modularity",
+    )

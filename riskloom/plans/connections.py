@@ -7,7 +7,7 @@ from riskloom.operators import networks, parties
 from riskloom.plans import views
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.schemas import CLIENTS, INVESTIGATIONS, TRANSACTIONS
+from riskloom.sources.schemas import CLIENTS, INVESTIGATIONS, NETWORK_INVESTIGATIONS, TRANSACTIONS
 from riskloom.sources.scratch import materialize
 
 
@@ -32,6 +32,12 @@ def transfer_networks(spark: SparkSession, input_dir: str) -> DataFrame:
     return networks.transfer_networks(inputs.read(TRANSACTIONS), inputs.read(INVESTIGATIONS))
 
 
+def transfer_communities(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Break the web of all transfers into communities that mostly pay each other, and count their offenders."""
+    inputs = Inputs(spark, input_dir)
+    return networks.transfer_communities(inputs.read(TRANSACTIONS), inputs.read(NETWORK_INVESTIGATIONS))
+
+
 def circular_flow_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find rings of any size in which large transfers lead from every member to every other."""
     return networks.rings(Inputs(spark, input_dir).read(TRANSACTIONS))
