@@ -16,6 +16,7 @@ from riskloom.models.features import (
 )
 from riskloom.models.neighbours import local_outlier_factors
 from riskloom.models.one_class import OneClassModel
+from riskloom.models.peers import PeerModel, peer_features
 from riskloom.operators.activity import each_once
 from riskloom.plans import views
 from riskloom.plans.assessment import CLIENT_MODEL, TRANSACTION_MODEL
@@ -23,6 +24,7 @@ from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
+from riskloom.sources.scratch import materialize
 
 
 def _clients_and_population(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Population]:
@@ -145,3 +147,11 @@ def client_anomaly_ensemble(spark: SparkSession, input_dir: str, settings: Setti
     clients, population = _clients_and_population(spark, input_dir)
     ranks = ensemble_ranks(population, settings.client_forest)
     return population.spread(ranks, clients, "client_id").drop(*CLIENT_FEATURES)
+
+
+def client_peer_groups(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn and save up to eight groups of clients who transact alike, and find those far from their own group."""
+    features = materialize(peer_features(views.rated_destinations(Inputs(spark, input_dir))))
+    model, outputs = PeerModel.fit(features), Outputs(spark, output_dir)
+    model.save(spark, outputs.path("models/peer_groups"))
+    return outputs.write("client_peer_groups", model.place(features))

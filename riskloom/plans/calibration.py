@@ -1,15 +1,31 @@
 """Jobs that test rules, thresholds and models against the data and against past investigations."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.catalog import CLIENT, TRANSACTION
 from riskloom.models.anomaly import AnomalyModel, client_population
+from riskloom.models.ensemble import ensemble_ranks
+from riskloom.models.features import with_client_features
 from riskloom.models.rule_weights import learn_rule_weights
-from riskloom.operators import decisions, tuning
+from riskloom.models.validation import ranking_quality
+from riskloom.operators import tuning
+from riskloom.operators.outcomes import client_labels
 from riskloom.plans import views
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
+from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import CLIENTS, COUNTRY_RATINGS, INVESTIGATIONS, REVIEW_CASES, TRANSACTIONS
+from riskloom.sources.scratch import materialize
+
+# The scorers that a validation compares, by the column that holds each one's score.
+_SCORERS = {
+    "total_risk_score": "rules",
+    "forest_rank": "forest",
+    "lof_rank": "local_outlier",
+    "svm_rank": "one_class",
+    "ensemble_score": "ensemble",
+}
 
 
 def rule_overlap(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,10 +43,10 @@ def rule_backtest(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return tuning.rule_backtest(profiles, settings.client_rules, inputs.read(INVESTIGATIONS))
 
 
-def verdict_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+def verdict_backtest(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how often each of the panel's verdicts was followed by confirmed misconduct."""
     inputs = Inputs(spark, input_dir)
-    decided = decisions.decide(inputs.read(REVIEW_CASES), inputs.read(COUNTRY_RATINGS))
+    decided = views.decided(inputs.read(REVIEW_CASES), inputs, settings)
     return tuning.verdict_backtest(decided, inputs.read(INVESTIGATIONS))
 
 
@@ -70,3 +86,22 @@ def tx_feature_drift(spark: SparkSession, input_dir: str, settings: Settings = D
 def below_the_line_sample(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Draw a repeatable, weighted audit sample of the transactions that no rule flagged."""
     return tuning.unflagged_sample(views.scored_transactions(Inputs(spark, input_dir), settings))
+
+
+def model_validation_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure which of the rules, the three anomaly models and their ensemble best finds confirmed offenders.
+
+    No score is learned from investigations. All clients' scores and labels are stored as ``validation_scores``,
+    from which the comparison follows. ``auc_gain`` is a scorer's lead over the forest.
+    """
+    inputs, outputs = Inputs(spark, input_dir).require(INVESTIGATIONS), Outputs(spark, output_dir)
+    clients = materialize(with_client_features(views.scored_clients(inputs, settings)))
+    population = client_population(clients)
+    ranks = ensemble_ranks(population, settings.client_forest)
+    scores = population.spread(ranks, clients, "client_id", "total_risk_score").select("client_id", *_SCORERS)
+    labelled = scores.withColumnsRenamed(_SCORERS).join(client_labels(inputs.read(INVESTIGATIONS)), "client_id", "left")
+    quality = materialize(ranking_quality(outputs.write("validation_scores", labelled), list(_SCORERS.values())))
+    forest = quality.where("scorer = 'forest'").first()
+    return outputs.write("model_validation", quality.withColumn("auc_gain", F.col("roc_auc") - F.lit(forest.roc_auc)))

@@ -16,6 +16,7 @@ FIXED_ROW_COUNTS = {
     "amount_threshold_sweep": 46,
     "contamination_calibration": 10,
     "country_rerating_impact": 3,
+    "model_validation_run": 5,
 }
 
 
