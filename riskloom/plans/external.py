@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import bureau, screening
+from riskloom.operators import bureau, diligence, enrichment, screening
+from riskloom.session import side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import BUREAU_REPORTS, CLIENTS, SANCTIONS_ENTRIES, TRANSACTIONS
+from riskloom.sources.schemas import BUREAU_REPORTS, CLIENTS, DOCUMENTS, SANCTIONS_ENTRIES, TRANSACTIONS
+from riskloom.sources.scratch import materialize
 
 
 def sanctions_screening(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,10 +30,37 @@ def payment_reference_screening(spark: SparkSession, input_dir: str) -> DataFram
     return screening.mentions(inputs.read(TRANSACTIONS), inputs.read(SANCTIONS_ENTRIES))
 
 
+def _latest_reports(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    reports = bureau.report_figures(inputs.read(BUREAU_REPORTS))
+    outputs.write("quarantine/bureau_reports", reports.where(F.col("problem").isNotNull()).drop("figures"))
+    return bureau.latest_usable(inputs.read(CLIENTS), reports)
+
+
 def bureau_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each client the figures of its latest usable bureau report, and quarantine unusable replies."""
-    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    reports = bureau.report_figures(inputs.read(BUREAU_REPORTS))
-    unusable = reports.where(F.col("problem").isNotNull()).drop("figures")
-    outputs.write("quarantine/bureau_reports", unusable)
-    return outputs.write("bureau_enrichment", bureau.latest_usable(inputs.read(CLIENTS), reports))
+    outputs = Outputs(spark, output_dir)
+    return outputs.write("bureau_enrichment", _latest_reports(Inputs(spark, input_dir), outputs))
+
+
+def due_diligence_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the sanctions, bureau and document checks as one, and give every client a level of due diligence.
+
+    A listed client is ``blocked``. One with a similar name, a listed name in a payment, a transfer with a listed
+    client or a fraud report is ``enhanced``, and one without a verified latest document is ``incomplete``. The
+    evidence is stored as ``diligence_findings``, and unusable bureau replies are quarantined.
+    """
+    inputs = Inputs(spark, input_dir).require(CLIENTS, DOCUMENTS, TRANSACTIONS, SANCTIONS_ENTRIES, BUREAU_REPORTS)
+    outputs = Outputs(spark, output_dir)
+    clients, entries, transactions = map(inputs.read, (CLIENTS, SANCTIONS_ENTRIES, TRANSACTIONS))
+    statuses = enrichment.status_from_documents(clients, inputs.read(DOCUMENTS))
+    records, *matches = side_by_side(
+        spark,
+        lambda: materialize(_latest_reports(inputs, outputs).join(statuses, "client_id")),
+        lambda: screening.exact_matches(clients, entries, settings.as_of),
+        lambda: screening.fuzzy_matches(clients, entries, settings.as_of),
+        lambda: screening.mentions(transactions, entries),
+    )
+    findings = outputs.write("diligence_findings", diligence.collect_findings(records, *matches, transactions))
+    return outputs.write("diligence_levels", diligence.diligence_levels(records, findings))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import dossiers, reports
+from riskloom.operators import dossiers, reports, survival
 from riskloom.plans import views
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
-from riskloom.sources.schemas import COUNTRY_RATINGS, DOCUMENTS, REVIEW_CASES, TRANSACTIONS
+from riskloom.sources.schemas import CLIENTS, COUNTRY_RATINGS, DOCUMENTS, REVIEW_CASES, TRANSACTIONS
 
 
 def corridor_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,3 +50,11 @@ def approx_active_clients(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate for each day how many different clients paid into each country in the past 90 days."""
     inputs = Inputs(spark, input_dir)
     return reports.active_clients(inputs.read(TRANSACTIONS), inputs.read(COUNTRY_RATINGS))
+
+
+def time_to_verification(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Estimate per customer type the share of clients still unverified so many days after registering."""
+    inputs = Inputs(spark, input_dir)
+    waits = survival.verification_waits(inputs.read(CLIENTS), inputs.read(DOCUMENTS), settings.as_of)
+    keys, clients = ("customer_type", "waiting_days"), ("waiting_clients", "verified_clients", "censored_clients")
+    return survival.kaplan_meier(waits, *keys, ended="verified").toDF(*keys, *clients, "unverified_share")

@@ -361,6 +361,59 @@ def stream_failed_velocity_alerts():
     return {"kyc_transactions": feed * 2}, [(3, 1, noon(30), 4, noon(0))]
 
 
+@example
+def time_to_verification():
+    registered = {1: 100, 2: 100, 3: 100, 4: 170, 5: 100, 6: 100, 7: 181}
+    people = [client(number, registration_date=str(day(on))) for number, on in registered.items()]
+    people += [client(8, registration_date="soon"), client(9, registration_date=str(day(180)), customer_type=None)]
+    papers = [paper(1, 1, "Verified", 90), paper(2, 2, "Verified", 110), paper(3, 2, "Verified", 150)]
+    papers += [paper(4, 3, "Failed", 101), paper(5, 3, "Verified", 130), paper(6, 5, "Verified", 181)]
+    papers += [paper(7, 6, "Verified"), paper(8, 9, "Verified", 180)]
+    steps = [(0, 6, 1, 0, 5 / 6), (10, 5, 1, 1, 4 / 6), (30, 3, 1, 0, 4 / 9), (80, 2, 0, 2, 4 / 9)]
+    due = [*(("Individual", *step) for step in steps), ("Unknown", 0, 1, 1, 0, 0.0)]
+    return {"kyc_clients": people, "kyc_documents": papers * 2}, due
+
+
+@example
+def due_diligence_run():
+    entry = {"entry_id": 50, "full_name": "Ada Marlowe", "date_of_birth": date(1980, 1, 1), "listed_on": day(0)}
+    people = [client(1, name="Marlowe, Ada"), client(2, name="Ada Marlowe", date_of_birth="1990-01-01")]
+    feed = [sent(3, 1, 5, 100.1, 11), sent(1, 3, 6, 0.2, 12), sent(99, 1, 6), sent(7, 2, 6), sent(1, 1, 6)]
+    feed += [transaction(13, client_id=4, payment_reference="for Ada Marlowe")]
+    replies = [(20, 5, '{"score": 600, "fraud_reports": [{"kind": "card"}]}'), (21, 7, "no reply")]
+    replies = [dict(zip(("report_id", "client_id", "payload"), own), fetched_at=noon(1)) for own in replies]
+    tables = {
+        "kyc_clients": people + [client(number) for number in range(3, 8)],
+        "kyc_documents": [paper(30 + number, number, "Pending" if number == 6 else "Verified") for number in range(8)],
+        "kyc_transactions": feed * 2,
+        "sanctions_entries": [entry],
+        "bureau_reports": replies,
+    }
+    return tables, [
+        (1, True, 1, 0, 0, 0.0, None, None, "Verified", "blocked"),
+        (2, False, 1, 0, 0, 0.0, None, None, "Verified", "enhanced"),
+        (3, False, 0, 0, 1, 100.3, None, None, "Verified", "enhanced"),
+        (4, False, 0, 1, 0, 0.0, None, None, "Verified", "enhanced"),
+        (5, False, 0, 0, 0, 0.0, 600, 1, "Verified", "enhanced"),
+        (6, False, 0, 0, 0, 0.0, None, None, "Pending", "incomplete"),
+        (7, False, 0, 0, 0, 0.0, None, None, "Verified", "standard"),
+    ]
+
+
+def test_a_diligence_run_stores_the_evidence_and_replaces_earlier_output(spark, tmp_path):
+    tables, due = due_diligence_run()
+    for _ in range(2):
+        JOBS["due_diligence_run"](spark, write_inputs(tmp_path, **tables), tmp_path / "out")
+    names = "diligence_levels", "diligence_findings", "quarantine/bureau_reports"
+    levels, findings, quarantined = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in names)
+    assert_same_rows(levels.collect(), due)
+    evidence = findings.selectExpr("client_id", "finding", "coalesce(transaction_id, entry_id, report_id, document_id)")
+    names = [(1, "listing", 50), (1, "name", 50), (2, "name", 50)]
+    others = [(3, "partner", 11), (3, "partner", 12), (4, "payment", 13), (5, "fraud", 20), (6, "document", 36)]
+    assert_same_rows(evidence.collect(), names + others)
+    assert quarantined.select("report_id", "payload").collect() == [(21, "no reply")]
+
+
 @pytest.fixture(scope="module")
 def worked(request, spark, tmp_path_factory):
     """The rows found and the rows due of each selected example, of which several run at a time."""
