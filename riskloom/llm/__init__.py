@@ -1,7 +1,8 @@
-"""Preparing text for training language models: filtering, deduplication, decontamination and mixing.
+"""Preparing text for training language models: filtering, deduplication, mixing, tokenizing, audits and search.
 
-Every operator takes a DataFrame of documents with an integer ``doc_id`` and a ``text``, and returns the
-same rows with its findings as further columns. Unless its docstring says more, these rules hold:
+Every operator takes a DataFrame of documents with an integer ``doc_id`` and a ``text``. All but the source
+audit and the search return the same rows with their findings as further columns. Unless a docstring says
+more, these rules hold:
 
 * Every row is a document and comes back exactly once, also if it is repeated or its id is null or shared.
   Where order matters, rows go by ``doc_id`` with nulls last, then by a hash of the text.
