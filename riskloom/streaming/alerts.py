@@ -55,7 +55,8 @@ def add_to_history(
     margin = math.ceil(reach / timedelta(days=1))
     posted = [day for (day,) in by_day.select("day").distinct().collect()]
     centres = [*posted, also_near] if posted and also_near else posted
-    days = sorted({str(day + timedelta(shift)) for day in centres for shift in range(-margin, margin + 1)})
+    numbers = {day.toordinal() + shift for day in centres for shift in range(-margin, margin + 1)}
+    days = [str(date.fromordinal(number)) for number in sorted(numbers) if 0 < number <= date.max.toordinal()]
     reader = batch.sparkSession.read.schema(batch.schema)
     return reader.parquet(f"{folder}/day={{{','.join(days)}}}") if days else batch
 
