@@ -21,13 +21,17 @@ log = logging.getLogger(__name__)
 # A target is met if the expected tokens lie within this share of it.
 LEEWAY = 0.02
 
+# A :class:`Within` target asks for no more than this share of a value's tokens, which leaves room for other columns.
+_MOST_ASKED = 0.8
+
 _TARGETS_NAMED = 10
 
 
 class Within(NamedTuple):
     """An exponent for the values of a column that mostly subdivide those of a ``parent``, as topics do languages.
 
-    It shifts tokens only within each value of the parent, so it cannot contradict the parent's own target.
+    It shifts tokens only within each value of the parent, so it cannot contradict the parent's own target,
+    and it lifts no value beyond what that has to give.
     """
 
     parent: str
@@ -81,7 +85,14 @@ def _with_nested_goal(cells: DataFrame, dimension: int, parent: int, exponent: f
     lifts = _level_totals(cells, dimension, F.pow(F.sum("tokens"), exponent - 1.0).alias("lift"))
     lifted = _with_level_total(cells, lifts, dimension).withColumn("claim", F.col("tokens") * F.col("lift"))
     lifted = _with_level_total(lifted, _level_totals(lifted, parent, F.sum("claim").alias("claims")), parent)
-    goal = F.sum(F.col(f"goal_{parent}") * F.col("claim") / F.col("claims")).alias(f"goal_{dimension}")
+    dealt = F.col(f"goal_{parent}") * F.col("claim") / F.col("claims")
+    excess, room = (F.greatest(sign * (dealt - _MOST_ASKED * F.col("tokens")), F.lit(0.0)) for sign in (1, -1))
+    # What scarce cells cannot give is asked of those with room, as far as that goes.
+    moved = F.least(F.sum(excess), F.sum(room))
+    shares = F.array(*(F.coalesce(F.try_divide(moved, F.sum(part)), F.lit(0.0)) for part in (excess, room)))
+    lifted = materialize(lifted)
+    lifted = _with_level_total(lifted, _level_totals(lifted, parent, shares.alias("moved")), parent)
+    goal = F.sum(dealt - excess * F.col("moved")[0] + room * F.col("moved")[1]).alias(f"goal_{dimension}")
     return _with_level_total(cells, _level_totals(lifted, dimension, goal), dimension)
 
 

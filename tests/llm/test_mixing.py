@@ -51,6 +51,12 @@ def test_topics_within_languages_are_levelled_without_upsetting_the_languages(sp
     assert in_order(mixed, "probability", "unmet_targets") == [(pytest.approx(p), []) for p in (80 / 600, 0.4, 0.2)]
 
 
+def test_a_tiny_topic_is_not_asked_for_more_than_it_has(spark):
+    docs = corpus(spark, ["w " * size for size in (990, 10)], lang=["en"] * 2, topic=[*"xy"])
+    mixed = mix_to_targets(docs, {"topic": Within("lang", 0.0), "lang": 1.0}, share=0.5)
+    assert in_order(mixed, "probability", "unmet_targets") == [(pytest.approx(p), []) for p in (492 / 990, 0.8)]
+
+
 def test_a_given_topic_is_raked_as_it_is(spark):
     docs = corpus(spark, ["w " * 900, "w " * 400], source=["a"] * 2, lang=["en"] * 2, topic=["law", "sport"])
     shares = [0.4 * 1_300 * 30 / 50 / 900, 0.4 * 1_300 * 20 / 50 / 400]
