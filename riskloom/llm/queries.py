@@ -19,7 +19,7 @@ from riskloom.llm.language import fit_language_model
 from riskloom.llm.lexical_search import build_index
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.minhash import Resemblance
-from riskloom.llm.mixing import Within, mix_to_targets
+from riskloom.llm.mixing import Within, mix_to_targets, word_count
 from riskloom.llm.near_dedup import mark_near_copies
 from riskloom.llm.piece_model import PieceModel
 from riskloom.llm.piece_tokenizer import PieceTokenizer
@@ -55,7 +55,8 @@ def training_mix(docs: DataFrame) -> DataFrame:
     if "topic" in map(str.lower, docs.columns):
         return mix_to_targets(docs, MIX_TARGETS, MIX_SHARE)
     within_languages = MIX_TARGETS | {"topic": Within("lang", MIX_TARGETS["topic"])}
-    return mix_to_targets(with_topics(docs, TOPICS), within_languages, MIX_SHARE)
+    labelled = with_topics(docs.withColumn("n_tokens", word_count()), TOPICS)
+    return mix_to_targets(labelled, within_languages, MIX_SHARE, tokens=F.col("n_tokens"))
 
 
 def _in_fold(folds: int, fold: int) -> Column:

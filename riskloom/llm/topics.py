@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.rows import spare_name, whole_text
-from riskloom.sources.scratch import materialize_counting, release
+from riskloom.sources.scratch import materialize_counting
 
 # Shorter words are mostly those that all texts have.
-_LONG_WORD = r"(?<!\p{L})\p{L}{8,}+"
+_LONG_WORD = r"\p{L}{8,}"
 _FEATURES = 1_024
 
 
@@ -18,20 +18,21 @@ def with_topics(docs: DataFrame, topics: int = 8, passes: int = 8, seed: int = 0
 
     Each split starts from its cluster's mean and takes so many ``passes``, so no unlucky sample can merge two
     clear topics. Texts in different languages share few words, so a topic lies mostly within one language.
+    The documents are stored once with their vectors, so that no text is searched for words twice.
 
     Returns:
         The documents with a ``topic`` such as ``topic0``, in place of any column of that name. It is null
         for a text without a long word, null and empty ones included. Equal texts have the same topic, a
         text between two goes to the first, and repeated rows count in full.
     """
-    words, hashed, vector, cluster = (spare_name(docs, stem) for stem in ("words", "hashed", "vector", "cluster"))
-    # A generator keeps Spark from searching the text again for each use of the words.
-    found = F.explode(F.array(F.regexp_extract_all(whole_text(), F.lit(_LONG_WORD), 0)))
-    hasher = HashingTF(numFeatures=_FEATURES, binary=True, inputCol=words, outputCol=hashed)
-    described = Normalizer(inputCol=hashed, outputCol=vector).transform(hasher.transform(docs.withColumn(words, found)))
-    vectors, count = materialize_counting(described.where(F.size(words) > 0).select(vector))
-    clustering = BisectingKMeans(featuresCol=vector, predictionCol=cluster, k=topics, maxIter=passes, seed=seed)
-    clustered = clustering.fit(vectors).transform(described) if count else described.withColumn(cluster, F.lit(0))
-    release(vectors)
-    topic = F.when(F.size(words) > 0, F.concat(F.lit("topic"), cluster))
-    return clustered.withColumn("topic", topic).drop(words, hashed, vector, cluster)
+    stems = "words", "hashed", "vector", "has_words", "cluster"
+    words, hashed, vector, has_words, cluster = (spare_name(docs, stem) for stem in stems)
+    worded = docs.withColumn(words, F.regexp_extract_all(whole_text(), F.lit(_LONG_WORD), 0))
+    counted = HashingTF(numFeatures=_FEATURES, binary=True, inputCol=words, outputCol=hashed).transform(worded)
+    vectors = Normalizer(inputCol=hashed, outputCol=vector).transform(counted).withColumn(has_words, F.size(words) > 0)
+    stored, count = materialize_counting(vectors.drop(words, hashed), F.col(has_words))
+    if count:
+        clustering = BisectingKMeans(featuresCol=vector, predictionCol=cluster, k=topics, maxIter=passes, seed=seed)
+        stored = clustering.fit(stored.where(has_words).select(vector)).transform(stored)
+    topic = F.when(F.col(has_words), F.concat(F.lit("topic"), cluster if count else F.lit(0)))
+    return stored.withColumn("topic", topic).drop(vector, has_words, cluster)
