@@ -5,6 +5,7 @@ adjustment of a sampled frequency table when the expected marginal totals are kn
 """
 
 import logging
+import math
 from collections.abc import Mapping
 from itertools import chain
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.flags import sum_or_zero
 from riskloom.llm.rows import spare_name, whole_text
 from riskloom.operators.joins import lookup
 from riskloom.sources.scratch import materialize, materialize_measuring, release, short_lived
@@ -21,9 +23,10 @@ log = logging.getLogger(__name__)
 # A target is met if the expected tokens lie within this share of it.
 LEEWAY = 0.02
 
-# A :class:`Within` target asks for no more than this share of a value's tokens, which leaves room for other columns.
-_MOST_ASKED = 0.8
+# A :class:`Within` target lifts no value beyond this share of its tokens, which leaves other columns room to choose.
+_MOST_ASKED = 2 / 3
 
+_CELLS_PER_TASK = 1_000_000
 _TARGETS_NAMED = 10
 
 
@@ -84,15 +87,15 @@ def _with_nested_goal(cells: DataFrame, dimension: int, parent: int, exponent: f
     """Like :func:`_with_goal`, by dealing out each goal of the parent among its cells."""
     lifts = _level_totals(cells, dimension, F.pow(F.sum("tokens"), exponent - 1.0).alias("lift"))
     lifted = _with_level_total(cells, lifts, dimension).withColumn("claim", F.col("tokens") * F.col("lift"))
-    lifted = _with_level_total(lifted, _level_totals(lifted, parent, F.sum("claim").alias("claims")), parent)
-    dealt = F.col(f"goal_{parent}") * F.col("claim") / F.col("claims")
-    excess, room = (F.greatest(sign * (dealt - _MOST_ASKED * F.col("tokens")), F.lit(0.0)) for sign in (1, -1))
-    # What scarce cells cannot give is asked of those with room, as far as that goes.
-    moved = F.least(F.sum(excess), F.sum(room))
-    shares = F.array(*(F.coalesce(F.try_divide(moved, F.sum(part)), F.lit(0.0)) for part in (excess, room)))
-    lifted = materialize(lifted)
-    lifted = _with_level_total(lifted, _level_totals(lifted, parent, shares.alias("moved")), parent)
-    goal = F.sum(dealt - excess * F.col("moved")[0] + room * F.col("moved")[1]).alias(f"goal_{dimension}")
+    totals = F.struct(F.sum("claim").alias("claims"), F.sum("tokens").alias("tokens")).alias("parent")
+    lifted = materialize(_with_level_total(lifted, _level_totals(lifted, parent, totals), parent))
+    dealt = F.col(f"goal_{parent}") * F.col("claim") / F.col("parent.claims")
+    most = F.col("tokens") * F.greatest(F.col(f"goal_{parent}") / F.col("parent.tokens"), F.lit(_MOST_ASKED))
+    # What scarce cells cannot give is asked of the others, in proportion to their room.
+    granted = F.least(dealt, most)
+    filled = F.coalesce(F.try_divide(F.sum(dealt - granted), F.sum(most - granted)), F.lit(0.0)).alias("filled")
+    lifted = _with_level_total(lifted, _level_totals(lifted, parent, filled), parent)
+    goal = F.sum(granted + (most - granted) * F.col("filled")).alias(f"goal_{dimension}")
     return _with_level_total(cells, _level_totals(lifted, dimension, goal), dimension)
 
 
@@ -103,12 +106,16 @@ def _with_reached(cells: DataFrame, dimension: int) -> DataFrame:
 
 
 def _sweep(cells: DataFrame, dimensions: int) -> DataFrame:
-    """Scale the probabilities to the goals of each dimension in turn, but never above one."""
-    cells = cells.withColumn("earlier", F.col("probability"))
+    """Scale the probabilities to the goals of each dimension in turn, but never above one.
+
+    A cell's ``gap`` is the greatest share by which one of its levels was found to miss its goal.
+    """
+    cells = cells.withColumns({"earlier": F.col("probability"), "gap": F.lit(0.0)})
     for dimension in range(dimensions):
         factor = F.coalesce(F.try_divide(f"goal_{dimension}", "reached"), F.lit(0.0))
         scaled = F.least(F.col("probability") * factor, F.lit(1.0))
-        cells = _with_reached(cells, dimension).withColumn("probability", scaled).drop("reached")
+        gap = F.greatest("gap", F.abs(F.try_divide("reached", f"goal_{dimension}") - 1))
+        cells = _with_reached(cells, dimension).withColumns({"probability": scaled, "gap": gap}).drop("reached")
     return cells
 
 
@@ -125,28 +132,35 @@ def _with_unmet_targets(cells: DataFrame, names: list[str]) -> DataFrame:
 
 def _rake(cells: DataFrame, targets: Mapping[str, Target], share: float, tolerance: float, sweeps: int) -> DataFrame:
     """The ``probability`` and ``unmet_targets`` of each ``cell`` of so many ``tokens``. The cells stay in Spark."""
-    cells, (total,) = materialize_measuring(cells.withColumn("probability", F.lit(float(share))), [F.sum("tokens")])
-    budget, names = share * (total or 0), list(targets)
+    cells = cells.withColumn("probability", F.lit(float(share))).hint("rebalance")
+    cells, (total, count) = materialize_measuring(cells, [sum_or_zero("tokens"), F.count("*")])
+    # Cells are far fewer than documents, so the many small steps over them get tasks by their own number.
+    budget, names, tasks = share * total, list(targets), count // _CELLS_PER_TASK + 1
     for name, target in sorted(targets.items(), key=lambda entry: isinstance(entry[1], Within)):
+        cells = cells.coalesce(tasks)
         if isinstance(target, Within):
             cells = materialize(_with_nested_goal(cells, *map(names.index, (name, target.parent)), target.exponent))
         else:
             cells = materialize(_with_goal(cells, names.index(name), target, budget))
-    tokens_moved, is_settled = F.sum(F.col("tokens") * F.abs(F.col("probability") - F.col("earlier"))), False
+    movement = sum_or_zero(F.col("tokens") * F.abs(F.col("probability") - F.col("earlier")))
+    all_gaps = sum_or_zero(F.greatest(F.col("gap") - LEEWAY, F.lit(0.0)))
+    is_settled, earlier_gaps = False, math.inf
     for _ in range(sweeps):
-        swept, (moved,) = materialize_measuring(_sweep(cells, len(names)), [tokens_moved])
+        swept, (moved, gaps) = materialize_measuring(_sweep(cells.coalesce(tasks), len(names)), [movement, all_gaps])
         release(cells)
-        cells = swept
-        if is_settled := (moved or 0) <= tolerance * budget:
+        cells, is_settled = swept, moved <= tolerance * budget
+        # A small level moves few tokens even while it is still closing in on its goal.
+        if is_settled and not 0 < gaps < (1 - LEEWAY) * earlier_gaps:
             break
-    cells = materialize(_with_unmet_targets(cells, names).select("cell", "probability", "unmet_targets"))
+        earlier_gaps = gaps
+    cells = materialize(_with_unmet_targets(cells.coalesce(tasks), names))
     unmet = cells.select(F.explode("unmet_targets").alias("target")).distinct().orderBy("target")
     named = ", ".join(row.target for row in unmet.take(_TARGETS_NAMED))
     if not is_settled:
         raise UnsettledMixError(f"The mix has not settled after {sweeps} sweeps. Unmet targets: {named or 'none'}")
     if named:
         log.warning("The documents cannot meet all targets of the mix, among them: %s", named)
-    return cells
+    return cells.select("cell", "probability", "unmet_targets")
 
 
 def mix_to_targets(
@@ -170,7 +184,8 @@ def mix_to_targets(
             normalized over the values that occur, and a value without a weight is left out.
         share: The share of all tokens to select.
         tokens: Each document's number of tokens; by default its words. Null counts as zero.
-        tolerance: Raking ends once a sweep moves no more than this share of the selected tokens.
+        tolerance: Raking ends once a sweep moves no more than this share of the selected tokens, and
+            brings the unmet targets no nearer.
         most_sweeps: Raking that has not ended after so many sweeps raises :class:`UnsettledMixError`.
 
     Returns:

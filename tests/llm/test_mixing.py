@@ -52,9 +52,16 @@ def test_topics_within_languages_are_levelled_without_upsetting_the_languages(sp
 
 
 def test_a_tiny_topic_is_not_asked_for_more_than_it_has(spark):
-    docs = corpus(spark, ["w " * size for size in (990, 10)], lang=["en"] * 2, topic=[*"xy"])
+    docs = corpus(spark, ["w " * size for size in (985, 15)], lang=["en"] * 2, topic=[*"xy"])
     mixed = mix_to_targets(docs, {"topic": Within("lang", 0.0), "lang": 1.0}, share=0.5)
-    assert in_order(mixed, "probability", "unmet_targets") == [(pytest.approx(p), []) for p in (492 / 990, 0.8)]
+    assert in_order(mixed, "probability", "unmet_targets") == [(pytest.approx(p), []) for p in (490 / 985, 2 / 3)]
+
+
+def test_raking_goes_on_while_a_tiny_level_is_closing_in_on_its_target(spark):
+    sizes = {"size": ["1000000", "1000000", "10", "10"]}
+    docs = corpus(spark, ["text"] * 4, source=[*"abab"], topic=[*"xxyy"], **sizes)
+    targets = {"topic": {"x": 1_000_000, "y": 14}, "source": {"a": 9, "b": 1}}
+    assert in_order(mix_to_targets(docs, targets, 0.5, tokens=F.col("size")), "unmet_targets") == [([],)] * 4
 
 
 def test_a_given_topic_is_raked_as_it_is(spark):
