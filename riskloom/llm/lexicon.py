@@ -33,14 +33,18 @@ class Lexicon:
         if "" in spellings:
             raise ValueError("A term must have a letter")
         self._longest = max(map(len, spellings), default=0)
-        paths = {spelling[:size] for spelling in spellings for size in range(1, len(spelling) + 1)}
-        paths = ["", *sorted(paths, key=lambda path: (len(path), path))]
-        numbers = {path: number for number, path in enumerate(paths)}
-        self._children = np.bincount(np.array([numbers[path[:-1]] for path in paths[1:]], int), minlength=len(paths))
+        edges, nodes, growing = {}, dict.fromkeys(spellings, 0), sorted(spellings)
+        for depth in range(self._longest):
+            for spelling in (growing := [spelling for spelling in growing if len(spelling) > depth]):
+                nodes[spelling] = edges.setdefault((nodes[spelling], ord(spelling[depth])), len(edges) + 1)
+        parents, letters = np.array(list(edges), int).reshape(-1, 2).T
+        self._children = np.bincount(parents, minlength=len(edges) + 1)
         self._first_child = offsets_of(self._children)[:-1] + 1
-        self._alphabet, self._letters = np.unique([0, *(ord(path[-1]) for path in paths[1:])], return_inverse=True)
-        self._ends_term = np.array([path in terms for path in paths])
-        self._ends_stem = np.array([path + STEM_MARK in terms for path in paths])
+        self._alphabet, self._letters = np.unique(np.append(0, letters), return_inverse=True)
+        self._ends_term, self._ends_stem = (
+            np.isin(np.arange(len(edges) + 1), [node for spelling, node in nodes.items() if spelling + mark in terms])
+            for mark in ("", STEM_MARK)
+        )
 
     def _letter_masks(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each word and letter of the lexicon, the states that reading this letter can lead to."""
