@@ -77,7 +77,10 @@ def _likely_windows(index: FMIndex, symbols: np.ndarray, lengths: np.ndarray, wi
     starts, stops = ranges(bounds[:-1], counts), bounds[items + 1]
     probe_starts = starts + (bounds[items] - starts) % stride
     opens = run_starts(probe_starts)
-    likely = index.occurs(_phrases(symbols, probe_starts[opens], stops[opens], probe))[np.cumsum(opens) - 1]
+    probes = _phrases(symbols, probe_starts[opens], stops[opens], probe)
+    occurs = (probes != _ABSENT).all(axis=1)
+    occurs[occurs] = index.occurs(probes[occurs])
+    likely = occurs[np.cumsum(opens) - 1]
     return _phrases(symbols, starts[likely], stops[likely], window), items[likely]
 
 

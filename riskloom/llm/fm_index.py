@@ -15,6 +15,8 @@ END = 0
 # The position of every so-manyth suffix is kept; locating any other takes fewer steps than that.
 SAMPLING = 16
 
+_LOW_BITS = (1 << np.arange(32, dtype=np.uint32)) - 1
+
 
 class BitVector:
     """Bits in words of 32, with the number of ones before each word."""
@@ -30,7 +32,8 @@ class BitVector:
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """The number of ones before each place."""
-        return self._before[places >> 5] + np.bitwise_count(self._words[places >> 5] & ((1 << (places & 31)) - 1))
+        words = places >> 5
+        return self._before.take(words) + np.bitwise_count(self._words.take(words) & _LOW_BITS.take(places & 31))
 
 
 class WaveletTree:
@@ -41,19 +44,21 @@ class WaveletTree:
         self._levels = {}
         for shift in reversed(range(depth)):
             nodes = (symbols >> shift).astype(np.min_scalar_type((1 << depth - shift) - 1))
-            self._levels[shift] = BitVector((nodes & 1).astype(bool))
+            bits, node_starts = BitVector((nodes & 1).astype(bool)), self._smaller[: -1 : 2 << shift]
+            ones_before = bits.rank(node_starts)
+            # Added to the zeros or ones before a place of a node, these give the place in its left or right child.
+            leads = self._smaller[: -1 : 1 << shift] - np.column_stack([node_starts - ones_before, ones_before]).ravel()
+            self._levels[shift] = bits, leads
             if shift:
                 symbols = symbols[np.argsort(nodes, kind="stable")]
 
     def sorted_place(self, places: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
         """The number of smaller symbols plus a symbol's rank at each place; by default of the symbol there."""
-        nodes = np.zeros_like(places)
-        for shift, bits in self._levels.items():
+        nodes = 0
+        for shift, (bits, leads) in self._levels.items():
             turns = bits.at(places) if symbols is None else (symbols >> shift) & 1
-            node_starts = self._smaller[nodes << shift + 1]
-            ones = bits.rank(places) - bits.rank(node_starts)
-            nodes = 2 * nodes + turns
-            places = self._smaller[nodes << shift] + np.where(turns, ones, places - node_starts - ones)
+            ones, nodes = bits.rank(places), 2 * nodes + turns
+            places = leads.take(nodes) + np.where(turns, ones, places - ones)
         return places
 
 
