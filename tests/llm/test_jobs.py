@@ -106,7 +106,7 @@ def test_held_out_labels_change_nothing(spark, samples, results, tmp_path, name,
     again = getattr(queries, name)(spark, str(tmp_path)).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in again)
     before = sorted(zip(*results[name].result().to_pydict().values()))
-    assert sorted(map(tuple, again)) == [pytest.approx(row, abs=1e-3) for row in before]
+    assert sorted(map(list, again)) == [[pytest.approx(value, abs=1e-3) for value in row] for row in before]
 
 
 @pytest.mark.parametrize("name", UNSTATED)
