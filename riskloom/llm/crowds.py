@@ -32,6 +32,11 @@ _BATCH = ["component", "batch"]
 _COLUMNS_AT_ONCE = 2_048
 
 
+def noted(rows: DataFrame) -> DataFrame:
+    """Store a narrow table as one file per core. The shuffles are sized for the texts, and would leave it in crumbs."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def smallest_member() -> Column:
     """The aggregate that gives the ``key`` with the fewest ``n_shingles``, the same in any group that holds it."""
     # A struct in place of one number would force a sort.
@@ -58,7 +63,7 @@ def _tallies(batches: DataFrame) -> DataFrame:
     holders = batches.select("component", F.explode("shingles").alias("shingle")).groupBy("shingle")
     holders = holders.agg(F.count("*").alias("frequency"), owner)
     subject = F.col("owner").alias("component"), F.when(F.col("owner").isNull(), F.col("shingle")).alias("shingle")
-    return materialize(holders.groupBy(*subject).agg(F.sum("frequency").alias("frequency")))
+    return noted(holders.groupBy(*subject).agg(F.sum("frequency").alias("frequency")))
 
 
 def _rarity_orders(members: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -69,7 +74,7 @@ def _rarity_orders(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     tallies = _tallies(batches)
     spare = batches.groupBy("component").agg((F.sum(F.size("shingles")) - F.min("needed")).alias("spare"))
     private = tallies.where(F.col("shingle").isNull()).drop("shingle")
-    hopeful = materialize(spare.join(private, "component", "left").where("coalesce(frequency, 0) <= spare"))
+    hopeful = noted(spare.join(private, "component", "left").where("coalesce(frequency, 0) <= spare"))
     asked = lookup(batches, hopeful, ["component"], "left_semi").select(*_BATCH, F.explode("shingles").alias("shingle"))
     known = lookup(asked, tallies.where(F.col("shingle").isNotNull()).drop("component"), ["shingle"], "inner")
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
@@ -79,7 +84,7 @@ def _rarity_orders(members: DataFrame, resemblance: Resemblance) -> DataFrame:
 def _with_common_shingles(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The members that may have a near copy in another component, with their ``common`` shingles, rarest first."""
     components = members.groupBy("component").agg(F.ceil(F.sum(_load("n_shingles", _BATCH_DOCS))).alias("batches"))
-    members = lookup(members, materialize(components), ["component"], "inner").withColumn("batch", _one_of("batches"))
+    members = lookup(members, noted(components), ["component"], "inner").withColumn("batch", _one_of("batches"))
     common = F.array_intersect("by_rarity", "shingles").alias("common")
     ordered = members.join(_rarity_orders(members, resemblance), _BATCH).select(*_BATCH, "key", "n_shingles", common)
     return materialize(ordered).where(F.size("common") >= resemblance.least_shared(F.col("n_shingles")))
@@ -90,7 +95,7 @@ def _meetings(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     size, place = F.col("n_shingles"), F.col("place")
     prefix = F.slice("common", 1, (F.size("common") - resemblance.least_shared(size) + 1).cast("int"))
     members = members.withColumns({"prefix": prefix, "n_common": F.size("common")}).drop("common")
-    entries = materialize(
+    entries = noted(
         members.select(*_BATCH, "key", size, "n_common", F.posexplode("prefix").alias("place", "shingle"))
         .groupBy(*_BATCH, "shingle")
         .agg(
@@ -105,11 +110,11 @@ def _meetings(members: DataFrame, resemblance: Resemblance) -> DataFrame:
         F.max("room").alias("most_room"),
         spans_components().alias("is_open"),
     )
-    cells = materialize(cells.where("is_open AND least_size <= most_room"))
+    cells = noted(cells.where("is_open AND least_size <= most_room"))
     fitting = lookup(entries, cells, ["shingle"], "inner").where("least_size <= room AND n_shingles <= most_room")
     invitations = fitting.groupBy(*_BATCH, "pivot").agg(F.collect_list("shingle").alias("wanted"))
     met = members.join(invitations, _BATCH).where(F.arrays_overlap("prefix", "wanted"))
-    return materialize(met.select("pivot", "key", "component", "n_common"))
+    return noted(met.select("pivot", "key", "component", "n_common"))
 
 
 def _tile_pairs(groups: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def _tile_pairs(groups: DataFrame) -> DataFrame:
         F.ceil(F.sum("load") - F.max("load")).alias("other_tiles"),
     )
     is_main, others = F.col("component") == F.col("main"), F.col("other_tiles")
-    placed = lookup(groups, materialize(layouts.where(others > 0)), ["pivot"], "inner")
+    placed = lookup(groups, noted(layouts.where(others > 0)), ["pivot"], "inner")
     tile = F.when(is_main, others + _one_of("main_tiles")).otherwise(_one_of("other_tiles"))
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + F.col("main_tiles")) - 1)
     met = placed.select("pivot", "key", "component", tile.alias("tile"), F.explode(partners).alias("partner"))

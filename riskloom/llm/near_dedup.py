@@ -13,7 +13,7 @@ A bucket of one band may hold a third of the corpus, so its pairs are never list
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.crowds import links_between_components, smallest_member, spans_components
+from riskloom.llm.crowds import links_between_components, noted, smallest_member, spans_components
 from riskloom.llm.minhash import Resemblance
 from riskloom.llm.rows import Keyed, text_bytes
 from riskloom.operators.graphs import connected_components
@@ -33,26 +33,26 @@ def _proposed(classes: DataFrame, resemblance: Resemblance) -> DataFrame:
     buckets = _in_buckets(classes, 0, resemblance.bands).groupBy("bucket")
     alone = buckets.agg(F.min("key").alias("key"), F.count("*").alias("members")).where("members = 1")
     loners = alone.groupBy("key").count().where(F.col("count") == resemblance.bands)
-    return materialize(classes.join(loners.hint("shuffle_hash"), "key", "left_anti"))
+    return noted(classes.join(loners.hint("shuffle_hash"), "key", "left_anti"))
 
 
 def _pivot_links(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Verified links from one member of each component in a bucket, ``src``, to the bucket's pivot, ``dst``."""
     size = F.min("n_shingles")
     envoys = members.groupBy("bucket", "component").agg(smallest_member().alias("key"), size.alias("n_shingles"))
-    envoys = materialize(envoys)
+    envoys = noted(envoys)
     buckets = envoys.groupBy("bucket").agg(
         smallest_member().alias("pivot"), size.alias("pivot_size"), spans_components().alias("is_open")
     )
-    pairs = lookup(envoys, materialize(buckets.where("is_open")), ["bucket"], "inner").where("key != pivot")
+    pairs = lookup(envoys, noted(buckets.where("is_open")), ["bucket"], "inner").where("key != pivot")
     pairs = pairs.where(F.col("pivot_size") >= resemblance.least_shared(F.col("n_shingles")))
-    pairs = materialize(pairs.select("key", "pivot").distinct())
+    pairs = noted(pairs.select("key", "pivot").distinct())
     # The pivot's set is joined last, so that it reaches each task once, however many members it has there.
     compared = lookup(sets.join(pairs, "key"), sets.toDF("pivot", "pivot_shingles"), ["pivot"], "inner")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     linked = resemblance.links(shared, F.size("shingles") + F.size("pivot_shingles"))
     verified = compared.select(F.col("key").alias("src"), F.col("pivot").alias("dst"), linked.alias("linked"))
-    return materialize(verified).where("linked").drop("linked")
+    return noted(verified).where("linked").drop("linked")
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -63,10 +63,10 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _unsettled(classes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The classes of the components that share a bucket with another component."""
-    present = materialize(_in_buckets(classes, 0, resemblance.bands).select("bucket", "component").distinct())
-    shared = materialize(present.groupBy("bucket").count().where("count > 1"))
+    present = noted(_in_buckets(classes, 0, resemblance.bands).select("bucket", "component").distinct())
+    shared = noted(present.groupBy("bucket").count().where("count > 1"))
     components = lookup(present, shared, ["bucket"], "left_semi").select("component").distinct()
-    return lookup(classes.drop("bands"), materialize(components), ["component"], "left_semi")
+    return lookup(classes.drop("bands"), noted(components), ["component"], "left_semi")
 
 
 def _merges(classes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> list[DataFrame]:
@@ -75,14 +75,14 @@ def _merges(classes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> l
     texts = texts.join(classes.select("key").hint("shuffle_hash"), "key", "left_semi")
     sets = materialize(texts.select("key", resemblance.shingles(text_bytes()).alias("shingles")))
     opening = _pivot_links(_in_buckets(classes, 0, _OPENING_BANDS), sets, resemblance)
-    stars = _merged(classes, materialize(opening.groupBy("src").agg(F.min("dst")).toDF("node", "component")))
+    stars = _merged(classes, noted(opening.groupBy("src").agg(F.min("dst")).toDF("node", "component")))
     later = _pivot_links(_in_buckets(stars, _OPENING_BANDS, resemblance.bands), sets, resemblance)
     by_pivots = connected_components(opening.unionByName(later))
     crowds, crowded = materialize_counting(sets.join(_unsettled(_merged(classes, by_pivots), resemblance), "key"))
     release(sets)
     if not crowded:
         return [by_pivots]
-    return [by_pivots, connected_components(materialize(links_between_components(crowds, resemblance)))]
+    return [by_pivots, connected_components(noted(links_between_components(crowds, resemblance)))]
 
 
 def mark_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -102,7 +102,7 @@ def mark_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance())
         sketches = keyed.texts.select("key", "doc_id", resemblance.sketch(text_bytes()).alias("sketch"))
         sketches = materialize(sketches.select("key", "doc_id", "sketch.*"))
         worded = sketches.where(F.col("n_shingles") > 0)
-        firsts = materialize(worded.groupBy("digest").agg(F.min("key").alias("component")))
+        firsts = noted(worded.groupBy("digest").agg(F.min("key").alias("component")))
         grouped = materialize(lookup(worded, firsts, ["digest"], "inner").drop("digest", "doc_id"))
         classes = grouped.where(F.col("key") == F.col("component"))
         grouped = grouped.drop("bands")
