@@ -18,7 +18,7 @@ from riskloom.session import start_session
 from riskloom.settings import DEFAULTS, PROFILES, Settings, StreamSettings
 from riskloom.sources.files import MissingDataError
 from riskloom.sources.inputs import Extract, SchemaError
-from riskloom.sources.outputs import FORMATS, Destination, Outputs
+from riskloom.sources.outputs import CSV_COMPRESSIONS, FORMATS, Destination, Outputs
 from riskloom.sources.postings import DeliveryError
 
 # The options that only some jobs take.
@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--date-format", default=ISO_DATE, help="how the inputs write their dates (default: %(default)s)")
     add("--one-record-per-line", action="store_true", help="no CSV field holds a line break, so files can be split")
     add("--output-format", choices=FORMATS, help="the format of the stored datasets; the two reports are always CSV")
+    add("--csv-compression", choices=CSV_COMPRESSIONS, help="how CSV datasets are packed; needs --output-format")
     add("--profile", choices=PROFILES, default=DEFAULTS.profile, help="the rules and policy of every stage")
     add("--votes-to-escalate", type=int, default=DEFAULTS.votes_to_escalate, metavar="N")
     add("--as-of", default=DEFAULTS.as_of, help="the day of the extract (default: %(default)s)", **day)
@@ -84,7 +85,9 @@ def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> DataFr
         votes_to_escalate=arguments.votes_to_escalate,
     )
     extract = Extract(arguments.input, dict(arguments.names), arguments.date_format, arguments.one_record_per_line)
-    output = Destination(arguments.output, arguments.output_format) if arguments.output_format else arguments.output
+    output = arguments.output
+    if arguments.output_format:
+        output = Destination(output, arguments.output_format, arguments.csv_compression)
     offered = vars(arguments) | {"output_dir": output, "settings": settings}
     taken = {name: offered[name] for name in list(inspect.signature(job).parameters)[2:] if offered[name]}
     result = job(spark, extract, **taken)
@@ -99,6 +102,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     for option in _JOB_OPTIONS:
         if getattr(arguments, option) and option not in inspect.signature(job).parameters:
             parser.error(f"{arguments.job} does not take --{option.replace('_', '-')}")
+    if arguments.csv_compression and not arguments.output_format:
+        parser.error("--csv-compression needs --output-format")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:

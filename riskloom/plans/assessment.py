@@ -241,6 +241,8 @@ def assess(inputs: Inputs, outputs: Outputs, settings: Settings) -> Stages:
     such as another profile, replace everything.
     """
     origin = inputs.require(*CORE_TABLES).fingerprint(*CORE_TABLES), inputs.extract, settings, outputs.file_format
+    if outputs.csv_compression:
+        origin += (outputs.csv_compression,)
     run = Stages(outputs, hashlib.sha256(repr(origin).encode()).hexdigest()[:16])
     enriched = run.table("enriched_transactions", lambda: views.enriched_transactions(inputs, settings))
     side_by_side(

@@ -1,6 +1,7 @@
 """Jobs on a bank's CSV extract, which has file names and a date format of its own."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.parsing import reformat_date
 from riskloom.operators import reports
 from riskloom.plans.assessment import assess
-from riskloom.session import side_by_side
+from riskloom.session import on_session, private_session, side_by_side
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources import files
 from riskloom.sources.inputs import Extract, Inputs
 from riskloom.sources.outputs import Destination, Outputs
 from riskloom.sources.schemas import CLIENTS, CORE_TABLES, COUNTRY_RATINGS, DOCUMENTS, TRANSACTIONS, Table
+from riskloom.sources.scratch import FREEING_SHUFFLES, estimated_bytes, small_task_options
 
 # The conventions of the extract that is exchanged with other departments.
 EXTRACT_NAMES = {
@@ -25,6 +27,10 @@ EXTRACT_NAMES = {
 }
 EXTRACT_DATE_FORMAT = "dd/MM/yyyy"
 
+# As plain text, the extract and the datasets take over thirty times the space of Parquet inputs. They are
+# left plain, for people to open, only for inputs up to this size.
+PLAIN_CSV_INPUT_BYTES = 16 * 1024 * 1024
+
 _PROFILE_COLUMNS = (
     "client_id",
     "name",
@@ -37,13 +43,14 @@ _PROFILE_COLUMNS = (
 )
 
 
-def export_extract(inputs: Inputs, extract: Extract) -> None:
+def export_extract(inputs: Inputs, extract: Extract, compression: str | None = None) -> None:
     """Write the four core tables as headered CSV under an extract's names and in its date format."""
 
     def export(table: Table) -> None:
         formats = inputs.extract.date_format, extract.date_format
         rows = inputs.raw(table).withColumns({name: reformat_date(F.col(name), *formats) for name in table.date_texts})
-        files.write_csv(rows, f"{extract.folder}/{extract.names.get(table.name, table.name).removesuffix('.csv')}.csv")
+        stem = extract.names.get(table.name, table.name).removesuffix(".csv")
+        files.write_csv(rows, f"{extract.folder}/{stem}.csv", compression)
 
     side_by_side(inputs.require(*CORE_TABLES).spark, *(partial(export, table) for table in CORE_TABLES))
 
@@ -58,13 +65,19 @@ def file_extract_assessment(
 ) -> DataFrame:
     """Export the bank's CSV extract, assess it from those files alone, and deliver every dataset as CSV.
 
-    The result sums up each client as the delivered files show it. A :class:`Destination` chooses
-    another format for them. An extract that exists already is assessed by ``risk_scoring_run``.
+    The result sums up each client as the delivered files show it. Inputs beyond ``PLAIN_CSV_INPUT_BYTES``
+    give gzipped files. A :class:`Destination` chooses another format or compression for them. An extract
+    that exists already is assessed by ``risk_scoring_run``.
     """
-    outputs = Outputs(spark, output_dir if isinstance(output_dir, Destination) else Destination(output_dir, "csv"))
+    tables = list(map(Inputs(spark, input_dir).require(*CORE_TABLES).raw, CORE_TABLES))
+    destination = output_dir if isinstance(output_dir, Destination) else Destination(output_dir, "csv")
+    if not destination.csv_compression and sum(map(estimated_bytes, tables)) > PLAIN_CSV_INPUT_BYTES:
+        destination = replace(destination, csv_compression="gzip")
+    session = private_session(spark, FREEING_SHUFFLES | small_task_options(*tables))
+    outputs = Outputs(session, destination)
     extract = Extract(outputs.path("extract"), dict(extract_names), extract_date_format)
-    export_extract(Inputs(spark, input_dir), extract)
-    stored = assess(Inputs(spark, extract), outputs, settings).datasets
+    export_extract(Inputs(session, input_dir), extract, outputs.csv_compression)
+    stored = assess(Inputs(session, extract), outputs, settings).datasets
     scores = "risk_score_from_business_rules", "triggered_rules", "ml_risk_score"
     last_date = F.max("transaction_date").alias("last_transaction_date")
     clients = (
@@ -73,4 +86,4 @@ def file_extract_assessment(
         .join(stored["client_risk_report"].select("client_id", *scores), "client_id")
         .join(stored["enriched_transactions"].groupBy("client_id").agg(last_date), "client_id", "left")
     )
-    return reports.with_rule_alerts(clients, stored["suspicious_transactions"])
+    return on_session(reports.with_rule_alerts(clients, stored["suspicious_transactions"]), spark)

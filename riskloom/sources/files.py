@@ -95,9 +95,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Store rows as a folder of headered CSV files, replacing earlier output."""
-    replacing(rows).options(**CSV_OPTIONS, lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+    writer = replacing(rows).options(**CSV_OPTIONS, lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    writer.csv(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, keep_empty: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ _CSV_SCHEMA = "_SCHEMA"
 _COUNTS = "_COUNTS"
 
 FORMATS = ("parquet", "csv")
+CSV_COMPRESSIONS = ("none", "gzip")
 
 
 @dataclass(frozen=True)
@@ -23,14 +24,20 @@ class Destination:
     """An output folder with the format of its datasets. Every job takes one in place of a path.
 
     CSV can hold neither nested columns nor partitions, so such datasets stay Parquet, as do models.
+
+    Attributes:
+        csv_compression: ``none`` or ``gzip``. Without it, CSV is plain unless a job says otherwise.
     """
 
     folder: str | None
     file_format: str = "parquet"
+    csv_compression: str | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
             raise ValueError(f"The format must be one of {', '.join(FORMATS)}, not {self.file_format!r}")
+        if self.csv_compression not in (None, *CSV_COMPRESSIONS):
+            raise ValueError(f"The compression must be {' or '.join(CSV_COMPRESSIONS)}, not {self.csv_compression!r}")
 
 
 class Outputs:
@@ -44,6 +51,7 @@ class Outputs:
         self.spark = spark
         self.folder = str(destination.folder).rstrip("/") if destination.folder else new_folder(spark, "output")
         self.file_format = destination.file_format
+        self.csv_compression = destination.csv_compression
 
     def path(self, name: str) -> str:
         """Where the dataset of that name lies."""
@@ -72,7 +80,7 @@ class Outputs:
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report as headered CSV."""
-        files.write_csv(rows, self.path(name))
+        files.write_csv(rows, self.path(name), self.csv_compression)
         files.write_text(self.spark, f"{self.path(name)}/{_CSV_SCHEMA}", rows.schema.toDDL())
         return self.read(name)
 

@@ -13,19 +13,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.session import is_local, with_options
+from riskloom.session import is_local, shuffle_partitions, with_options
 from riskloom.sources.files import on_file_system, replacing
 
 # Up to this size a table counts as small even where automatic broadcasts are switched off, so that
 # the feed is never shuffled for the sake of the country ratings.
 TINY_BYTES = 128 * 1024
 
+# Compressed files take about ten times their size once a task sorts or groups their rows.
+TASK_BYTES = 16 * 1024 * 1024
+
 # Once a table is stored nothing goes back to the shuffles behind it, so their files are freed at once
 # instead of at the next garbage collection. A chain of steps then needs the disk of its largest step only.
-_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORING = FREEING_SHUFFLES | {"spark.sql.parquet.compression.codec": "zstd"}
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
@@ -117,6 +118,24 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max(threshold, TINY_BYTES)
 
 
+def small_task_options(*tables: DataFrame) -> dict[str, str]:
+    """SQL options under which larger stored tables make more tasks instead of larger ones.
+
+    A task reads ``TASK_BYTES`` of their files, or one row group, and a shuffle has a partition for each such
+    share. Shuffled keys are packed tighter still, so partitions are merged up to a quarter of that only.
+    Files are split as the session that opened them says, so open the tables again under these options.
+    """
+    spark = tables[0].sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES // 4,
+    }
+    sizes = {option: str(min(limit, as_bytes(spark.conf.get(option)))) for option, limit in limits.items()}
+    shares = sum(map(estimated_bytes, tables)) // TASK_BYTES
+    return sizes | {"spark.sql.shuffle.partitions": str(max(shares, shuffle_partitions(spark)))}
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several steps will read: stored once, unless they are cheaper to compute again."""
     return rows if is_small(rows) else materialize(rows)

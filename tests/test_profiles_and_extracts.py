@@ -1,5 +1,6 @@
 """Whole runs under the corrected profile, and on extracts with their own names, dates and formats."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from riskloom import cli
 from riskloom.functions.parsing import parse_date
 from riskloom.plans import assessment, extracts, verdicts
 from riskloom.sources.inputs import Extract, Inputs
-from riskloom.sources.outputs import Outputs
+from riskloom.sources.outputs import Destination, Outputs
 from riskloom.sources.schemas import CLIENTS, TRANSACTION_FIELDS, TRANSACTIONS
 from tests.support import by_key, client, session_options, table_of, transaction, write_inputs
 
@@ -53,6 +54,24 @@ def test_an_extract_is_assessed_from_its_files_alone_and_delivered_as_csv(spark,
     assert len({file.parent for file in (tmp_path / "out").glob("*/part-*.csv")}) == 9
 
 
+def test_a_large_extract_is_delivered_as_the_same_csv_in_a_fraction_of_the_space(spark, tmp_path, monkeypatch):
+    def delivered(name, ending, opened):
+        parts = list((tmp_path / name).rglob(f"part-*{ending}"))
+        lines = sorted((part.parent.name, line) for part in parts for line in opened(part.read_bytes()).splitlines())
+        return lines, sum(part.stat().st_size for part in parts)
+
+    monkeypatch.setattr(extracts, "PLAIN_CSV_INPUT_BYTES", 1_000)
+    clients = [client(1, name=' A "b",\nc '), *map(client, range(2, 20))]
+    feed = [transaction(number, client_id=number % 20, **(RISKY if number % 3 else {})) for number in range(2_000)]
+    folder = write_inputs(tmp_path / "in", kyc_clients=clients, kyc_transactions=feed)
+    packed = extracts.file_extract_assessment(spark, folder, tmp_path / "packed")
+    plain = extracts.file_extract_assessment(spark, folder, Destination(tmp_path / "plain", "csv", "none"))
+    assert sorted(packed.collect()) == sorted(plain.collect()) and packed.sparkSession is spark
+    packed_lines, packed_bytes = delivered("packed", ".csv.gz", gzip.decompress)
+    plain_lines, plain_bytes = delivered("plain", ".csv", bytes)
+    assert packed_lines == plain_lines and len(dict(packed_lines)) == 4 + 9 and packed_bytes < plain_bytes / 5
+
+
 def test_another_date_format_is_read_as_strictly_as_the_usual_one(spark):
     texts = ["29.02.2024", "29.02.2025", "1.02.2024", "29x02x2024", "2024-02-29", "29.02.2024\n", "01.01.0000", None]
     parsed = table_of(spark, zip(texts), "text string").select(parse_date(F.col("text"), "dd.MM.yyyy"))
@@ -70,6 +89,16 @@ def test_the_command_line_takes_names_a_date_format_and_an_output_format(spark,
     assert "persons" in capsys.readouterr().err
 
 
+def test_the_command_line_takes_a_compression(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", kyc_clients=[client(1)])
+    arguments = ["client_age", "--input", folder, "--output", f"{tmp_path}/out", "--csv-compression", "gzip"]
+    assert cli.main([*arguments, "--output-format", "csv"]) == 0
+    (part,) = (tmp_path / "out/client_age").glob("part-*.csv.gz")
+    assert gzip.decompress(part.read_bytes()).startswith(b"client_id,")
+    with pytest.raises(SystemExit):
+        cli.main(arguments)
+
+
 @pytest.mark.parametrize("one_record_per_line", [False, True])
 def test_one_large_csv_file_is_typed_by_several_tasks(spark, tmp_path, one_record_per_line):
     lines = (f"{number},1,100,2025-03-01,Deposit,Completed,Lowland,Lowland\n" for number in range(40_000))
