@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import hot_keys, lookup
+from riskloom.operators.joins import hot_keys, lookup, repeated_lookup, without_broadcasts
+from riskloom.session import on_session
 from riskloom.sources.scratch import materialize, materialize_counting, release, reusable, short_lived
 
 
@@ -102,26 +103,29 @@ def _least_reaching(arcs: DataFrame) -> DataFrame:
 
     A node takes over the labels of its neighbours and also that of its current label, which lets a
     label run along a chain in logarithmically many passes. A node that nothing reaches has no label.
+    Neighbours are offered a label only while it is new.
     """
     keys, label = ["forward", "src"], F.col("label")
-    hubs = hot_keys(arcs, keys)
     nearest = arcs.groupBy("forward", "dst").agg(F.least(F.min("src"), F.col("dst")))
-    labels = materialize(nearest.toDF(*keys, "label"))
-    while True:
-        known = labels.select(*keys, "label")
-        shortcuts = known.select(label.alias("src"), F.col("src").alias("dst"), "forward")
-        offers = lookup(arcs, known, keys, "inner", hubs).unionByName(lookup(shortcuts, known, keys, "inner"))
-        best, improved = materialize_counting(
-            offers.select("forward", F.col("dst").alias("src"), label.alias("offer"))
-            .unionByName(known, allowMissingColumns=True)
-            .groupBy(keys)
-            .agg(F.min("label").alias("earlier"), F.least(F.min("label"), F.min("offer")).alias("label")),
-            label < F.col("earlier"),
-        )
-        release(labels)
-        labels = best
-        if not improved:
-            return labels
+    labels = materialize(nearest.toDF(*keys, "label").withColumn("is_new", F.lit(True)))
+    with repeated_lookup(arcs, keys, hot_keys(arcs, keys)) as along_arcs:
+        while True:
+            known = labels.select(*keys, "label")
+            shortcuts = known.select(label.alias("src"), F.col("src").alias("dst"), "forward")
+            offers = along_arcs(labels.where("is_new").select(known.columns))
+            offers = offers.unionByName(lookup(shortcuts, known, keys, "inner"))
+            earlier, offered = F.min("label"), F.min("offer")
+            best, improved = materialize_counting(
+                offers.select("forward", F.col("dst").alias("src"), label.alias("offer"))
+                .unionByName(known, allowMissingColumns=True)
+                .groupBy(keys)
+                .agg(F.least(earlier, offered).alias("label"), (offered < earlier).alias("is_new")),
+                F.col("is_new"),
+            )
+            release(labels)
+            labels = best
+            if not improved:
+                return labels
 
 
 def _parts(edges: DataFrame) -> DataFrame:
@@ -141,8 +145,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     into parts that no component straddles. A part whose ancestor is its descendant is a component.
     All other parts are split again side by side, until no edge is left.
     """
-    with short_lived(edges.sparkSession) as keep:
-        edges, size = _trim(reusable(edges.select("src", "dst")))
+    spark = edges.sparkSession
+    with short_lived(spark) as keep:
+        edges, size = _trim(reusable(without_broadcasts(edges.select("src", "dst"))))
         labelled = [edges.toDF("node", "label").where(F.lit(False))]
         while size:
             parts = _parts(edges)
@@ -150,7 +155,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
             labelled.append(parts.where(is_component).select("node", F.col("part.ancestor").alias("label")))
             inside = with_ends(edges, parts.where(~is_component), "part").where("src_part = dst_part")
             edges, size = _trim(materialize(inside.select("src", "dst")))
-        return keep(_named_by_smallest(reduce(DataFrame.unionByName, labelled)).where(F.col("size") > 1))
+        components = _named_by_smallest(reduce(DataFrame.unionByName, labelled)).where(F.col("size") > 1)
+        return keep(on_session(components, spark))
 
 
 def triangles(edges: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType
 
-from riskloom.session import shuffle_partitions
-from riskloom.sources.scratch import is_small
+from riskloom.session import shuffle_partitions, with_options
+from riskloom.sources.scratch import TINY_BYTES, estimated_bytes, is_small
 
 # A key is hot from this many rows on. Only the heaviest keys are salted; any other key holds under
 # a thousandth of the rows and is joined in the ordinary way.
@@ -21,6 +22,11 @@ _SALTS_PER_PARTITION = 4
 # Hashing texts or nested columns for the salt would make Spark read them even where no one else does.
 _NARROW_TYPES = (NumericType, DateType, TimestampNTZType)
 
+# Stored ids pack so tightly that this is about a million rows.
+_KEPT_BYTES_PER_TASK = 4 * 1024 * 1024
+
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the keys that are too frequent for one task. They steer a join but never its result."""
@@ -32,6 +38,27 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [row.key for row in heaviest.limit(MAX_HOT_KEYS).collect()]
 
 
+def is_hot(on: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among the :func:`hot_keys`."""
+    return F.xxhash64(*on).isin(*hot) if hot else F.lit(False)
+
+
+def _salts(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> Column:
+    spread = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.when(is_hot(on, hot), spread).otherwise(1).cast("bigint")
+
+
+def _dealt(rows: DataFrame, on: Sequence[str], salts: Column) -> DataFrame:
+    narrow = [field.name for field in rows.schema if isinstance(field.dataType, _NARROW_TYPES)]
+    return rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *on, *narrow), salts))
+
+
+def _copied(table: DataFrame, rows: DataFrame, on: Sequence[str], salts: Column) -> DataFrame:
+    # Equal keys hash alike only if they have the same type on both sides.
+    alike = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
+    return alike.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: Sequence[int] | None = None
 ) -> DataFrame:
@@ -52,14 +79,40 @@ def lookup(
     hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(table, on, how)
-    spread = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.when(F.xxhash64(*on).isin(*hot), spread).otherwise(1).cast("bigint")
-    narrow = [field.name for field in rows.schema if isinstance(field.dataType, _NARROW_TYPES)]
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *on, *narrow), salts))
-    # Equal keys hash alike only if they have the same type on both sides.
-    alike = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
-    copied = alike.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "salt"], how).drop("salt")
+    salts = _salts(rows, on, hot)
+    return _dealt(rows, on, salts).join(_copied(table, rows, on, salts), [*on, "salt"], how).drop("salt")
+
+
+def without_broadcasts(rows: DataFrame) -> DataFrame:
+    """The same rows for a loop, such that only tiny tables made from them are broadcast.
+
+    A broadcast goes through the driver, and a loop would send a new one that way in every pass.
+    """
+    return with_options(rows, _NO_BROADCASTS)
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, on: Sequence[str], hot: Sequence[int]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``with`` block the inner :func:`lookup` of stored ``rows`` as a function of the table.
+
+    The rows are shuffled once and stay with the executors, so each join moves only its table. What a lost
+    executor held is made again from the stored rows.
+    """
+    if is_small(rows):
+        yield lambda table: lookup(rows, table, on, "inner", hot)
+        return
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(size // _KEPT_BYTES_PER_TASK, min(size // TINY_BYTES, cores), 2)
+    keys, salts = [*on, "salt"], _salts(rows, on, hot)
+    kept = _dealt(rows, on, salts).repartition(tasks, *keys).sortWithinPartitions(keys).persist()
+    try:
+        # Spark relies on the layout of cached rows only once they are computed.
+        kept.count()
+        yield lambda table: kept.join(_copied(table, rows, on, salts), keys).drop("salt")
+    finally:
+        kept.unpersist()
 
 
 def as_of_lookup(rows: DataFrame, timeline: DataFrame, key: str, day: str, since: str) -> DataFrame:

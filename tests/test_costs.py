@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import graphs, ranks, velocity, versions
 from riskloom.session import private_session
+from riskloom.sources import scratch
 from riskloom.sources.deliveries import KeyedTable
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import CLIENT_UPDATES, CLIENTS, TRANSACTIONS
@@ -26,6 +27,19 @@ def rows_out_of(result, kind):
     return counts
 
 
+def measure_stored_steps(monkeypatch, measure):
+    """A list that gets the measure of every intermediate table from now on, each computed on its own."""
+    replacing, measures = scratch.replacing, []
+
+    def measuring(rows):
+        rows._jdf.queryExecution().toRdd().count()
+        measures.append(measure(rows))
+        return replacing(rows)
+
+    monkeypatch.setattr(scratch, "replacing", measuring)
+    return measures
+
+
 def test_a_few_keys_are_found_without_scanning_the_table(spark, tmp_path):
     session = private_session(spark, UNAIDED)
     table = KeyedTable(session, str(tmp_path), ["id"])
@@ -79,6 +93,15 @@ def test_the_partners_of_a_hub_are_merged_in_two_passes(spark, monkeypatch):
     assert components.groupBy("component", "size").count().collect() == [(0, 20_001, 20_001)] and levels == [0, 1]
 
 
+def test_the_labels_of_rings_do_not_pass_through_broadcasts(spark, monkeypatch):
+    nodes = private_session(spark, {"spark.sql.adaptive.enabled": "false"}).range(60_000)
+    edges = nodes.selectExpr("xxhash64(id) AS src", "xxhash64(id - id % 3 + (id + 1) % 3) AS dst")
+    broadcast = measure_stored_steps(monkeypatch, lambda rows: sum(rows_out_of(rows, "BroadcastExchange")))
+    rings = graphs.strong_components(edges)
+    assert rings.groupBy("size").agg(F.count("*"), F.count_distinct("component")).collect() == [(3, 60_000, 20_000)]
+    assert sum(broadcast) <= 60_000 and rings.sparkSession is nodes.sparkSession
+
+
 def test_one_old_posting_adds_only_its_own_days_of_history(spark, tmp_path):
     def add(*days):
         batch = table_of(spark, [(datetime(2025, 3, day),) for day in days], "posted_at timestamp_ntz")
