@@ -1,18 +1,21 @@
 """Communities of a weighted graph by multi-level modularity optimization.
 
 This is the Louvain method (Blondel and others, 2008) with all nodes choosing at once: a pass is two joins
-and two groupings, and a level ends by contracting each community to a node. A hub's links are summed per
-community before they are shuffled. All choices come from integers and hashes, so a rerun repeats them.
+and two groupings, and a level ends by contracting each community to a node. A pass shuffles the links once,
+and a hub's are summed per community first. All choices come from integers and hashes, so a rerun repeats them.
 """
 
 import itertools
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.graphs import both_ways, connected_components, with_ends
-from riskloom.operators.joins import hot_keys, lookup
+from riskloom.operators.joins import hot_keys, is_hot, lookup, repeated_lookup, without_broadcasts
+from riskloom.session import on_session
 from riskloom.sources.scratch import materialize, materialize_measuring, release, short_lived
 
 # Nodes that move together can spoil each other's gains. So only this share of them moves in a pass, and
@@ -41,22 +44,32 @@ def _exact_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(30, 9)")).cast("double")
 
 
-def _assess(arcs: DataFrame, nodes: DataFrame, total: int, hubs: list[int]) -> _Division:
-    """Measure a division of the nodes, and find each one's best move."""
-    volumes = materialize(nodes.groupBy("community").agg(F.sum("degree").alias("volume")))
-    placed = lookup(nodes, volumes, ["community"], "inner").select(F.col("node").alias("dst"), "community", "volume")
-    is_loop, degree, volume = F.col("src") == F.col("dst"), F.col("degree"), F.col("volume")
-    offers = lookup(arcs, placed, ["dst"], "inner", hubs).groupBy("src", degree, "community", volume).agg(
+def _choices(reached: DataFrame, total: int) -> DataFrame:
+    """Each ``node``'s ``home`` community and the ``best`` of those that its arcs reach."""
+    is_loop, degree, volume = F.col("is_loop"), F.col("degree"), F.col("volume")
+    offers = reached.groupBy("src", degree, "community", volume).agg(
         F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("links"),
         F.max(F.when(is_loop, F.col("weight"))).alias("loop"),
     )
     is_home = F.col("loop").isNotNull()
     worth = (F.col("links") - degree / total * F.when(is_home, volume - degree).otherwise(volume)).alias("worth")
-    choices = offers.groupBy(F.col("src").alias("node"), degree).agg(
+    return offers.groupBy(F.col("src").alias("node"), degree).agg(
         F.max(F.struct(worth, is_home, F.xxhash64("community"), "community", volume)).alias("best"),
         F.max(F.when(is_home, F.struct(worth, "community", volume, "loop"))).alias("home"),
     )
 
+
+def _assess(along_arcs: Callable[[DataFrame], DataFrame], nodes: DataFrame, total: int, hubs: list[int]) -> _Division:
+    """Measure a division of the nodes, and find each one's best move."""
+    degree, is_hub = F.col("degree"), is_hot(["src"], hubs)
+    volumes = nodes.groupBy("community").agg(F.sum(degree).alias("volume"))
+    placed = lookup(nodes.select(F.col("node").alias("dst"), "community"), volumes, ["community"], "inner")
+    reached = along_arcs(placed).withColumn("is_loop", F.col("src") == F.col("dst")).drop("dst")
+    # Once a node's arcs lie together, neither grouping shuffles them again. A hub has too many for one task.
+    choices = _choices(reached.where(~is_hub).repartition("src"), total)
+    if hubs:
+        choices = choices.unionByName(_choices(reached.where(is_hub), total))
+
     def standing(side: str) -> Column:
         return F.array(f"{side}.volume", F.xxhash64(f"{side}.community"))
 
@@ -69,26 +82,18 @@ def _assess(arcs: DataFrame, nodes: DataFrame, total: int, hubs: list[int]) -> _
         choices.select("node", degree, "home.community", target, gain, merit),
         [_exact_sum(F.col("merit")), _exact_sum(F.col("gain")), F.max(F.struct("gain", "node"))["node"]],
     )
-    release(volumes)
     return _Division(stored, modularity / total, promise / total, keenest)
 
 
-def _local_moves(links: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
-    """Starting with every node alone, each ``node``'s ``community`` and what the modularity has gained."""
-    nodes = materialize(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
-    # A loop on every node makes its own community one of those that it is offered.
-    looped = links.union(nodes.select("node", "node", F.lit(0))).groupBy("src", "dst").sum("weight")
-    hubs = hot_keys(links, ["src"])
-    arcs = materialize(lookup(looped.toDF(*links.columns), nodes.toDF("src", "degree"), ["src"], "inner", hubs))
-    first = best = _assess(arcs, nodes.withColumn("community", F.col("node")), total, hubs)
-    share, idle = _MOVING_SHARE, 0
+def _improved(first: _Division, assess: Callable[[DataFrame], _Division], tolerance: float) -> _Division:
+    """Move nodes pass by pass, for as long as that raises the modularity."""
+    best, share, idle = first, _MOVING_SHARE, 0
     for number in itertools.count():
         if best.promise < tolerance or idle == _IDLE_PASSES:
-            release(arcs)
-            return best.nodes.select("node", "community"), best.modularity - first.modularity
+            return best
         moves = (F.xxhash64(F.lit(number), "node") / 2.0**64 + 0.5 < share) | (F.col("node") == best.keenest)
         moved = best.nodes.withColumn("community", F.when(moves, F.col("target")).otherwise(F.col("community")))
-        tried = _assess(arcs, moved, total, hubs)
+        tried = assess(moved)
         if tried.modularity > best.modularity:
             idle = idle + 1 if tried.modularity < best.modularity + tolerance else 0
             best, tried = tried, best
@@ -97,6 +102,23 @@ def _local_moves(links: DataFrame, total: int, tolerance: float) -> tuple[DataFr
         release(tried.nodes)
 
 
+def _local_moves(links: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
+    """Starting with every node alone, each ``node``'s ``community`` and what the modularity has gained."""
+    is_loop = F.col("src") == F.col("dst")
+    sums = F.sum("weight").alias("degree"), F.sum(F.when(is_loop, F.col("weight")).otherwise(0)).alias("loop")
+    nodes = materialize(links.groupBy(F.col("src").alias("node")).agg(*sums))
+    hubs = hot_keys(links, ["src"])
+    between = lookup(links.where(~is_loop), nodes.select(F.col("node").alias("src"), "degree"), ["src"], "inner", hubs)
+    # A loop on every node makes its own community one of those that it is offered.
+    arcs = materialize(between.unionByName(nodes.selectExpr("node AS src", "node AS dst", "loop AS weight", "degree")))
+    with repeated_lookup(arcs, ["dst"], hubs) as along_arcs:
+        assess = partial(_assess, along_arcs, total=total, hubs=hubs)
+        first = assess(nodes.withColumn("community", F.col("node")))
+        best = _improved(first, assess, tolerance)
+    release(arcs)
+    return best.nodes.select("node", "community"), best.modularity - first.modularity
+
+
 def louvain_communities(edges: DataFrame, tolerance: float = 0.003) -> DataFrame:
     """Each ``node`` with the smallest node and the ``size`` of its ``community``, which its own links connect.
 
@@ -105,7 +127,7 @@ def louvain_communities(edges: DataFrame, tolerance: float = 0.003) -> DataFrame
         tolerance: Gains in modularity below this are not worth further passes.
     """
     with short_lived(edges.sparkSession) as keep:
-        arcs = both_ways(edges).select("src", "dst", "weight")
+        arcs = both_ways(without_broadcasts(edges)).select("src", "dst", "weight")
         links, (total,) = materialize_measuring(arcs, [F.sum("weight")])
         original, members = links, links.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
         while total:
@@ -122,7 +144,7 @@ def louvain_communities(edges: DataFrame, tolerance: float = 0.003) -> DataFrame
         is_inside = F.col("src_community") == F.col("dst_community")
         kept = with_ends(original, members, "community").withColumn("dst", F.when(is_inside, F.col("dst")))
         parts = connected_components(kept.withColumn("dst", F.coalesce("dst", "src")).where("src <= dst"))
-        return keep(parts.toDF("node", "community", "size"))
+        return keep(on_session(parts.toDF("node", "community", "size"), edges.sparkSession))
 
 
 def describe_communities(edges: DataFrame, communities: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from riskloom.operators import graphs, ranks, velocity, versions
+from riskloom.operators import communities, graphs, ranks, velocity, versions
 from riskloom.session import private_session
 from riskloom.sources import scratch
 from riskloom.sources.deliveries import KeyedTable
@@ -16,14 +16,14 @@ from tests.support import assert_matches_statement, table_of
 UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
-def rows_out_of(result, kind):
+def rows_out_of(result, kind, metric="numOutputRows"):
     """The rows that each operator of a kind has put out while a result was collected."""
     counts, pending = [], [result._jdf.queryExecution().executedPlan()]
     while pending:
         operator = pending.pop()
         pending += [operator.children().apply(number) for number in range(operator.children().size())]
         if kind in operator.nodeName():
-            counts.append(operator.metrics().apply("numOutputRows").value())
+            counts.append(operator.metrics().apply(metric).value())
     return counts
 
 
@@ -102,6 +102,20 @@ def test_the_labels_of_rings_do_not_pass_through_broadcasts(spark, monkeypatch):
     assert sum(broadcast) <= 60_000 and rings.sparkSession is nodes.sparkSession
 
 
+def test_a_pass_of_the_community_search_shuffles_the_links_once(spark, monkeypatch):
+    def shuffled_by_pass(rows):
+        return sum(rows_out_of(rows, "Exchange", "shuffleRecordsWritten")) if "target" in rows.columns else 0
+
+    pairs = private_session(spark, UNAIDED).range(200 * 400).where("id % 20 < id DIV 20 % 20")
+    cliques = pairs.selectExpr("xxhash64(id DIV 400, id % 20)", "xxhash64(id DIV 400, id DIV 20 % 20)", "1L")
+    monkeypatch.setattr(scratch, "TINY_BYTES", -1)
+    shuffled = measure_stored_steps(monkeypatch, shuffled_by_pass)
+    links, total = graphs.both_ways(cliques.toDF("src", "dst", "weight")).drop("forward"), 200 * 20 * 19
+    found, _ = communities._local_moves(links, total, tolerance=1e-6)
+    assert [size for _, size in found.groupBy("community").count().collect()] == [20] * 200
+    assert 0 < max(shuffled) < 1.5 * total
+
+
 def test_one_old_posting_adds_only_its_own_days_of_history(spark, tmp_path):
     def add(*days):
         batch = table_of(spark, [(datetime(2025, 3, day),) for day in days], "posted_at timestamp_ntz")
