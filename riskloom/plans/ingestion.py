@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import intake, quality
+from riskloom.session import on_session, private_session
 from riskloom.sources import files
 from riskloom.sources.inputs import Inputs, typed
 from riskloom.sources.outputs import Outputs
 from riskloom.sources.schemas import CLIENTS, CORE_TABLES, COUNTRY_RATINGS, DOCUMENTS, FILE_LINES, TRANSACTIONS
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, small_task_options
 
 
 def ingest_transactions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,13 +19,15 @@ def ingest_transactions(spark: SparkSession, input_dir: str, output_dir: str | N
 
     Rows without a readable date form a partition of their own, in which the month is null.
     """
-    inputs, outputs, unreadable = Inputs(spark, input_dir), Outputs(spark, output_dir), Observation()
+    # Each task sorts all that it has read by month before it writes.
+    session = private_session(spark, small_task_options(Inputs(spark, input_dir).raw(TRANSACTIONS)))
+    inputs, outputs, unreadable = Inputs(session, input_dir), Outputs(spark, output_dir), Observation()
     feed = intake.typed_feed(inputs.raw(TRANSACTIONS), inputs.extract.date_format)
     by_month = feed.withColumn("transaction_month", F.trunc("transaction_date", "month"))
     counts = F.count_if("bad_amount").alias("unreadable amounts"), F.count_if("bad_date").alias("unreadable dates")
     stored = outputs.write("transactions", by_month.observe(unreadable, *counts), ["transaction_month"])
     outputs.report_counts("transactions", unreadable.get)
-    return stored.select(feed.columns)
+    return on_session(stored.select(feed.columns), spark)
 
 
 def parse_and_quarantine(inputs: Inputs, outputs: Outputs) -> DataFrame:

@@ -2,18 +2,26 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import communities, graphs, ranks, velocity, versions
+from riskloom.plans import ingestion
 from riskloom.session import private_session
 from riskloom.sources import scratch
 from riskloom.sources.deliveries import KeyedTable
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import CLIENT_UPDATES, CLIENTS, TRANSACTIONS
 from riskloom.streaming.alerts import add_to_history
-from tests.support import assert_matches_statement, table_of
+from tests.support import arrow_table, assert_matches_statement, table_of, transaction, write_inputs
 
 UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+ONE_CORE = {
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
 
 
 def rows_out_of(result, kind, metric="numOutputRows"):
@@ -123,3 +131,24 @@ def test_one_old_posting_adds_only_its_own_days_of_history(spark, tmp_path):
 
     add(*range(1, 30))
     assert sorted({posted_at.day for (posted_at,) in add(4, 30).collect()}) == [2, 3, 4, 5, 6, 28, 29, 30]
+
+
+@pytest.fixture(params=[20_000, 80_000])
+def long_feed(request, tmp_path, monkeypatch):
+    """Inputs whose feed holds every transaction twice and is worth many tasks."""
+    monkeypatch.setattr(scratch, "TASK_BYTES", 20_000)
+    folder = write_inputs(tmp_path / "in")
+    feed = arrow_table(TRANSACTIONS, [transaction(number // 2) for number in range(request.param)])
+    pq.write_table(feed, f"{folder}/kyc_transactions.parquet", row_group_size=1_000)
+    return folder
+
+
+def most_rows_from_one_task(result):
+    origins = result.select(F.spark_partition_id(), F.input_file_name()).toDF("task", "file")
+    return max(row["count"] for row in origins.groupBy("task", "file").count().collect())
+
+
+def test_a_longer_feed_is_stored_by_more_tasks_and_not_by_larger_ones(spark, long_feed):
+    stored = ingestion.ingest_transactions(private_session(spark, ONE_CORE), long_feed)
+    assert assert_matches_statement(stored, "ingest_transactions", long_feed) >= 20_000
+    assert most_rows_from_one_task(stored) <= 6_000
