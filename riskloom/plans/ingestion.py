@@ -65,5 +65,7 @@ def data_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def key_integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List repeated ids, unknown clients and countries, and clients with no document or several."""
-    inputs = Inputs(spark, input_dir).require(*CORE_TABLES)
-    return quality.key_problems(*map(inputs.raw, CORE_TABLES))
+    tables = map(Inputs(spark, input_dir).require(*CORE_TABLES).raw, CORE_TABLES)
+    # Nearly every transaction id is a group of its own, so a task holds as many counts as it gets rows.
+    inputs = Inputs(private_session(spark, small_task_options(*tables)), input_dir).require(*CORE_TABLES)
+    return on_session(materialize(quality.key_problems(*map(inputs.raw, CORE_TABLES))), spark)

@@ -152,3 +152,9 @@ def test_a_longer_feed_is_stored_by_more_tasks_and_not_by_larger_ones(spark, lon
     stored = ingestion.ingest_transactions(private_session(spark, ONE_CORE), long_feed)
     assert assert_matches_statement(stored, "ingest_transactions", long_feed) >= 20_000
     assert most_rows_from_one_task(stored) <= 6_000
+
+
+def test_the_ids_of_a_longer_feed_are_counted_by_more_tasks_and_not_by_larger_ones(spark, long_feed):
+    report = ingestion.key_integrity_report(private_session(spark, ONE_CORE), long_feed)
+    assert assert_matches_statement(report, "key_integrity_report", long_feed) >= 10_000
+    assert most_rows_from_one_task(report) <= 4_000
