client_aggregates_incremental: merge large deliveries into a snapshot

Symptom: Each month took longer to fold in than the one before, and the job read five times as many rows as the feed has.
Evidence: A month touches most clients but was stored as changes, so every merge scanned the month three times and all earlier versions of the table again. On a feed of 4.0M rows that was 12.7M of 20.8M rows read.
Fix: A delivery with at least a quarter of the snapshot's size is combined with the stored figures in one grouping and written as the new snapshot. Smaller deliveries and small tables still write only the touched clients.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1442 -> 813 s, shuffle 6.70 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.05 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6532 -> 3022 s, shuffle 40.45 -> 15.96 GB, spill 0.00 -> 0.00 GB, read 25.49 -> 12.19 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 1711 -> 814 s, shuffle 6.21 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 1.99 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -25,7 +25,7 @@ from riskloom.sources.schemas import (
     FILE_LINES,
     TRANSACTIONS,
 )
-from riskloom.sources.scratch import materialize, short_lived
+from riskloom.sources.scratch import materialize, one_partition, short_lived
 
 _OPENING = "opening"
 
@@ -83,11 +83,12 @@ def client_status_history(spark: SparkSession, input_dir: str, output_dir: str |
 def client_aggregates_incremental(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the new postings into the stored client aggregates, one month after another.
 
-    Only files that were not taken up before are opened, and only the clients that they touch are
-    written. Late postings of a folded month count; postings that are offered again do not.
+    Only files that were not taken up before are opened. A delivery writes only the clients that it
+    touches, or the whole table if it has a quarter of its size. Late postings of a folded month count;
+    postings that are offered again do not.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    totals = KeyedTable(spark, outputs.path("client_totals"), ["client_id"])
+    totals = KeyedTable(spark, outputs.path("client_totals"), ["client_id"], rewrite_from=0.25)
     postings, deliveries = new_postings(inputs, outputs.path("client_totals_record"), totals.applied)
     rated = enrichment.rate_destinations(postings, inputs.read(COUNTRY_RATINGS))
     by_month = activity.running_totals(rated, [F.max("posted_at").alias("last_posted_at")], by=["month"])
@@ -95,7 +96,7 @@ def client_aggregates_incremental(spark: SparkSession, input_dir: str, output_di
     with short_lived(spark):
         stored = materialize(by_month, partition_by=["month"])
         for month, delivery in deliveries.items():
-            totals.merge(delivery, stored.where(F.col("month") == month).drop("month"), changes.add_totals)
+            totals.merge(delivery, one_partition(stored, "month", month), changes.add_totals)
     folded = totals.read() if totals.applied else by_month
     folded = folded.withColumn("delivery_count", F.size("months").cast("bigint"))
     return activity.rounded_figures(folded, "delivery_count", "last_posted_at")

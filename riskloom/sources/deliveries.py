@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.sources import files
-from riskloom.sources.scratch import is_small, materialize
+from riskloom.sources.scratch import estimated_bytes, is_small, materialize
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -89,12 +89,25 @@ class KeyedTable(_DeliveryFolder):
     An upsert writes only the rows that it changes. After ``snapshot_every`` of them the whole table
     is written anew, which keeps reading cheap. A snapshot is stored in the order of its key, so a few
     keys are found by reading only the ranges that they lie in.
+
+    Args:
+        rewrite_from: The share of the snapshot's size from which a merge writes the whole table at once,
+            instead of changes that every later merge would have to read too. Its ``combine`` then gets
+            all stored rows, and has to leave those of the other keys as they are.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], snapshot_every: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        snapshot_every: int = 16,
+        rewrite_from: float | None = None,
+    ) -> None:
         super().__init__(spark, folder)
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self.rewrite_from = rewrite_from
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -133,9 +146,18 @@ class KeyedTable(_DeliveryFolder):
 
     def merge(self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``rows`` together with the stored rows of their keys; ``combine`` leaves one per key."""
-        if self._deliveries:
-            rows = rows.unionByName(self.read_keys(rows.select(self.key).distinct()))
-        self.upsert(delivery, combine(rows))
+        if not self._deliveries:
+            self.upsert(delivery, combine(rows))
+        elif self._is_worth_a_snapshot(rows):
+            self.replace(delivery, combine(rows.unionByName(self.read())))
+        else:
+            self.upsert(delivery, combine(rows.unionByName(self.read_keys(rows.select(self.key).distinct()))))
+
+    def _is_worth_a_snapshot(self, rows: DataFrame) -> bool:
+        live = self._live()
+        if self.rewrite_from is None or is_small(self._load(live)):
+            return False
+        return estimated_bytes(rows) >= self.rewrite_from * estimated_bytes(self._load(live[:1]))
 
     def _live(self) -> list[_Delivery]:
         """The latest snapshot and the changes that followed it."""

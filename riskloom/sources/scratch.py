@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.session import is_local, shuffle_partitions, with_options
-from riskloom.sources.files import on_file_system, replacing
+from riskloom.sources.files import exists, on_file_system, replacing
 
 # Up to this size a table counts as small even where automatic broadcasts are switched off, so that
 # the feed is never shuffled for the sake of the country ratings.
@@ -79,6 +79,16 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return stored, count
 
 
+def one_partition(stored: DataFrame, column: str, value: str) -> DataFrame:
+    """The other columns of one partition of a :func:`materialize` result.
+
+    Its folder is opened on its own, because Spark would give a filtered table the size of the whole.
+    """
+    spark, folder = stored.sparkSession, f"{_folders[stored]}/{column}={value}"
+    rows = stored.where(F.col(column) == value).drop(column)
+    return spark.read.schema(rows.schema).parquet(folder) if exists(spark, folder) else rows
+
+
 def _remove(spark: SparkSession, folder: str) -> None:
     file_system, made_here = on_file_system(spark, folder)
     file_system.delete(made_here, True)

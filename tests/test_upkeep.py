@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     client,
+    lowered_limits,
     transaction,
     write_inputs,
 )
@@ -100,6 +101,37 @@ def test_a_later_run_opens_only_new_files_and_counts_late_rows_once(spark, tmp_p
     assert spark.read.parquet(f"{out}/client_totals/*-changes-*").select("client_id").collect() == [(1,), (1,)]
 
 
+def kinds_of_deliveries(out):
+    return [folder.name.split("-")[1] for folder in sorted((out / "client_totals").iterdir())]
+
+
+def test_large_deliveries_leave_one_version_of_each_client_and_small_ones_only_changes(spark, tmp_path, as_if_large):
+    def month(number, clients):
+        amounts = {own: {"transaction_amount": str(own * 7_919 * number % 100_003 / 100)} for own in range(clients)}
+        return [posting(12 * own + number, own, number, 1) | amount for own, amount in amounts.items()]
+
+    feed = [*month(1, 4_000), *month(2, 3_000), *month(3, 2), *month(4, 5_000), *month(5, 1)]
+    folder = write_inputs(tmp_path / "in", kyc_transactions=feed)
+    figures = upkeep.client_aggregates_incremental(spark, folder, tmp_path / "out")
+    assert assert_matches_statement(figures, "client_aggregates_incremental", folder) == 5_000
+    assert kinds_of_deliveries(tmp_path / "out") == ["snapshot", "snapshot", "changes", "snapshot", "changes"]
+    assert spark.read.parquet(*figures.inputFiles()).count() == 5_001
+
+
+def test_rewriting_the_totals_treats_odd_rows_as_writing_changes_does(spark, tmp_path):
+    odd = [(1, 1, None), (1, 2, "abc"), (2, 1, "0.005"), (2, 1, "0.02"), (3, 1, "1e306"), (3, 2, "1e306")]
+    odd += [(None, 3, "5"), (4, 4, "-7.5")]
+    feed = [posting(n, own, month, 1) | {"transaction_amount": amount} for n, (own, month, amount) in enumerate(odd)]
+    folder = write_inputs(tmp_path / "in", kyc_transactions=[*feed, feed[-1]])
+    changed = upkeep.client_aggregates_incremental(spark, folder, tmp_path / "changed").collect()
+    with lowered_limits(spark):
+        for _ in range(2):
+            rewritten = upkeep.client_aggregates_incremental(spark, folder, tmp_path / "rewritten").collect()
+    assert kinds_of_deliveries(tmp_path / "changed") == ["snapshot", *["changes"] * 3]
+    assert kinds_of_deliveries(tmp_path / "rewritten") == ["snapshot"] * 4
+    assert sorted(map(repr, rewritten)) == sorted(map(repr, changed)) and len(changed) == 4
+
+
 def test_a_feed_file_may_grow_in_mid_month_but_not_change_its_past(spark, tmp_path):
     def after(*feed):
         return folded(spark, write_inputs(tmp_path / "in", kyc_transactions=feed), tmp_path / "out")
