scheme_monitoring_run: let each detector read only its kind of rows

Symptom: The job read more than ten times as many rows as the feed has.
Evidence: All six detectors scanned the whole parsed feed, 24.0M of 42.9M rows read on a feed of 4.0M. Three of them keep only transfers between two clients, and one only deposits just under the threshold.
Fix: The parsed feed is stored in one folder per kind, without sorting it, and those four detectors open only their own folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1755 -> 1580 s, shuffle 5.17 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.40 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7959 -> 6710 s, shuffle 33.19 -> 33.48 GB, spill 6.55 -> 5.85 GB, read 21.00 -> 14.11 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1074 -> 1107 MB; with hot keys, at 1 GB of input CPU 1719 -> 1612 s, shuffle 5.06 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.44 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -32,13 +32,17 @@ def _small_transfers(transactions: DataFrame) -> DataFrame:
     return small.withColumnRenamed("counterparty_id", "receiver_id")
 
 
+def is_near_deposit() -> Column:
+    """Whether a transaction is a deposit just under the large-amount threshold."""
+    return (F.col("transaction_type") == "Deposit") & F.col("transaction_amount").between(NEAR_AMOUNT, LARGE_AMOUNT)
+
+
 def structuring(transactions: DataFrame, days: int = 7, min_deposits: int = 3) -> DataFrame:
     """Periods of ``days`` days in which a client makes several deposits just under the threshold."""
     amount = F.col("transaction_amount")
-    near_deposit = (F.col("transaction_type") == "Deposit") & amount.between(NEAR_AMOUNT, LARGE_AMOUNT)
     period = by_day("client_id", "window_end").rangeBetween(1 - days, 0)
     return (
-        settled(transactions.where(near_deposit))
+        settled(transactions.where(is_near_deposit()))
         .groupBy("client_id", F.col("transaction_date").alias("window_end"))
         .agg(F.count("*").alias("count"), F.sum(to_cents(amount)).alias("cents"))
         .select(

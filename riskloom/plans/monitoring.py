@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import alert_cases, behaviour, change_points, schemes
 from riskloom.operators.activity import dated
 from riskloom.plans import views
-from riskloom.session import side_by_side
+from riskloom.session import on_session, side_by_side, with_options
 from riskloom.settings import DEFAULTS, Settings
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.outputs import Outputs
@@ -26,6 +26,9 @@ _MONITORED = (
     "status",
 )
 
+# With a file open for each of the three kinds of transactions, a task need not sort its rows to store them apart.
+_UNSORTED_KINDS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def client_behaviour_baseline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each client's usual amounts, the rhythm of its payments and their usual destination."""
@@ -90,8 +93,17 @@ def circular_flows(spark: SparkSession, input_dir: str) -> DataFrame:
     return schemes.circles(Inputs(spark, input_dir).read(TRANSACTIONS))
 
 
+def _stored_by_kind(feed: DataFrame) -> DataFrame:
+    """The feed in one folder per ``kind``, so that a detector of one kind reads none of the other rows."""
+    between_two = (F.col("transaction_type") == "Transfer") & (F.col("client_id") != F.col("counterparty_id"))
+    kind = F.when(between_two, "transfer").when(schemes.is_near_deposit(), "near_deposit").otherwise("other")
+    stored = materialize(with_options(feed.withColumn("kind", kind), _UNSORTED_KINDS), partition_by=["kind"])
+    return on_session(stored, feed.sparkSession)
+
+
 def _detectors(feed: DataFrame, inputs: Inputs, settings: Settings) -> dict[str, Callable[[], DataFrame]]:
     """For each pattern, a function that finds the clients and dates at which it shows."""
+    transfers, near_deposits = (feed.where(F.col("kind") == kind) for kind in ("transfer", "near_deposit"))
 
     def shifts() -> DataFrame:
         reviewed = behaviour.shifts_after_review(feed, inputs.read(REVIEW_CASES), settings.as_of)
@@ -99,11 +111,11 @@ def _detectors(feed: DataFrame, inputs: Inputs, settings: Settings) -> dict[str,
 
     return {
         "burst": lambda: behaviour.bursts(feed).select("client_id", "transaction_date"),
-        "circle": lambda: schemes.circles(feed).select("client_a", "opened_on"),
-        "round_trip": lambda: schemes.round_trips(feed).select("client_id", "transaction_date"),
+        "circle": lambda: schemes.circles(transfers).select("client_a", "opened_on"),
+        "round_trip": lambda: schemes.round_trips(transfers).select("client_id", "transaction_date"),
         "shift": shifts,
-        "smurfing": lambda: schemes.fan_in(feed, inputs.read(CLIENTS)).select("receiver_id", "window_end"),
-        "structuring": lambda: schemes.structuring(feed).select("client_id", "window_end"),
+        "smurfing": lambda: schemes.fan_in(transfers, inputs.read(CLIENTS)).select("receiver_id", "window_end"),
+        "structuring": lambda: schemes.structuring(near_deposits).select("client_id", "window_end"),
     }
 
 
@@ -116,7 +128,7 @@ def scheme_monitoring_run(
     which is known by its client and first date.
     """
     inputs, outputs = Inputs(spark, input_dir).require(*CORE_TABLES, REVIEW_CASES), Outputs(spark, output_dir)
-    detectors = _detectors(materialize(dated(inputs.read(TRANSACTIONS).select(*_MONITORED))), inputs, settings)
+    detectors = _detectors(_stored_by_kind(dated(inputs.read(TRANSACTIONS).select(*_MONITORED))), inputs, settings)
     found = dict(zip(detectors, side_by_side(spark, *detectors.values())))
     alerts = outputs.write("scheme_alerts", alert_cases.alerts_by_case(found))
     return outputs.write("scheme_cases", alert_cases.cases(alerts, views.scored_clients(inputs, settings)))

@@ -6,15 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import communities, graphs, ranks, velocity, versions
-from riskloom.plans import ingestion
-from riskloom.session import private_session
+from riskloom.operators import communities, graphs, ranks, schemes, velocity, versions
+from riskloom.plans import ingestion, monitoring
+from riskloom.session import on_session, private_session
 from riskloom.sources import scratch
 from riskloom.sources.deliveries import KeyedTable
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import CLIENT_UPDATES, CLIENTS, TRANSACTIONS
 from riskloom.streaming.alerts import add_to_history
-from tests.support import arrow_table, assert_matches_statement, table_of, transaction, write_inputs
+from tests.support import arrow_table, assert_matches_statement, table_of, transaction, transfer, write_inputs
 
 UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 ONE_CORE = {
@@ -133,6 +133,29 @@ def test_one_old_posting_adds_only_its_own_days_of_history(spark, tmp_path):
     assert sorted({posted_at.day for (posted_at,) in add(4, 30).collect()}) == [2, 3, 4, 5, 6, 28, 29, 30]
 
 
+def test_a_detector_reads_only_its_own_kind_of_transactions(spark, tmp_path, monkeypatch):
+    def rows_scanned(name, detector):
+        def measuring(rows, *others):
+            counted = on_session(rows, private_session(spark, UNAIDED)).select("transaction_id")
+            counted.collect()
+            scanned[name] = sum(rows_out_of(counted, "Scan parquet"))
+            return detector(rows, *others)
+
+        return measuring
+
+    scanned = {}
+    for name in ("circles", "round_trips", "fan_in", "structuring"):
+        monkeypatch.setattr(schemes, name, rows_scanned(name, getattr(schemes, name)))
+    returned = [transfer(1, 2, 3), transfer(2, 3, 2), transfer(2, 3, 2)]
+    deposits = [transaction(10 + number, transaction_amount="9500") for number in range(4)]
+    odd = [transfer(20, 4, 4), transfer(21, 4, None), transfer(22, None, 4), transfer(23, 2, 3, day=None)]
+    odd += [transaction(24, transaction_type=None), transaction(25, transaction_amount=None)]
+    folder = write_inputs(tmp_path, kyc_transactions=[*returned, *deposits, *odd, *map(transaction, range(100, 200))])
+    cases = monitoring.scheme_monitoring_run(spark, folder)
+    assert assert_matches_statement(cases, "scheme_monitoring_run", folder) == 2
+    assert scanned == {"circles": 3, "round_trips": 3, "fan_in": 3, "structuring": 4}
+
+
 @pytest.fixture(params=[20_000, 80_000])
 def long_feed(request, tmp_path, monkeypatch):
     """Inputs whose feed holds every transaction twice and is worth many tasks."""
