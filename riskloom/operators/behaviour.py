client_behaviour_baseline: spread only busy clients over extra shuffles

Symptom: The job shuffled 364 MB for an 82 MB feed.
Evidence: Every client went through the value bands and two-step groupings that guard against a very busy one. For an ordinary client these combine almost nothing, so after the removal of repeats its rows were shuffled eight more times, 30.1M records in all for a feed of 4.0M rows.
Fix: Busy clients are found first and keep the banded percentiles and counted days and destinations. The others are shuffled once for their amounts and once for their rhythm and destination.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1135 -> 705 s, shuffle 3.89 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.90 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 5590 -> 2109 s, shuffle 23.71 -> 4.27 GB, spill 7.58 -> 0.00 GB, read 7.33 -> 5.40 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 1191 -> 268 MB; with hot keys, at 1 GB of input CPU 1060 -> 694 s, shuffle 3.42 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.92 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -1,7 +1,7 @@
 """Each client's usual behaviour, and departures from it.
 
-Transactions are reduced to one row per client and day before any window runs over them. A client
-with a third of all rows thus brings no more rows into a window than the calendar has days.
+A busy client's transactions are reduced to one row per day, or per destination, before any window runs
+over them. A client with a third of all rows thus brings no more rows into a window than there are of those.
 """
 
 from datetime import date, timedelta
@@ -13,8 +13,9 @@ from riskloom.functions.dates import by_day, day_of
 from riskloom.functions.money import money_sum, to_cents
 from riskloom.operators.activity import dated, each_once, settled
 from riskloom.operators.enrichment import with_rated_name, with_rating
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import hot_keys, is_hot, lookup
 from riskloom.operators.ranks import percentiles
+from riskloom.session import shuffle_partitions
 from riskloom.sources.scratch import reusable
 
 SPENDING_TYPES = ("Withdrawal", "Transfer", "Investment")
@@ -22,38 +23,54 @@ SPENDING_TYPES = ("Withdrawal", "Transfer", "Investment")
 _CLIENT_DAY = ["client_id", "transaction_date"]
 
 
-def baselines(transactions: DataFrame) -> DataFrame:
-    """Each client's exact median and 90th-percentile amount, rhythm and most frequent destination."""
-    moves = reusable(settled(transactions, "destination_country").drop("transaction_id"))
-    amounts = percentiles(moves, ["client_id"], "transaction_amount", {"median_amount": 0.5, "p90_amount": 0.9})
+def _habits(ordinary: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each client's rhythm and ``usual`` destination, in one shuffle.
+
+    The ``busy`` clients' rows are counted first, into one row per day and one per destination.
+    """
+    destination, client_destination = F.col("destination_country"), ["client_id", "destination_country"]
+    tallies = busy.groupingSets([_CLIENT_DAY, client_destination], *_CLIENT_DAY, "destination_country").count()
+    rows = ordinary.select(*_CLIENT_DAY, destination, F.lit(1).alias("count")).unionByName(tallies)
     gap = F.datediff("transaction_date", F.lag("transaction_date").over(by_day("client_id")))
-    rhythm = (
-        moves.select(_CLIENT_DAY)
-        .distinct()
-        .withColumn("gap", gap)
-        .groupBy("client_id")
-        .agg(F.count("*").alias("active_days"), F.percentile("gap", 0.5).alias("median_gap_days"))
-    )
-    favourites = (
-        moves.groupBy("client_id", "destination_country")
-        .agg((-F.count("destination_country")).alias("minus_count"))
+    visits = F.sum(F.when(destination.isNotNull(), F.col("count")).otherwise(0))
+    return (
+        # Rows this narrow shrink so much in a shuffle that Spark would merge them into too large tasks.
+        rows.repartition(shuffle_partitions(rows.sparkSession), "client_id")
+        .withColumns({"gap": gap, "minus_count": -visits.over(Window.partitionBy(client_destination))})
+        .withColumn("gap", F.nullif("gap", F.lit(0)))
         .groupBy("client_id")
-        .agg(F.min(F.struct("minus_count", "destination_country")).alias("usual"))
+        .agg(
+            (F.count("gap") + 1).alias("active_days"),
+            F.percentile("gap", 0.5).alias("median_gap_days"),
+            F.min(F.struct("minus_count", destination)).alias("usual"),
+        )
     )
+
+
+def baselines(transactions: DataFrame) -> DataFrame:
+    """Each client's exact median and 90th-percentile amount, rhythm and most frequent destination.
+
+    Only clients with too many rows for one task take the extra shuffles that spread them over many.
+    """
+    moves = reusable(settled(transactions, "destination_country").drop("transaction_id"))
+    is_busy = is_hot(["client_id"], hot_keys(moves, ["client_id"]))
+    ordinary, busy = moves.where(~is_busy), reusable(moves.where(is_busy))
+    shares = {"median_amount": 0.5, "p90_amount": 0.9}
+    amounts = percentiles(ordinary, ["client_id"], "transaction_amount", shares, small_groups=True).unionByName(
+        percentiles(busy, ["client_id"], "transaction_amount", shares)
+    )
+    # Shuffling one row per client keeps the sorts of both sides out of the join's tasks.
+    amounts, habits = (side.hint("rebalance", "client_id") for side in (amounts, _habits(ordinary, busy)))
     visits = -F.col("usual.minus_count")
-    return (
-        amounts.join(rhythm, "client_id")
-        .join(favourites, "client_id")
-        .select(
-            "client_id",
-            F.col("group_size").alias("transaction_count"),
-            "median_amount",
-            "p90_amount",
-            "active_days",
-            "median_gap_days",
-            F.col("usual.destination_country").alias("usual_destination"),
-            F.when(visits > 0, visits / F.col("group_size")).alias("usual_destination_share"),
-        )
+    return amounts.join(habits, "client_id").select(
+        "client_id",
+        F.col("group_size").alias("transaction_count"),
+        "median_amount",
+        "p90_amount",
+        "active_days",
+        "median_gap_days",
+        F.col("usual.destination_country").alias("usual_destination"),
+        F.when(visits > 0, visits / F.col("group_size")).alias("usual_destination_share"),
     )
 
 

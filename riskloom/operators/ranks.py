@@ -5,7 +5,9 @@ into narrow bands of value first. A histogram of the bands, whose number is boun
 rows precede each band, and only single bands are ever sorted.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -50,6 +52,16 @@ def _positions(banded: DataFrame, bands: DataFrame, keys: Sequence[str], value:
     return values.select(*keys, value, "weight", "group_size", (F.col("band_start") + within_band).alias("below"))
 
 
+def _plain_positions(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
+    """What :func:`_positions` tells of a value, for every row of groups that are each sorted by one task."""
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = rows.where(reduce(operator.and_, (F.col(name).isNotNull() for name in (*keys, value))))
+    weighted = known.select(*keys, value, (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    group_size, below = F.sum("weight").over(whole_group), _preceding("weight", ordered)
+    return weighted.withColumns({"group_size": group_size, "below": below})
+
+
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """One row per non-null key and value: its ``weight``, the ``group_size`` and the rows ``below`` it.
 
@@ -67,20 +79,26 @@ def percentiles(
     shares: Mapping[str, float],
     weight: str | None = None,
     interpolate: bool = True,
+    small_groups: bool = False,
 ) -> DataFrame:
     """One row per non-null key with its ``group_size`` and one exact percentile per named share.
 
     Args:
         weight: A column that says how many rows each row stands for.
         interpolate: Whether a percentile between two values is interpolated linearly or is the lower one.
+        small_groups: Whether one task can sort any group. That needs no bands, and a single shuffle.
     """
     spots = {name: (F.col("group_size") - 1) * share for name, share in shares.items()}
-    needed = F.array(*(bound(spot) for spot in spots.values() for bound in (F.floor, F.ceil)))
-    start = F.col("band_start")
-    banded = _banded(rows, keys, value, weight)
-    bands = _histogram(banded, keys).where(
-        F.exists(needed, lambda position: position.between(start, start + F.col("band_size") - 1))
-    )
+    if small_groups:
+        positions = _plain_positions(rows, keys, value, weight)
+    else:
+        needed = F.array(*(bound(spot) for spot in spots.values() for bound in (F.floor, F.ceil)))
+        start = F.col("band_start")
+        banded = _banded(rows, keys, value, weight)
+        bands = _histogram(banded, keys).where(
+            F.exists(needed, lambda position: position.between(start, start + F.col("band_size") - 1))
+        )
+        positions = _positions(banded, bands, keys, value)
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(position.between(F.col("below"), F.col("below") + F.col("weight") - 1), F.col(value)))
@@ -90,7 +108,7 @@ def percentiles(
         return lower + (value_at(F.ceil(spot)) - lower) * (spot - F.floor(spot)) if interpolate else lower
 
     results = (percentile(spot).alias(name) for name, spot in spots.items())
-    return _positions(banded, bands, keys, value).groupBy(*keys, "group_size").agg(*results)
+    return positions.groupBy(*keys, "group_size").agg(*results)
 
 
 def in_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -54,6 +54,8 @@ def test_percentiles_and_ranks_are_exact(spark, as_if_large):
         found = ranks.percentiles(rows, ["name"], "value", shares, "copies", interpolate)
         quantiles = {name: np.quantile(values, list(shares.values()), method=method) for name, values in groups.items()}
         assert_same_rows(found.collect(), [(name, len(groups[name]), *own.tolist()) for name, own in quantiles.items()])
+        plain = ranks.percentiles(rows, ["name"], "value", shares, "copies", interpolate, small_groups=True)
+        assert sorted(plain.collect()) == sorted(found.collect())
     for row in ranks.value_ranks(rows, ["name"], "value", "copies").collect():
         assert row.below == sum(value < row.value for value in groups[row.name])
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import communities, graphs, ranks, schemes, velocity, versions
+from riskloom.operators import communities, graphs, joins, ranks, schemes, velocity, versions
 from riskloom.plans import ingestion, monitoring
 from riskloom.session import on_session, private_session
 from riskloom.sources import scratch
@@ -156,6 +156,40 @@ def test_a_detector_reads_only_its_own_kind_of_transactions(spark, tmp_path, mon
     assert scanned == {"circles": 3, "round_trips": 3, "fan_in": 3, "structuring": 4}
 
 
+def test_a_baseline_shuffles_ordinary_rows_twice_and_only_counts_of_a_busy_client(spark, tmp_path, monkeypatch):
+    def payment(number, owner):
+        day = (datetime(2025, 1, 1) + timedelta(days=number % 97)).date()
+        return transaction(number, client_id=owner, transaction_amount=str(1 + number % 991), transaction_date=str(day))
+
+    monkeypatch.setattr(scratch, "TINY_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1_000)
+    feed = [payment(number, 1 + number % 500 if number < 20_000 else 0) for number in range(25_000)]
+    folder = write_inputs(tmp_path, kyc_transactions=feed)
+    baselines = monitoring.client_behaviour_baseline(private_session(spark, UNAIDED), folder)
+    assert assert_matches_statement(baselines, "client_behaviour_baseline", folder) == 501
+    large = [rows for rows in rows_out_of(baselines, "Exchange", "shuffleRecordsWritten") if rows >= 5_000]
+    assert sorted(large) == [20_000, 20_000 + 97 + 1]
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 5, 100])
+def test_a_baseline_of_odd_rows_is_the_same_whichever_clients_are_busy(spark, tmp_path, monkeypatch, hot_key_rows):
+    def paid(number, owner, day, destination, amount="10"):
+        fields = {"transaction_date": day and f"2025-03-{day:02}", "destination_country": destination}
+        return transaction(number, client_id=owner, transaction_amount=amount, **fields)
+
+    monkeypatch.setattr(scratch, "TINY_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    feed = [paid(1, 1, 1, None), paid(2, 1, 1, None), paid(3, 1, 2, None), paid(4, 1, 5, "b"), paid(5, 1, 5, "B", "20")]
+    feed += [paid(6, 2, 1, None), paid(7, 2, 1, None), paid(8, 3, 1, ""), paid(8, 3, 1, ""), paid(8, 3, 9, "", "30")]
+    feed += [paid(9, None, 1, "b"), paid(10, 4, None, "b"), paid(11, 4, 1, "b", None), paid(12, 4, 1, "b", "-1")]
+    folder = write_inputs(tmp_path, kyc_transactions=feed)
+    assert sorted(monitoring.client_behaviour_baseline(private_session(spark, UNAIDED), folder).collect()) == [
+        (1, 5, 10.0, 16.0, 3, 2.0, "B", 0.2),
+        (2, 2, 10.0, 10.0, 1, None, None, None),
+        (3, 2, 20.0, 28.0, 2, 8.0, "", 1.0),
+    ]
+
+
 @pytest.fixture(params=[20_000, 80_000])
 def long_feed(request, tmp_path, monkeypatch):
     """Inputs whose feed holds every transaction twice and is worth many tasks."""
