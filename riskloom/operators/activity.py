client_behaviour_baseline: shuffle an ordinary client's rows once

Symptom: The job shuffled 142 MB for a feed of 0.08 GB.
Evidence: On that feed of 4.0M rows, transactions were shuffled three times: to drop repeats (66 MB), for the amounts (28 MB), and for rhythm and destination (39 MB).
Fix: Busy clients are found on the feed and keep their spread-out steps. The others are shuffled once by client, over a number of tasks that grows with the feed; repeats are dropped and all figures taken there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1135 -> 705 s, shuffle 3.89 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.90 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 5590 -> 2109 s, shuffle 23.71 -> 4.27 GB, spill 7.58 -> 0.00 GB, read 7.33 -> 5.40 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 1191 -> 268 MB; with hot keys, at 1 GB of input CPU 1060 -> 694 s, shuffle 3.42 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.92 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -7,7 +7,7 @@ of all rows sends one row per task, like any other.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.catalog import LARGE_AMOUNT
@@ -33,9 +33,18 @@ def is_large() -> Column:
     return F.col("transaction_amount") > LARGE_AMOUNT
 
 
-def each_once(transactions: DataFrame, *columns: str | Column) -> DataFrame:
-    """The id and the given columns of every transaction, once however often the feed repeats it."""
-    return transactions.select("transaction_id", *columns).distinct()
+def each_once(transactions: DataFrame, *columns: str | Column, client_tasks: int | None = None) -> DataFrame:
+    """The id and the given columns of every transaction, once however often the feed repeats it.
+
+    Args:
+        client_tasks: Deal the rows by ``client_id`` to this many tasks and sort them by ``columns``, so that
+            later steps per client need no shuffle. Only for clients whose rows fit into one task.
+    """
+    rows = transactions.select("transaction_id", *columns)
+    if client_tasks is None:
+        return rows.distinct()
+    copy = F.row_number().over(Window.partitionBy(*columns, "transaction_id").orderBy("transaction_id"))
+    return rows.repartition(client_tasks, "client_id").withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
 def dated(transactions: DataFrame) -> DataFrame:
@@ -44,10 +53,11 @@ def dated(transactions: DataFrame) -> DataFrame:
     return typed.where("client_id IS NOT NULL AND transaction_date IS NOT NULL")
 
 
-def settled(transactions: DataFrame, *columns: str) -> DataFrame:
+def settled(transactions: DataFrame, *columns: str, client_tasks: int | None = None) -> DataFrame:
     """Money that really moved: completed, dated, positive transactions of a client, each once."""
     moved = computed_once(transactions, "transaction_amount").where("status = 'Completed' AND transaction_amount > 0")
-    return each_once(dated(moved), "client_id", "transaction_date", "transaction_amount", *columns)
+    kept = "client_id", "transaction_date", "transaction_amount", *columns
+    return each_once(dated(moved), *kept, client_tasks=client_tasks)
 
 
 def transfers(transactions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ over them. A client with a third of all rows thus brings no more rows into a win
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import by_day, day_of
@@ -16,53 +16,62 @@ from riskloom.operators.enrichment import with_rated_name, with_rating
 from riskloom.operators.joins import hot_keys, is_hot, lookup
 from riskloom.operators.ranks import percentiles
 from riskloom.session import shuffle_partitions
-from riskloom.sources.scratch import reusable
+from riskloom.sources.scratch import TASK_BYTES, estimated_bytes, reusable
 
 SPENDING_TYPES = ("Withdrawal", "Transfer", "Investment")
 
 _CLIENT_DAY = ["client_id", "transaction_date"]
+_CLIENT_DESTINATION = ["client_id", "destination_country"]
+_AMOUNT_SHARES = {"median_amount": 0.5, "p90_amount": 0.9}
 
 
-def _habits(ordinary: DataFrame, busy: DataFrame) -> DataFrame:
-    """Each client's rhythm and ``usual`` destination, in one shuffle.
-
-    The ``busy`` clients' rows are counted first, into one row per day and one per destination.
-    """
-    destination, client_destination = F.col("destination_country"), ["client_id", "destination_country"]
-    tallies = busy.groupingSets([_CLIENT_DAY, client_destination], *_CLIENT_DAY, "destination_country").count()
-    rows = ordinary.select(*_CLIENT_DAY, destination, F.lit(1).alias("count")).unionByName(tallies)
-    gap = F.datediff("transaction_date", F.lag("transaction_date").over(by_day("client_id")))
-    visits = F.sum(F.when(destination.isNotNull(), F.col("count")).otherwise(0))
-    return (
-        # Rows this narrow shrink so much in a shuffle that Spark would merge them into too large tasks.
-        rows.repartition(shuffle_partitions(rows.sparkSession), "client_id")
-        .withColumns({"gap": gap, "minus_count": -visits.over(Window.partitionBy(client_destination))})
-        .withColumn("gap", F.nullif("gap", F.lit(0)))
-        .groupBy("client_id")
-        .agg(
-            (F.count("gap") + 1).alias("active_days"),
-            F.percentile("gap", 0.5).alias("median_gap_days"),
-            F.min(F.struct("minus_count", destination)).alias("usual"),
-        )
+def _with_gaps_and_visits(rows: DataFrame, count: Column) -> DataFrame:
+    """Give each day's first row the ``gap`` since the client's last day, and each row its destination's ``visits``."""
+    previous_day = F.lag("transaction_date").over(Window.partitionBy("client_id").orderBy("transaction_date"))
+    visits = F.sum(F.when(F.col("destination_country").isNotNull(), count).otherwise(0))
+    with_gaps = rows.withColumn("gap", F.datediff("transaction_date", previous_day))
+    return with_gaps.withColumns(
+        {"gap": F.nullif("gap", F.lit(0)), "visits": visits.over(Window.partitionBy(_CLIENT_DESTINATION))}
     )
 
 
+def _habits() -> list[Column]:
+    """A client's rhythm and ``usual`` destination, as aggregates over :func:`_with_gaps_and_visits`."""
+    return [
+        (F.count("gap") + 1).alias("active_days"),
+        F.percentile("gap", 0.5).alias("median_gap_days"),
+        F.min(F.struct((-F.col("visits")).alias("minus_count"), "destination_country")).alias("usual"),
+    ]
+
+
+def _ordinary_figures(transactions: DataFrame) -> DataFrame:
+    """The amounts and habits of clients whose rows fit into one task, in a single shuffle."""
+    usual_tasks = max(shuffle_partitions(transactions.sparkSession), estimated_bytes(transactions) // TASK_BYTES)
+    # A task sorts its rows by day, by destination and by amount, so it gets a third of the usual share.
+    moves = settled(transactions, "destination_country", client_tasks=3 * usual_tasks)
+    rows = _with_gaps_and_visits(moves, F.lit(1))
+    return percentiles(rows, ["client_id"], "transaction_amount", _AMOUNT_SHARES, small_groups=True, further=_habits())
+
+
+def _busy_figures(transactions: DataFrame) -> DataFrame:
+    """The amounts and habits of busy clients, from bands of value and from counts per day and per destination."""
+    moves = reusable(settled(transactions, "destination_country").drop("transaction_id"))
+    amounts = percentiles(moves, ["client_id"], "transaction_amount", _AMOUNT_SHARES)
+    tallies = moves.groupingSets([_CLIENT_DAY, _CLIENT_DESTINATION], *_CLIENT_DAY, "destination_country").count()
+    habits = _with_gaps_and_visits(tallies, F.col("count")).groupBy("client_id").agg(*_habits())
+    # Shuffling one row per client keeps the sorts of both sides out of the join's tasks.
+    return amounts.hint("rebalance", "client_id").join(habits.hint("rebalance", "client_id"), "client_id")
+
+
 def baselines(transactions: DataFrame) -> DataFrame:
     """Each client's exact median and 90th-percentile amount, rhythm and most frequent destination.
 
     Only clients with too many rows for one task take the extra shuffles that spread them over many.
     """
-    moves = reusable(settled(transactions, "destination_country").drop("transaction_id"))
-    is_busy = is_hot(["client_id"], hot_keys(moves, ["client_id"]))
-    ordinary, busy = moves.where(~is_busy), reusable(moves.where(is_busy))
-    shares = {"median_amount": 0.5, "p90_amount": 0.9}
-    amounts = percentiles(ordinary, ["client_id"], "transaction_amount", shares, small_groups=True).unionByName(
-        percentiles(busy, ["client_id"], "transaction_amount", shares)
-    )
-    # Shuffling one row per client keeps the sorts of both sides out of the join's tasks.
-    amounts, habits = (side.hint("rebalance", "client_id") for side in (amounts, _habits(ordinary, busy)))
+    is_busy = is_hot(["client_id"], hot_keys(transactions, ["client_id"]))
+    figures = _ordinary_figures(transactions.where(~is_busy)).unionByName(_busy_figures(transactions.where(is_busy)))
     visits = -F.col("usual.minus_count")
-    return amounts.join(habits, "client_id").select(
+    return figures.select(
         "client_id",
         F.col("group_size").alias("transaction_count"),
         "median_amount",

@@ -57,7 +57,7 @@ def _plain_positions(rows: DataFrame, keys: Sequence[str], value: str, weight: s
     ordered = Window.partitionBy(*keys).orderBy(value)
     whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = rows.where(reduce(operator.and_, (F.col(name).isNotNull() for name in (*keys, value))))
-    weighted = known.select(*keys, value, (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    weighted = known.withColumn("weight", F.col(weight) if weight else F.lit(1))
     group_size, below = F.sum("weight").over(whole_group), _preceding("weight", ordered)
     return weighted.withColumns({"group_size": group_size, "below": below})
 
@@ -80,6 +80,7 @@ def percentiles(
     weight: str | None = None,
     interpolate: bool = True,
     small_groups: bool = False,
+    further: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per non-null key with its ``group_size`` and one exact percentile per named share.
 
@@ -87,6 +88,7 @@ def percentiles(
         weight: A column that says how many rows each row stands for.
         interpolate: Whether a percentile between two values is interpolated linearly or is the lower one.
         small_groups: Whether one task can sort any group. That needs no bands, and a single shuffle.
+        further: With ``small_groups``, other aggregates to take in the same pass over the rows that have a value.
     """
     spots = {name: (F.col("group_size") - 1) * share for name, share in shares.items()}
     if small_groups:
@@ -108,7 +110,7 @@ def percentiles(
         return lower + (value_at(F.ceil(spot)) - lower) * (spot - F.floor(spot)) if interpolate else lower
 
     results = (percentile(spot).alias(name) for name, spot in spots.items())
-    return positions.groupBy(*keys, "group_size").agg(*results)
+    return positions.groupBy(*keys, "group_size").agg(*results, *further)
 
 
 def in_stretches(rows: DataFrame, order: Sequence[str]) -> DataFrame:

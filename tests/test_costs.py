@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import communities, graphs, joins, ranks, schemes, velocity, versions
+from riskloom.operators import activity, communities, graphs, joins, ranks, schemes, velocity, versions
 from riskloom.plans import ingestion, monitoring
 from riskloom.session import on_session, private_session
 from riskloom.sources import scratch
@@ -156,7 +156,7 @@ def test_a_detector_reads_only_its_own_kind_of_transactions(spark, tmp_path, mon
     assert scanned == {"circles": 3, "round_trips": 3, "fan_in": 3, "structuring": 4}
 
 
-def test_a_baseline_shuffles_ordinary_rows_twice_and_only_counts_of_a_busy_client(spark, tmp_path, monkeypatch):
+def test_a_baseline_shuffles_ordinary_rows_once_and_only_counts_of_a_busy_client(spark, tmp_path, monkeypatch):
     def payment(number, owner):
         day = (datetime(2025, 1, 1) + timedelta(days=number % 97)).date()
         return transaction(number, client_id=owner, transaction_amount=str(1 + number % 991), transaction_date=str(day))
@@ -168,7 +168,16 @@ def test_a_baseline_shuffles_ordinary_rows_twice_and_only_counts_of_a_busy_clien
     baselines = monitoring.client_behaviour_baseline(private_session(spark, UNAIDED), folder)
     assert assert_matches_statement(baselines, "client_behaviour_baseline", folder) == 501
     large = [rows for rows in rows_out_of(baselines, "Exchange", "shuffleRecordsWritten") if rows >= 5_000]
-    assert sorted(large) == [20_000, 20_000 + 97 + 1]
+    assert large == [20_000]
+
+
+@pytest.mark.parametrize("client_tasks", [None, 3])
+def test_only_whole_copies_are_dropped_however_the_rows_are_dealt(spark, client_tasks):
+    different = [(1, 1, "a"), (1, 1, None), (1, 1, ""), (1, 2, "a"), (2, 1, "a"), (None, 1, "a"), (None, None, None)]
+    feed = spark.createDataFrame(different * 2, "transaction_id bigint, client_id bigint, destination_country string")
+    for rows, expected in ((feed, different), (feed.limit(0), [])):
+        once = activity.each_once(rows, "client_id", "destination_country", client_tasks=client_tasks)
+        assert sorted(map(tuple, once.collect()), key=repr) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("hot_key_rows", [1, 5, 100])
