client_aggregates_incremental: combine each large delivery only once

Symptom: Each month's merge was computed twice, and the job read 528 MB of shuffle data after writing 349 MB.
Evidence: The merged snapshot was sorted across all files. That ran the final grouping once to sample keys and again to shuffle the table: two extra stages in each of eleven merges on a feed of 4.0M rows.
Fix: A merged snapshot is written straight from its grouping, sorted within each file. A later lookup of a few clients has to search every file for their key ranges instead of only some.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1442 -> 813 s, shuffle 6.70 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.05 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6532 -> 3022 s, shuffle 40.45 -> 15.96 GB, spill 0.00 -> 0.00 GB, read 25.49 -> 12.19 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 1711 -> 814 s, shuffle 6.21 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 1.99 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -87,7 +87,7 @@ class KeyedTable(_DeliveryFolder):
     """A table with one row per non-null key: its latest snapshot overlaid with the later changes.
 
     An upsert writes only the rows that it changes. After ``snapshot_every`` of them the whole table
-    is written anew, which keeps reading cheap. A snapshot is stored in the order of its key, so a few
+    is written anew, which keeps reading cheap. Each file of a snapshot is in the order of its key, so a few
     keys are found by reading only the ranges that they lie in.
 
     Args:
@@ -149,7 +149,9 @@ class KeyedTable(_DeliveryFolder):
         if not self._deliveries:
             self.upsert(delivery, combine(rows))
         elif self._is_worth_a_snapshot(rows):
-            self.replace(delivery, combine(rows.unionByName(self.read())))
+            merged = self._stamped(combine(rows.unionByName(self.read())))
+            # An order across files would combine the rows twice, once to sample their keys, and shuffle them again.
+            self._store(delivery, _SNAPSHOT, merged.sortWithinPartitions(self.key))
         else:
             self.upsert(delivery, combine(rows.unionByName(self.read_keys(rows.select(self.key).distinct()))))
 

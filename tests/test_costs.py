@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import activity, communities, graphs, joins, ranks, schemes, velocity, versions
 from riskloom.plans import ingestion, monitoring
 from riskloom.session import on_session, private_session
-from riskloom.sources import scratch
+from riskloom.sources import files, scratch
 from riskloom.sources.deliveries import KeyedTable
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import CLIENT_UPDATES, CLIENTS, TRANSACTIONS
@@ -56,6 +56,23 @@ def test_a_few_keys_are_found_without_scanning_the_table(spark, tmp_path):
     assert len(found.collect()) == 3 and sum(rows_out_of(found, "Scan parquet")) <= 60_000
 
 
+def test_a_large_delivery_is_merged_in_one_shuffle_into_sorted_files(spark, tmp_path, monkeypatch):
+    def noting_the_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replacing(rows)
+
+    session, replacing, plans = private_session(spark, UNAIDED), files.replacing, []
+    rows = session.range(50_000).select(F.xxhash64("id").alias("id"), F.lit(1).cast("bigint").alias("value"))
+    table = KeyedTable(session, str(tmp_path), ["id"], rewrite_from=0.25)
+    table.replace("opening", rows)
+    monkeypatch.setattr(files, "replacing", noting_the_plan)
+    table.merge("twice", rows.union(rows), lambda both: both.groupBy("id").agg(F.sum("value").alias("value")))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert table.read().groupBy("value").count().collect() == [(3, 50_000)]
+    stored = [pq.read_table(file)["id"].to_pylist() for file in tmp_path.glob("*-snapshot-twice/*.parquet")]
+    assert stored and all(ids == sorted(ids) for ids in stored)
+
+
 def test_many_changes_are_laid_over_only_the_ranges_that_they_touch(spark, tmp_path):
     session = private_session(spark, UNAIDED)
     table = KeyedTable(session, str(tmp_path), ["id"])
